@@ -1,0 +1,362 @@
+"""Train, resume, fine-tune and cross-validate models."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import replace
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from voxelmill.functions.kernels import local_table
+from voxelmill.functions.scalars import dice, finite_or_null, first_that_applies
+from voxelmill.models import Model, NeighbourSoftmax, Softmax
+from voxelmill.operators import checkpoints, evaluation, history, inference, launches
+from voxelmill.operators.folds import ALL, NUMBERED_FOLDS, parse_fold
+from voxelmill.operators.groups import last_per_group
+from voxelmill.operators.optimizer import AdamW
+from voxelmill.operators.tiles import distinct_tiles, model_tiles
+from voxelmill.plans.launches import resolved_runs, screen_launches
+from voxelmill.sources import case_files
+from voxelmill.sources.catalog import DEFAULT_PLANS, plan_named
+from voxelmill.sources.tables import Tables
+from voxelmill.sources.workspace import Workspace
+from voxelmill.training.patch_feed import PatchFeed
+from voxelmill.training.runs import Flags, Run, Settings, check_arguments, plan_runs, run_id_of, run_of
+from voxelmill.training.trainer import Trainer
+from voxelmill.training.whole_split import WholeSplitFeed
+
+# The built-in models are small, and converge in a few dozen large steps rather than the default 250,000.
+LINEAR_SCHEDULE = Settings(
+    epochs=3, steps_per_epoch=5, val_batches=2, workers=8, optimizer=AdamW(rate=0.4, warmup_steps=2), save_every=2
+)
+NETWORK_SCHEDULE = replace(LINEAR_SCHEDULE, steps_per_epoch=8, optimizer=AdamW(rate=0.05, warmup_steps=2))
+FULL_BATCH_SCHEDULE = Settings(epochs=4, steps_per_epoch=2, optimizer=AdamW(rate=0.1, warmup_steps=0), save_every=None)
+FINETUNE_SCHEDULE = replace(FULL_BATCH_SCHEDULE, epochs=2, steps_per_epoch=4, optimizer=AdamW(rate=0.05, warmup_steps=2))
+LAUNCH_SCHEDULE = Settings(steps_per_epoch=1, min_steps=120, val_batches=1, optimizer=AdamW(rate=0.08, warmup_steps=5))
+
+SWEEP_RATES = (0.0002, 0.002, 0.02, 0.2)
+
+
+def _tiles(tables: Tables) -> DataFrame:
+    return model_tiles(tables["case_tiles"], tables.datasets)
+
+
+def _planned(tables: Tables, configuration: str, plans_name: str = DEFAULT_PLANS) -> DataFrame:
+    return plan_named(tables.plans, plans_name, configuration).join(tables.datasets, "dataset_name")
+
+
+def _validated_tiles(workspace: Workspace, outcomes: DataFrame) -> DataFrame:
+    validated = outcomes.selectExpr("run_id", "validated_tag AS tag")
+    return workspace.segmentations.read().join(validated, ["run_id", "tag"], "left_semi")
+
+
+def _class_counts(tables: Tables, workspace: Workspace, outcomes: DataFrame, *by: str) -> DataFrame:
+    keys = ["run_id", "dataset_name", *by]
+    pairs = evaluation.label_pairs(_validated_tiles(workspace, outcomes), keys)
+    counts = evaluation.class_counts(pairs, tables.datasets, keys)
+    return counts.withColumns({"true_voxels": F.expr("tp + fn"), "dice": dice()})
+
+
+def _case_report(tables: Tables, workspace: Workspace, outcomes: DataFrame) -> DataFrame:
+    counts = _class_counts(tables, workspace, outcomes, "case_id")
+    return counts.select("dataset_name", "case_id", "class_name", "true_voxels", "tp", "fp", "fn", "dice")
+
+
+def _epoch_report(workspace: Workspace, outcomes: DataFrame, *run_columns: str) -> DataFrame:
+    epochs = history.progress_table(workspace.metric_log.read()).join(outcomes, "run_id")
+    losses = (finite_or_null(name).alias(name) for name in ("train_loss", "val_loss"))
+    return epochs.select(*run_columns, "epoch", *losses, "mean_fg_dice")
+
+
+def _final_params(workspace: Workspace, outcomes: DataFrame) -> DataFrame:
+    return workspace.checkpoints.load().where("tag = 'final'").join(outcomes, "run_id")
+
+
+def _final_models(workspace: Workspace, outcomes: DataFrame) -> DataFrame:
+    runs = outcomes.select("run_id", "dataset_name", "channels", "heads", "fold")
+    return inference.newest_models(workspace.checkpoints.saves(), workspace.checkpoints.params(), runs, "final", ["run_id"])
+
+
+def train_one(
+    spark: SparkSession,
+    data_dir: str,
+    dataset: int | str,
+    configuration: str,
+    fold: int | str,
+    out: str | None = None,
+    plans_name: str = DEFAULT_PLANS,
+    settings: Settings = Settings(),
+    flags: Flags = Flags(),
+    use_compressed: bool = False,
+    model: Model | None = None,
+) -> DataFrame:
+    """Carry out one launch on a dataset, given by name or id, and return its metrics per case and class.
+
+    It trains the plan's architecture unless given a `model`. Bad arguments, an empty split and a checkpoint
+    that is missing or does not fit raise ValueError. Launch into the same `out` to continue or validate.
+    """
+    fold = parse_fold(fold)
+    check_arguments(settings, flags)
+    tables, workspace = Tables(spark, data_dir), Workspace(spark, out)
+    request = local_table(spark, [(str(dataset), plans_name, configuration)], "dataset_ref string, plans_name string, configuration string")
+    found = (
+        launches.with_plan(launches.with_dataset(request, tables.datasets), tables.plans)
+        .withColumn("error", first_that_applies(**launches.lookup_errors()))
+        .join(tables.datasets.select("dataset_name", "classes"), "dataset_name", "left")
+        .first()
+    )
+    if found.error:
+        raise ValueError(f"{found.error}: dataset {dataset!r}, plan {plans_name}/{configuration}")
+
+    tiles = _decoded_tiles(tables, case_files.check_files(tables["case_files"])) if use_compressed else _tiles(tables)
+    outcomes = Trainer(tiles, workspace).launch([run_of(found, fold, model, settings, flags)])
+    if (status := outcomes.first().status) != "done":
+        raise ValueError(f"{status}: {found.dataset_name}, fold {fold}")
+    return _case_report(tables, workspace, outcomes)
+
+
+def run_experiment(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    dataset: int | str | None = None,
+    configuration: str = "3d",
+    fold: int | str = 0,
+    settings: Settings = LINEAR_SCHEDULE,
+    flags: Flags = Flags(),
+) -> DataFrame:
+    """The whole job for softmax models: train a fold, log, checkpoint, then segment, export and score its cases.
+
+    It takes every dataset that has the plan, and notes those with an empty split in the table `runs`. Given
+    one `dataset`, it is `train_one`.
+    """
+    if dataset is not None:
+        return train_one(spark, data_dir, dataset, configuration, fold, out, settings=settings, flags=flags, model=Softmax())
+    tables, workspace = Tables(spark, data_dir), Workspace(spark, out)
+    runs = plan_runs(_planned(tables, configuration), [fold], Softmax(), settings, flags)
+    return _case_report(tables, workspace, Trainer(_tiles(tables), workspace).launch(runs))
+
+
+def run_launches(spark: SparkSession, data_dir: str, out: str | None = None, settings: Settings = LAUNCH_SCHEDULE) -> DataFrame:
+    """Carry out the last accepted launch of each dataset, configuration and fold as its flags ask.
+
+    Each launch sets its own epochs, workers and saves. Launches start from the stored checkpoints, and
+    one that cannot start stops no other. Returns what became of each, with its Dice over all classes.
+    """
+    tables, workspace = Tables(spark, data_dir), Workspace(spark, out)
+    accepted = screen_launches(tables, workspace).where(F.isnull("error") & (F.col("plans_name") == DEFAULT_PLANS))
+    # At most one launch per plan and fold is left, so their number is bounded by the catalog.
+    chosen = last_per_group(accepted, ["dataset_name", "configuration", "fold"], "submitted_at", "run_id")
+
+    def as_run(row) -> Run:
+        own = {"epochs": row.num_epochs, "workers": row.workers, "save_every": row.save_every}
+        flags = Flags(row.continue_training, row.validation_only, row.pretrained_tag, row.val_best, row.save_probabilities)
+        return run_of(row, row.fold, Softmax(), replace(settings, **own, checkpointing=not row.disable_checkpointing), flags, row.run_id)
+
+    rows = chosen.join(tables.datasets.select("dataset_name", "classes"), "dataset_name").collect()
+    trainer = Trainer(_tiles(tables), workspace, partial(PatchFeed, packed=True), inherited=tables.checkpoints)
+    outcomes = trainer.launch(sorted(map(as_run, rows), key=lambda run: run.run_id))
+    scores = _class_counts(tables, workspace, outcomes).groupBy("run_id").agg(*evaluation.summed_counts())
+    return outcomes.join(scores, "run_id", "left").select(
+        *("run_id", "action", "status", "epochs_trained"),
+        F.expr("IF(status = 'done', val_cases, NULL)").alias("val_cases"),
+        dice().alias("dice"),
+    )
+
+
+def cross_validate(
+    spark: SparkSession, data_dir: str, out: str | None = None, configuration: str = "2d", settings: Settings = LINEAR_SCHEDULE
+) -> DataFrame:
+    """Train all five folds of every dataset side by side, and score each model on the cases it never saw.
+
+    Folds with an empty split are noted in the table `runs`. Run again into the same `out`, it trains
+    only the folds that have not finished.
+    """
+    tables, workspace = Tables(spark, data_dir), Workspace(spark, out)
+    flags = Flags(continue_training=workspace.checkpoints.exists())
+    runs = plan_runs(_planned(tables, configuration), NUMBERED_FOLDS, Softmax(), settings, flags)
+    outcomes = Trainer(_tiles(tables), workspace).launch(runs)
+    return _class_counts(tables, workspace, outcomes).join(outcomes, ["run_id", "dataset_name"]).selectExpr(
+        "dataset_name", "int(fold) AS fold", "class_name", "train_cases", "val_cases", "true_voxels", "tp", "fp", "fn", "dice"
+    )
+
+
+def train_fold_all(
+    spark: SparkSession, data_dir: str, out: str | None = None, configuration: str = "2d", settings: Settings = LINEAR_SCHEDULE
+) -> DataFrame:
+    """Train the model to ship for each dataset on all its cases, and read its weights from the final save."""
+    tables, workspace = Tables(spark, data_dir), Workspace(spark, out)
+    runs = plan_runs(_planned(tables, configuration), [ALL], Softmax(), settings)
+    outcomes = Trainer(_tiles(tables), workspace).launch(runs, validate=False)
+    params = _final_params(workspace, outcomes)
+    return params.selectExpr("dataset_name", "param_no", "train_cases AS cases", "train_voxels AS voxels", "weight")
+
+
+def _decoded_tiles(tables: Tables, verdicts: DataFrame) -> DataFrame:
+    return model_tiles(case_files.file_tiles(case_files.current_files(tables["case_files"], verdicts)), tables.datasets)
+
+
+def train_from_compressed(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    configuration: str = "2d",
+    settings: Settings = LINEAR_SCHEDULE,
+    flags: Flags = Flags(),
+) -> DataFrame:
+    """A trial of fold 0 that leaves little behind: cases are decoded as they are needed, and nothing is saved."""
+    tables, workspace = Tables(spark, data_dir), Workspace(spark, out)
+    runs = plan_runs(_planned(tables, configuration), [0], Softmax(), replace(settings, checkpointing=False), flags)
+    verdicts = case_files.check_files(tables["case_files"])
+    outcomes = Trainer(_decoded_tiles(tables, verdicts), workspace).launch(runs)
+    scores = evaluation.label_pairs(_validated_tiles(workspace, outcomes), ["run_id"]).groupBy("run_id").agg(
+        F.expr("sum(IF(label > 0, voxels, 0))").alias("true_voxels"),
+        F.expr("sum(IF(pred > 0, voxels, 0))").alias("pred_voxels"),
+        F.expr("sum(IF(label > 0 AND pred = label, voxels, 0))").alias("hits"),
+    )
+    bad_files = verdicts.groupBy("dataset_name").agg(F.count("reason").alias("bad_files"))
+    return outcomes.join(scores, "run_id").join(bad_files, "dataset_name").selectExpr(
+        *("dataset_name", "train_cases", "val_cases", "bad_files", "true_voxels", "pred_voxels", "hits"),
+        "try_divide(2D * hits, true_voxels + pred_voxels) AS dice",
+    )
+
+
+def train_planned_network(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    plans_name: str = "widePlans",
+    fold: int | str = 0,
+    settings: Settings = NETWORK_SCHEDULE,
+    stop_at_step: int | None = None,
+) -> DataFrame:
+    """Train the network that each configuration of a plans file names, and return its epochs' metrics.
+
+    All workers take every step together. Run again into the same `out`, it goes on from its last save.
+    """
+    tables, workspace = Tables(spark, data_dir), Workspace(spark, out)
+    planned = tables.plans.where(F.col("plans_name") == plans_name).join(tables.datasets, "dataset_name")
+    runs = plan_runs(planned, [fold], None, settings, Flags(continue_training=workspace.checkpoints.exists()))
+    outcomes = Trainer(_tiles(tables), workspace).launch(runs, validate=False, stop_at_step=stop_at_step)
+    return _epoch_report(workspace, outcomes, "dataset_name", "configuration")
+
+
+def fit_custom_model(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    model: Model = NeighbourSoftmax(),
+    patch_size: tuple[int, int, int] = (6, 12, 12),
+    settings: Settings = LINEAR_SCHEDULE,
+) -> DataFrame:
+    """Train any `Model` on every dataset outside fold 0, then segment fold 0 from its final checkpoint."""
+    tables, workspace = Tables(spark, data_dir), Workspace(spark, out)
+    runs = plan_runs(tables.datasets.withColumn("patch_size", F.lit(list(patch_size))), [0], model, settings)
+    outcomes = Trainer(_tiles(tables), workspace).launch(runs, validate=False, needed_splits=["train"])
+    store = workspace.checkpoints
+    models = inference.newest_models(store.saves(), store.params(), outcomes, "final", ["run_id"], model)
+    predicted = inference.segment(inference.validation_tiles(_tiles(tables), models), models, ["run_id"], model)
+    return predicted.selectExpr("dataset_name", "case_id", "z0", "y0", "x0", "dz * dy * dx AS voxels", "pred")
+
+
+def _full_batch_runs(datasets: DataFrame, settings: Settings, flags: Flags = Flags()) -> list[Run]:
+    """Softmax runs on fold 0 that need no plan and report Dice per foreground head."""
+    runs = plan_runs(datasets, [0], Softmax(), settings, flags)
+    return [replace(run, classes=tuple((head,) for head in range(1, run.heads))) for run in runs]
+
+
+def fit(spark: SparkSession, data_dir: str, out: str | None = None, settings: Settings = FULL_BATCH_SCHEDULE) -> DataFrame:
+    """Train all datasets at once on exact full-batch gradients, and return each epoch as it was logged."""
+    tables, workspace = Tables(spark, data_dir), Workspace(spark, out)
+    outcomes = Trainer(_tiles(tables), workspace, WholeSplitFeed).launch(_full_batch_runs(tables.datasets, settings), validate=False)
+    return _epoch_report(workspace, outcomes, "dataset_name")
+
+
+def continue_training(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    settings: Settings = replace(FULL_BATCH_SCHEDULE, optimizer=AdamW(), save_every=2),
+    stop_at_step: int | None = 5,
+) -> DataFrame:
+    """Finish a full-batch training from its stored checkpoint, and return the final state.
+
+    If `out` holds no checkpoints yet, the training is first started and cut off at `stop_at_step`, as a lost
+    cluster would. The second launch shares nothing with the first but what that wrote.
+    """
+    tables, workspace = Tables(spark, data_dir), Workspace(spark, out)
+    runs = _full_batch_runs(tables.datasets, settings)
+    if stop_at_step is not None and not workspace.checkpoints.exists():
+        Trainer(_tiles(tables), workspace, WholeSplitFeed).launch(runs, validate=False, stop_at_step=stop_at_step)
+
+    reopened = Workspace(spark, workspace.root)
+    resumed = [replace(run, flags=Flags(continue_training=True)) for run in runs]
+    outcomes = Trainer(_tiles(tables), reopened, WholeSplitFeed).launch(resumed, validate=False)
+    return _final_params(reopened, outcomes).selectExpr(
+        "dataset_name", "param_no", *checkpoints.VALUES, "step", "loaded_tag AS resumed_from", "first_epoch AS resumed_epoch"
+    )
+
+
+def finetune_pretrained(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    settings: Settings = FINETUNE_SCHEDULE,
+    flags: Flags = Flags(pretrained_tag="imported"),
+) -> DataFrame:
+    """Warm-start each dataset from its newest fitting pretrained weights, and report what fold 0 gains."""
+    tables, workspace = Tables(spark, data_dir), Workspace(spark, out)
+    saves, params = tables.checkpoints
+    owners = resolved_runs(tables).select("run_id", "dataset_name", "channels", "heads", F.lit("0").alias("fold"))
+    pretrained = inference.newest_models(saves, params, owners, flags.pretrained_tag, ["dataset_name"])
+    runs = _full_batch_runs(tables.datasets.join(pretrained, "dataset_name", "left_semi"), settings, flags)
+
+    heirs = local_table(spark, [(run.dataset_name, run.run_id) for run in runs], "dataset_name string, run_id bigint")
+    sources = pretrained.select("dataset_name", "checkpoint_id")
+    lent = saves.drop("run_id").join(sources.join(heirs, "dataset_name").drop("dataset_name"), "checkpoint_id")
+    outcomes = Trainer(_tiles(tables), workspace, WholeSplitFeed, inherited=(lent, params)).launch(runs, validate=False)
+
+    trained = _final_models(workspace, outcomes)
+    both = pretrained.withColumn("trained", F.lit(False)).unionByName(trained.withColumn("trained", F.lit(True)))
+    losses = inference.split_losses(inference.validation_tiles(_tiles(tables), trained), both, ["dataset_name", "trained"])
+    gains = losses.groupBy("dataset_name", F.col("voxels").alias("val_voxels")).agg(
+        F.expr("max(IF(trained, NULL, loss))").alias("loss_before"), F.expr("max(IF(trained, loss, NULL))").alias("loss_after")
+    )
+    return sources.join(gains, "dataset_name").join(trained.selectExpr("dataset_name", "weight AS weights"), "dataset_name")
+
+
+def learning_rate_sweep(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    rates: Sequence[float] = SWEEP_RATES,
+    settings: Settings = FULL_BATCH_SCHEDULE,
+) -> DataFrame:
+    """Train every dataset at several learning rates, all sharing each pass over the data, and pick the best.
+
+    Trials log and save under `trials`. The final checkpoint of each dataset's best goes to `checkpoints`.
+    """
+    tables, workspace = Tables(spark, data_dir), Workspace(spark, out)
+    scratch = Workspace(spark, f"{workspace.root}/trials")
+    runs, numbering = [], []
+    for run in _full_batch_runs(tables.datasets, settings):
+        for trial, rate in enumerate(rates, start=1):
+            at_rate = replace(settings, optimizer=replace(settings.optimizer, rate=rate))
+            runs.append(replace(run, run_id=run_id_of(run.run_id, trial), settings=at_rate))
+            numbering.append((runs[-1].run_id, run.dataset_name, trial, rate))
+    outcomes = Trainer(_tiles(tables), scratch, WholeSplitFeed).launch(runs, validate=False)
+
+    losses = inference.split_losses(distinct_tiles(_tiles(tables)), _final_models(scratch, outcomes), ["run_id"])
+    place = F.row_number().over(Window.partitionBy("dataset_name").orderBy(F.asc_nulls_last("val_loss"), "trial"))
+    trials = workspace.publish(
+        "sweep",
+        losses.join(local_table(spark, numbering, "run_id bigint, dataset_name string, trial int, rate double"), "run_id")
+        .groupBy("run_id", "dataset_name", "trial", "rate")
+        .agg(F.expr("max(IF(validates, NULL, loss))").alias("train_loss"), F.expr("max(IF(validates, loss, NULL))").alias("val_loss"))
+        .withColumn("is_best", place == 1),
+    )
+    winners = scratch.checkpoints.saves().where("tag = 'final'").join(trials.where("is_best"), "run_id", "left_semi")
+    workspace.checkpoints.write(winners, scratch.checkpoints.params().join(winners, "checkpoint_id", "left_semi"))
+    return trials.drop("run_id")
