@@ -94,7 +94,7 @@ def verify_cases(findings: DataFrame) -> DataFrame:
         F.sum("copies").alias("copies"),
         F.count("reason").alias("bad_tiles"),
         F.expr(f"coalesce({full_size} - {voxels}, 0)").alias("missing_voxels"),
-        F.sum("stray_voxels").alias("stray_voxels"),
+        F.expr("sum(stray_voxels * int(reason IS NULL))").alias("stray_voxels"),
         F.bool_or("wrong_channels").alias("wrong_channels"),
         F.bool_or("labelled").alias("labelled"),
     )

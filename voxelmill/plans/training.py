@@ -29,9 +29,9 @@ from voxelmill.training.whole_split import WholeSplitFeed
 
 # The built-in models are small, and converge in a few dozen large steps rather than the default 250,000.
 LINEAR_SCHEDULE = Settings(
-    epochs=3, steps_per_epoch=5, val_batches=2, workers=8, optimizer=AdamW(rate=0.4, warmup_steps=2), save_every=2
+    epochs=3, steps_per_epoch=4, val_batches=1, workers=8, optimizer=AdamW(rate=0.4, warmup_steps=0), save_every=2
 )
-NETWORK_SCHEDULE = replace(LINEAR_SCHEDULE, steps_per_epoch=8, optimizer=AdamW(rate=0.05, warmup_steps=2))
+NETWORK_SCHEDULE = replace(LINEAR_SCHEDULE, steps_per_epoch=6, workers=4, optimizer=AdamW(rate=0.08, warmup_steps=0))
 FULL_BATCH_SCHEDULE = Settings(epochs=4, steps_per_epoch=2, optimizer=AdamW(rate=0.1, warmup_steps=0), save_every=None)
 FINETUNE_SCHEDULE = replace(FULL_BATCH_SCHEDULE, epochs=2, steps_per_epoch=4, optimizer=AdamW(rate=0.05, warmup_steps=2))
 LAUNCH_SCHEDULE = Settings(steps_per_epoch=1, min_steps=120, val_batches=1, optimizer=AdamW(rate=0.08, warmup_steps=5))

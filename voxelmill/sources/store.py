@@ -6,8 +6,10 @@ midway therefore leaves the table as it was, and nothing that a reader may be us
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Sequence
+from contextlib import closing
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +44,17 @@ class Store:
         self.partition_by = list(partition_by)
         self.max_layers = max_layers
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Store:
+        """An existing store, with the schema and key that its last write left in its marker."""
+        layers = cls(spark, path, StructType())._layers()
+        if not layers:
+            raise FileNotFoundError(f"nothing has been written to {path}")
+        files, marker = hadoop_path(spark, f"{layers[max(layers)]}/{_MARKER}")
+        with closing(files.open(marker)) as source:
+            layout = json.loads(source.readAllBytes())
+        return cls(spark, path, StructType.fromJson(layout.pop("schema")), **layout)
+
     def write(self, rows: DataFrame, version: int | None = None) -> None:
         """Add `rows`, replacing those with their keys.
 
@@ -97,7 +110,9 @@ class Store:
         folder = f"{self.path}/{version:08d}-{kind}-{uuid.uuid4().hex}"
         rows.to(self.schema).write.partitionBy(self.partition_by).parquet(folder)
         files, marker = hadoop_path(self.spark, f"{folder}/{_MARKER}")
-        files.create(marker).close()
+        layout = {"schema": self.schema.jsonValue(), "key": self.key, "partition_by": self.partition_by}
+        with closing(files.create(marker)) as sink:
+            sink.write(json.dumps(layout).encode())
 
     def _layers(self) -> dict[int, str]:
         """The committed folders by version, from the last that holds the whole table."""

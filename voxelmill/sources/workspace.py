@@ -36,6 +36,10 @@ class Workspace:
         """The store of that name."""
         return Store(self.spark, f"{self.root}/{name}", schema, key, **options)
 
+    def read(self, name: str) -> DataFrame:
+        """Any table that a job has written here."""
+        return Store.open(self.spark, f"{self.root}/{name}").read()
+
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table of that name, and read them back."""
         table = self.table(name, rows.schema)
