@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
-VALUES_PER_BATCH = 2_000_000
+VALUES_PER_BATCH = 250_000
 
 
 def map_partitions(

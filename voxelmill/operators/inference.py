@@ -1,7 +1,8 @@
 """Apply many models to tiled images at once.
 
 A *models* table has one row per model: dataset_name, channels, heads, its `weight` list and the `fold` whose
-validation cases it is applied to. A model that sees neighbouring voxels also needs a patch_size.
+validation cases it is applied to. A model that sees neighbouring voxels also needs a patch_size. The table
+is marked for broadcast if its size allows, so that images stay where they are.
 """
 
 from __future__ import annotations
@@ -47,17 +48,12 @@ def newest_models(
         .join(runs.dropna(subset=list(by)), "run_id")
         .where(F.col("param_count") == model.param_count(F.col("channels").cast("long"), F.col("heads")))
     )
-    return materialize(checkpoints.newest(checkpoints.with_vectors(candidates, params).drop("m", "v"), by), "models")
-
-
-def dataset_models(saves: DataFrame, params: DataFrame, runs: DataFrame, model: Model = Softmax()) -> DataFrame:
-    """A models table with each dataset's newest final model, for all its cases."""
-    runs = runs.select("run_id", "dataset_name", "channels", "heads", "patch_size", F.lit(ALL).alias("fold"))
-    return newest_models(saves, params, runs if model.pointwise else runs.dropna(), "final", ["dataset_name"], model)
+    models = materialize(checkpoints.newest(checkpoints.with_vectors(candidates, params).drop("m", "v"), by), "models")
+    return broadcast_if_small(models, F.col("param_count"))
 
 
 def _with_models(rows: DataFrame, models: DataFrame, on: list[str]) -> DataFrame:
-    paired = rows.withColumn("case_fold", case_fold()).join(broadcast_if_small(models, F.size("weight")), on)
+    paired = rows.withColumn("case_fold", case_fold()).join(models, on)
     return paired.withColumn("validates", validates_on()).drop("fold", "case_fold")
 
 
@@ -155,7 +151,7 @@ def validation_tiles(tiles: DataFrame, models: DataFrame) -> DataFrame:
     """The distinct tiles that at least one of the models validates on."""
     folds = models.groupBy("dataset_name").agg(F.collect_set("fold").alias("folds"))
     wanted = F.arrays_overlap("folds", F.array(F.lit(ALL), case_fold().cast("string")))
-    return distinct_tiles(tiles.join(broadcast_if_small(folds), "dataset_name").where(wanted).drop("folds"))
+    return distinct_tiles(tiles.join(folds, "dataset_name").where(wanted).drop("folds"))
 
 
 def validate(tiles: DataFrame, models: DataFrame, model: Model = Softmax()) -> DataFrame:

@@ -72,15 +72,15 @@ class PatchCutter:
             .drop("total")
         )
 
-    def cut(self, draws: DataFrame, keys: Sequence[str], shards: int = 1) -> DataFrame:
-        """One patch per draw: case_id, the `keys`, forced, centre, origin, intensity and seg.
+    def cut(self, draws: DataFrame, keys: Sequence[str], carry: Sequence[str] = (), shards: int = 1) -> DataFrame:
+        """One patch per draw: case_id, `keys`, `carry` columns, forced, centre, origin, intensity and seg.
 
         `draws` has the columns of `cases`, a patch_size, a seed and a slot; `keys` tell a case's draws apart.
         A patch is moved to lie inside the image, and padded with zeros and label -1 where there are no
         voxels. If very many draws may hit one place, more `shards` spread them over that many tasks.
         """
         self.prepare()
-        areas = materialize(self._areas(draws, keys, shards), "patch_areas")
+        areas = materialize(self._areas(draws, keys, carry, shards), "patch_areas")
         wanted = explode_axes(
             areas.drop("picks", "size"), "sequence(low[{i}] - low[{i}] % {size}, high[{i}] - 1, {size})", "b{a}", size=BLOCK
         )
@@ -91,14 +91,14 @@ class PatchCutter:
             .groupBy(*_AREA)
             .agg(F.max("channels").alias("channels"), F.collect_set(F.struct(*BOX, "intensity", "seg")).alias("tiles"))
         )
-        key_schema = draws.select(*keys).schema.toNullable().toDDL()
+        key_schema = draws.select(*keys, *carry).schema.toNullable().toDDL()
         schema = f"{key_schema}, forced boolean, centre array<int>, origin array<int>, intensity array<float>, seg array<int>"
         ready = gathered.join(areas.hint("merge"), list(_AREA))
         if shards > 1:
             ready = ready.repartition(max(shards, task_slots(draws.sparkSession)), *_AREA)
         return map_rows(ready, _cut_area, schema, ["case_id"])
 
-    def _areas(self, draws: DataFrame, keys: Sequence[str], shards: int) -> DataFrame:
+    def _areas(self, draws: DataFrame, keys: Sequence[str], carry: Sequence[str], shards: int) -> DataFrame:
         """The draws by block of their centre, with the tile-aligned corners of all that they can reach."""
         picks = (
             draws.withColumn("forced", F.expr(f"slot % {FOREGROUND_EVERY} = 0 AND foreground > 0"))
@@ -111,7 +111,7 @@ class PatchCutter:
         first, last = start.replace("CENTRE", "{a}0"), start.replace("CENTRE", "{a}0 + d{a} - 1")
         low = "int(min(" + first + ") div {tile} * {tile})"
         high = "int(max(" + last + " + patch_size[{i}] + {tile} - 1) div {tile} * {tile})"
-        pick = F.struct(F.struct(*keys).alias("key"), "forced", F.expr("int(number - offset)").alias("rank"), *BOX)
+        pick = F.struct(F.struct(*keys, *carry).alias("key"), "forced", F.expr("int(number - offset)").alias("rank"), *BOX)
         return picks.groupBy(
             "case_id",
             "size",

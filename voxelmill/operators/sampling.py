@@ -18,24 +18,33 @@ DRAW = ("run_id", "epoch", "phase", "worker", "batch_no", "slot")
 
 
 class CasePool:
-    """The cases of each dataset, fold and phase, numbered so that a draw is a random number and a join."""
+    """The cases of each dataset, fold and phase, numbered so that a draw is a random number and a join.
+
+    The cases belong to datasets of the catalog, which bounds the number of splits.
+    """
 
     def __init__(self, cases: DataFrame, folds: Iterable[str] = (*NUMBERED_FOLDS, ALL)):
         members = split_folds(cases, folds).withColumnRenamed("split", "phase").drop("case_fold")
         numbered = materialize(with_offsets(members, SPLIT, hash_bucket("case_id"), ["case_id"]), "case_pool")
         self._members = broadcast_if_small(numbered.drop("total"))
-        self._sizes = broadcast_if_small(numbered.where("offset = 0").selectExpr(*SPLIT, "total AS split_cases"))
+        self._sizes = F.broadcast(numbered.where("offset = 0").selectExpr(*SPLIT, "total AS split_cases"))
 
-    def draw(self, schedule: DataFrame) -> DataFrame:
+    def draw(self, schedule: DataFrame, tasks: int = 1) -> DataFrame:
         """One row per slot, with split_cases and the drawn case's columns. An empty split gives none.
 
         `schedule` has a row per run and phase: run_id, dataset_name, fold, phase, seed, first_epoch and how
-        many `epochs`, `workers`, `batches` per worker and `slots` per batch to draw.
+        many `epochs`, `workers`, `batches` per worker and `slots` per batch to draw. If its few rows make
+        very many slots, ask for more `tasks`.
         """
-        slots = schedule.where("least(epochs, workers, batches, slots) > 0").join(self._sizes, list(SPLIT))
-        slots = slots.selectExpr("*", "explode(sequence(first_epoch, first_epoch + epochs - 1)) AS epoch")
-        for count, name in (("workers", "worker"), ("batches", "batch_no"), ("slots", "slot")):
-            slots = slots.selectExpr("*", f"explode(sequence(0, int({count}) - 1)) AS {name}")
+
+        def numbered(rows: DataFrame, name: str, count: str, first: str = "0") -> DataFrame:
+            return rows.selectExpr("*", f"explode(sequence({first}, {first} + int({count}) - 1)) AS {name}")
+
+        drawing = schedule.where("least(epochs, workers, batches, slots) > 0").join(self._sizes, list(SPLIT))
+        workers = numbered(numbered(drawing, "epoch", "epochs", "first_epoch"), "worker", "workers")
+        if tasks > 1:
+            workers = workers.repartition(tasks, "run_id", "epoch", "worker")
+        slots = numbered(numbered(workers, "batch_no", "batches"), "slot", "slots")
         drawn = slots.withColumn("offset", random_below("split_cases", "seed", *DRAW))
         return drawn.join(self._members, [*SPLIT, "offset"]).drop("offset")
 

@@ -16,7 +16,7 @@ def sample_batches(
 ) -> DataFrame:
     """Draw the cases of a fixed number of batches per run, epoch and worker."""
     tables = Tables(spark, data_dir)
-    cases = stored_cases(tables["case_tiles"])
+    cases = stored_cases(tables["case_tiles"]).join(tables.datasets, "dataset_name", "left_semi")
     return sampling.sample_batches(resolved_runs(tables), cases, epochs, train_batches, val_batches)
 
 

@@ -6,6 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from voxelmill.cluster import checkpointed
 from voxelmill.functions.geometry import BOX_SCHEMA
 from voxelmill.sources import catalog
 
@@ -65,9 +66,9 @@ class Tables:
     @cached_property
     def datasets(self) -> DataFrame:
         """One row per usable dataset; see `catalog.usable_datasets`."""
-        return catalog.usable_datasets(self["dataset_files"])
+        return checkpointed(catalog.usable_datasets(self["dataset_files"]))
 
     @cached_property
     def plans(self) -> DataFrame:
         """One row per plan; see `catalog.usable_plans`."""
-        return catalog.usable_plans(self["dataset_files"], self.datasets)
+        return checkpointed(catalog.usable_plans(self["dataset_files"], self.datasets))
