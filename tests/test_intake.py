@@ -43,7 +43,7 @@ def test_unpacking_twice_gives_each_tile_once(spark, data_dir, out):
     ]
     assert_same_rows(datasets.unpack_cases(spark, data_dir, out), expected)
     assert_same_rows(datasets.unpack_cases(spark, data_dir, out), expected)
-    assert list(Path(out).glob("tiles/*/dataset_name=Dataset001_*"))
+    assert list(Path(out).glob("case_tiles/*/dataset_name=Dataset001_*"))
 
     delivered = brute.query(data_dir, "SELECT file_id, file_bytes FROM case_files")
     quarantined = Workspace(spark, out).read("quarantine/case_files")

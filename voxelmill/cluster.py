@@ -51,9 +51,7 @@ def hadoop_path(spark: SparkSession, text: str) -> tuple:
 
 def materialize(rows: DataFrame, name: str) -> DataFrame:
     """Compute `rows` once into the shared folder. This cuts their lineage and outlives any executor."""
-    path = new_folder(rows.sparkSession, name)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows.sparkSession, rows, new_folder(rows.sparkSession, name))
 
 
 @contextmanager
@@ -61,13 +59,18 @@ def staged(spark: SparkSession, rows: DataFrame, name: str) -> Iterator[DataFram
     """`materialize` for the length of a `with` block, after which the folder made for it is removed."""
     path = new_folder(spark, name)
     try:
-        rows.write.parquet(path)
-        yield spark.read.schema(rows.schema).parquet(path)
+        yield _write_and_read(spark, rows, path)
     finally:
         files, own_folder = hadoop_path(spark, path)
         files.delete(own_folder, True)
 
 
+def _write_and_read(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    # A row can be a whole patch, so Parquet must not wait for a hundred of them before it checks its sizes.
+    rows.write.option("parquet.page.size.row.check.min", 1).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def broadcast_if_small(rows: DataFrame, list_entries: Column | None = None) -> DataFrame:
     """Mark a join side for broadcast if it holds few values, and for a shuffle join if not.
 

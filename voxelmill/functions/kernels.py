@@ -53,10 +53,10 @@ def map_rows(
 
 
 def local_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
-    """A small DataFrame from tuples as a kernel yields them. Spark knows its size and needs no Python task."""
+    """A DataFrame of a few tuples, given as a kernel yields them. One task is enough for it, and one file."""
     struct = StructType.fromDDL(schema)
-    arrow_schema = to_arrow_schema(struct)
-    return spark.createDataFrame(pa.Table.from_batches([_batch(list(rows), arrow_schema)]), struct)
+    table = pa.Table.from_batches([_batch(list(rows), to_arrow_schema(struct))])
+    return spark.createDataFrame(table, struct).coalesce(1)
 
 
 def _records(names: Sequence[str], columns: Sequence[pa.Array]) -> list:

@@ -138,7 +138,8 @@ def select_start(runs: DataFrame, saves: DataFrame) -> DataFrame:
 def starting_state(starts: DataFrame, params: DataFrame) -> DataFrame:
     """One row per parameter of each start's checkpoint. A warm start takes the weights and nothing else."""
     restored = {"m": "m", "v": "v", "step": "step", "next_epoch": "epoch + 1"}
-    return distinct_params(starts.select("run_id", "action", "checkpoint_id", "step", "epoch").join(params, "checkpoint_id")).selectExpr(
+    stored = starts.select("run_id", "action", "checkpoint_id", "step", "epoch").join(params, "checkpoint_id")
+    return distinct_params(stored).selectExpr(
         *("run_id", "param_no", "action", "checkpoint_id", "weight"),
         *(f"IF(action = 'warm_start', 0, {value}) AS {name}" for name, value in restored.items()),
     )

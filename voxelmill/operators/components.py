@@ -13,7 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voxelmill.cluster import materialize
-from voxelmill.functions.geometry import AXES, BLOCK, BLOCK_ORIGIN, BOX, BOX_SCHEMA, axis_columns, block_origin, per_axis
+from voxelmill.functions.geometry import (
+    AXES,
+    BLOCK,
+    BLOCK_ORIGIN,
+    BOX,
+    BOX_SCHEMA,
+    axis_columns,
+    block_origin,
+    per_axis,
+)
 from voxelmill.functions.kernels import map_rows
 from voxelmill.functions.scalars import dice
 from voxelmill.functions.volumes import paste, reach, region
@@ -75,7 +84,7 @@ def _touching_parts(blocks: DataFrame) -> DataFrame:
 
     def faces(side: str) -> DataFrame:
         stacked = ", ".join(f"{i}, {side}_{axis}" for i, axis in enumerate(AXES))
-        return blocks.selectExpr(*EXPORT, *per_axis("`b{a}`"), f"stack(3, {stacked}) AS (axis, {side})").dropna(subset=side)
+        return blocks.select(*_BLOCK_KEY, F.expr(f"stack(3, {stacked}) AS (axis, {side})")).dropna(subset=side)
 
     step = per_axis("IF(axis = {i}, {size}, 0)", size=BLOCK)
     upper, lower = per_axis("`b{a}`"), per_axis("`b{a}` - {step}", step=step)

@@ -3,19 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voxelmill.cluster import broadcast_if_small, materialize
-from voxelmill.functions.geometry import BLOCK_ORIGIN, BOX, block_origin
-from voxelmill.functions.kernels import map_partitions
+from voxelmill.functions.geometry import BLOCK_ORIGIN, BOX, ORIGIN, block_origin
+from voxelmill.functions.kernels import map_rows
 from voxelmill.functions.scalars import dice
 from voxelmill.functions.volumes import UNLABELLED, paste, reach, winning_head
 from voxelmill.operators.evaluation import class_counts, label_pairs, labelled_masks
-from voxelmill.operators.stitching import TIE_TOLERANCE, Blend, gaussian_weights, sound_windows, window_pieces
+from voxelmill.operators.stitching import TIE_TOLERANCE, Blend, sound_windows, window_pieces
 
 DICE_TOLERANCE = 1e-12
 
@@ -32,36 +31,31 @@ def compare_candidates(
     Every case is taken from the last run of each configuration that scored it, and all three candidates
     are judged on the same voxels: the labelled ones that both runs cover. A tie goes to the earlier one.
     """
-    candidates = [*configurations, "ensemble"]
+    blocks = _scored_blocks(windows, runs, configurations).join(_mask_blocks(tiles).hint("merge"), ["case_id", *ORIGIN])
+    schema = "candidate_no int, seg array<int>, pred array<int>"
     by = ["dataset_name", "candidate_no"]
-    pairs = label_pairs(_candidate_predictions(windows, runs, tiles, configurations), [*by, "case_id"])
+    pairs = label_pairs(map_rows(blocks, _predict_block, schema, ["dataset_name", "case_id"]), [*by, "case_id"])
     # A class without members is never scored, but keeps a dataset that has no classes in the count.
     padded = datasets.withColumn("classes", F.expr("array_append(classes, NULL)"))
-    per_class = (
+    scores = (
         class_counts(pairs, padded, [*by, "case_id"])
         .groupBy(*by, "class_name")
         .agg(F.count("*").alias("cases"), F.avg(dice()).alias("dice"))
+        .groupBy(by)
+        .agg(F.max("cases").alias("cases"), F.avg("dice").alias("mean_dice"))
     )
     dataset = Window.partitionBy("dataset_name")
-    leads = F.col("mean_dice") >= F.max("mean_dice").over(dataset) - DICE_TOLERANCE
-    return (
-        per_class.groupBy(by)
-        .agg(F.max("cases").alias("cases"), F.avg("dice").alias("mean_dice"))
-        .withColumn("leads", leads)
-        .select(
-            "dataset_name",
-            F.get(F.lit(candidates), "candidate_no").alias("candidate"),
-            "cases",
-            "mean_dice",
-            (F.row_number().over(dataset.orderBy(F.desc("leads"), "candidate_no")) == 1).alias("is_best"),
-        )
+    return scores.withColumn("leads", F.col("mean_dice") >= F.max("mean_dice").over(dataset) - DICE_TOLERANCE).select(
+        "dataset_name",
+        F.get(F.lit([*configurations, "ensemble"]), "candidate_no").alias("candidate"),
+        "cases",
+        "mean_dice",
+        (F.row_number().over(dataset.orderBy(F.desc("leads"), "candidate_no")) == 1).alias("is_best"),
     )
 
 
-def _candidate_predictions(
-    windows: DataFrame, runs: DataFrame, tiles: DataFrame, configurations: tuple[str, str]
-) -> DataFrame:
-    """For each block and candidate_no, the `seg` and `pred` of the voxels that are compared."""
+def _scored_blocks(windows: DataFrame, runs: DataFrame, configurations: tuple[str, str]) -> DataFrame:
+    """The blocks that the last runs of both configurations reach, with the pieces of the `first` and `second`."""
     windows = sound_windows(windows)
     last_runs = [F.max(F.when(F.col("configuration") == name, F.col("run_id"))) for name in configurations]
     members = (
@@ -73,33 +67,34 @@ def _candidate_predictions(
         .where("size(run_ids) = 2")
         .selectExpr("case_id", "posexplode(run_ids) AS (member, run_id)")
     )
-    block = ["case_id", *BLOCK_ORIGIN]
     chosen = windows.join(broadcast_if_small(materialize(members, "ensemble_members")), ["run_id", "case_id"])
-    scored = (
+    return (
         window_pieces(chosen, ["case_id", "member"])
-        .groupBy(block)
+        .groupBy("case_id", *ORIGIN)
         .agg(
             F.max("heads").alias("heads"),
-            F.array(*(F.expr(f"collect_set(IF(member = {member}, piece, NULL))") for member in (0, 1))).alias("members"),
+            F.expr("collect_set(IF(member = 0, piece, NULL))").alias("first"),
+            F.expr("collect_set(IF(member = 1, piece, NULL))").alias("second"),
         )
+        .where("size(first) > 0 AND size(second) > 0")
     )
-    masks = (
+
+
+def _mask_blocks(tiles: DataFrame) -> DataFrame:
+    return (
         labelled_masks(tiles)
         .groupBy("case_id", *block_origin())
         .agg(F.max("dataset_name").alias("dataset_name"), F.collect_set(F.struct(*BOX, "seg")).alias("masks"))
+        .withColumnsRenamed(dict(zip(BLOCK_ORIGIN, ORIGIN)))
     )
 
-    def predict(blocks: Iterator) -> Iterator[tuple]:
-        weights_of = lru_cache(maxsize=16)(gaussian_weights)
-        for row in blocks:
-            origin = row.bz, row.by, row.bx
-            seg = paste(np.full(reach(row.masks, origin), UNLABELLED), origin, row.masks, "seg")
-            first, second = (Blend.of_pieces(origin, row.heads, pieces, weights_of) for pieces in row.members)
-            shared = ..., *map(slice, map(min, seg.shape, first.windows.shape, second.windows.shape))
-            compared = (seg[shared] >= 0) & (first.windows[shared] > 0) & (second.windows[shared] > 0)
-            a, b = first.scores[shared][:, compared], second.scores[shared][:, compared]
-            for number, scores in enumerate((a, b, (a + b) / 2)):
-                yield row.dataset_name, row.case_id, number, seg[shared][compared], winning_head(scores, TIE_TOLERANCE)
 
-    schema = "candidate_no int, seg array<int>, pred array<int>"
-    return map_partitions(scored.join(masks.hint("merge"), block), predict, schema, ["dataset_name", "case_id"])
+def _predict_block(block) -> Iterator[tuple]:
+    """For each candidate, its number and the labels and predictions of the voxels that are compared."""
+    first, second = Blend.of_pieces(block, block.first), Blend.of_pieces(block, block.second)
+    seg = paste(np.full(reach(block.masks, first.origin), UNLABELLED), first.origin, block.masks, "seg")
+    shared = ..., *map(slice, map(min, seg.shape, first.windows.shape, second.windows.shape))
+    compared = (seg[shared] >= 0) & (first.windows[shared] > 0) & (second.windows[shared] > 0)
+    a, b = first.scores[shared][:, compared], second.scores[shared][:, compared]
+    for number, scores in enumerate((a, b, (a + b) / 2)):
+        yield number, seg[shared][compared], winning_head(scores, TIE_TOLERANCE)

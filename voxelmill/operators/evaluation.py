@@ -19,6 +19,7 @@ from voxelmill.operators.tiles import TILE_KEY, sound_tiles
 from voxelmill.sources.catalog import classes_of
 
 EXPORT = ("run_id", "tag", "case_id")
+SCORES = ("tp", "fp", "fn", "dice")
 RUN_CLASS = ("run_id", "tag", "dataset_name", "class_name")
 
 
@@ -167,7 +168,8 @@ def label_confusion(compared: DataFrame) -> DataFrame:
 
 def export_coverage(predicted: DataFrame, cases: DataFrame, runs: DataFrame) -> DataFrame:
     """How the cases exported by each resolved run and tag compare with the run's validation fold."""
-    expected = split_folds(cases).where("split = 'val'").groupBy("dataset_name", "fold").agg(F.count("*").alias("expected"))
+    held_out = split_folds(cases).where("split = 'val'")
+    expected = held_out.groupBy("dataset_name", "fold").agg(F.count("*").alias("expected"))
     homes = cases.select("case_id", F.col("dataset_name").alias("home"), case_fold().alias("case_fold"))
     own = F.expr("home <=> dataset_name")
     exported = (

@@ -101,14 +101,14 @@ def latest_epoch_report(entries: DataFrame) -> DataFrame:
     )
 
 
-def dice_history(entries: DataFrame) -> DataFrame:
-    """The run_id, epoch and mean_fg_dice of current entries, with null for values that are not finite."""
-    return entries.where(F.col("metric") == SCALAR_SERIES["mean_fg_dice"]).select(
-        "run_id", "epoch", finite_or_null("metric_value").alias("mean_fg_dice")
-    )
+def dice_history(log: DataFrame) -> DataFrame:
+    """The run_id, epoch and current mean_fg_dice from a log, with null for values that are not finite."""
+    entries = current_entries(log.where(F.col("metric") == SCALAR_SERIES["mean_fg_dice"]))
+    return entries.select("run_id", "epoch", finite_or_null("metric_value").alias("mean_fg_dice"))
 
 
 def _span(length: int) -> Column:
+    # Known not to be null, it gives the joins below no filter to add, so their sides share one shuffle.
     return F.expr(f"coalesce(epoch div {length}, 0)")
 
 

@@ -29,11 +29,13 @@ from voxelmill.operators.tiles import TILE_KEY, distinct_tiles
 from voxelmill.operators.windows import AreaWindows, window_areas
 
 TILES_PER_BATCH = 512
-VOXELS_PER_BATCH = 1 << 14
+VOXELS_PER_BATCH = 1 << 13
 
 # What `segment` can say about a tile: each voxel's head, the mean winning score, and all scores by head.
 OUTPUTS = {"pred": "array<int>", "confidence": "double", "scores": "array<float>"}
 
+_MODEL = ("dataset_name", "channels", "heads", "weight", "fold")
+
 
 def newest_models(
     saves: DataFrame, params: DataFrame, runs: DataFrame, tag: str, by: Sequence[str], model: Model = Softmax()
@@ -48,24 +50,8 @@ def newest_models(
         .join(runs.dropna(subset=list(by)), "run_id")
         .where(F.col("param_count") == model.param_count(F.col("channels").cast("long"), F.col("heads")))
     )
-    models = materialize(checkpoints.newest(checkpoints.with_vectors(candidates, params).drop("m", "v"), by), "models")
-    return broadcast_if_small(models, F.col("param_count"))
-
-
-def _with_models(rows: DataFrame, models: DataFrame, on: list[str]) -> DataFrame:
-    paired = rows.withColumn("case_fold", case_fold()).join(models, on)
-    return paired.withColumn("validates", validates_on()).drop("fold", "case_fold")
-
-
-def _logit_batches(tiles: Iterator, model: Model, width: int) -> Iterator[tuple[list, np.ndarray]]:
-    """Tiles that share their first `width` columns, and so their model, with the logits of all their voxels."""
-    for batch in batched(tiles, TILES_PER_BATCH):
-        by_model = defaultdict(list)
-        for tile in batch:
-            by_model[tile[:width]].append(tile)
-        for group in by_model.values():
-            voxels = np.concatenate([tile.intensity.reshape(tile.channels, -1) for tile in group], 1, dtype=np.float64)
-            yield group, model.forward(group[0].weight, voxels[:, None, None, None], group[0].heads)[0]
+    models = checkpoints.newest(checkpoints.with_vectors(candidates, params).drop("m", "v"), by)
+    return broadcast_if_small(materialize(models, "models"), list_entries=F.col("param_count"))
 
 
 def segment(
@@ -76,75 +62,20 @@ def segment(
     outputs: Sequence[str] = ("pred",),
     carry: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per model and tile with its channels: the model's `keys`, dataset_name, case_id, the box, the
-    tile's `carry` columns and the chosen `OUTPUTS`. `scores` is null for models without save_probabilities.
+    """Segment sound tiles with each model that has their channels. Copies among them may give copies.
 
-    `tiles` are sound. Copies among them may give copies.
+    A row has the `keys` that name its model, dataset_name, case_id, the tile's box and `carry` columns, and
+    the chosen `OUTPUTS`. `scores` is null for models without save_probabilities.
     """
-    wanted = ["dataset_name", "channels", "heads", "weight", "fold", *keys]
-    wanted += ["save_probabilities"] * ("scores" in outputs) + ["patch_size"] * (not model.pointwise)
-    route = _segment_tiles if model.pointwise else _segment_windows
-    return route(tiles, models.select(wanted), keys, model, outputs, carry)
-
-
-def _segment_tiles(tiles, models, keys, model, outputs, carry) -> DataFrame:
-    """Every window would give a voxel the same scores, so each tile is scored once, where it lies."""
-    keep = [*keys, "dataset_name", "case_id", *BOX, *carry]
-
-    def predict(rows: Iterator) -> Iterator[tuple]:
-        for group, logits in _logit_batches(rows, model, len(keys)):
-            pred = winning_head(logits, LOGIT_TOLERANCE)
-            with_scores = "scores" in outputs and group[0].save_probabilities
-            scores = softmax(logits) if with_scores or "confidence" in outputs else None
-            bounds = np.cumsum([0, *(tile.dz * tile.dy * tile.dx for tile in group)])
-            cuts = list(map(slice, bounds[:-1].tolist(), bounds[1:].tolist()))
-            columns = {"pred": [pred[cut] for cut in cuts]}
-            if "scores" in outputs:
-                columns["scores"] = [scores[:, cut] if with_scores else None for cut in cuts]
-            if "confidence" in outputs:
-                columns["confidence"] = np.add.reduceat(scores.max(axis=0), bounds[:-1]) / np.diff(bounds)
-            for tile, values in zip(group, zip(*(columns[name] for name in outputs))):
-                yield tile[: len(keep)] + values
-
-    inputs = tiles.select("dataset_name", "case_id", *BOX, *carry, "channels", "intensity")
-    paired = _with_models(inputs, models, ["dataset_name", "channels"]).where("validates").drop("validates")
-    return map_partitions(paired, predict, ", ".join(f"{name} {OUTPUTS[name]}" for name in outputs), keep)
-
-
-def _segment_windows(tiles, models, keys, model, outputs, carry) -> DataFrame:
-    """Score half-overlapping windows and blend them, first within each area and then across areas."""
-
-    def score_area(area) -> Iterator[tuple]:
-        windows = AreaWindows(area)
-        weights = gaussian_weights(*windows.extent)
-        blend = Blend.empty(windows.origin, area.heads, windows.present.shape)
-        per_batch = max(VOXELS_PER_BATCH // weights.size, 1)
-        for first in range(0, len(windows.offsets), per_batch):
-            offsets = windows.offsets[first : first + per_batch]
-            logits, _ = model.forward(area.weight, windows.stack(windows.image, offsets), area.heads)
-            scores = softmax(logits).reshape(area.heads, -1, *windows.extent)
-            for number, (start, end) in enumerate(zip(offsets.tolist(), (offsets + windows.extent).tolist())):
-                blend.add((..., *map(slice, start, end)), scores[:, number], weights)
-        blend.sums *= windows.present
-        return blend.boxes(["sums"], BLOCK)
-
-    on = ["dataset_name", "channels", "patch_size"]
-    areas = window_areas(tiles.join(broadcast_if_small(models.select(on).distinct()), on[:2]))
-    keep = [*keys, "dataset_name", "case_id", *["save_probabilities"] * ("scores" in outputs)]
-    partial = map_rows(_with_models(areas, models, on).where("validates"), score_area, blend_schema(["sums"]), keep)
-
-    sources = {"pred": "pred", "confidence": "score", "scores": "scores"}
-    results = {
-        "pred": "pred",
-        "confidence": "aggregate(score, 0D, (total, s) -> total + s) / size(score)",
-        "scores": "IF(save_probabilities, CAST(scores AS array<float>), NULL)",
-    }
-    blended = merge_blends(partial, keep, [sources[name] for name in outputs], TILE)
-    if carry:
-        blended = blended.join(tiles.select(*TILE_KEY, *carry).hint("merge"), list(TILE_KEY))
-    return blended.selectExpr(
-        *keys, "dataset_name", "case_id", *BOX, *carry, *(f"{results[name]} AS {name}" for name in outputs)
-    )
+    asked = ["save_probabilities"] if "scores" in outputs else []
+    if model.pointwise:
+        segmented = _by_tile(tiles, models.select(*_MODEL, *keys, *asked), keys, model, outputs, carry)
+    else:
+        models = models.select(*_MODEL, "patch_size", *keys, *asked)
+        segmented = _by_window(tiles, models, [*keys, *asked], model, outputs)
+        if carry:
+            segmented = segmented.join(tiles.select(*TILE_KEY, *carry).hint("merge"), list(TILE_KEY))
+    return segmented.select(*keys, "dataset_name", "case_id", *BOX, *carry, *outputs)
 
 
 def validation_tiles(tiles: DataFrame, models: DataFrame) -> DataFrame:
@@ -164,16 +95,89 @@ def split_losses(tiles: DataFrame, models: DataFrame, keys: Sequence[str], model
 
     `tiles` are distinct and have no labels but valid ones.
     """
-    group_key = [*keys, "validates"]
+    split = [*keys, "validates"]
 
     def add_up(rows: Iterator) -> Iterator[tuple]:
-        for group, logits in _logit_batches(rows, model, len(group_key)):
+        for group, logits in _logit_batches(rows, model, len(split)):
             labels = np.concatenate([tile.seg for tile in group])
             sums = loss_sums(softmax(logits.compress(labels >= 0, axis=1)), labels[labels >= 0])
-            yield from ((*group[0][: len(group_key)], head, *values) for head, values in enumerate(sums.T))
+            yield from ((*group[0][: len(split)], head, *values) for head, values in enumerate(sums.T))
 
     labelled = tiles.where("seg IS NOT NULL").select("dataset_name", "case_id", "channels", "intensity", "seg")
-    used = models.select(*{"dataset_name", "channels", "heads", "weight", "fold", *keys})
-    schema = ", ".join(["head int", *(f"{name} double" for name in SUMS)])
-    sums = map_partitions(_with_models(labelled, used, ["dataset_name", "channels"]), add_up, schema, group_key)
-    return loss_from_sums(sums, group_key).select(*group_key, "voxels", "loss")
+    paired = _with_models(labelled, models.select(*dict.fromkeys([*_MODEL, *keys])), ["dataset_name", "channels"])
+    sums = map_partitions(paired, add_up, ", ".join(["head int", *(f"{name} double" for name in SUMS)]), split)
+    return loss_from_sums(sums, split).select(*split, "voxels", "loss")
+
+
+def _with_models(rows: DataFrame, models: DataFrame, on: list[str]) -> DataFrame:
+    paired = rows.withColumn("case_fold", case_fold()).join(models, on)
+    return paired.withColumn("validates", validates_on()).drop("fold", "case_fold")
+
+
+def _logit_batches(tiles: Iterator, model: Model, width: int) -> Iterator[tuple[list, np.ndarray]]:
+    """Tiles that share their first `width` columns, and so their model, with the logits of all their voxels."""
+    for batch in batched(tiles, TILES_PER_BATCH):
+        by_model = defaultdict(list)
+        for tile in batch:
+            by_model[tile[:width]].append(tile)
+        for group in by_model.values():
+            voxels = np.concatenate([tile.intensity.reshape(tile.channels, -1) for tile in group], 1, dtype=np.float64)
+            yield group, model.forward(group[0].weight, voxels[:, None, None, None], group[0].heads)[0]
+
+
+def _by_tile(
+    tiles: DataFrame, models: DataFrame, keys: Sequence[str], model: Model, outputs: Sequence[str], carry: Sequence[str]
+) -> DataFrame:
+    """Every window would give a voxel the same scores, so each tile is scored once, where it lies."""
+    keep = [*keys, "dataset_name", "case_id", *BOX, *carry]
+
+    def predict(rows: Iterator) -> Iterator[tuple]:
+        for group, logits in _logit_batches(rows, model, len(keys)):
+            bounds = np.cumsum([0, *(tile.dz * tile.dy * tile.dx for tile in group)])
+            cuts = list(map(slice, bounds[:-1].tolist(), bounds[1:].tolist()))
+            pred = winning_head(logits, LOGIT_TOLERANCE)
+            columns = {"pred": [pred[cut] for cut in cuts], "scores": [None] * len(group)}
+            if "confidence" in outputs:
+                columns["confidence"] = np.add.reduceat(softmax(logits).max(axis=0), bounds[:-1]) / np.diff(bounds)
+            if "scores" in outputs and group[0].save_probabilities:
+                scores = softmax(logits)
+                columns["scores"] = [scores[:, cut] for cut in cuts]
+            for tile, values in zip(group, zip(*(columns[name] for name in outputs))):
+                yield tile[: len(keep)] + values
+
+    inputs = tiles.select("dataset_name", "case_id", *BOX, *carry, "channels", "intensity")
+    paired = _with_models(inputs, models, ["dataset_name", "channels"]).where("validates").drop("validates")
+    return map_partitions(paired, predict, ", ".join(f"{name} {OUTPUTS[name]}" for name in outputs), keep)
+
+
+def _by_window(
+    tiles: DataFrame, models: DataFrame, keys: Sequence[str], model: Model, outputs: Sequence[str]
+) -> DataFrame:
+    """Score half-overlapping windows and blend them, first within each area and then across areas."""
+    on, keep = ["dataset_name", "channels", "patch_size"], [*keys, "dataset_name", "case_id"]
+    areas = window_areas(tiles.join(models.select(on).distinct(), ["dataset_name", "channels"]))
+    paired = _with_models(areas, models, on).where("validates")
+    partial = map_rows(paired, lambda area: _score_area(area, model), blend_schema(["sums"]), keep)
+
+    from_blend = {
+        "pred": ("pred", "pred"),
+        "confidence": ("score", "aggregate(score, 0D, (total, s) -> total + s) / size(score)"),
+        "scores": ("scores", "IF(save_probabilities, CAST(scores AS array<float>), NULL)"),
+    }
+    fields, expressions = zip(*(from_blend[name] for name in outputs))
+    return merge_blends(partial, keep, fields, TILE).withColumns(dict(zip(outputs, map(F.expr, expressions))))
+
+
+def _score_area(area, model: Model) -> Iterator[tuple]:
+    windows = AreaWindows(area)
+    weights = gaussian_weights(windows.extent)
+    blend = Blend.empty(windows.origin, area.heads, windows.present.shape)
+    per_batch = max(VOXELS_PER_BATCH // weights.size, 1)
+    for first in range(0, len(windows.offsets), per_batch):
+        offsets = windows.offsets[first : first + per_batch]
+        logits, _ = model.forward(area.weight, windows.stack(windows.image, offsets), area.heads)
+        scores = softmax(logits).reshape(area.heads, -1, *windows.extent)
+        for number, (start, end) in enumerate(zip(offsets.tolist(), (offsets + windows.extent).tolist())):
+            blend.add((..., *map(slice, start, end)), scores[:, number], weights)
+    blend.sums *= windows.present
+    return blend.boxes(["sums"], BLOCK)

@@ -1,12 +1,13 @@
 """Cut fixed-size crops around random voxels of tiled images.
 
 A case's voxels are numbered through its tiles, so a random number picks a tile by an equi-join and no
-draw has to look at the whole case. Draws that land close together share one copy of the tiles around
-them, and only those tiles are shuffled.
+draw has to look at the whole case. Draws whose centres share a block form an *area*. They share one copy
+of the tiles within their reach, and only those tiles are shuffled.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -32,99 +33,89 @@ from voxelmill.functions.volumes import UNLABELLED, paste, region
 from voxelmill.operators.groups import hash_bucket, with_offsets
 from voxelmill.operators.tiles import labels_from, sound_tiles
 
-# One slot in three is centred on foreground, so that small structures are seen at all (Isensee et al., 2021).
+# One slot in three is centred on foreground, so that small structures are seen at all.
 FOREGROUND_EVERY = 3
 
-_PAGE = TILE[0] * TILE[1] * TILE[2]
+_PAGE = math.prod(TILE)
 _AREA = ("case_id", "patch_size", "anchor", "shard")
+_PATCH_SCHEMA = "forced boolean, centre array<int>, origin array<int>, intensity array<float>, seg array<int>"
+
+
+def tile_census(tiles: DataFrame) -> DataFrame:
+    """A stored table of each distinct sound tile's box and its `voxels`, `labelled` and `foreground` voxels."""
+    counts = {"voxels": volume(), "labelled": labels_from(0), "foreground": labels_from(1)}
+    return materialize(tiles.withColumns(counts).select("dataset_name", "case_id", *BOX, *counts).distinct(), "census")
+
+
+def case_census(census: DataFrame) -> DataFrame:
+    """The counts of a tile census summed per case, with the image's `size`."""
+    sums = (F.sum(name).alias(name) for name in ("voxels", "labelled", "foreground"))
+    return census.groupBy("dataset_name", "case_id").agg(image_size().alias("size"), *sums)
 
 
 class PatchCutter:
-    """An index over sound tiles from which any number of patches can be cut.
-
-    `cases` has each case's dataset_name, `size`, and numbers of `voxels`, `labelled` and `foreground` voxels.
-    """
-
-    def __init__(self, tiles: DataFrame):
-        self._tiles = tiles
-        counts = {"voxels": volume(), "labelled": labels_from(0), "foreground": labels_from(1)}
-        census = tiles.select("dataset_name", "case_id", *BOX, *(value.alias(name) for name, value in counts.items()))
-        self._census = materialize(census.distinct(), "tile_census")
-        self.cases = self._census.groupBy("dataset_name", "case_id").agg(
-            image_size().alias("size"), *(F.sum(name).alias(name) for name in counts)
-        )
-        self._pages: DataFrame | None = None
-
-    def prepare(self) -> None:
-        """Number the voxels now rather than at the first cut."""
-        if self._pages is None:
-            self._pages = broadcast_if_small(materialize(self._voxel_pages(), "voxel_pages"))
-
-    def _voxel_pages(self) -> DataFrame:
-        """Each tile's range of voxel numbers, among all and among foreground voxels, by page of numbers."""
-        ranges = self._census.selectExpr(
-            "case_id", *BOX, "stack(2, false, int(voxels), true, foreground) AS (forced, candidates)"
-        ).where("candidates > 0")
-        bucket = hash_bucket(*axis_columns("{a}0 div {size}", size=BLOCK))
-        return (
-            with_offsets(ranges, ["case_id", "forced"], bucket, BOX, F.col("candidates"))
-            .selectExpr("*", f"explode(sequence(offset div {_PAGE}, (offset + candidates - 1) div {_PAGE})) AS page")
-            .drop("total")
-        )
+    """Numbers the voxels of sound tiles once, from their census, and then cuts any number of patches."""
+
+    def __init__(self, tiles: DataFrame, census: DataFrame):
+        self._tiles = tiles.select("case_id", "channels", *BOX, "intensity", "seg", *block_origin())
+        # A tile has two ranges of numbers: among all the case's voxels, and among its foreground voxels.
+        both_ways = "stack(2, false, int(voxels), true, foreground) AS (forced, candidates)"
+        counts = census.selectExpr("case_id", *BOX, both_ways).where("candidates > 0")
+        ranges = with_offsets(counts, ["case_id", "forced"], hash_bucket(*block_origin()), BOX, F.col("candidates"))
+        pages = F.expr(f"explode(sequence(offset div {_PAGE}, (offset + candidates - 1) div {_PAGE}))")
+        self._ranges = broadcast_if_small(materialize(ranges.withColumn("page", pages).drop("total"), "voxel_ranges"))
 
     def cut(self, draws: DataFrame, keys: Sequence[str], carry: Sequence[str] = (), shards: int = 1) -> DataFrame:
-        """One patch per draw: case_id, `keys`, `carry` columns, forced, centre, origin, intensity and seg.
+        """One patch per draw: case_id, the `keys` and `carry` columns, forced, centre, origin, intensity and seg.
 
-        `draws` has the columns of `cases`, a patch_size, a seed and a slot; `keys` tell a case's draws apart.
-        A patch is moved to lie inside the image, and padded with zeros and label -1 where there are no
+        `draws` has the columns of `case_census`, a patch_size, a seed and a slot; `keys` tell a case's draws
+        apart. A patch is moved to lie inside the image, and padded with zeros and label -1 where there are no
         voxels. If very many draws may hit one place, more `shards` spread them over that many tasks.
         """
-        self.prepare()
-        areas = materialize(self._areas(draws, keys, carry, shards), "patch_areas")
-        wanted = explode_axes(
-            areas.drop("picks", "size"), "sequence(low[{i}] - low[{i}] % {size}, high[{i}] - 1, {size})", "b{a}", size=BLOCK
-        )
-        gathered = (
-            self._tiles.select("case_id", "channels", *BOX, "intensity", "seg", *block_origin())
-            .join(broadcast_if_small(wanted, F.lit(12)), ["case_id", *BLOCK_ORIGIN])
-            .where(" AND ".join(per_axis("{a}0 >= low[{i}] AND {a}0 < high[{i}]")))
-            .groupBy(*_AREA)
-            .agg(F.max("channels").alias("channels"), F.collect_set(F.struct(*BOX, "intensity", "seg")).alias("tiles"))
-        )
-        key_schema = draws.select(*keys, *carry).schema.toNullable().toDDL()
-        schema = f"{key_schema}, forced boolean, centre array<int>, origin array<int>, intensity array<float>, seg array<int>"
-        ready = gathered.join(areas.hint("merge"), list(_AREA))
+        areas = materialize(_areas(self._centre_tiles(draws, keys), [*keys, *carry], shards), "patch_areas")
+        ready = self._tiles_in_reach(areas).join(areas.hint("merge"), list(_AREA))
         if shards > 1:
             ready = ready.repartition(max(shards, task_slots(draws.sparkSession)), *_AREA)
-        return map_rows(ready, _cut_area, schema, ["case_id"])
+        kept = draws.select(*keys, *carry).schema.toNullable().toDDL()
+        return map_rows(ready, _cut_area, f"{kept}, {_PATCH_SCHEMA}", ["case_id"])
 
-    def _areas(self, draws: DataFrame, keys: Sequence[str], carry: Sequence[str], shards: int) -> DataFrame:
-        """The draws by block of their centre, with the tile-aligned corners of all that they can reach."""
-        picks = (
+    def _centre_tiles(self, draws: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Add the box of the tile that holds each draw's centre, and the centre's `rank` among its candidates."""
+        return (
             draws.withColumn("forced", F.expr(f"slot % {FOREGROUND_EVERY} = 0 AND foreground > 0"))
             .withColumn("number", random_below(F.expr("IF(forced, foreground, voxels)"), "seed", "case_id", *keys))
             .withColumn("page", F.expr(f"number div {_PAGE}"))
-            .join(self._pages, ["case_id", "forced", "page"])
-            .where("number >= offset AND number < offset + candidates")
+            .join(self._ranges, ["case_id", "forced", "page"])
+            .withColumn("rank", F.expr("int(number - offset)"))
+            .where("rank BETWEEN 0 AND candidates - 1")
         )
-        start = "greatest(least(CENTRE - patch_size[{i}] div 2, size[{i}] - patch_size[{i}]), 0)"
-        first, last = start.replace("CENTRE", "{a}0"), start.replace("CENTRE", "{a}0 + d{a} - 1")
-        low = "int(min(" + first + ") div {tile} * {tile})"
-        high = "int(max(" + last + " + patch_size[{i}] + {tile} - 1) div {tile} * {tile})"
-        pick = F.struct(F.struct(*keys, *carry).alias("key"), "forced", F.expr("int(number - offset)").alias("rank"), *BOX)
-        return picks.groupBy(
-            "case_id",
-            "size",
-            "patch_size",
-            F.array(*block_origin()).alias("anchor"),
-            random_below(F.lit(shards), *keys).alias("shard"),
-        ).agg(
-            F.array(*axis_columns(low, tile=TILE)).alias("low"),
-            F.array(*axis_columns(high, tile=TILE)).alias("high"),
-            F.collect_list(pick).alias("picks"),
+
+    def _tiles_in_reach(self, areas: DataFrame) -> DataFrame:
+        blocks = "sequence(low[{i}] - low[{i}] % {size}, high[{i}] - 1, {size})"
+        wanted = explode_axes(areas.select(*_AREA, "low", "high"), blocks, "b{a}", size=BLOCK)
+        return (
+            self._tiles.join(broadcast_if_small(wanted, list_entries=F.lit(12)), ["case_id", *BLOCK_ORIGIN])
+            .where(" AND ".join(per_axis("{a}0 >= low[{i}] AND {a}0 < high[{i}]")))
+            .groupBy(*_AREA)
+            .agg(F.max("channels").alias("channels"), F.collect_set(F.struct(*BOX, "intensity", "seg")).alias("tiles"))
         )
 
 
+def _areas(draws: DataFrame, kept: Sequence[str], shards: int) -> DataFrame:
+    """The draws by area as `picks`, with the tile-aligned corners `low` and `high` of all that they can reach."""
+    origin = "greatest(least({centre} - patch_size[{i}] div 2, size[{i}] - patch_size[{i}]), 0)"
+    first, last = (per_axis(origin, centre=per_axis(centre)) for centre in ("{a}0", "{a}0 + d{a} - 1"))
+    low = axis_columns("int(min({first}) div {tile} * {tile})", first=first, tile=TILE)
+    high = axis_columns("int(max({last} + patch_size[{i}] + {tile} - 1) div {tile} * {tile})", last=last, tile=TILE)
+    place = {"anchor": F.array(*block_origin()), "shard": random_below(F.lit(shards), *kept)}
+    pick = F.struct(F.struct(*kept).alias("kept"), "forced", "rank", *BOX)
+    return (
+        draws.withColumns(place)
+        .groupBy(*_AREA, "size")
+        .agg(F.array(*low).alias("low"), F.array(*high).alias("high"), F.collect_list(pick).alias("picks"))
+    )
+
+
 def _cut_area(area) -> Iterator[tuple]:
     low, shape, patch = area.low.tolist(), area.high - area.low, area.patch_size.tolist()
     image = paste(np.zeros((area.channels, *shape), np.float32), low, area.tiles, "intensity")
@@ -136,14 +127,16 @@ def _cut_area(area) -> Iterator[tuple]:
         centre = [pick.z0 + row // pick.dy, pick.y0 + row % pick.dy, pick.x0 + x]
         origin = [max(min(at - length // 2, last), 0) for at, length, last in zip(centre, patch, last_origin)]
         crop = ..., *(slice(at - base, at - base + length) for at, base, length in zip(origin, low, patch))
-        yield *pick.key, pick.forced, centre, origin, image[crop], seg[crop]
+        yield *pick.kept, pick.forced, centre, origin, image[crop], seg[crop]
 
 
 def extract_patches(tiles: DataFrame, plans: DataFrame, slots: int = FOREGROUND_EVERY, seed: int = 42) -> DataFrame:
     """`slots` patches from every case whose dataset has a plan in `plans`, which holds one per dataset."""
-    patch_sizes = plans.select("dataset_name", "patch_size")
-    cutter = PatchCutter(sound_tiles(tiles))
-    draws = cutter.cases.join(patch_sizes, "dataset_name").selectExpr(
-        "*", f"{seed} AS seed", f"explode(sequence(0, {slots - 1})) AS slot"
+    tiles = sound_tiles(tiles)
+    census = tile_census(tiles)
+    draws = (
+        case_census(census)
+        .join(plans.select("dataset_name", "patch_size"), "dataset_name")
+        .selectExpr("*", f"{seed} AS seed", f"explode(sequence(0, {slots - 1})) AS slot")
     )
-    return cutter.cut(draws, ["slot", "dataset_name"])
+    return PatchCutter(tiles, census).cut(draws, ["slot"], carry=["dataset_name"])

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voxelmill.functions.scalars import dice, first_that_applies, is_finite, seconds_between
-from voxelmill.operators.groups import with_group_totals
+from voxelmill.operators.groups import first_arrivals, with_group_totals
 from voxelmill.operators.launches import with_defaults
 
 EPOCH = ("run_id", "epoch")
@@ -23,7 +23,7 @@ COUNTS = ("tp", "fp", "fn")
 def distinct_steps(steps: DataFrame, *columns: Column | str) -> DataFrame:
     """The key and some columns of each step, once. A stream remembers only the keys."""
     chosen = steps.select(*STEP_KEY, *columns)
-    return chosen.dropDuplicates(list(STEP_KEY)) if steps.isStreaming else chosen.distinct()
+    return first_arrivals(chosen, STEP_KEY) if steps.isStreaming else chosen.distinct()
 
 
 def step_seconds() -> Column:

@@ -8,7 +8,7 @@ network once, and no task holds more than a block.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from functools import lru_cache, reduce
+from functools import reduce
 from itertools import groupby
 from operator import attrgetter
 
@@ -16,27 +16,24 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voxelmill.functions.geometry import (
-    BLOCK,
-    BLOCK_ORIGIN,
-    BOX_SCHEMA,
-    ORIGIN,
-    explode_axes,
-    per_axis,
-    volume,
-    voxel_position,
-)
+from voxelmill.functions.geometry import BLOCK, BOX_SCHEMA, ORIGIN, explode_axes, per_axis, volume, voxel_position
 from voxelmill.functions.kernels import map_partitions
 from voxelmill.functions.scalars import all_finite, first_that_applies
 from voxelmill.functions.volumes import UNLABELLED, grid_cells, reach, region, winning_head
 
+SCORED_CASE = ("run_id", "case_id")
 SIGMAS_PER_WINDOW = 8
 TIE_TOLERANCE = 1e-9
 
 # The lists that a blended box can carry. `sums` is the form that `merge_blends` adds up. A voxel that no
-# window covers has 0 windows and pred -1.
+# window covers has 0 windows, pred -1 and NaN for scores.
 FIELDS = {"windows": "int", "pred": "int", "score": "double", "scores": "double", "sums": "double"}
 
+_BLOCKS_OF_WINDOW = "sequence({a}0 - {a}0 % {size}, {a}0 + d{a} - 1, {size})"
+
+# `lru_cache` cannot be sent to executors by value, and a dictionary can.
+_recent_weights: dict[tuple, np.ndarray] = {}
+
 
 def window_problem() -> Column:
     """Why a scored window is not sound, or null if it is."""
@@ -54,14 +51,18 @@ def sound_windows(windows: DataFrame) -> DataFrame:
 
 def bad_windows(windows: DataFrame) -> DataFrame:
     """Where the unsound windows are, each once, with the reason."""
-    reasons = windows.select("run_id", "case_id", *ORIGIN, window_problem().alias("reason"))
+    reasons = windows.select(*SCORED_CASE, *ORIGIN, window_problem().alias("reason"))
     return reasons.where("reason IS NOT NULL").distinct()
 
 
-def gaussian_weights(*extent: int) -> np.ndarray:
+def gaussian_weights(extent: tuple[int, int, int]) -> np.ndarray:
     """The weight of each voxel of a window."""
-    axes = (np.exp(-((np.arange(d) - (d - 1) / 2) ** 2) / (2 * (d / SIGMAS_PER_WINDOW) ** 2)) for d in extent)
-    return reduce(np.multiply.outer, axes)
+    if extent not in _recent_weights:
+        if len(_recent_weights) >= 32:
+            _recent_weights.clear()
+        axes = (np.exp(-((np.arange(d) - (d - 1) / 2) ** 2) / (2 * (d / SIGMAS_PER_WINDOW) ** 2)) for d in extent)
+        _recent_weights[extent] = reduce(np.multiply.outer, axes)
+    return _recent_weights[extent]
 
 
 class Blend:
@@ -76,14 +77,19 @@ class Blend:
         return cls(origin, np.zeros((heads + 2, *shape)))
 
     @classmethod
-    def of_pieces(cls, origin: Sequence[int], heads: int, pieces: list, weights_of: Callable = gaussian_weights) -> Blend:
-        """Blend pieces from `window_pieces`, in an order that does not depend on how they arrived."""
-        blend = cls.empty(origin, heads, reach(pieces, origin))
+    def of_pieces(cls, block, pieces: list | None = None) -> Blend:
+        """Blend a block's pieces of windows, in an order that does not depend on how they arrived."""
+        origin, pieces = (block.z0, block.y0, block.x0), pieces or block.pieces
+        blend = cls.empty(origin, block.heads, reach(pieces, origin))
         for piece in sorted(pieces, key=attrgetter("window")):
-            weights = weights_of(*piece.window[3:])[region(piece, piece.window)]
-            blend.add(region(piece, origin), piece.scores.reshape(heads, *weights.shape), weights)
+            weights = gaussian_weights(piece.window[3:])[region(piece, piece.window)]
+            blend.add(region(piece, origin), piece.scores.reshape(block.heads, *weights.shape), weights)
         return blend
 
+    @classmethod
+    def of_sums(cls, box) -> Blend:
+        return cls((box.z0, box.y0, box.x0), box.sums.reshape(-1, box.dz, box.dy, box.dx))
+
     def add(self, where: tuple, scores: np.ndarray, weights: np.ndarray) -> None:
         sums = self.sums[where]
         sums[:-2] += scores * weights
@@ -99,7 +105,8 @@ class Blend:
 
     def as_vote(self) -> Blend:
         """The blended scores as a single window of weight 1, for averaging with other models."""
-        return Blend(self.origin, np.concatenate([self.scores, [self.windows > 0] * 2]))
+        covered = self.windows > 0
+        return Blend(self.origin, np.concatenate([np.where(covered, self.scores, 0), [covered, covered]]))
 
     @property
     def windows(self) -> np.ndarray:
@@ -107,7 +114,7 @@ class Blend:
 
     @property
     def scores(self) -> np.ndarray:
-        return self.sums[:-2] / np.where(self.windows > 0, self.sums[-2], 1)
+        return self.sums[:-2] / np.where(self.windows > 0, self.sums[-2], np.nan)
 
     @property
     def score(self) -> np.ndarray:
@@ -123,9 +130,9 @@ class Blend:
         for offset, cell in grid_cells(self.windows.shape, grid):
             covered = self.windows[cell]
             extent = covered.shape if covered.all() else [int(at.max(initial=-1)) + 1 for at in covered.nonzero()]
-            if extent[0]:
-                used = ..., *map(slice, extent)
-                yield *(int(a + b) for a, b in zip(self.origin, offset)), *extent, *(a[cell][used] for a in arrays)
+            if all(extent):
+                origin = (int(start + shift) for start, shift in zip(self.origin, offset))
+                yield *origin, *extent, *(array[cell][..., *map(slice, extent)] for array in arrays)
 
 
 def blend_schema(fields: Sequence[str]) -> str:
@@ -133,85 +140,73 @@ def blend_schema(fields: Sequence[str]) -> str:
     return ", ".join([BOX_SCHEMA, *(f"{name} array<{FIELDS[name]}>" for name in fields)])
 
 
+def touched_blocks(windows: DataFrame) -> DataFrame:
+    """The run, the case and the origin of each block that a sound window overlaps, once per window."""
+    blocks = explode_axes(sound_windows(windows), _BLOCKS_OF_WINDOW, "b{a}", size=BLOCK)
+    return blocks.selectExpr(*SCORED_CASE, *per_axis("`b{a}` AS {a}0"))
+
+
 def window_pieces(windows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Cut sound windows along the block grid: the keys, heads, the block's origin and a `piece`.
 
-    A piece has its own box, its `scores` and the box of its `window`.
+    A piece has its own box, its `scores` and the box of its `window`. All of a window's pieces are made
+    before they are exploded, so that its scores are not copied into a row for each.
     """
-    rows_of_piece = """flatten(transform(sequence(0, heads * p.dz * p.dy - 1), r -> slice(scores,
-        int(((r div (p.dz * p.dy) * dz + p.z0 - z0 + r div p.dy % p.dz) * dy + p.y0 - y0 + r % p.dy) * dx)
-        + p.x0 - x0 + 1, p.dx)))"""
-    boxes = "struct({})".format(
-        ", ".join(
-            per_axis("greatest(`b{a}`, {a}0) AS {a}0")
-            + per_axis("least(`b{a}` + {size}, {a}0 + d{a}) - greatest(`b{a}`, {a}0) AS d{a}", size=BLOCK)
-        )
-    )
-    z, y, x = per_axis("sequence({a}0 - {a}0 % {size}, {a}0 + d{a} - 1, {size}), `b{a}`", size=BLOCK)
-    pieces = f"""transform(
-        flatten(transform({z} -> flatten(transform({y} -> transform({x} -> {boxes}))))),
-        p -> struct(p.z0, p.y0, p.x0, p.dz, p.dy, p.dx, struct(z0, y0, x0, dz, dy, dx) AS window,
-                    IF(p.dz = dz AND p.dy = dy AND p.dx = dx, scores, {rows_of_piece}) AS scores))"""
-    return windows.selectExpr(*keys, "heads", f"explode({pieces}) AS piece").selectExpr(
-        "*", *per_axis("piece.{a}0 - piece.{a}0 % {size} AS `b{a}`", size=BLOCK)
-    )
-
-
-def touched_blocks(windows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys and the origin of each block that a sound window overlaps, once per window."""
-    blocks = explode_axes(sound_windows(windows), "sequence({a}0 - {a}0 % {size}, {a}0 + d{a} - 1, {size})", "b{a}", size=BLOCK)
-    return blocks.selectExpr(*keys, *per_axis("`b{a}` AS {a}0"))
-
-
-def _gathered(windows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    starts = per_axis("greatest(`b{a}`, {a}0) AS {a}0")
+    extents = per_axis("least(`b{a}` + {size}, {a}0 + d{a}) - greatest(`b{a}`, {a}0) AS d{a}", size=BLOCK)
+    boxes = f"array(struct({', '.join(starts + extents)}))"
+    for blocks in per_axis(_BLOCKS_OF_WINDOW + ", `b{a}`", size=BLOCK):
+        boxes = f"flatten(transform({blocks} -> {boxes}))"
+
+    # Line r of a piece runs along x, for one head, z and y.
+    head, z, y = "r div (p.dz * p.dy)", "p.z0 - z0 + r div p.dy % p.dz", "p.y0 - y0 + r % p.dy"
+    line = f"slice(scores, int((({head} * dz + {z}) * dy + {y}) * dx + p.x0 - x0) + 1, p.dx)"
+    cropped = f"flatten(transform(sequence(0, heads * p.dz * p.dy - 1), r -> {line}))"
+    piece = f"""struct(p.z0, p.y0, p.x0, p.dz, p.dy, p.dx, struct(z0, y0, x0, dz, dy, dx) AS window,
+                       IF(p.dz = dz AND p.dy = dy AND p.dx = dx, scores, {cropped}) AS scores)"""
+    pieces = windows.selectExpr(*keys, "heads", f"explode(transform({boxes}, p -> {piece})) AS piece")
+    return pieces.selectExpr("*", *per_axis("piece.{a}0 - piece.{a}0 % {size} AS {a}0", size=BLOCK))
+
+
+def _blocks_of_pieces(windows: DataFrame) -> DataFrame:
     # Collecting into a set drops copies on both sides of the shuffle; geometry bounds what is left.
-    pieces = window_pieces(sound_windows(windows), keys)
-    blocks = pieces.groupBy(*keys, *BLOCK_ORIGIN, "heads").agg(F.collect_set("piece").alias("pieces"))
-    return blocks.withColumnsRenamed(dict(zip(BLOCK_ORIGIN, ORIGIN)))
+    pieces = window_pieces(sound_windows(windows), SCORED_CASE)
+    return pieces.groupBy(*SCORED_CASE, *ORIGIN, "heads").agg(F.collect_set("piece").alias("pieces"))
 
 
-def _sum_in_partitions(
-    blocks: DataFrame, keys: Sequence[str], to_blend: Callable, fields: Sequence[str], grid: Sequence[int]
+def _add_within_partitions(
+    blocks: DataFrame, keys: Sequence[str], to_blend: Callable, fields: Sequence[str], grid: Sequence[int] = BLOCK
 ) -> DataFrame:
     """Add up the blends of each partition's rows that share keys and origin, one row at a time."""
 
-    def kernel(rows: Iterator) -> Iterator[tuple]:
-        weights_of = lru_cache(maxsize=16)(gaussian_weights)
-        for (*key, z0, y0, x0), group in groupby(rows, attrgetter(*keys, *ORIGIN)):
-            total = reduce(Blend.merge, (to_blend(row, (z0, y0, x0), weights_of) for row in group))
-            yield from ((*key, *box) for box in total.boxes(fields, grid))
+    def add(rows: Iterator) -> Iterator[tuple]:
+        for block, group in groupby(rows, attrgetter(*keys, *ORIGIN)):
+            total = reduce(Blend.merge, map(to_blend, group))
+            yield from (block[: len(keys)] + box for box in total.boxes(fields, grid))
 
-    return map_partitions(blocks.sortWithinPartitions(*keys, *ORIGIN), kernel, blend_schema(fields), keys)
+    return map_partitions(blocks.sortWithinPartitions(*keys, *ORIGIN), add, blend_schema(fields), keys)
 
 
-def _blend_of_pieces(block, origin: tuple, weights_of: Callable) -> Blend:
-    return Blend.of_pieces(origin, block.heads, block.pieces, weights_of)
+def blend_windows(windows: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The distinct sound windows of each run and case, blended: per block, its box and the chosen `FIELDS`."""
+    return _add_within_partitions(_blocks_of_pieces(windows), SCORED_CASE, Blend.of_pieces, fields)
 
 
-def blend_windows(
-    windows: DataFrame, fields: Sequence[str], keys: Sequence[str] = ("run_id", "case_id"), grid: Sequence[int] = BLOCK
+def merge_blends(
+    parts: DataFrame, keys: Sequence[str], fields: Sequence[str], grid: Sequence[int] = BLOCK
 ) -> DataFrame:
-    """The distinct sound windows of each key, blended: a box and the chosen `FIELDS` per cell of `grid`."""
-    return _sum_in_partitions(_gathered(windows, keys), keys, _blend_of_pieces, fields, grid)
-
-
-def merge_blends(parts: DataFrame, keys: Sequence[str], fields: Sequence[str], grid: Sequence[int] = BLOCK) -> DataFrame:
-    """Like `blend_windows`, from partial blends: blocks with `sums`, any number of them per key and origin."""
-
-    def stored_blend(part, origin: tuple, _) -> Blend:
-        return Blend(origin, part.sums.reshape(-1, part.dz, part.dy, part.dx))
-
-    return _sum_in_partitions(parts.repartition(*keys, *ORIGIN), keys, stored_blend, fields, grid)
+    """Add up blocks with `sums`, any number per key and origin, and give the result per cell of `grid`."""
+    return _add_within_partitions(parts.repartition(*keys, *ORIGIN), keys, Blend.of_sums, fields, grid)
 
 
-def blend_ensemble(windows: DataFrame, fields: Sequence[str], grid: Sequence[int] = BLOCK) -> DataFrame:
+def blend_ensemble(windows: DataFrame, fields: Sequence[str]) -> DataFrame:
     """For each case, the plain mean of its runs' blended scores. The `windows` field then counts runs."""
 
-    def vote(*block) -> Blend:
-        return _blend_of_pieces(*block).as_vote()
+    def vote(block) -> Blend:
+        return Blend.of_pieces(block).as_vote()
 
-    votes = _sum_in_partitions(_gathered(windows, ["run_id", "case_id"]), ["case_id"], vote, ["sums"], BLOCK)
-    return merge_blends(votes, ["case_id"], fields, grid)
+    votes = _add_within_partitions(_blocks_of_pieces(windows), ["case_id"], vote, ["sums"])
+    return merge_blends(votes, ["case_id"], fields)
 
 
 def covered_voxels(boxes: DataFrame, keys: Sequence[str], coverage: str = "windows") -> DataFrame:

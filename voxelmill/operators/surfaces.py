@@ -106,8 +106,9 @@ def _search_far(blocks: DataFrame, last_cell: int) -> DataFrame:
     candidates = seekers.select(*_SURFACE, "seeker", F.struct(*_CORNERS).alias("box"), *root)
     while scale > 1:
         scale //= BRANCHING
+        child = F.struct(*axis_columns("int(c{a} div {n}) AS c{a}", n=[scale] * 3))
         children = (
-            targets.groupBy(*_SURFACE, F.struct(*axis_columns("int(c{a} div {n}) AS c{a}", n=[scale] * 3)).alias("child"))
+            targets.groupBy(*_SURFACE, child.alias("child"))
             .agg(*axis_columns("min(min_{a}) AS min_{a}"), *axis_columns("max(max_{a}) AS max_{a}"))
             .select("*", *axis_columns("int(child.c{a} div {n}) AS c{a}", n=[BRANCHING] * 3))
         )

@@ -16,7 +16,7 @@ def tile_problem() -> Column:
     return first_that_applies(
         no_intensity=F.isnull("intensity"),
         wrong_intensity_length=F.size("intensity") != volume() * F.col("channels"),
-        wrong_mask_length=F.size("seg") != volume(),
+        wrong_mask_length=F.array_size("seg") != volume(),
         non_finite_intensity=~all_finite("intensity"),
     )
 

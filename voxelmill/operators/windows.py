@@ -74,6 +74,6 @@ def sliding_windows(tiles: DataFrame) -> DataFrame:
         sums = windows.stack(windows.image.sum(axis=0), windows.offsets).sum(axis=(1, 2, 3))
         yield *windows.extent, (*(windows.offsets + windows.origin).T, windows.voxels, sums)
 
-    schema = "dz int, dy int, dx int, windows array<struct<z0: int, y0: int, x0: int, voxels: bigint, intensity_sum: double>>"
-    measured = map_rows(window_areas(tiles), measure, schema, ["case_id"])
+    window = "struct<z0: int, y0: int, x0: int, voxels: bigint, intensity_sum: double>"
+    measured = map_rows(window_areas(tiles), measure, f"dz int, dy int, dx int, windows array<{window}>", ["case_id"])
     return measured.select("case_id", *EXTENT, F.inline("windows")).select("case_id", *BOX, "voxels", "intensity_sum")

@@ -13,6 +13,16 @@ from voxelmill.sources.tables import Tables
 from voxelmill.sources.workspace import Workspace
 
 
+def import_folders(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """Make the tables `dataset_files` and `case_files` from the JSON and npz files of dataset folders.
+
+    Returns the number of case files per dataset. Tables that exist already are an error, not overwritten.
+    """
+    catalog.read_dataset_folders(spark, root).write.parquet(f"{data_dir}/dataset_files.parquet")
+    case_files.read_case_folders(spark, root).write.parquet(f"{data_dir}/case_files.parquet")
+    return Tables(spark, data_dir)["case_files"].groupBy("dataset_name").agg(F.count("*").alias("files"))
+
+
 def catalog_folders(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Read the description and plans of every dataset folder under `root` into one catalog.
 
@@ -43,9 +53,10 @@ def _unpack_into(workspace: Workspace, files: DataFrame, verdicts: DataFrame) ->
 
 
 def unpack_cases(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Decompress each case's current file once into the store `tiles`, and return what that holds.
+    """Decompress each case's current file once into the store `case_tiles`, and return what that holds.
 
-    Bad files go to `quarantine/case_files`. Running again, even after a stop, gives the same store.
+    Bad files go to `quarantine/case_files`. Running again, even after a stop, gives the same store. With
+    `data_dir` as `out`, all other jobs read their images from it.
     """
     files, workspace = Tables(spark, data_dir)["case_files"], Workspace(spark, out)
     _unpack_into(workspace, files, case_files.check_files(files))
@@ -53,7 +64,7 @@ def unpack_cases(spark: SparkSession, data_dir: str, out: str | None = None) ->
 
 
 def upsert_cases(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Merge delivered cases into the store `tiles`, which starts from `case_tiles` if it is new.
+    """Merge delivered cases into the store `case_tiles`, which starts from `case_tiles` if it is new.
 
     A delivered case replaces its earlier version whole, and all of them appear at once. Returns one row per
     case of the merged store, saying whether it was inserted, replaced or kept.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voxelmill.cluster import materialize, side_by_side
+from voxelmill.cluster import materialize
 from voxelmill.functions.scalars import seconds_between
 from voxelmill.operators import history, steps
 from voxelmill.sources.tables import Tables
@@ -22,10 +22,11 @@ def close_epochs(spark: SparkSession, data_dir: str, out: str | None = None) ->
     """Report each validated epoch and decide which checkpoints it saves. Writes `progress` and `due_saves`."""
     tables, workspace = Tables(spark, data_dir), Workspace(spark, out)
     epochs = steps.epoch_metrics(tables["step_outputs"]).where("val_batches > 0")
-    report = ["run_id", "epoch", "train_loss", "val_loss", "mean_fg_dice"]
-    epochs = materialize(epochs.select(*report, seconds_between("started_at", "ended_at").alias("seconds")), "epochs")
+    metrics = ["run_id", "epoch", "train_loss", "val_loss", "mean_fg_dice"]
+    epochs = materialize(epochs.select(*metrics, seconds_between("started_at", "ended_at").alias("seconds")), "epochs")
     decided = history.with_due_saves(epochs, tables["training_runs"])
-    progress = workspace.publish("progress", decided.select(*report, "ema_fg_dice", "seconds", "save_latest", "save_best"))
+    report = decided.select(*metrics, "ema_fg_dice", "seconds", "save_latest", "save_best")
+    progress = workspace.publish("progress", report)
     workspace.publish("due_saves", history.due_saves(progress, ("latest", "best")))
     return progress
 
@@ -47,13 +48,9 @@ def log_metrics(spark: SparkSession, data_dir: str, out: str | None = None) -> D
     A new store starts from the current entries of the table `metric_log`. Returns the whole log.
     """
     tables, log = Tables(spark, data_dir), Workspace(spark, out).metric_log
-
-    def start_log() -> None:
-        if not log.exists():
-            log.write(history.current_entries(tables["metric_log"]))
-
-    _, epochs = side_by_side(spark, start_log, lambda: materialize(steps.epoch_metrics(tables["step_outputs"]), "epochs"))
-    log.write(history.to_entries(epochs))
+    if not log.exists():
+        log.write(history.current_entries(tables["metric_log"]))
+    log.write(history.to_entries(steps.epoch_metrics(tables["step_outputs"])))
     return log.read()
 
 

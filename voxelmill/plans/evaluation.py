@@ -51,7 +51,8 @@ def worst_cases(spark: SparkSession, data_dir: str, places: int = 5) -> DataFram
 
 def dice_confidence_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 95 percent bootstrap interval for each run's mean Dice over cases, given ten cases or more."""
-    intervals = bootstrap.bootstrap_mean(_case_metrics(Tables(spark, data_dir)), evaluation.RUN_CLASS, "case_id", "dice")
+    metrics = _case_metrics(Tables(spark, data_dir))
+    intervals = bootstrap.bootstrap_mean(metrics, evaluation.RUN_CLASS, "case_id", "dice")
     return intervals.toDF(*evaluation.RUN_CLASS, "cases", "mean_dice", "dice_low", "dice_high")
 
 

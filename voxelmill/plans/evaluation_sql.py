@@ -1,6 +1,16 @@
 """What the jobs of `evaluation` return, in DuckDB's SQL."""
 
-from voxelmill.plans.common_sql import CASE_FOLD, CASES, CLASS_COUNTS, CLASSES, DICE, POOLED_DICE, POSITION, RUNS, VOXELS
+from voxelmill.plans.common_sql import (
+    CASE_FOLD,
+    CASES,
+    CLASS_COUNTS,
+    CLASSES,
+    DICE,
+    POOLED_DICE,
+    POSITION,
+    RUNS,
+    VOXELS,
+)
 
 PREDICTED_VOXELS = f"""(
     SELECT run_id, tag, case_id, {POSITION}, pred[i + 1] AS pred

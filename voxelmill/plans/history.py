@@ -14,7 +14,7 @@ def _entries(tables: Tables) -> DataFrame:
 
 
 def _dice_history(tables: Tables) -> DataFrame:
-    return history.dice_history(_entries(tables))
+    return history.dice_history(tables["metric_log"])
 
 
 def progress_table(spark: SparkSession, data_dir: str) -> DataFrame:

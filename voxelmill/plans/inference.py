@@ -7,37 +7,42 @@ from pyspark.sql import functions as F
 
 from voxelmill.cluster import side_by_side
 from voxelmill.functions.geometry import image_size
+from voxelmill.functions.scalars import finite_or_null
 from voxelmill.models import ConvNet, Model, Softmax
 from voxelmill.operators import ensembles, evaluation, inference, stitching
+from voxelmill.operators.evaluation import EXPORT
+from voxelmill.operators.folds import ALL
 from voxelmill.operators.launches import with_plan
 from voxelmill.operators.tiles import TILE_KEY, distinct_tiles, model_tiles, sound_tiles
 from voxelmill.plans.launches import resolved_runs
+from voxelmill.sources.segmentations import Segmentations
 from voxelmill.sources.tables import Tables
 from voxelmill.sources.workspace import Workspace
 
 TRAINING = ("dataset_name", "configuration", "fold")
 
 
-def predict(spark: SparkSession, data_dir: str, model: Model = Softmax()) -> DataFrame:
-    """Segment every stored case with its dataset's newest final checkpoint of `model`, tile by tile."""
-    tables = Tables(spark, data_dir)
-    tiles = sound_tiles(tables["case_tiles"])
-    predicted = inference.segment(tiles, newest_final_models(tables, model), ["checkpoint_id"], model, ["pred", "confidence"])
-    return distinct_tiles(predicted).select(*TILE_KEY, "checkpoint_id", "pred", "confidence")
+def _runs_for(tables: Tables, model: Model) -> DataFrame:
+    """What a models table needs of the runs. A model that sees neighbouring voxels needs its run's plan."""
+    columns = ["run_id", *TRAINING, "channels", "heads", "save_probabilities"]
+    if model.pointwise:
+        return resolved_runs(tables).select(columns)
+    return with_plan(resolved_runs(tables), tables.plans).select(*columns, "patch_size").where("patch_size IS NOT NULL")
 
 
 def newest_final_models(tables: Tables, model: Model) -> DataFrame:
     """A models table with each dataset's newest final checkpoint that fits `model`, for all its cases."""
-    runs = _runs_for(tables, model).withColumn("fold", F.lit("all"))
+    runs = _runs_for(tables, model).withColumn("fold", F.lit(ALL))
     return inference.newest_models(*tables.checkpoints, runs, "final", ["dataset_name"], model)
 
 
-def _runs_for(tables: Tables, model: Model) -> DataFrame:
-    """What a models table needs of the runs. A model that sees neighbouring voxels needs its run's plan."""
-    columns = ["run_id", *TRAINING, "channels", "heads", "save_probabilities", "disable_checkpointing"]
-    if model.pointwise:
-        return resolved_runs(tables).select(columns)
-    return with_plan(resolved_runs(tables), tables.plans).select(*columns, "patch_size").where("patch_size IS NOT NULL")
+def predict(spark: SparkSession, data_dir: str, model: Model = Softmax()) -> DataFrame:
+    """Segment every stored case, tile by tile, with its dataset's newest final checkpoint of any `Model`."""
+    tables = Tables(spark, data_dir)
+    tiles, models = sound_tiles(tables["case_tiles"]), newest_final_models(tables, model)
+    # Predictions are far smaller than images, so copies are cheaper to drop afterwards.
+    predicted = distinct_tiles(inference.segment(tiles, models, ["checkpoint_id"], model, ["pred", "confidence"]))
+    return predicted.select(*TILE_KEY, "checkpoint_id", "pred", "confidence")
 
 
 def _export_and_score(tables: Tables, models: DataFrame, model: Model, workspace: Workspace) -> DataFrame:
@@ -48,13 +53,9 @@ def _export_and_score(tables: Tables, models: DataFrame, model: Model, workspace
     return metrics.join(models.select("run_id", "tag", "checkpoint_id"), ["run_id", "tag"])
 
 
-def validate_final(
+def _validate_final(
     tables: Tables, runs: DataFrame, checkpoints: tuple[DataFrame, DataFrame], model: Model, workspace: Workspace
 ) -> DataFrame:
-    """Export and score the newest fitting final checkpoint of each dataset, configuration and fold.
-
-    Those without one are written to `not_finished`. Checkpoints are only read.
-    """
     models = inference.newest_models(*checkpoints, runs, "final", TRAINING, model)
     unfinished = runs.select(*TRAINING).dropna().distinct().join(models, list(TRAINING), "left_anti")
     metrics, _ = side_by_side(
@@ -62,13 +63,17 @@ def validate_final(
         lambda: _export_and_score(tables, models, model, workspace),
         lambda: workspace.publish("not_finished", unfinished),
     )
-    return metrics.select("checkpoint_id", "run_id", "dataset_name", "case_id", "class_name", "tp", "fp", "fn", "dice")
+    return metrics.select("checkpoint_id", "run_id", "dataset_name", "case_id", "class_name", *evaluation.SCORES)
 
 
 def validate_only(spark: SparkSession, data_dir: str, out: str | None = None, model: Model = Softmax()) -> DataFrame:
-    """Validate finished trainings without training: segment, export and score each one's validation cases."""
+    """Validate finished trainings without training: segment, export and score each one's validation cases.
+
+    Each dataset, configuration and fold uses its newest fitting final checkpoint; those without one are
+    listed in `not_finished`. Checkpoints are only read.
+    """
     tables = Tables(spark, data_dir)
-    return validate_final(tables, _runs_for(tables, model), tables.checkpoints, model, Workspace(spark, out))
+    return _validate_final(tables, _runs_for(tables, model), tables.checkpoints, model, Workspace(spark, out))
 
 
 def predict_planned_network(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -77,9 +82,10 @@ def predict_planned_network(spark: SparkSession, data_dir: str, out: str | None
     Cases are scored over half-overlapping windows of the run's patch size, blended and exported.
     """
     tables, workspace, model = Tables(spark, data_dir), Workspace(spark, out), ConvNet()
-    runs = _runs_for(tables, model).drop("disable_checkpointing")
-    runs = runs.unionByName(workspace.runs.read().select(runs.columns).join(runs, "run_id", "left_anti"))
-    return validate_final(tables, runs, workspace.checkpoints.on_top_of(*tables.checkpoints), model, workspace)
+    submitted = _runs_for(tables, model)
+    trained_here = workspace.runs.read().select(submitted.columns).join(submitted, "run_id", "left_anti")
+    checkpoints = workspace.checkpoints.on_top_of(*tables.checkpoints)
+    return _validate_final(tables, submitted.unionByName(trained_here), checkpoints, model, workspace)
 
 
 def validate_best(spark: SparkSession, data_dir: str, out: str | None = None, model: Model = Softmax()) -> DataFrame:
@@ -89,11 +95,13 @@ def validate_best(spark: SparkSession, data_dir: str, out: str | None = None, mo
     """
     tables, workspace = Tables(spark, data_dir), Workspace(spark, out)
     saves, params = tables.checkpoints
+    unsaved = tables["training_runs"].where("disable_checkpointing")
+    rejected = unsaved.select("run_id", F.lit("best_without_checkpoints").alias("reason"))
     finished = _runs_for(tables, model).join(saves.where("tag = 'final'"), "run_id", "left_semi")
-    rejected = tables["training_runs"].where("disable_checkpointing").select("run_id", F.lit("best_without_checkpoints").alias("reason"))
+    eligible = finished.join(rejected, "run_id", "left_anti")
     models, _ = side_by_side(
         spark,
-        lambda: inference.newest_models(saves, params, finished.where("NOT disable_checkpointing"), "best", TRAINING, model),
+        lambda: inference.newest_models(saves, params, eligible, "best", TRAINING, model),
         lambda: workspace.publish("quarantine/best_validations", rejected),
     )
     return (
@@ -106,7 +114,7 @@ def validate_best(spark: SparkSession, data_dir: str, out: str | None = None, mo
 def stitch_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blend overlapping window scores into one prediction per run, case and voxel."""
     blocks = stitching.blend_windows(Tables(spark, data_dir)["window_scores"], ["windows", "pred", "score"])
-    return stitching.covered_voxels(blocks, ["run_id", "case_id"])
+    return stitching.covered_voxels(blocks, stitching.SCORED_CASE)
 
 
 def export_predictions(spark: SparkSession, data_dir: str, out: str | None = None, tag: str = "final") -> DataFrame:
@@ -115,7 +123,7 @@ def export_predictions(spark: SparkSession, data_dir: str, out: str | None = Non
     Runs with save_probabilities also get their scores as npz files. Bad windows go to `quarantine/window_scores`.
     """
     tables, workspace = Tables(spark, data_dir), Workspace(spark, out)
-    windows, exports = tables["window_scores"], workspace.segmentations
+    windows = tables["window_scores"]
     blocks = (
         stitching.blend_windows(windows, ["pred", "scores"])
         .join(tables["training_runs"].select("run_id", "save_probabilities"), "run_id", "left")
@@ -123,24 +131,22 @@ def export_predictions(spark: SparkSession, data_dir: str, out: str | None = Non
     )
     side_by_side(
         spark,
-        lambda: exports.write_with_score_files(blocks),
+        lambda: workspace.segmentations.write_with_score_files(blocks),
         lambda: workspace.publish("quarantine/window_scores", stitching.bad_windows(windows)),
     )
+    return _describe_exports(workspace.segmentations).where(F.col("tag") == tag).drop("tag")
+
 
-    cases = exports.read().groupBy(*evaluation.EXPORT).agg(
+def _describe_exports(exports: Segmentations) -> DataFrame:
+    tiles, scores = exports.read(), exports.read_score_files().withColumn("score", F.explode("score"))
+    cases = tiles.groupBy(*EXPORT).agg(
         image_size().alias("image_size"),
         F.expr("sum(size(array_remove(pred, -1)))").alias("voxels"),
         F.expr("sum(size(array_remove(array_remove(pred, -1), 0)))").alias("foreground_voxels"),
     )
-    scores = exports.read_score_files().select(*evaluation.EXPORT, F.explode("score").alias("score"))
-    return (
-        cases.join(scores.groupBy(*evaluation.EXPORT).agg(F.sum("score").alias("total")), list(evaluation.EXPORT), "left")
-        .where(F.col("tag") == tag)
-        .selectExpr(
-            *("run_id", "case_id", "image_size", "voxels", "foreground_voxels"),
-            *("total IS NOT NULL AS has_scores", "total / voxels AS mean_score"),
-        )
-    )
+    mean_score = F.avg(finite_or_null("score")).alias("mean_score")
+    mean_scores = scores.groupBy(*EXPORT).agg(F.lit(True).alias("has_scores"), mean_score)
+    return cases.join(mean_scores, list(EXPORT), "left").fillna(False, "has_scores")
 
 
 def ensemble_predictions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

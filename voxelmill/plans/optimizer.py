@@ -26,7 +26,8 @@ def _backlog(tables: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The save that each run goes on from, its state, and the gradients reported since."""
     saves, params = tables.checkpoints
     starts = materialize(optimizer.last_whole_saves(saves, params), "starts")
-    return starts, optimizer.stored_state(starts, params), optimizer.pending_gradients(tables["worker_gradients"], starts)
+    pending = optimizer.pending_gradients(tables["worker_gradients"], starts)
+    return starts, optimizer.stored_state(starts, params), pending
 
 
 def adamw_step(spark: SparkSession, data_dir: str, adamw: AdamW = AdamW()) -> DataFrame:

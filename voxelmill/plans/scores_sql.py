@@ -9,7 +9,8 @@ PATCH_VOXELS = f"""(
           FROM (SELECT *, unnest(range(len(seg))) AS i FROM (SELECT DISTINCT * FROM val_patches)
                 WHERE len(scores) = heads * len(seg) AND {all_finite("scores")})))"""
 
-_FOREGROUND_HEADS = f"(SELECT *, unnest(range(1, heads))::INT AS head, unnest(by_head[2:]) AS score FROM {PATCH_VOXELS})"
+_FOREGROUND_HEADS = f"""(
+    SELECT *, unnest(range(1, heads))::INT AS head, unnest(by_head[2:]) AS score FROM {PATCH_VOXELS})"""
 
 CONFUSION_COUNTS = f"""
     SELECT run_id, epoch, worker, batch_no, class_name, {CLASS_COUNTS}

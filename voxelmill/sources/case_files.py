@@ -8,13 +8,14 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 from numpy.lib import format as npy
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxelmill.cluster import broadcast_if_small, materialize
 from voxelmill.functions.geometry import BOX_SCHEMA, TILE, voxel_position
 from voxelmill.functions.kernels import map_rows
 from voxelmill.functions.volumes import grid_cells
+from voxelmill.sources.catalog import files_under
 
 FILE = ("case_id", "dataset_name", "file_id")
 
@@ -25,6 +26,21 @@ class BadCaseFile(ValueError):
     """A case file that cannot be used. The message is the reason."""
 
 
+def read_case_folders(spark: SparkSession, root: str) -> DataFrame:
+    """Read the npz files anywhere in the dataset folders under `root` into rows like those of `case_files`.
+
+    A case's id is a hash of its dataset and file name, so a file of the same name is another version of it.
+    """
+    return files_under(spark, root, "*.npz").selectExpr(
+        "xxhash64(file_path) >>> 1 AS file_id",
+        "xxhash64(substring_index(file_path, '/', 1), substring_index(file_path, '/', -1)) >>> 1 AS case_id",
+        "substring_index(file_path, '/', 1) AS dataset_name",
+        "modified_at",
+        "content AS file_bytes",
+        "file_path",
+    )
+
+
 def decode_case(content: bytes | None) -> tuple[np.ndarray, np.ndarray | None]:
     """The image (channels, Z, Y, X) and the mask (Z, Y, X) of a sound file."""
     if not content:

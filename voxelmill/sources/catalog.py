@@ -9,21 +9,33 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voxelmill.cluster import hadoop_path
+
 DEFAULT_PLANS = "basePlans"
 
 _DESCRIPTION_SCHEMA = "struct<channel_names: map<string, variant>, labels: map<string, variant>>"
 _PLANS_SCHEMA = "struct<configurations: map<string, struct<patch_size: variant, architecture: string>>>"
 
 
+def files_under(spark: SparkSession, root: str, pattern: str) -> DataFrame:
+    """The file_path below `root`, the `content` and modified_at of all files whose name fits the pattern."""
+    files, folder = hadoop_path(spark, root)
+    prefix = files.makeQualified(folder).toString().rstrip("/") + "/"
+    return (
+        spark.read.format("binaryFile")
+        .load(root, recursiveFileLookup=True, pathGlobFilter=pattern)
+        .selectExpr(
+            f"substr(path, {len(prefix) + 1}) AS file_path",
+            "content",
+            "convert_timezone('UTC', modificationTime) AS modified_at",
+        )
+    )
+
+
 def read_dataset_folders(spark: SparkSession, root: str) -> DataFrame:
     """Read `<root>/<folder>/<name>.json` into rows like those of the `dataset_files` table."""
-    files = spark.read.format("binaryFile").load(root, recursiveFileLookup=True, pathGlobFilter="*.json")
-    root_name = root.rstrip("/").rsplit("/", 1)[-1]
-    return files.where(F.element_at(F.split("path", "/"), -3) == root_name).select(
-        F.substring_index("path", "/", -2).alias("file_path"),
-        F.try_validate_utf8(F.col("content").cast("string")).alias("file_text"),
-        F.expr("convert_timezone('UTC', modificationTime)").alias("modified_at"),
-    )
+    files = files_under(spark, root, "*.json").where("size(split(file_path, '/')) = 2")
+    return files.selectExpr("file_path", "try_validate_utf8(string(content)) AS file_text", "modified_at")
 
 
 def usable_datasets(files: DataFrame) -> DataFrame:

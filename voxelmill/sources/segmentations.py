@@ -14,13 +14,13 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voxelmill.cluster import hadoop_path
-from voxelmill.functions.geometry import BOX_SCHEMA, ORIGIN, TILE, axis_columns
+from voxelmill.cluster import hadoop_path, task_slots
+from voxelmill.functions.geometry import BOX, BOX_SCHEMA, ORIGIN, TILE, axis_columns
 from voxelmill.functions.kernels import map_partitions, map_rows
 from voxelmill.functions.volumes import grid_cells
+from voxelmill.operators.evaluation import EXPORT
 from voxelmill.sources.store import Store
 
-EXPORT = ("run_id", "tag", "case_id")
 SCHEMA = f"""
     run_id bigint, tag string, case_id bigint, dataset_name string, {BOX_SCHEMA}, pred array<int>,
     seg array<int>, scores array<float>, scores_file string"""
@@ -32,8 +32,8 @@ FILE_EXTENT = (128, 256, 256)
 class Segmentations(Store):
     """Rows like those of `predicted_tiles`. Exporting a run, tag and case again replaces all its tiles.
 
-    A voxel without a prediction has pred -1. Validations keep the mask as `seg`. Scores, by head and then
-    voxel, are either in the column `scores` or in the compressed npz file that `scores_file` names.
+    A voxel without a prediction has pred -1 and NaN for scores. Validations keep the mask as `seg`. Scores, by
+    head and then voxel, are either in the column `scores` or in the compressed npz file that `scores_file` names.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -56,8 +56,8 @@ class Segmentations(Store):
                 for block in group:
                     yield from ((run_id, tag, case_id, *tile, name if scored else None) for tile in _tiles(block))
 
-        part = F.concat_ws("_", *axis_columns("{a}0 div {size}", size=FILE_EXTENT))
-        files = blocks.select(*EXPORT, part.alias("part"), F.isnotnull("scores").alias("scored"), *ORIGIN, "dz", "dy", "dx", "pred", "scores")
+        part = F.concat_ws("_", *axis_columns("{a}0 div {size}", size=FILE_EXTENT)).alias("part")
+        files = blocks.select(*EXPORT, part, F.isnotnull("scores").alias("scored"), *BOX, "pred", "scores")
         by_file = files.repartition(*EXPORT, "part").sortWithinPartitions(*EXPORT, "part", *ORIGIN)
         self.write(map_partitions(by_file, export, f"{BOX_SCHEMA}, pred array<int>, scores_file string", EXPORT))
 
@@ -72,7 +72,7 @@ class Segmentations(Store):
                     yield *map(int, name.split("_")), *scores.shape[1:], scores, scores.max(axis=0)
 
         names = self.read().select(*EXPORT, "scores_file").dropna(subset="scores_file").distinct()
-        spread = names.repartition(self.spark.sparkContext.defaultParallelism, "scores_file")
+        spread = names.repartition(task_slots(self.spark), "scores_file")
         return map_rows(spread, load, f"{BOX_SCHEMA}, scores array<double>, score array<double>", EXPORT)
 
     def _qualified(self, text: str) -> str:

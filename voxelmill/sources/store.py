@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from voxelmill.cluster import hadoop_path
 
+_LAYOUT = "_layout.json"
 _MARKER = "_COMMITTED"
 
 
@@ -46,12 +47,12 @@ class Store:
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Store:
-        """An existing store, with the schema and key that its last write left in its marker."""
+        """An existing store, with the schema and key that its last write recorded."""
         layers = cls(spark, path, StructType())._layers()
         if not layers:
             raise FileNotFoundError(f"nothing has been written to {path}")
-        files, marker = hadoop_path(spark, f"{layers[max(layers)]}/{_MARKER}")
-        with closing(files.open(marker)) as source:
+        files, recorded = hadoop_path(spark, f"{layers[max(layers)]}/{_LAYOUT}")
+        with closing(files.open(recorded)) as source:
             layout = json.loads(source.readAllBytes())
         return cls(spark, path, StructType.fromJson(layout.pop("schema")), **layout)
 
@@ -102,17 +103,21 @@ class Store:
         return self._scan(layers[max(layers)])
 
     def _scan(self, *folders: str) -> DataFrame:
-        rows = self.spark.read.schema(self.schema).parquet(*folders)
-        # Spark reads the partition of an empty name back as null.
-        return rows.fillna("", self.partition_by).select(self.schema.names) if self.partition_by else rows
+        reader = self.spark.read.schema(self.schema)
+        if not self.partition_by:
+            return reader.parquet(*folders)
+        # Spark reads one partitioned folder at a time, and the partition of an empty name as null.
+        rows = reduce(DataFrame.union, map(reader.parquet, folders))
+        return rows.fillna("", self.partition_by).select(self.schema.names)
 
     def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
         folder = f"{self.path}/{version:08d}-{kind}-{uuid.uuid4().hex}"
         rows.to(self.schema).write.partitionBy(self.partition_by).parquet(folder)
-        files, marker = hadoop_path(self.spark, f"{folder}/{_MARKER}")
         layout = {"schema": self.schema.jsonValue(), "key": self.key, "partition_by": self.partition_by}
-        with closing(files.create(marker)) as sink:
-            sink.write(json.dumps(layout).encode())
+        for name, content in ((_LAYOUT, json.dumps(layout)), (_MARKER, "")):
+            files, path = hadoop_path(self.spark, f"{folder}/{name}")
+            with closing(files.create(path)) as sink:
+                sink.write(content.encode())
 
     def _layers(self) -> dict[int, str]:
         """The committed folders by version, from the last that holds the whole table."""

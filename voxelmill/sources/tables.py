@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from voxelmill.cluster import checkpointed
 from voxelmill.functions.geometry import BOX_SCHEMA
 from voxelmill.sources import catalog
+from voxelmill.sources.store import Store
 
 SCHEMAS = {
     "dataset_files": "file_path string, file_text string, modified_at timestamp_ntz",
@@ -43,13 +44,18 @@ SCHEMAS = {
 
 
 class Tables:
-    """A folder of input tables. Each is `<name>.parquet`: one file or a folder of them."""
+    """A folder of input tables. Each is `<name>.parquet`: one file or a folder of them.
+
+    If cases have been unpacked or merged into the folder, that store takes the place of `case_tiles`.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name == "case_tiles" and Store(self.spark, f"{self.folder}/{name}", SCHEMAS[name]).exists():
+            return Store.open(self.spark, f"{self.folder}/{name}").read().drop("file_id")
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
     def stream(self, name: str, bytes_per_batch: int = 64 << 30) -> DataFrame:

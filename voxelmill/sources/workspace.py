@@ -58,7 +58,8 @@ class Workspace:
     @cached_property
     def tiles(self) -> Store:
         """Unpacked cases, divided by dataset. Writing a case replaces all its tiles."""
-        return self.table("tiles", f"{SCHEMAS['case_tiles']}, file_id bigint", ["case_id"], partition_by=["dataset_name"])
+        schema = f"{SCHEMAS['case_tiles']}, file_id bigint"
+        return self.table("case_tiles", schema, ["case_id"], partition_by=["dataset_name"])
 
     @cached_property
     def metric_log(self) -> Store:

@@ -2,27 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voxelmill.operators import history, steps
+from voxelmill.operators import history, sessions, steps
+from voxelmill.operators.groups import first_arrivals
 from voxelmill.sources.tables import Tables
 from voxelmill.sources.workspace import Workspace
-from voxelmill.streaming.runner import follow_stateful
+from voxelmill.streaming.runner import follow
 
-SESSION_GAP = "30 minutes"
 LATE_AFTER = "1 hour"
 
 _EPOCH_METRICS = """
     run_id bigint, epoch int, attempt int, batches bigint, train_loss double, val_loss double,
     mean_fg_dice double"""
 _RUN_STATUS = "run_id bigint, epochs bigint, last_epoch int, ema_fg_dice double, best_epoch int, best_ema double"
-_SESSIONS = """
-    run_id bigint, first_start timestamp_ntz, last_start timestamp_ntz, batches bigint, min_epoch int,
-    max_epoch int"""
 
 
-def stream_epoch_metrics(spark: SparkSession, data_dir: str, out: str | None = None, every: str | None = None) -> DataFrame:
+def stream_epoch_metrics(
+    spark: SparkSession, data_dir: str, out: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep `epoch_metrics` up to date: the losses and Dice of each epoch's highest attempt so far."""
     workspace = Workspace(spark, out)
     changes = steps.attempt_totals(Tables(spark, data_dir).stream("step_outputs"))
@@ -33,14 +32,16 @@ def stream_epoch_metrics(spark: SparkSession, data_dir: str, out: str | None = N
         totals.write(changed, number)
         metrics.write(steps.summarize_epochs(totals.read_matching(changed, steps.EPOCH)), number)
 
-    follow_stateful(changes, workspace, "epoch_metrics", update, every)
+    follow(changes, workspace, "epoch_metrics", update, every)
     return metrics.read()
 
 
-def stream_best_epoch(spark: SparkSession, data_dir: str, out: str | None = None, every: str | None = None) -> DataFrame:
+def stream_best_epoch(
+    spark: SparkSession, data_dir: str, out: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep `best_epochs` up to date: each run's smoothed Dice and best epoch, late corrections included."""
     workspace = Workspace(spark, out)
-    changes = history.dice_history(history.current_entries(Tables(spark, data_dir).stream("metric_log")))
+    changes = history.dice_history(Tables(spark, data_dir).stream("metric_log"))
     values = workspace.table("dice_history", changes.schema, steps.EPOCH)
     status = workspace.table("best_epochs", _RUN_STATUS, ["run_id"])
 
@@ -48,22 +49,28 @@ def stream_best_epoch(spark: SparkSession, data_dir: str, out: str | None = None
         values.write(changed, number)
         status.write(history.run_status(values.read_matching(changed, ["run_id"])), number)
 
-    follow_stateful(changes, workspace, "best_epochs", update, every)
+    follow(changes, workspace, "best_epochs", update, every)
     # A correction can take away a run's only finite value; its row then says that it has no epochs.
     return status.read().where("epochs > 0")
 
 
-def stream_step_throughput(spark: SparkSession, data_dir: str, out: str | None = None, every: str | None = None) -> DataFrame:
+def stream_step_throughput(
+    spark: SparkSession, data_dir: str, out: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep `hourly_throughput` up to date: batches, active runs and busy time by the hour a batch started in."""
-    workspace = Workspace(spark, out)
-    reports = Tables(spark, data_dir).stream("step_outputs").withColumn("hour_start", F.window("started_at", "1 hour").start)
-    late = F.expr(f"logged_at > started_at + INTERVAL '{LATE_AFTER}'")
-    batches = steps.distinct_steps(reports, "hour_start", steps.step_seconds().alias("seconds"), late.alias("late"))
+    workspace, hour = Workspace(spark, out), ["hour_start", "phase"]
+    measures = {
+        "hour_start": F.window("started_at", "1 hour").start,
+        "seconds": steps.step_seconds(),
+        "late": F.expr(f"logged_at > started_at + INTERVAL '{LATE_AFTER}'"),
+    }
+    reports = Tables(spark, data_dir).stream("step_outputs").withColumns(measures)
     # A stream cannot count distinct values, but it can pass on each run's first sighting in an hour.
-    sightings = reports.select("hour_start", "phase", F.col("run_id").alias("new_run")).dropDuplicates()
+    sightings = first_arrivals(reports.select(*hour, F.col("run_id").alias("new_run")), [*hour, "new_run"])
     changes = (
-        batches.unionByName(sightings, allowMissingColumns=True)
-        .groupBy("hour_start", "phase")
+        steps.distinct_steps(reports, *measures)
+        .unionByName(sightings, allowMissingColumns=True)
+        .groupBy(hour)
         .agg(
             F.count("batch_no").alias("batches"),
             F.count("new_run").alias("runs"),
@@ -71,44 +78,21 @@ def stream_step_throughput(spark: SparkSession, data_dir: str, out: str | None =
             F.count_if("late").alias("late_batches"),
         )
     )
-    hours = workspace.table("hourly_throughput", changes.schema, ["hour_start", "phase"])
-    follow_stateful(changes, workspace, "hourly_throughput", hours.write, every)
+    hours = workspace.table("hourly_throughput", changes.schema, hour)
+    follow(changes, workspace, "hourly_throughput", hours.write, every)
     return hours.read()
 
 
-def merge_sessions(stretches: DataFrame) -> DataFrame:
-    """Join a run's stretches of activity, rows like those of `run_sessions`, that are within the gap."""
-    in_order = Window.partitionBy("run_id").orderBy("first_start", "last_start")
-    reached = F.max("last_start").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        stretches.withColumn("opens", F.col("first_start") > reached + F.expr(f"INTERVAL '{SESSION_GAP}'"))
-        .withColumn("session", F.count_if("opens").over(in_order))
-        .groupBy("run_id", "session")
-        .agg(*_stretch("first_start", "last_start", "batches", "min_epoch", "max_epoch"))
-        .drop("session")
-    )
-
-
-def _stretch(first_start: str, last_start: str, batches: str, min_epoch: str, max_epoch: str) -> list:
-    return [
-        F.min(first_start).alias("first_start"),
-        F.max(last_start).alias("last_start"),
-        F.expr(f"sum({batches})").alias("batches"),
-        F.min(min_epoch).alias("min_epoch"),
-        F.max(max_epoch).alias("max_epoch"),
-    ]
-
-
-def stream_run_sessions(spark: SparkSession, data_dir: str, out: str | None = None, every: str | None = None) -> DataFrame:
+def stream_run_sessions(
+    spark: SparkSession, data_dir: str, out: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep `run_sessions` up to date: each run's unbroken stretches of activity, which show stalls and restarts."""
     workspace = Workspace(spark, out)
-    sessions = workspace.table("run_sessions", _SESSIONS, ["run_id"])
+    reports = steps.distinct_steps(Tables(spark, data_dir).stream("step_outputs"), "started_at")
+    table = workspace.table("run_sessions", sessions.SCHEMA, ["run_id"])
 
     def update(new: DataFrame, number: int) -> None:
-        # Starts within one gap-long window always share a session, so even a busy run leaves few rows to order.
-        slots = new.groupBy("run_id", F.window("started_at", SESSION_GAP))
-        stretches = slots.agg(*_stretch("started_at", "started_at", "1", "epoch", "epoch")).drop("window")
-        sessions.write(merge_sessions(sessions.read_matching(new, ["run_id"]).unionByName(stretches)), number)
+        table.write(sessions.extend_sessions(table.read_matching(new, ["run_id"]), new), number)
 
-    follow_stateful(steps.distinct_steps(Tables(spark, data_dir).stream("step_outputs"), "started_at"), workspace, "run_sessions", update, every)
-    return sessions.read()
+    follow(reports, workspace, "run_sessions", update, every)
+    return table.read()

@@ -1,10 +1,10 @@
-"""Drive a stream into stores, exactly once."""
+"""Feed a stream into stores, exactly once."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from voxelmill.cluster import staged
 from voxelmill.sources.workspace import Workspace
@@ -12,26 +12,31 @@ from voxelmill.sources.workspace import Workspace
 Handler = Callable[[DataFrame, int], None]
 
 
-def follow(rows: DataFrame, workspace: Workspace, name: str, handle: Handler, every: str | None = None) -> None:
+def follow(
+    rows: DataFrame, workspace: Workspace, name: str, handle: Handler, every: str | None = None, stateful: bool = True
+) -> None:
     """Call `handle(batch, number)` with the new or changed rows of each micro-batch.
 
     After a stop, Spark delivers the unfinished batch again under the same number. A handler that passes
     the number to `Store.write` as the version thus loses and doubles nothing.
     """
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    writer = rows.writeStream.outputMode("update").trigger(**trigger).foreachBatch(handle)
-    writer.option("checkpointLocation", f"{workspace.root}/streams/{name}").start().awaitTermination()
+    query = (
+        rows.writeStream.outputMode("update")
+        .trigger(**trigger)
+        .option("checkpointLocation", f"{workspace.root}/streams/{name}")
+        .foreachBatch(_through_shared_folder(workspace.spark, handle) if stateful else handle)
+        .start()
+    )
+    query.awaitTermination()
 
 
-def follow_stateful(rows: DataFrame, workspace: Workspace, name: str, handle: Handler, every: str | None = None) -> None:
-    """`follow` for a stream that aggregates or drops copies.
-
-    Its batches must be computed exactly once, as that commits their state. Each is therefore written to the
-    shared folder first, from where the handler may read it as often or as little as it likes.
-    """
+def _through_shared_folder(spark: SparkSession, handle: Handler) -> Handler:
+    """A stateful batch must be computed exactly once, as that commits its state. Written out first, it can
+    be read as often or as little as the handler likes."""
 
     def handle_staged(batch: DataFrame, number: int) -> None:
-        with staged(workspace.spark, batch, name) as stored:
+        with staged(spark, batch, "micro_batch") as stored:
             handle(stored, number)
 
-    follow(rows, workspace, name, handle_staged, every)
+    return handle_staged

@@ -11,16 +11,26 @@ from voxelmill.functions.scalars import dice
 from voxelmill.models import Model, Softmax
 from voxelmill.operators import evaluation, inference, stitching
 from voxelmill.operators.evaluation import EXPORT, RUN_CLASS
+from voxelmill.operators.groups import first_arrivals
+from voxelmill.operators.stitching import SCORED_CASE
 from voxelmill.operators.tiles import stored_cases
 from voxelmill.plans.inference import newest_final_models
 from voxelmill.sources import case_files
 from voxelmill.sources.tables import Tables
 from voxelmill.sources.workspace import Workspace
-from voxelmill.streaming.runner import follow, follow_stateful
+from voxelmill.streaming.runner import follow
 
 _FILE = "case_id bigint, dataset_name string, file_id bigint"
-_ORIGIN = "z0 int, y0 int, x0 int"
-_COUNTS = "tp bigint, fp bigint, fn bigint"
+_DELIVERED_TILES = f"{_FILE}, checkpoint_id bigint, {BOX_SCHEMA}, pred array<int>"
+_DELIVERED_CASES = f"{_FILE}, checkpoint_id bigint, label_voxels array<bigint>, modified_at timestamp_ntz"
+
+_BLOCK_FIELDS = ("sums", "windows", "pred", "score")
+_BLOCKS = f"run_id bigint, case_id bigint, {stitching.blend_schema(_BLOCK_FIELDS)}"
+_BAD_WINDOWS = "run_id bigint, case_id bigint, z0 int, y0 int, x0 int, reason string"
+
+_RUN_CLASS = "run_id bigint, tag string, dataset_name string, class_name string"
+_CASE_COUNTS = f"{_RUN_CLASS}, case_id bigint, tp bigint, fp bigint, fn bigint"
+_RUNNING_DICE = f"{_RUN_CLASS}, cases bigint, tp bigint, fp bigint, fn bigint, dice double"
 
 
 def stream_case_inference(
@@ -29,103 +39,117 @@ def stream_case_inference(
     """Segment compressed cases as they are delivered, with their dataset's newest final model.
 
     Keeps `delivered_tiles`, where a newer file replaces a case's tiles, and `delivered_cases`, which counts
-    the voxels of each label. Bad files go to `quarantine/case_files`.
+    the voxels of each label. Bad files go to `quarantine/delivered_files`.
     """
     tables, workspace = Tables(spark, data_dir), Workspace(spark, out)
     models = newest_final_models(tables, model)
-    bad_files = workspace.table("quarantine/case_files", f"{_FILE}, reason string")
-    tiles = workspace.table("delivered_tiles", f"{_FILE}, checkpoint_id bigint, {BOX_SCHEMA}, pred array<int>", ["case_id"])
-    cases = workspace.table(
-        "delivered_cases", f"{_FILE}, checkpoint_id bigint, label_voxels array<bigint>, modified_at timestamp_ntz", ["case_id"]
-    )
-
-    def newer_versions(verdicts: DataFrame) -> DataFrame:
-        known = cases.read().select("case_id", F.struct("modified_at", "file_id").alias("known"))
-        return (
-            case_files.current_versions(verdicts)
-            .join(known, "case_id", "left")
-            .where("known IS NULL OR struct(modified_at, file_id) > known")
-            .join(models.select("dataset_name", "channels", "heads", "checkpoint_id"), ["dataset_name", "channels"], "left")
-        )
+    quarantine = workspace.table("quarantine/delivered_files", f"{_FILE}, reason string")
+    tiles = workspace.table("delivered_tiles", _DELIVERED_TILES, ["case_id"])
+    cases = workspace.table("delivered_cases", _DELIVERED_CASES, ["case_id"])
 
     def update(files: DataFrame, number: int) -> None:
         verdicts = case_files.check_files(files)
         newer, _ = side_by_side(
             spark,
-            lambda: materialize(newer_versions(verdicts), "newer_versions"),
-            lambda: bad_files.write(case_files.bad_files(verdicts), number),
+            lambda: materialize(_newer_versions(verdicts, cases.read(), models), "newer_versions"),
+            lambda: quarantine.write(case_files.bad_files(verdicts), number),
         )
         decoded = case_files.file_tiles(case_files.files_of(files, newer))
         predicted = inference.segment(decoded, models, ["checkpoint_id"], model, carry=["file_id"])
         # A version that no model can read still ends the older one: it is written as one row without a tile.
         unreadable = newer.where("checkpoint_id IS NULL").select(*case_files.FILE)
         tiles.write(predicted.unionByName(unreadable, allowMissingColumns=True), number)
+        cases.write(_with_label_voxels(newer, tiles.read_last_write()), number)
 
-        counts = (
-            tiles.read_last_write()
-            .select("case_id", F.explode("pred").alias("head"))
-            .groupBy("case_id", "head")
-            .count()
-            .groupBy("case_id")
-            .agg(F.expr("map_from_entries(collect_list(struct(head, count)))").alias("counts"))
-        )
-        per_head = F.expr("transform(sequence(0, heads - 1), head -> coalesce(counts[head], 0))")
-        cases.write(newer.join(counts, "case_id", "left").withColumn("label_voxels", per_head), number)
-
-    follow(tables.stream("case_files"), workspace, "case_inference", update, every)
+    follow(tables.stream("case_files"), workspace, "case_inference", update, every, stateful=False)
     return cases.read().where("checkpoint_id IS NOT NULL").drop("modified_at")
 
 
-def stream_stitch_windows(spark: SparkSession, data_dir: str, out: str | None = None, every: str | None = None) -> DataFrame:
+def _newer_versions(verdicts: DataFrame, known_cases: DataFrame, models: DataFrame) -> DataFrame:
+    """The checked files that become their case's current one, with the model that can read them, if any."""
+    known = known_cases.select("case_id", F.struct("modified_at", "file_id").alias("known"))
+    return (
+        case_files.current_versions(verdicts)
+        .join(known, "case_id", "left")
+        .where("known IS NULL OR struct(modified_at, file_id) > known")
+        .join(models.select("dataset_name", "channels", "heads", "checkpoint_id"), ["dataset_name", "channels"], "left")
+    )
+
+
+def _with_label_voxels(cases: DataFrame, tiles: DataFrame) -> DataFrame:
+    counts = (
+        tiles.select("case_id", F.explode("pred").alias("head"))
+        .groupBy("case_id", "head")
+        .count()
+        .groupBy("case_id")
+        .agg(F.expr("map_from_entries(collect_list(struct(head, count)))").alias("counts"))
+    )
+    per_head = F.expr("transform(sequence(0, heads - 1), head -> coalesce(counts[head], 0))")
+    return cases.join(counts, "case_id", "left").withColumn("label_voxels", per_head)
+
+
+def stream_stitch_windows(
+    spark: SparkSession, data_dir: str, out: str | None = None, every: str | None = None
+) -> DataFrame:
     """Blend window scores as they arrive, and return the voxels and mean score of each case's labels.
 
     `stitched_blocks` keeps each block's running sums beside its segmentation, so a late window costs only
-    the blocks that it touches. Bad windows go to `quarantine/window_scores`.
+    the blocks that it touches. Bad windows go to `quarantine/arriving_windows`.
     """
     workspace = Workspace(spark, out)
-    case, fields = ["run_id", "case_id"], ["sums", "windows", "pred", "score"]
-    bad_windows = workspace.table("quarantine/window_scores", f"run_id bigint, case_id bigint, {_ORIGIN}, reason string")
-    blocks = workspace.table("stitched_blocks", f"run_id bigint, case_id bigint, {stitching.blend_schema(fields)}", [*case, *ORIGIN])
+    windows = first_arrivals(Tables(spark, data_dir).stream("window_scores"), [*SCORED_CASE, *ORIGIN])
+    quarantine = workspace.table("quarantine/arriving_windows", _BAD_WINDOWS)
+    blocks = workspace.table("stitched_blocks", _BLOCKS, [*SCORED_CASE, *ORIGIN])
 
-    def blend(new: DataFrame) -> DataFrame:
+    def blended(new: DataFrame) -> DataFrame:
         if not blocks.exists():
-            return stitching.blend_windows(new, fields)
+            return stitching.blend_windows(new, _BLOCK_FIELDS)
         added = stitching.blend_windows(new, ["sums"])
-        stored = blocks.read_matching(stitching.touched_blocks(new, case), blocks.key).select(added.columns)
-        return stitching.merge_blends(stored.union(added), case, fields)
+        stored = blocks.read_matching(stitching.touched_blocks(new), blocks.key).select(added.columns)
+        return stitching.merge_blends(stored.union(added), SCORED_CASE, _BLOCK_FIELDS)
 
     def update(new: DataFrame, number: int) -> None:
-        side_by_side(spark, lambda: blocks.write(blend(new), number), lambda: bad_windows.write(stitching.bad_windows(new), number))
+        side_by_side(
+            spark,
+            lambda: blocks.write(blended(new), number),
+            lambda: quarantine.write(stitching.bad_windows(new), number),
+        )
 
-    windows = Tables(spark, data_dir).stream("window_scores").dropDuplicates([*case, *ORIGIN])
-    follow_stateful(windows, workspace, "stitch_windows", update, every)
-    voxels = stitching.covered_voxels(blocks.read(), case)
-    return voxels.groupBy(*case, "pred").agg(F.count("*").alias("voxels"), F.avg("score").alias("mean_score"))
+    follow(windows, workspace, "stitch_windows", update, every)
+    voxels = stitching.covered_voxels(blocks.read(), SCORED_CASE)
+    return voxels.groupBy(*SCORED_CASE, "pred").agg(F.count("*").alias("voxels"), F.avg("score").alias("mean_score"))
 
 
-def stream_validation_dice(spark: SparkSession, data_dir: str, out: str | None = None, every: str | None = None) -> DataFrame:
+def stream_validation_dice(
+    spark: SparkSession, data_dir: str, out: str | None = None, every: str | None = None
+) -> DataFrame:
     """Score exported tiles against the stored masks as they arrive, keeping `running_dice` per run and class.
 
-    Bad tiles and exports of unknown cases go to `quarantine/predicted_tiles`.
+    Bad tiles and exports of unknown cases go to `quarantine/arriving_tiles`.
     """
     tables, workspace = Tables(spark, data_dir), Workspace(spark, out)
+    predicted = first_arrivals(tables.stream("predicted_tiles"), [*EXPORT, *ORIGIN])
     # The images are read once, to tell which masks are sound; micro-batches then need only the masks.
     masks = materialize(evaluation.labelled_masks(tables["case_tiles"]), "masks")
-    known_cases = stored_cases(tables["case_tiles"])
-    run_class = "run_id bigint, tag string, dataset_name string, class_name string"
-    rejected = workspace.table("quarantine/predicted_tiles", f"run_id bigint, tag string, case_id bigint, {_ORIGIN}, reason string")
-    per_case = workspace.table("running_case_counts", f"{run_class}, case_id bigint, {_COUNTS}", EXPORT)
-    per_run = workspace.table("running_dice", f"{run_class}, cases bigint, {_COUNTS}, dice double", ["run_id", "tag"])
+    datasets, known_cases = tables.datasets, stored_cases(tables["case_tiles"])
+    quarantine = workspace.table("quarantine/arriving_tiles", f"tag string, {_BAD_WINDOWS}")
+    per_case = workspace.table("running_case_counts", _CASE_COUNTS, EXPORT)
+    per_run = workspace.table("running_dice", _RUNNING_DICE, ["run_id", "tag"])
 
     def count(new: DataFrame, number: int) -> None:
-        added = evaluation.score_cases(evaluation.with_masks(new, masks), tables.datasets).drop("dice")
-        merged = per_case.read_matching(new, EXPORT).unionByName(added).groupBy(*RUN_CLASS, "case_id")
-        per_case.write(merged.agg(*evaluation.summed_counts()), number)
-        runs = per_case.read_matching(new, per_run.key).groupBy(*RUN_CLASS)
-        per_run.write(runs.agg(F.count("*").alias("cases"), *evaluation.summed_counts()).withColumn("dice", dice()), number)
+        added = evaluation.score_cases(evaluation.with_masks(new, masks), datasets).drop("dice")
+        cases = per_case.read_matching(new, EXPORT).unionByName(added).groupBy(*RUN_CLASS, "case_id")
+        per_case.write(cases.agg(*evaluation.summed_counts()), number)
+        classes = per_case.read_matching(new, per_run.key).groupBy(*RUN_CLASS)
+        totals = classes.agg(F.count("*").alias("cases"), *evaluation.summed_counts())
+        per_run.write(totals.withColumn("dice", dice()), number)
 
     def update(new: DataFrame, number: int) -> None:
-        side_by_side(spark, lambda: count(new, number), lambda: rejected.write(evaluation.rejected_predictions(new, known_cases), number))
+        side_by_side(
+            spark,
+            lambda: count(new, number),
+            lambda: quarantine.write(evaluation.rejected_predictions(new, known_cases), number),
+        )
 
-    follow_stateful(tables.stream("predicted_tiles").dropDuplicates([*EXPORT, *ORIGIN]), workspace, "validation_dice", update, every)
+    follow(predicted, workspace, "validation_dice", update, every)
     return per_run.read()
