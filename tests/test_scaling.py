@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_sql, assert_same_rows
 from voxelmill import cluster
-from voxelmill.operators import history, optimizer
+from voxelmill.operators import checkpoints, history, optimizer
 from voxelmill.operators.groups import hash_bucket, with_offsets
 from voxelmill.plans import epochs, evaluation, history_sql, inference, optimizer_sql, scores
 from voxelmill.sources.tables import Tables
@@ -26,10 +26,11 @@ def test_histories_cut_into_spans(spark, awkward_dir, span_epochs):
 
 def test_a_backlog_of_gradients_replayed_in_several_passes(spark, awkward_dir):
     tables = Tables(spark, awkward_dir)
-    starts = cluster.checkpointed(optimizer.last_whole_saves(*tables.checkpoints))
+    starts = cluster.checkpointed(checkpoints.newest_whole(*tables.checkpoints, ["run_id"]))
     state = optimizer.stored_state(starts, tables["checkpoint_params"])
-    pending = optimizer.pending_gradients(tables["worker_gradients"], starts)
-    assert_matches_sql(optimizer.replay(state, pending, steps_per_pass=2), optimizer_sql.ADAMW_REPLAY, awkward_dir)
+    gradients = tables["worker_gradients"]
+    replayed = optimizer.replay(state, gradients, optimizer.pending_steps(gradients, starts), steps_per_pass=2)
+    assert_matches_sql(replayed, optimizer_sql.ADAMW_REPLAY, awkward_dir)
 
 
 def test_offsets_number_a_large_group_without_gaps(spark):

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
@@ -14,6 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_VALUES = 8_000_000
+SALTS = 4
+
+# A row can hold a whole block or patch, and Spark reads up to a row group at once. Row groups are therefore
+# kept small, and their size is checked from the first row on.
+PARQUET_OPTIONS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -66,8 +71,7 @@ def staged(spark: SparkSession, rows: DataFrame, name: str) -> Iterator[DataFram
 
 
 def _write_and_read(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    # A row can be a whole patch, so Parquet must not wait for a hundred of them before it checks its sizes.
-    rows.write.option("parquet.page.size.row.check.min", 1).parquet(path)
+    rows.write.options(**PARQUET_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -82,6 +86,20 @@ def broadcast_if_small(rows: DataFrame, list_entries: Column | None = None) -> D
     return F.broadcast(rows) if (values or 0) <= MAX_BROADCAST_VALUES else rows.hint("merge")
 
 
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join a table with few rows per key to `rows`, of which one key may hold most.
+
+    The salt splits each key a few ways by the `spread_by` columns. It also lets adaptive execution split a
+    hot key as far as it needs to, which Spark declines to do where a grouping next to the join shares its
+    partitioning.
+    """
+    salted = rows.withColumn("_salt", F.hash(*spread_by).bitwiseAND(SALTS - 1))
+    repeated = lookup.withColumn("_salt", F.explode(F.expr(f"sequence(0, {SALTS - 1})")))
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
 def task_slots(spark: SparkSession) -> int:
     """The number of tasks that the cluster runs at once."""
     return spark.sparkContext.defaultParallelism

@@ -3,7 +3,8 @@
 A kernel sees rows as named tuples. A list of numbers arrives as a read-only view of the Arrow buffer,
 with -1 for null integers and NaN for null floats, and a list of structs as a list of named tuples.
 A kernel yields plain tuples. For a list of numbers it gives an array of any shape, which is flattened,
-and for a list of structs one array per field.
+and for a list of structs one array per field. An array given for a binary column becomes its raw bytes,
+which Spark moves much faster than a list.
 """
 
 from __future__ import annotations
@@ -115,6 +116,8 @@ def _length(value) -> int:
 
 
 def _to_arrow(values: Sequence, kind: pa.DataType) -> pa.Array:
+    if pa.types.is_binary(kind):
+        return pa.array([value.tobytes() if isinstance(value, np.ndarray) else value for value in values], kind)
     if not pa.types.is_list(kind):
         return pa.array(values, kind)
     present = [value for value in values if value is not None]

@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voxelmill.cluster import materialize
+from voxelmill.cluster import materialize, salted_join
 from voxelmill.functions.kernels import map_partitions, map_rows
 from voxelmill.operators.groups import hash_bucket, with_offsets
 
@@ -34,7 +34,7 @@ def bootstrap_mean(
     """
     values = materialize(rows.select(*keys, unit, F.col(value).alias("value")).where("value IS NOT NULL"), "samples")
     means = values.groupBy(*keys).agg(F.count("*").alias("size"), F.avg("value").alias("mean"))
-    large = values.join(means.where(F.col("size") >= min_size), list(keys), "left_semi")
+    large = salted_join(values, means.where(F.col("size") >= min_size), keys, [unit], "left_semi")
     chunks = (
         with_offsets(large, keys, hash_bucket(unit), [unit])
         .groupBy(*keys, "total", F.expr(f"offset div {chunk_size}").alias("chunk"))

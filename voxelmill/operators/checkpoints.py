@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from voxelmill.cluster import salted_join
 from voxelmill.functions.scalars import first_that_applies, is_finite
 from voxelmill.operators.groups import first_per_group, last_per_group
 from voxelmill.operators.launches import flag_conflicts
@@ -27,67 +28,67 @@ def distinct_params(params: DataFrame) -> DataFrame:
     return params.distinct().withColumns({name: F.col(name).cast("double") for name in VALUES})
 
 
-def _has_finite_values() -> Column:
-    return is_finite("weight") & is_finite("m") & is_finite("v")
+def _bitmaps(params: DataFrame) -> DataFrame:
+    """For each checkpoint and 64 numbers from `first`: which are `present` and which are `bad`, as bits.
 
+    This drops copies and shrinks a large checkpoint many times over, all before the shuffle.
+    """
+    bit = F.expr("shiftleft(1L, param_no & 63)")
+    finite = is_finite("weight") & is_finite("m") & is_finite("v")
+    return params.groupBy("checkpoint_id", F.expr("param_no & -64").alias("first")).agg(
+        F.bit_or(bit).alias("present"), F.bit_or(F.when(finite, 0).otherwise(bit)).alias("bad")
+    )
 
-def with_wholeness(saves: DataFrame, params: DataFrame) -> DataFrame:
-    """Add `whole`: the checkpoint has exactly the parameters 0 to param_count - 1, all finite."""
-    numbered = params.select("checkpoint_id", "param_no", _has_finite_values().alias("finite")).distinct()
-    gapless = "bool_and(finite) AND min(param_no) = 0 AND max(param_no) = count(*) - 1"
-    found = numbered.groupBy("checkpoint_id").agg(F.expr(f"IF({gapless}, count(*), NULL)").alias("sound_params"))
+
+def _tallies(saves: DataFrame, params: DataFrame, how: str) -> DataFrame:
+    """`saves` with their `params`, those of them `in_range` of param_count, and the `bad_params`."""
+    in_range = """CASE WHEN first < 0 OR first >= param_count THEN 0 WHEN param_count - first >= 64 THEN present
+                       ELSE present & ~shiftleft(-1L, param_count - first) END"""
+    tallies = {"params": "present", "in_range": in_range, "bad_params": "bad"}
     return (
-        saves.join(found, "checkpoint_id", "left")
-        .withColumn("whole", F.expr("(sound_params = param_count) IS TRUE"))
-        .drop("sound_params")
+        saves.join(_bitmaps(params), "checkpoint_id", how)
+        .groupBy(saves.columns)
+        .agg(*(F.expr(f"coalesce(sum(bit_count({bits})), 0)").alias(name) for name, bits in tallies.items()))
     )
 
 
-def with_vectors(saves: DataFrame, params: DataFrame) -> DataFrame:
-    """The whole checkpoints among `saves`, with `weight`, `m` and `v` as lists by parameter number.
+def with_wholeness(saves: DataFrame, params: DataFrame) -> DataFrame:
+    """Add `whole`: the checkpoint has exactly the parameters 0 to param_count - 1, all finite."""
+    whole = F.expr("params = param_count AND in_range = param_count AND bad_params = 0")
+    return _tallies(saves, params, "left").select(*saves.columns, whole.alias("whole"))
 
-    No list gets longer than its param_count, which the caller has matched with a model's size.
-    """
-    in_range = F.expr("param_no BETWEEN 0 AND param_count - 1")
+
+def newest_whole(saves: DataFrame, params: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The newest whole checkpoint of each group."""
+    return newest(with_wholeness(saves, params).where("whole").drop("whole"), by)
+
+
+def with_vectors(saves: DataFrame, params: DataFrame) -> DataFrame:
+    """Whole checkpoints with `weight`, `m` and `v` as lists. The caller has matched their size with a model's."""
     entry = F.struct("param_no", *(F.col(name).cast("double").alias(name) for name in VALUES))
     return (
-        saves.join(params, "checkpoint_id")
+        salted_join(params, saves, ["checkpoint_id"], ["param_no"])
         .groupBy(saves.columns)
-        .agg(
-            F.sort_array(F.collect_set(F.when(in_range, entry))).alias("entries"),
-            F.bool_and(in_range & _has_finite_values()).alias("sound"),
-        )
-        .where("sound AND size(entries) = param_count")
+        .agg(F.sort_array(F.collect_set(entry)).alias("entries"))
         .select(*saves.columns, *(f"entries.{name}" for name in VALUES))
     )
 
 
 def audit(saves: DataFrame, params: DataFrame) -> DataFrame:
     """What is missing from or wrong with every checkpoint that is listed or has parameters."""
-    rows = params.select("checkpoint_id", "param_no", _has_finite_values().alias("finite")).distinct()
-    counted = (
-        rows.join(saves.select("checkpoint_id", "param_count"), "checkpoint_id", "left")
-        .groupBy("checkpoint_id")
-        .agg(
-            F.count("*").alias("params"),
-            F.expr("count_if(param_no BETWEEN 0 AND param_count - 1)").alias("in_range"),
-            F.expr("count_if(NOT finite)").alias("bad_params"),
-        )
-    )
     status = first_that_applies(
         unlisted=F.isnull("param_count"),
         wrong_params=F.expr("in_range != param_count OR in_range != params"),
         bad_values=F.col("bad_params") > 0,
     )
-    return (
-        saves.join(counted, "checkpoint_id", "full")
-        .fillna(0, ["params", "in_range", "bad_params"])
-        .select(
-            *("checkpoint_id", "run_id", "tag", "params"),
-            F.expr("param_count - in_range").alias("missing_params"),
-            "bad_params",
-            status.otherwise("whole").alias("status"),
-        )
+    return _tallies(saves, params, "full").select(
+        "checkpoint_id",
+        "run_id",
+        "tag",
+        "params",
+        F.expr("param_count - in_range").alias("missing_params"),
+        "bad_params",
+        status.otherwise("whole").alias("status"),
     )
 
 
@@ -119,13 +120,12 @@ def select_start(runs: DataFrame, saves: DataFrame) -> DataFrame:
     options = (
         runs.select("run_id", "pretrained_tag", conflict.alias("conflict"), intent.otherwise("fresh").alias("intent"))
         .select("*", F.posexplode_outer(F.expr(wanted_tags)).alias("preference", "tag"))
-        .join(saves, ["run_id", "tag"], "left")
+        .join(newest(saves), ["run_id", "tag"], "left")
         .withColumn("missing", F.isnull("checkpoint_id"))
     )
-    order = ["missing", "preference", F.desc("saved_at"), F.desc("checkpoint_id")]
     error = """coalesce(conflict, CASE WHEN missing AND intent = 'validate' THEN 'not_finished'
                                        WHEN missing AND intent = 'warm_start' THEN 'missing_pretrained' END)"""
-    return first_per_group(options, ["run_id"], order, 1).selectExpr(
+    return first_per_group(options, ["run_id"], ["missing", "preference"], 1).selectExpr(
         "run_id",
         f"CASE WHEN {error} IS NOT NULL THEN 'error' WHEN missing THEN 'fresh' ELSE intent END AS action",
         "IF(missing, NULL, tag) AS tag",
@@ -138,8 +138,7 @@ def select_start(runs: DataFrame, saves: DataFrame) -> DataFrame:
 def starting_state(starts: DataFrame, params: DataFrame) -> DataFrame:
     """One row per parameter of each start's checkpoint. A warm start takes the weights and nothing else."""
     restored = {"m": "m", "v": "v", "step": "step", "next_epoch": "epoch + 1"}
-    stored = starts.select("run_id", "action", "checkpoint_id", "step", "epoch").join(params, "checkpoint_id")
-    return distinct_params(stored).selectExpr(
+    return distinct_params(params).join(starts, "checkpoint_id").selectExpr(
         *("run_id", "param_no", "action", "checkpoint_id", "weight"),
         *(f"IF(action = 'warm_start', 0, {value}) AS {name}" for name, value in restored.items()),
     )

@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from voxelmill.cluster import salted_join
+
 BUCKETS = 4096
 
 
@@ -57,11 +59,11 @@ def percentile(value: str, percent: int) -> Column:
     return F.expr(f"max(IF(100 * offset < {percent} * total, {value}, NULL))")
 
 
-def with_group_totals(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
+def with_group_totals(rows: DataFrame, keys: Sequence[str], spread_by: str, **aggregates: Column) -> DataFrame:
     """Repeat aggregates of a group on each of its rows. Unlike a window, this can split a large group."""
     rows = _with_keys(rows, keys)
     totals = rows.groupBy(*keys).agg(*(value.alias(name) for name, value in aggregates.items()))
-    return rows.join(totals, list(keys))
+    return salted_join(rows, totals, keys, [spread_by])
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:

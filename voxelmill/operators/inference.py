@@ -50,7 +50,7 @@ def newest_models(
         .join(runs.dropna(subset=list(by)), "run_id")
         .where(F.col("param_count") == model.param_count(F.col("channels").cast("long"), F.col("heads")))
     )
-    models = checkpoints.newest(checkpoints.with_vectors(candidates, params).drop("m", "v"), by)
+    models = checkpoints.with_vectors(checkpoints.newest_whole(candidates, params, by), params).drop("m", "v")
     return broadcast_if_small(materialize(models, "models"), list_entries=F.col("param_count"))
 
 

@@ -7,13 +7,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voxelmill.cluster import materialize
+from voxelmill.cluster import broadcast_if_small, materialize, salted_join
 from voxelmill.functions.scalars import finite_or_null, is_finite
 from voxelmill.operators import checkpoints
-from voxelmill.operators.groups import with_group_totals
+from voxelmill.operators.groups import with_group_totals, with_offsets
 
 STEP = ("run_id", "step")
 PARAM = ("run_id", "param_no")
@@ -58,52 +58,50 @@ def average_gradients(gradients: DataFrame) -> DataFrame:
     )
 
 
-def clip_gradients(gradients: DataFrame, max_norm: float = AdamW.max_norm) -> DataFrame:
+def clip_gradients(means: DataFrame, max_norm: float = AdamW.max_norm) -> DataFrame:
     """Mean gradients, with each step's scaled down as a whole to an L2 norm of at most `max_norm`."""
-    means = average_gradients(gradients.where(is_finite("grad")))
+    normed = with_group_totals(means.where("grad IS NOT NULL"), STEP, "param_no", norm=F.expr("sqrt(sum(grad * grad))"))
     clipped = F.col("norm") > max_norm
-    return with_group_totals(means, STEP, norm=F.expr("sqrt(sum(grad * grad))")).select(
-        *STEP,
-        "param_no",
-        (F.col("grad") * F.when(clipped, max_norm / F.col("norm")).otherwise(1.0)).alias("grad"),
-        "norm",
-        clipped.alias("clipped"),
-    )
+    scale = F.when(clipped, max_norm / F.col("norm")).otherwise(1.0)
+    return normed.select(*STEP, "param_no", (F.col("grad") * scale).alias("grad"), "norm", clipped.alias("clipped"))
 
 
-def last_whole_saves(saves: DataFrame, params: DataFrame) -> DataFrame:
-    """The save that each run's optimizer goes on from: its newest whole one, of any tag."""
-    return checkpoints.newest(checkpoints.with_wholeness(saves, params).where("whole"), ["run_id"]).drop("whole")
+def stored_state(starts: DataFrame, params: DataFrame) -> DataFrame:
+    """The run_id, param_no, weight, m and v of `starts`, which holds at most one save per run."""
+    return checkpoints.distinct_params(params).join(starts, "checkpoint_id").select(*PARAM, *checkpoints.VALUES)
 
 
-def stored_state(starts: DataFrame, params: DataFrame) -> DataFrame:
-    """The run_id, param_no, weight, m and v of the saves in `starts`."""
-    rows = params.join(starts.select("checkpoint_id", "run_id"), "checkpoint_id")
-    return checkpoints.distinct_params(rows.drop("checkpoint_id"))
+def pending_steps(gradients: DataFrame, starts: DataFrame) -> DataFrame:
+    """The run_id and step of each step with a finite report that its run's start does not include yet."""
+    reported = gradients.where(is_finite("grad")).select(*STEP).distinct()
+    started = salted_join(reported, starts.selectExpr("run_id", "step AS steps_done"), ["run_id"], ["step"], "left")
+    return started.where("step > coalesce(steps_done, 0)").select(*STEP)
 
 
-def pending_gradients(gradients: DataFrame, starts: DataFrame) -> DataFrame:
-    """The finite reports for steps that their run's start does not include yet."""
-    return (
-        gradients.join(starts.selectExpr("run_id", "step AS steps_done"), "run_id", "left")
-        .where(is_finite("grad") & F.expr("step > coalesce(steps_done, 0)"))
-        .drop("steps_done")
-    )
+def _clipped(gradients: DataFrame, steps: DataFrame, optimizer: AdamW) -> DataFrame:
+    # If it is a broadcast, Catalyst moves this join down to the scan, and no other step is shuffled.
+    means = average_gradients(gradients).join(broadcast_if_small(steps), list(STEP), "left_semi")
+    return clip_gradients(means, optimizer.max_norm).select(*STEP, "param_no", "grad")
+
+
+def _with_run(rows: DataFrame, per_run: DataFrame, how: str = "inner") -> DataFrame:
+    return salted_join(rows, per_run, ["run_id"], ["param_no"], how)
 
 
-def _state_or_zero(name: str) -> Column:
+def _value_or_zero(name: str) -> Column:
     return F.coalesce(F.max(name), F.lit(0.0)).alias(name)
 
 
-def apply_next_step(state: DataFrame, pending: DataFrame, optimizer: AdamW = AdamW()) -> DataFrame:
+def apply_next_step(
+    state: DataFrame, gradients: DataFrame, pending: DataFrame, optimizer: AdamW = AdamW()
+) -> DataFrame:
     """Apply each run's first pending step. A parameter that lacks a gradient or a state takes zeros."""
-    next_steps = pending.groupBy("run_id").agg(F.min("step").alias("step"))
-    grads = clip_gradients(pending.join(next_steps, list(STEP)), optimizer.max_norm)
+    next_steps = materialize(pending.groupBy("run_id").agg(F.min("step").alias("step")), "next_steps")
     paired = (
-        state.join(next_steps, "run_id")
-        .unionByName(grads, allowMissingColumns=True)
+        _with_run(state, next_steps)
+        .unionByName(_clipped(gradients, next_steps, optimizer), allowMissingColumns=True)
         .groupBy(*PARAM, "step")
-        .agg(*map(_state_or_zero, (*checkpoints.VALUES, "grad")))
+        .agg(*map(_value_or_zero, (*checkpoints.VALUES, "grad")))
     )
     delta, m, v = optimizer.update(*map(F.col, (*checkpoints.VALUES, "grad", "step")))
     return paired.select(
@@ -118,33 +116,32 @@ def apply_next_step(state: DataFrame, pending: DataFrame, optimizer: AdamW = Ada
 
 
 def replay(
-    state: DataFrame, pending: DataFrame, optimizer: AdamW = AdamW(), steps_per_pass: int = STEPS_PER_PASS
+    state: DataFrame,
+    gradients: DataFrame,
+    pending: DataFrame,
+    optimizer: AdamW = AdamW(),
+    steps_per_pass: int = STEPS_PER_PASS,
 ) -> DataFrame:
     """Apply all pending steps in order. Adds their number, the last one and each weight's total change.
 
     Parameters are independent once gradients are clipped, so each folds its own steps. A pass takes a
     bounded number of steps per run, and a longer backlog takes more passes.
     """
-    grads = materialize(clip_gradients(pending, optimizer.max_norm).drop("norm", "clipped"), "clipped_gradients")
-    position = F.row_number().over(Window.partitionBy("run_id").orderBy("step")) - 1
-    passes = (
-        grads.select(*STEP)
-        .distinct()
-        .withColumn("pass_no", F.floor(position / steps_per_pass))
-        .groupBy("run_id", "pass_no")
-        .agg(F.sort_array(F.collect_list("step")).alias("steps"))
-    )
-    totals = grads.groupBy("run_id").agg(F.count_distinct("step").alias("steps"), F.max("step").alias("step"))
-    totals = materialize(totals, "pending_steps")
-    longest = totals.select(F.max("steps")).first()[0] or 1
+    numbered = with_offsets(pending, ["run_id"], F.expr(f"step div {steps_per_pass}"), ["step"])
+    passes = numbered.groupBy("run_id", F.expr(f"offset div {steps_per_pass}").alias("pass_no"), "total")
+    passes = materialize(passes.agg(F.sort_array(F.collect_list("step")).alias("steps")), "replay_passes")
+    all_steps = passes.selectExpr("run_id", "explode(steps) AS step")
+    grads = materialize(_clipped(gradients, all_steps, optimizer), "clipped_gradients")
+    last_pass = passes.select(F.max("pass_no")).first()[0] or 0
 
     # A parameter first reported in a later pass is all zeros until then, and zero gradients keep it so.
-    state = state.join(totals, "run_id", "left_semi").withColumn("delta", F.lit(0.0))
-    for pass_no in range(-(-longest // steps_per_pass)):
+    state = _with_run(state, passes.where("pass_no = 0"), "left_semi").withColumn("delta", F.lit(0.0))
+    for pass_no in range(last_pass + 1):
         if pass_no:
             state = materialize(state, "replayed_state")
         state = _replay_pass(state, grads, passes.where(F.col("pass_no") == pass_no), optimizer)
-    return state.join(totals, "run_id").select(*PARAM, "steps", "step", "delta", *checkpoints.VALUES)
+    endings = passes.groupBy("run_id", F.col("total").alias("steps")).agg(F.max(F.array_max("steps")).alias("step"))
+    return _with_run(state, endings).select(*PARAM, "steps", "step", "delta", *checkpoints.VALUES)
 
 
 def _replay_pass(state: DataFrame, grads: DataFrame, due: DataFrame, optimizer: AdamW) -> DataFrame:
@@ -156,14 +153,13 @@ def _replay_pass(state: DataFrame, grads: DataFrame, due: DataFrame, optimizer:
         return F.struct(*(value.alias(name) for name, value in zip(fields, new)))
 
     bounds = due.selectExpr("run_id", "array_min(steps) AS first_step", "array_max(steps) AS last_step")
-    reported = grads.join(bounds, "run_id").where("step BETWEEN first_step AND last_step")
-    unreported = "transform(array_except(steps, reports.step), s -> struct(s AS step, 0D AS grad))"
-    every_step = F.expr(f"coalesce(sort_array(concat(reports, {unreported})), reports)")
-    return (
+    reported = _with_run(grads, bounds).where("step BETWEEN first_step AND last_step")
+    params = (
         state.unionByName(reported.select(*PARAM, F.struct("step", "grad").alias("report")), allowMissingColumns=True)
         .groupBy(*PARAM)
-        .agg(*map(_state_or_zero, fields), F.collect_list("report").alias("reports"))
-        .join(due, "run_id", "left")
-        .select(*PARAM, F.aggregate(every_step, F.struct(*fields), take_step).alias("state"))
-        .select(*PARAM, "state.*")
+        .agg(*map(_value_or_zero, fields), F.collect_list("report").alias("reports"))
     )
+    unreported = "transform(array_except(steps, reports.step), s -> struct(s AS step, 0D AS grad))"
+    every_step = F.expr(f"coalesce(sort_array(concat(reports, {unreported})), reports)")
+    folded = F.aggregate(every_step, F.struct(*fields), take_step)
+    return _with_run(params, due, "left").select(*PARAM, F.inline(F.array(folded)))

@@ -38,7 +38,7 @@ FOREGROUND_EVERY = 3
 
 _PAGE = math.prod(TILE)
 _AREA = ("case_id", "patch_size", "anchor", "shard")
-_PATCH_SCHEMA = "forced boolean, centre array<int>, origin array<int>, intensity array<float>, seg array<int>"
+_PLACE_SCHEMA = "forced boolean, centre array<int>, origin array<int>"
 
 
 def tile_census(tiles: DataFrame) -> DataFrame:
@@ -65,19 +65,23 @@ class PatchCutter:
         pages = F.expr(f"explode(sequence(offset div {_PAGE}, (offset + candidates - 1) div {_PAGE}))")
         self._ranges = broadcast_if_small(materialize(ranges.withColumn("page", pages).drop("total"), "voxel_ranges"))
 
-    def cut(self, draws: DataFrame, keys: Sequence[str], carry: Sequence[str] = (), shards: int = 1) -> DataFrame:
+    def cut(
+        self, draws: DataFrame, keys: Sequence[str], carry: Sequence[str] = (), shards: int = 1, as_bytes: bool = False
+    ) -> DataFrame:
         """One patch per draw: case_id, the `keys` and `carry` columns, forced, centre, origin, intensity and seg.
 
         `draws` has the columns of `case_census`, a patch_size, a seed and a slot; `keys` tell a case's draws
         apart. A patch is moved to lie inside the image, and padded with zeros and label -1 where there are no
-        voxels. If very many draws may hit one place, more `shards` spread them over that many tasks.
+        voxels. If very many draws may hit one place, more `shards` spread them over that many tasks. With
+        `as_bytes`, intensity and seg are raw float32 and int32 instead of lists.
         """
         areas = materialize(_areas(self._centre_tiles(draws, keys), [*keys, *carry], shards), "patch_areas")
         ready = self._tiles_in_reach(areas).join(areas.hint("merge"), list(_AREA))
         if shards > 1:
             ready = ready.repartition(max(shards, task_slots(draws.sparkSession)), *_AREA)
         kept = draws.select(*keys, *carry).schema.toNullable().toDDL()
-        return map_rows(ready, _cut_area, f"{kept}, {_PATCH_SCHEMA}", ["case_id"])
+        content = "intensity binary, seg binary" if as_bytes else "intensity array<float>, seg array<int>"
+        return map_rows(ready, _cut_area, f"{kept}, {_PLACE_SCHEMA}, {content}", ["case_id"])
 
     def _centre_tiles(self, draws: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add the box of the tile that holds each draw's centre, and the centre's `rank` among its candidates."""

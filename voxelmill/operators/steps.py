@@ -128,7 +128,7 @@ def durations(steps: DataFrame) -> DataFrame:
     epochs = _current(_attempt_spans(steps)).select(
         *EPOCH, "started_at", "ended_at", seconds_between("started_at", "ended_at").alias("seconds")
     )
-    return with_group_totals(epochs, ["run_id"], run_seconds=_elapsed())
+    return with_group_totals(epochs, ["run_id"], "epoch", run_seconds=_elapsed())
 
 
 def finish_runs(steps: DataFrame, runs: DataFrame, saves: DataFrame) -> DataFrame:
@@ -257,9 +257,10 @@ def diverged_runs(steps: DataFrame, saves: DataFrame) -> DataFrame:
         )
         .where("bad_batches > 0")
     )
+    by_epoch = saves.groupBy(*EPOCH).agg(F.max("checkpoint_id").alias("checkpoint_id"))
     last_good_save = "max(IF(epoch < first_bad_epoch, struct(epoch, checkpoint_id), NULL)).checkpoint_id"
     return (
-        diverged.join(saves, "run_id", "left")
+        diverged.join(by_epoch, "run_id", "left")
         .groupBy(diverged.columns)
         .agg(F.expr(last_good_save).alias("checkpoint_id"))
     )

@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from voxelmill.cluster import materialize
+from voxelmill.cluster import materialize, salted_join
 from voxelmill.functions.geometry import AXES, BOX, axis_columns, explode_axes, per_axis
 from voxelmill.functions.kernels import map_rows
 from voxelmill.functions.volumes import reach, region
@@ -95,7 +95,8 @@ def _search_blocks(compared: DataFrame, size: Sequence[int]) -> DataFrame:
 def _search_far(blocks: DataFrame, last_cell: int) -> DataFrame:
     """The `squared` distance of every open point."""
     seekers = blocks.where("size(open) > 0").withColumn("seeker", F.struct(*_CELL))
-    targets = blocks.withColumn("is_true", ~F.col("is_true")).join(seekers, list(_SURFACE), "left_semi")
+    opposite = blocks.withColumn("is_true", ~F.col("is_true"))
+    targets = salted_join(opposite, seekers.select(*_SURFACE).distinct(), _SURFACE, _CELL, "left_semi")
     nearest = " + ".join(per_axis("pow(greatest(min_{a} - box.max_{a}, box.min_{a} - max_{a}, 0), 2)"))
     farthest = " + ".join(per_axis("pow(greatest(max_{a} - box.min_{a}, box.max_{a} - min_{a}), 2)"))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxelmill.cluster import materialize
-from voxelmill.operators import optimizer
+from voxelmill.operators import checkpoints, optimizer
 from voxelmill.operators.optimizer import AdamW
 from voxelmill.sources.tables import Tables
 from voxelmill.sources.workspace import Workspace
@@ -19,27 +19,31 @@ def average_gradients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clip_gradients(spark: SparkSession, data_dir: str, max_norm: float = AdamW.max_norm) -> DataFrame:
     """Each step's mean gradient, scaled down as a whole to an L2 norm of at most `max_norm`."""
-    return optimizer.clip_gradients(Tables(spark, data_dir)["worker_gradients"], max_norm)
+    return optimizer.clip_gradients(average_gradients(spark, data_dir), max_norm)
 
 
-def _backlog(tables: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The save that each run goes on from, its state, and the gradients reported since."""
-    saves, params = tables.checkpoints
-    starts = materialize(optimizer.last_whole_saves(saves, params), "starts")
-    pending = optimizer.pending_gradients(tables["worker_gradients"], starts)
-    return starts, optimizer.stored_state(starts, params), pending
+def _starts(tables: Tables) -> DataFrame:
+    """The save that each run's optimizer goes on from: its newest whole one, whatever the tag."""
+    return materialize(checkpoints.newest_whole(*tables.checkpoints, ["run_id"]), "starts")
+
+
+def _backlog(tables: Tables, starts: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The state of the starts, all reported gradients, and the steps that are still to be applied."""
+    state, gradients = optimizer.stored_state(starts, tables["checkpoint_params"]), tables["worker_gradients"]
+    return state, gradients, optimizer.pending_steps(gradients, starts)
 
 
 def adamw_step(spark: SparkSession, data_dir: str, adamw: AdamW = AdamW()) -> DataFrame:
     """Apply the next reported update to every run's stored state."""
-    _, state, pending = _backlog(Tables(spark, data_dir))
-    return optimizer.apply_next_step(state, pending, adamw)
+    tables = Tables(spark, data_dir)
+    return optimizer.apply_next_step(*_backlog(tables, _starts(tables)), adamw)
 
 
 def adamw_replay(spark: SparkSession, data_dir: str, out: str | None = None, adamw: AdamW = AdamW()) -> DataFrame:
     """Recover every run's newest state from the gradients since its checkpoint, and save it as `latest`."""
-    starts, state, pending = _backlog(Tables(spark, data_dir))
-    recovered = materialize(optimizer.replay(state, pending, adamw), "recovered_state")
+    tables = Tables(spark, data_dir)
+    starts = _starts(tables)
+    recovered = materialize(optimizer.replay(*_backlog(tables, starts), adamw), "recovered_state")
     params = recovered.withColumn("checkpoint_id", F.shiftrightunsigned(F.xxhash64("run_id", "step"), 1))
     saves = (
         params.groupBy("checkpoint_id", "run_id", "step")

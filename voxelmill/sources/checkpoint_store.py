@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voxelmill.cluster import materialize
+from voxelmill.cluster import materialize, salted_join
 from voxelmill.operators import checkpoints
 from voxelmill.sources.store import Store
 from voxelmill.sources.tables import SCHEMAS
@@ -34,8 +34,9 @@ class CheckpointStore:
         checked = materialize(checkpoints.with_wholeness(unsaved, params), "checked_saves")
         whole = checked.where("whole")
         newest = materialize(checkpoints.newest(whole), "newest_saves")
+        rows = checkpoints.distinct_params(params)
         for batch in (whole.join(newest, "checkpoint_id", "left_anti"), newest):
-            self.write(batch, checkpoints.distinct_params(params.join(batch, "checkpoint_id", "left_semi")))
+            self.write(batch, salted_join(rows, batch, ["checkpoint_id"], ["param_no"], "left_semi"))
         return checked.where("NOT whole").drop("whole")
 
     def exists(self) -> bool:

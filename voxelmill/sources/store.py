@@ -14,9 +14,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
-from voxelmill.cluster import hadoop_path
+from voxelmill.cluster import PARQUET_OPTIONS, hadoop_path, salted_join
 
 _LAYOUT = "_layout.json"
 _MARKER = "_COMMITTED"
@@ -86,7 +86,7 @@ class Store:
             return self._scan(*layers.values())
         scans = [self._scan(folder).withColumn("_version", F.lit(version)) for version, folder in layers.items()]
         rewritten = reduce(DataFrame.union, scans[1:]).groupBy(self.key).agg(F.max("_version").alias("_newest"))
-        rows = reduce(DataFrame.union, scans).join(rewritten, self.key, "left")
+        rows = salted_join(reduce(DataFrame.union, scans), rewritten, self.key, self._plain_columns(), "left")
         return rows.where("_newest IS NULL OR _version = _newest").select(self.schema.names)
 
     def exists(self) -> bool:
@@ -95,13 +95,18 @@ class Store:
 
     def read_matching(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """The current rows that agree with one of `rows` in the given columns."""
-        return self.read().join(rows.select(*columns).distinct(), list(columns), "left_semi")
+        if not self.exists():
+            return self.read()
+        return salted_join(self.read(), rows.select(*columns).distinct(), columns, self._plain_columns(), "left_semi")
 
     def read_last_write(self) -> DataFrame:
         """Current rows that include all those of the last write, without reading the rest if it can be helped."""
         layers = self._layers()
         return self._scan(layers[max(layers)])
 
+    def _plain_columns(self) -> list[str]:
+        return [field.name for field in self.schema if not isinstance(field.dataType, ArrayType)]
+
     def _scan(self, *folders: str) -> DataFrame:
         reader = self.spark.read.schema(self.schema)
         if not self.partition_by:
@@ -112,7 +117,7 @@ class Store:
 
     def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
         folder = f"{self.path}/{version:08d}-{kind}-{uuid.uuid4().hex}"
-        rows.to(self.schema).write.partitionBy(self.partition_by).parquet(folder)
+        rows.to(self.schema).write.options(**PARQUET_OPTIONS).partitionBy(self.partition_by).parquet(folder)
         layout = {"schema": self.schema.jsonValue(), "key": self.key, "partition_by": self.partition_by}
         for name, content in ((_LAYOUT, json.dumps(layout)), (_MARKER, "")):
             files, path = hadoop_path(self.spark, f"{folder}/{name}")
