@@ -107,7 +107,14 @@ def dataset_files() -> list[tuple]:
         good = {name: {"patch_size": size, "architecture": architecture} for name, size in sizes.items()}
         return json.dumps({"configurations": good | extra}, indent=1)
 
-    bad_sizes = {"two": [4, 4], "zero": [0, 4, 4], "real": [2.0, 4, 4], "text": ["2", 4, 4], "gap": [2, None, 4], "one": 4}
+    bad_sizes = {
+        "two": [4, 4],
+        "zero": [0, 4, 4],
+        "real": [2.0, 4, 4],
+        "text": ["2", 4, 4],
+        "gap": [2, None, 4],
+        "one": 4,
+    }
     odd_plans = {name: {"patch_size": size} for name, size in bad_sizes.items()} | {"bare": {"patch_size": [2, 2, 2]}}
     files = {
         "Dataset001_Plain/dataset.json": description({"background": 0, "organ": 1, "Organ": 2}),
@@ -131,7 +138,9 @@ def dataset_files() -> list[tuple]:
         "Dataset012_Null/dataset.json": None,
         "Dataset013_Empty/dataset.json": "",
     }
-    for number, labels in enumerate([{}, [1], {"a": -1}, {"a": 1.0}, {"a": "1"}, {"a": True}, {"a": []}, {"a": [1, None]}]):
+    for number, labels in enumerate(
+        [{}, [1], {"a": -1}, {"a": 1.0}, {"a": "1"}, {"a": True}, {"a": []}, {"a": [1, None]}]
+    ):
         files[f"Dataset{100 + number}_BadLabels/dataset.json"] = description(labels)
     return [(path, text, START) for path, text in files.items()]
 
@@ -189,38 +198,47 @@ def _stored_tiles(random, cases) -> list[tuple]:
         stored = {8: None, 9: np.full(seg.shape, -1), 10: np.zeros_like(seg)}.get(case_id % 29, stored)
         for *head, intensity, labels in case_tiles(case_id, dataset, image, stored):
             if random.random() > 0.03:
-                rows.append((*head, _damaged(random, intensity, NAN, -INF, None), labels and _damaged(random, labels, None, None)))
+                intensity = _damaged(random, intensity, NAN, -INF, None)
+                rows.append((*head, intensity, labels and _damaged(random, labels, None, None)))
     return rows
 
 
 def _case_files(random, cases) -> list[tuple]:
     rows = []
-    for case_id in [*range(55, 110), *range(60, 80), 1, 200]:
+    for file_id, case_id in enumerate([*range(55, 110), *range(60, 80), 1, 200]):
         dataset = cases[case_id % 70][0]
-        seg = blobs(random, (17, 9, 66) if case_id == 200 else random.integers(1, [7, 12, 12]), SHAPES[dataset][1])
-        data, seg = image_of(random, seg, SHAPES[dataset][0] + (random.random() < 0.15)), seg[None].astype(np.int16)
+        channels, heads = SHAPES[dataset]
+        seg = blobs(random, (17, 9, 66) if case_id == 200 else random.integers(1, [7, 12, 12]), heads)
+        data, seg = image_of(random, seg, channels + (random.random() < 0.15)), seg[None].astype(np.int16)
         seg[0, 0, 0, 0] = -1
-        good = _pick(random, *[npz(data=data, seg=seg)] * 5, npz(data=data), npz(seg=seg, data=np.asfortranarray(data), x=[1]))
-        bad = [None, b"", good[:-30], b"not an archive", npz(seg=seg), npz(data=data.astype(float)), npz(data=data[0])]
-        bad += [npz(data=data[:, :0]), npz(data=data * NAN), npz(data=data, seg=seg.astype(int)), npz(data=data, seg=seg[0])]
-        modified = START + timedelta(seconds=int(random.integers(2)))
-        rows.append((len(rows), case_id, dataset, modified, bad[len(rows) // 5 % len(bad)] if len(rows) % 5 == 2 else good))
+        unusual = npz(data=data), npz(seg=seg, data=np.asfortranarray(data), x=[1])
+        good = _pick(random, *[npz(data=data, seg=seg)] * 5, *unusual)
+        bad = [None, b"", good[:-30], b"not an archive", npz(seg=seg)]
+        bad += [npz(data=image) for image in (data.astype(float), data[0], data[:, :0], data * NAN)]
+        bad += [npz(data=data, seg=mask) for mask in (seg.astype(int), seg[0])]
+        content = bad[file_id // 5 % len(bad)] if file_id % 5 == 2 else good
+        rows.append((file_id, case_id, dataset, START + timedelta(seconds=int(random.integers(2))), content))
     return rows
 
 
 def _runs(random) -> list[tuple]:
+    usual_refs = ("Dataset002_Régions", "002"), ("Dataset001_Plain", " +1 ", "0" * 25 + "1")
     odd_refs = None, "", "5", "Dataset005_TwinA", "9", "3", "1.0", "1\n", "\t1", "١", "-1", "9" * 30, "Dataset", "plain"
+    odd_folds = None, "ALL", "5", "-0", " 03", "-1", "1.0", "all "
     rows = []
     for run_id in range(120):
-        ref = _pick(random, "Dataset001_Plain", " +1 ", "0" * 25 + "1") if run_id % 2 else _pick(random, "Dataset002_Régions", "002")
-        plan = _sometimes(random, None, "basePlans", "widePlans", "cutPlans", share=0.3), _sometimes(random, _pick(random, "2d", "3d"), None, "3D", "bare", "real")
-        fold = _sometimes(random, _pick(random, *"01234", "all"), None, "ALL", "5", "-0", " 03", "-1", "1.0", "all ", share=0.2)
+        ref = _pick(random, *usual_refs[run_id % 2])
+        plans_name = _sometimes(random, None, "basePlans", "widePlans", "cutPlans", share=0.3)
+        configuration = _sometimes(random, _pick(random, "2d", "3d"), None, "3D", "bare", "real")
+        fold = _sometimes(random, _pick(random, *"01234", "all"), *odd_folds, share=0.2)
         length = _sometimes(random, int(random.integers(1, 7)), 0, -2, 25), _pick(random, None, 0, -1, 1, 2, 3)
-        cluster = int(random.integers(1, 3)), int(random.integers(1, 3)), _sometimes(random, "cuda", "cpu", "mps", "CUDA")
+        cluster = int(random.integers(1, 3)), int(random.integers(1, 3))
+        device = _sometimes(random, "cuda", "cpu", "mps", "CUDA")
         flags = (random.random(6) < [0.5, 0.4, 0.15, 0.3, 0.2, 0.2]).tolist()
         tag = _sometimes(random, None, "imported", "", "best", "Final", share=0.25)
         submitted = START + timedelta(hours=int(random.integers(3)))
-        rows.append((run_id, _sometimes(random, ref, *odd_refs, share=0.25), *plan, fold, *length, *cluster, *flags, tag, submitted))
+        ref = _sometimes(random, ref, *odd_refs, share=0.25)
+        rows.append((run_id, ref, plans_name, configuration, fold, *length, *cluster, device, *flags, tag, submitted))
     rows.append((500, "1", None, "3D", "0", None, 50, 1, 1, "cpu", *[False] * 6, None, START))
     return rows
 
@@ -252,8 +270,12 @@ def _step_outputs(random) -> list[tuple]:
         for phase in _sometimes(random, ["train", "val"], ["train"], ["val"], share=0.3):
             for worker, batch_no in product(range(1 + run_id % 3), range(2)):
                 loss = _sometimes(random, random.random(), None, None, NAN, INF, -INF, share=0.07)
-                counts = [[int(random.integers(50)) * (epoch > 0), int(random.integers(2)) * (epoch > 0), 0] for _ in "abc"]
-                lists = [_damaged(random, one, None, share=0.2) if phase == "val" or run_id == 3 else None for one in counts]
+                counts = [
+                    [int(random.integers(50)) * (epoch > 0), int(random.integers(2)) * (epoch > 0), 0] for _ in "abc"
+                ]
+                lists = [
+                    _damaged(random, one, None, share=0.2) if phase == "val" or run_id == 3 else None for one in counts
+                ]
                 started = began + timedelta(microseconds=_pick(random, 0, 0, 0, 1, 2_500_001))
                 ended = _sometimes(random, started + timedelta(milliseconds=int(random.integers(-1, 4)) * 330), None)
                 logged = started + timedelta(hours=1, microseconds=_pick(random, -5, 0, 1))
@@ -264,7 +286,9 @@ def _step_outputs(random) -> list[tuple]:
 
 
 def _metric_log(random) -> list[tuple]:
-    entries = [(500, epoch, "mean_fg_dice", None, min(epoch / 1500, 0.8) + random.random() / 9) for epoch in range(2200)]
+    entries = [
+        (500, epoch, "mean_fg_dice", None, min(epoch / 1500, 0.8) + random.random() / 9) for epoch in range(2200)
+    ]
     entries += [(41, epoch, "mean_fg_dice", None, 0.7) for epoch in range(5)]
     for run_id, epoch in product([*range(40), 999], range(7)):
         values = {"train_losses": 0.00015, "val_losses": 0.00305, "mean_fg_dice": random.random(), "Mean_FG_Dice": 1.0}
@@ -273,14 +297,19 @@ def _metric_log(random) -> list[tuple]:
         series += [("dice_per_class_or_region", number, random.random()) for number in (None, 1, 3) if run_id % 4]
         for name, number, value in series:
             for _ in range(_pick(random, 0, 1, 1, 1, 2)):
-                entries.append((run_id, epoch, name, number, _sometimes(random, value, None, NAN, INF, share=0.2 + (run_id == 7))))
-    return [(number, *entry, START + timedelta(seconds=int(random.integers(2)))) for number, entry in enumerate(entries)]
+                entries.append(
+                    (run_id, epoch, name, number, _sometimes(random, value, None, NAN, INF, share=0.2 + (run_id == 7)))
+                )
+    return [
+        (number, *entry, START + timedelta(seconds=int(random.integers(2)))) for number, entry in enumerate(entries)
+    ]
 
 
 def _gradients(random) -> list[tuple]:
+    keys = product([*range(12), 999], (1, 2, 3, 7, 150), (0, 1), (0, 1), (0, 1, 5, 20))
     return [
-        (run_id, step, worker, micro, number, _sometimes(random, random.normal(0, run_id % 3 / 8), None, NAN, INF, share=0.3))
-        for run_id, step, worker, micro, number in product([*range(12), 999], (1, 2, 3, 7, 150), (0, 1), (0, 1), (0, 1, 5, 20))
+        (run_id, step, *rest, _sometimes(random, random.normal(0, run_id % 3 / 8), None, NAN, INF, share=0.3))
+        for run_id, step, *rest in keys
         if random.random() < 0.4 and (step < 3 or run_id % 5)
     ]
 
@@ -294,10 +323,14 @@ def _val_patches(random) -> list[tuple]:
     rows = []
     for run_id, epoch, worker, slot in product([*range(12), 999], range(3), range(2), range(2)):
         heads, voxels = 2 + run_id % 3, _pick(random, 1, 12, 30)
-        labels = [_sometimes(random, int(random.integers(heads)), None, -1, -7, heads, 2**31 - 1) for _ in range(voxels)]
+        labels = [
+            _sometimes(random, int(random.integers(heads)), None, -1, -7, heads, 2**31 - 1) for _ in range(voxels)
+        ]
         labels = {0: [-1] * voxels, 1: [0] * voxels}.get((run_id + epoch) % 6, labels)
         case_id = None if run_id == 4 else _pick(random, None, 1, 2, 3, 4)
-        rows.append((run_id, epoch, worker, 0, slot, case_id, heads, _damaged(random, labels), _scores(random, heads, voxels)))
+        rows.append(
+            (run_id, epoch, worker, 0, slot, case_id, heads, _damaged(random, labels), _scores(random, heads, voxels))
+        )
     return rows
 
 
@@ -311,18 +344,27 @@ def _window_scores(random, cases) -> list[tuple]:
             starts = ({*range(0, size - d, max(d * 2 // 3, 1)), size - d} for size, d in zip(seg.shape, extent))
             for origin in product(*starts):
                 if random.random() > 0.1:
-                    rows.append((run_id, case_id, *origin, *extent, heads, _scores(random, heads, int(np.prod(extent)))))
+                    rows.append(
+                        (run_id, case_id, *origin, *extent, heads, _scores(random, heads, int(np.prod(extent))))
+                    )
     return rows
 
 
 def _predictions(random, cases) -> list[tuple]:
     exports = {(1, "final", case_id) for case_id in cases} | {(1, "best", case_id) for case_id in range(2, 30)}
-    exports |= {(int(random.integers(122)), _pick(random, "final", "final", "best", ""), 1 + number % 75) for number in range(260)}
+    exports |= {
+        (int(random.integers(122)), _pick(random, "final", "final", "best", ""), 1 + number % 75)
+        for number in range(260)
+    }
     rows = []
     for run_id, tag, case_id in sorted(exports):
         seg = cases[case_id % 70][1]
-        pred = np.where(random.random(seg.shape) < _pick(random, 0, 0.002, 0.3), random.integers(5, size=seg.shape), seg)
-        pred = _sometimes(random, pred, np.pad(pred, (0, 2), constant_values=1), pred[:, :3, :3], 0 * pred, share=0.3 * (case_id > 1))
+        pred = np.where(
+            random.random(seg.shape) < _pick(random, 0, 0.002, 0.3), random.integers(5, size=seg.shape), seg
+        )
+        pred = _sometimes(
+            random, pred, np.pad(pred, (0, 2), constant_values=1), pred[:, :3, :3], 0 * pred, share=0.3 * (case_id > 1)
+        )
         for *head, labels in predicted_tiles(run_id, tag, case_id, pred):
             if random.random() > 0.03:
                 rows.append((*head, _damaged(random, labels, None, -1)))

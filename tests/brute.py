@@ -55,8 +55,12 @@ def decode(content: bytes | None):
 
 def current_files(folder: str) -> dict[int, tuple]:
     """dataset_name, file_id, image and mask by case."""
-    files = query(folder, "SELECT case_id, dataset_name, file_id, file_bytes FROM case_files ORDER BY modified_at, file_id")
-    return {case_id: (name, file_id, *arrays) for case_id, name, file_id, content in files if (arrays := decode(content))}
+    files = query(
+        folder, "SELECT case_id, dataset_name, file_id, file_bytes FROM case_files ORDER BY modified_at, file_id"
+    )
+    return {
+        case_id: (name, file_id, *arrays) for case_id, name, file_id, content in files if (arrays := decode(content))
+    }
 
 
 class Voxels:
@@ -142,5 +146,7 @@ def components(labels: dict[tuple, int]) -> list[list[tuple]]:
 
 def surface_distances(true: set, predicted: set) -> tuple:
     a, b = (np.array([p for p in points if not points.issuperset(neighbours(p))]) for points in (true, predicted))
-    pooled = sorted(float(np.linalg.norm(other - point, axis=1).min()) for own, other in ((a, b), (b, a)) for point in own)
+    pooled = sorted(
+        float(np.linalg.norm(other - point, axis=1).min()) for own, other in ((a, b), (b, a)) for point in own
+    )
     return len(a), len(b), float(np.mean(pooled)), pooled[-1], pooled[-(-95 * len(pooled) // 100) - 1]

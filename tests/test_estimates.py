@@ -49,10 +49,13 @@ def assert_bootstrap_interval(values: np.ndarray, low: float, high: float) -> No
 
 
 def test_dice_intervals(spark, data_dir):
-    scored = f"SELECT run_id, tag, dataset_name, class_name, dice FROM ({evaluation_sql.VALIDATE_CASES}) WHERE dice IS NOT NULL"
+    scored = f"""SELECT run_id, tag, dataset_name, class_name, dice FROM ({evaluation_sql.VALIDATE_CASES})
+                 WHERE dice IS NOT NULL"""
     groups = {key: np.ravel(values) for key, values in brute.grouped(brute.query(data_dir, scored), 4).items()}
     found = rows_of(evaluation.dice_confidence_intervals(spark, data_dir))
-    assert_same_rows([row[:6] for row in found], [(*key, len(dice), float(dice.mean())) for key, dice in groups.items()])
+    assert_same_rows(
+        [row[:6] for row in found], [(*key, len(dice), float(dice.mean())) for key, dice in groups.items()]
+    )
     assert any(row[4] >= 10 for row in found)
     for *key, cases, _, low, high in found:
         if cases < 10:
@@ -62,7 +65,11 @@ def test_dice_intervals(spark, data_dir):
 
 
 def test_a_bootstrap_in_chunks_is_the_ordinary_one_whatever_the_layout(spark):
-    groups = {"skewed": np.random.default_rng(2).random(333) ** 9, "one outlier": np.r_[0.0, np.ones(199)], "equal": np.ones(70)}
+    groups = {
+        "skewed": np.random.default_rng(2).random(333) ** 9,
+        "one outlier": np.r_[0.0, np.ones(199)],
+        "equal": np.ones(70),
+    }
     rows = [(name, unit, float(value)) for name, values in groups.items() for unit, value in enumerate(values)]
     table = spark.createDataFrame(rows, "name string, unit int, value double")
     found = rows_of(bootstrap_mean(table, ["name"], "unit", "value", chunk_size=32))

@@ -22,7 +22,14 @@ def test_catalog_of_a_folder_tree(spark, data_dir, tmp_path, out):
         (root / path).write_text(text or "")
     assert_matches_sql(datasets.catalog_folders(spark, str(root), out), datasets_sql.CATALOG, data_dir)
     reasons = {row.reason for row in Workspace(spark, out).read("quarantine/dataset_files").collect()}
-    assert reasons >= {"invalid_json", "bad_folder_name", "bad_label", "no_labels", "bad_patch_size", "unusable_dataset"}
+    assert reasons >= {
+        "invalid_json",
+        "bad_folder_name",
+        "bad_label",
+        "no_labels",
+        "bad_patch_size",
+        "unusable_dataset",
+    }
 
 
 def test_scan_gives_every_voxel_of_each_current_file(spark, data_dir):
@@ -47,7 +54,9 @@ def test_unpacking_twice_gives_each_tile_once(spark, data_dir, out):
 
     delivered = brute.query(data_dir, "SELECT file_id, file_bytes FROM case_files")
     quarantined = Workspace(spark, out).read("quarantine/case_files")
-    assert_same_rows(quarantined.select("file_id"), [(file_id,) for file_id, content in delivered if not brute.decode(content)])
+    assert_same_rows(
+        quarantined.select("file_id"), [(file_id,) for file_id, content in delivered if not brute.decode(content)]
+    )
 
 
 def test_upsert_replaces_delivered_cases_whole(spark, data_dir, out):
@@ -90,7 +99,9 @@ def test_a_header_that_claims_petabytes_is_just_a_bad_file():
     # A deliberately corrupted archive, made up for the test.
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive, archive.open("data.npy", "w") as member:
-        np.lib.format.write_array_header_1_0(member, {"descr": "<f4", "fortran_order": False, "shape": (1, *[10**5] * 3)})
+        np.lib.format.write_array_header_1_0(
+            member, {"descr": "<f4", "fortran_order": False, "shape": (1, *[10**5] * 3)}
+        )
     with pytest.raises(BadCaseFile, match="undecodable"):
         decode_case(content.getvalue())
 

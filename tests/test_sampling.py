@@ -17,13 +17,17 @@ def assert_uniform(counts: Counter, choices: int) -> None:
     """Pearson's statistic lies within five standard deviations of its mean."""
     expected = counts.total() / choices
     assert len(counts) == choices
-    assert abs(sum((count - expected) ** 2 / expected for count in counts.values()) - choices + 1) < 5 * (2 * choices) ** 0.5
+    assert abs(
+        sum((count - expected) ** 2 / expected for count in counts.values()) - choices + 1
+    ) < 5 * (2 * choices) ** 0.5
 
 
 def test_every_slot_gets_a_case_of_its_split(spark, data_dir):
     cases = brute.grouped(brute.query(data_dir, f"FROM {common_sql.CASES}"), 1)
     expected = {}
-    for run_id, name, fold, workers in brute.query(data_dir, f"SELECT run_id, dataset_name, fold, workers FROM {common_sql.RUNS}"):
+    for run_id, name, fold, workers in brute.query(
+        data_dir, f"SELECT run_id, dataset_name, fold, workers FROM {common_sql.RUNS}"
+    ):
         for phase, batches in (("train", 3), ("val", 1)) if fold else ():
             split = {case for case, own in cases[name,] if fold == "all" or (str(own) == fold) == (phase == "val")}
             slots = product([run_id], range(2), [phase], range(workers), range(batches), range(4))
@@ -78,7 +82,12 @@ def test_centres_are_uniform_over_voxels_not_over_tiles(spark, tmp_path):
     seg = np.zeros((1, 2, 35), int)
     seg[0, :, :8], seg[0, 1, 34] = 1, 2
     stored = awkward.case_tiles(1, "Dataset001_Plain", np.zeros((1, *seg.shape)), seg)
-    tables = Tables(spark, awkward.write_tables(tmp_path, dataset_files=awkward.dataset_files(), case_tiles=stored + stored[-1:] * 9))
-    cut = patches.extract_patches(tables["case_tiles"], plan_named(tables.plans, "basePlans", "3d"), slots=4500).collect()
+    tables = Tables(
+        spark,
+        awkward.write_tables(tmp_path, dataset_files=awkward.dataset_files(), case_tiles=stored + stored[-1:] * 9),
+    )
+    cut = patches.extract_patches(
+        tables["case_tiles"], plan_named(tables.plans, "basePlans", "3d"), slots=4500
+    ).collect()
     assert_uniform(Counter(tuple(row.centre) for row in cut if row.forced), 17)
     assert_uniform(Counter(tuple(row.centre) for row in cut if not row.forced), seg.size)

@@ -22,7 +22,9 @@ def exports(folder: str) -> dict[tuple, dict]:
 
 
 def compared(folder: str) -> dict[tuple, list]:
-    return brute.grouped(brute.query(folder, f"SELECT * EXCLUDE (dataset_name) FROM {evaluation_sql.COMPARED_VOXELS}"), 3)
+    return brute.grouped(
+        brute.query(folder, f"SELECT * EXCLUDE (dataset_name) FROM {evaluation_sql.COMPARED_VOXELS}"), 3
+    )
 
 
 def expected_components(folder: str) -> list[tuple]:
@@ -34,7 +36,9 @@ def expected_components(folder: str) -> list[tuple]:
 
 
 def expected_distances(folder: str) -> list[tuple]:
-    sets = {export: [{row[:3] for row in rows if row[i] > 0} for i in (3, 4)] for export, rows in compared(folder).items()}
+    sets = {
+        export: [{row[:3] for row in rows if row[i] > 0} for i in (3, 4)] for export, rows in compared(folder).items()
+    }
     return [(*export, *brute.surface_distances(*pair)) for export, pair in sets.items() if all(pair)]
 
 
@@ -47,7 +51,11 @@ def test_graphs_too_large_for_a_task_are_contracted_first(spark, tmp_path):
     snake[0, ::2], snake[0, 1::4, -1], snake[0, 3::4, 0] = 1, 1, 1
     sponge = np.random.default_rng(0).integers(3, size=(20, 36, 36))
     pair = np.ones((1, 1, 33), int)
-    tiles = [tile for case, pred in enumerate((snake, sponge, pair)) for tile in awkward.predicted_tiles(1, "final", case, pred)]
+    tiles = [
+        tile
+        for case, pred in enumerate((snake, sponge, pair))
+        for tile in awkward.predicted_tiles(1, "final", case, pred)
+    ]
     folder = awkward.write_tables(tmp_path, predicted_tiles=tiles)
     found = Components(Tables(spark, folder)["predicted_tiles"], max_edges_per_task=10).describe()
     assert_same_rows(found, expected_components(folder))
@@ -75,7 +83,9 @@ def test_cleaning_keeps_only_the_largest_component(spark, data_dir, tmp_path, ou
         cleaned[export] = {point: label * (point in after) for point, label in labels.items()}
     assert_same_rows(evaluation.keep_largest_component(spark, data_dir, out), expected)
 
-    again = awkward.write_tables(tmp_path / "again", predicted_tiles=rows_of(Workspace(spark, out).read("cleaned_tiles")))
+    again = awkward.write_tables(
+        tmp_path / "again", predicted_tiles=rows_of(Workspace(spark, out).read("cleaned_tiles"))
+    )
     assert exports(again) == cleaned
 
 

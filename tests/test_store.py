@@ -83,7 +83,9 @@ def test_writing_the_same_again_changes_nothing(spark, awkward_dir, out, job, st
 def test_score_files_are_ordinary_npz(spark, tmp_path, out):
     run = 1, "1", None, "3d", "0", 1, 1, 1, 1, "cpu", False, True, *[False] * 4, None, awkward.START
     window = 1, 9, 16, 0, 0, 1, 1, 2, 2, [0.25, 1.0, 0.75, 0.0]
-    inference.export_predictions(spark, awkward.write_tables(tmp_path, training_runs=[run], window_scores=[window]), out)
+    inference.export_predictions(
+        spark, awkward.write_tables(tmp_path, training_runs=[run], window_scores=[window]), out
+    )
     (file,) = Path(out).glob("segmentations/scores/run_1/case_9-*.npz")
     np.testing.assert_allclose(np.load(file)["16_0_0"], [[[[0.25, 1.0]]], [[[0.75, 0.0]]]])
 

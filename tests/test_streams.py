@@ -21,11 +21,14 @@ def stated(statement: str):
 
 
 def assert_current_files_are_segmented(frame, folder: str) -> None:
-    models = brute.query(folder, f"SELECT dataset_name, channels, checkpoint_id, heads, weights FROM {inference_sql.DATASET_MODELS}")
+    models = brute.query(
+        folder, f"SELECT dataset_name, channels, checkpoint_id, heads, weights FROM {inference_sql.DATASET_MODELS}"
+    )
     expected = []
     for case_id, (name, file_id, data, _) in brute.current_files(folder).items():
         for checkpoint_id, heads, weights in brute.grouped(models, 2)[name, len(data)]:
-            pred = brute.Voxels([], data.reshape(len(data), -1).T.astype(float), [], heads).scores(weights).argmax(axis=1)
+            voxels = brute.Voxels([], data.reshape(len(data), -1).T.astype(float), [], heads)
+            pred = voxels.scores(weights).argmax(axis=1)
             expected.append((case_id, name, file_id, checkpoint_id, np.bincount(pred, minlength=heads).tolist()))
     assert_same_rows(frame, expected)
 
@@ -57,7 +60,9 @@ def test_all_rows_in_one_batch(spark, sample_dir, job, source, check):
 
 
 @STREAMS
-def test_rows_in_any_order_with_a_crash_between_two_writes(spark, awkward_dir, tmp_path, out, monkeypatch, job, source, check):
+def test_rows_in_any_order_with_a_crash_between_two_writes(
+    spark, awkward_dir, tmp_path, out, monkeypatch, job, source, check
+):
     folder, arrivals = inbox(awkward_dir, source, tmp_path)
     rows, write = pq.read_table(f"{awkward_dir}/{source}.parquet"), Store.write
 
@@ -87,7 +92,8 @@ def test_a_correction_can_take_a_run_off_the_status_table(spark, awkward_dir, tm
 def test_a_newer_file_that_no_model_reads_withdraws_the_segmentation(spark, awkward_dir, tmp_path, out):
     folder, arrivals = inbox(awkward_dir, "case_files", tmp_path)
     for channels, cases in ((1, 1), (2, 0)):
-        file = channels, 7, "Dataset001_Plain", awkward.START, awkward.npz(data=np.ones((channels, 2, 3, 9), np.float32))
+        content = awkward.npz(data=np.ones((channels, 2, 3, 9), np.float32))
+        file = channels, 7, "Dataset001_Plain", awkward.START, content
         pq.write_table(awkward.arrow_table("case_files", [file]), arrivals / f"{channels}.parquet")
         assert segmenting.stream_case_inference(spark, folder, out).count() == cases
         assert Workspace(spark, out).read("delivered_tiles").dropna(subset="pred").count() == 2 * cases
