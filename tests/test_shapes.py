@@ -83,9 +83,8 @@ def test_cleaning_keeps_only_the_largest_component(spark, data_dir, tmp_path, ou
         cleaned[export] = {point: label * (point in after) for point, label in labels.items()}
     assert_same_rows(evaluation.keep_largest_component(spark, data_dir, out), expected)
 
-    again = awkward.write_tables(
-        tmp_path / "again", predicted_tiles=rows_of(Workspace(spark, out).read("cleaned_tiles"))
-    )
+    written = Workspace(spark, out).read("cleaned_tiles").drop("earlier")
+    again = awkward.write_tables(tmp_path / "again", predicted_tiles=rows_of(written))
     assert exports(again) == cleaned
 
 

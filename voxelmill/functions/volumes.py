@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import product
+from itertools import pairwise, product
 
 import numpy as np
 
@@ -42,6 +42,20 @@ def grid_cells(shape: Triple, cell: Triple) -> Iterator[tuple[tuple[int, int, in
         yield (z, y, x), (..., slice(z, z + cell[0]), slice(y, y + cell[1]), slice(x, x + cell[2]))
 
 
+def count_pairs(labels: np.ndarray, pred: np.ndarray, bounds: np.ndarray) -> list[tuple]:
+    """For each stretch of voxels between `bounds`: the labels and predictions that occur together, and how often.
+
+    Unlabelled voxels are left out. Labels and predictions are heads, so they are small.
+    """
+    heads = int(max(labels.max(), pred.max())) + 1
+    stretch = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    counts = np.bincount(((stretch * heads + labels) * heads + pred)[labels >= 0])
+    (seen,) = counts.nonzero()
+    label, predicted, voxels = seen // heads % heads, seen % heads, counts[seen]
+    ends = np.searchsorted(seen, np.arange(len(bounds)) * heads * heads).tolist()
+    return [(label[start:end], predicted[start:end], voxels[start:end]) for start, end in pairwise(ends)]
+
+
 def softmax(logits: np.ndarray) -> np.ndarray:
     """Softmax over the first axis. The largest logit is taken off first, so nothing overflows."""
     scores = logits - logits.max(axis=0)

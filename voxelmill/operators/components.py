@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voxelmill.cluster import materialize
+from voxelmill.cluster import materialize, salted_join
 from voxelmill.functions.geometry import (
     AXES,
     BLOCK,
@@ -26,7 +26,7 @@ from voxelmill.functions.geometry import (
 from voxelmill.functions.kernels import map_rows
 from voxelmill.functions.scalars import dice
 from voxelmill.functions.volumes import paste, reach, region
-from voxelmill.operators.evaluation import EXPORT, label_pairs, sound_predictions, with_masks
+from voxelmill.operators.evaluation import EXPORT, sound_predictions, with_masks
 from voxelmill.operators.graphs import MAX_EDGES_PER_TASK, component_roots, smallest_linked
 
 _BLOCK_KEY = (*EXPORT, *BLOCK_ORIGIN)
@@ -143,47 +143,52 @@ class Components:
     def keep_largest(self) -> tuple[DataFrame, DataFrame]:
         """Set all but each export's largest component to background; a tie goes to the one that starts first.
 
-        Returns the cleaned tiles, and each export's components, kept_voxels and removed_voxels.
+        Returns the cleaned tiles, which hold their `earlier` pred if it changed, and each export's components,
+        kept_voxels and removed_voxels.
         """
-        tallies = self._components().groupBy(*EXPORT).agg(
+        per_export = self._components().groupBy(*EXPORT)
+        tallies = per_export.agg(
             F.count("*").alias("components"),
             F.max("voxels").alias("kept_voxels"),
             F.expr("sum(voxels) - max(voxels)").alias("removed_voxels"),
-            F.expr("min_by(root, struct(-voxels, first))").alias("root"),
+            F.expr("min_by(root, struct(-voxels, first))").alias("largest"),
         )
         tallies = materialize(tallies, "largest_components")
-        kept = (
-            self._parts.join(tallies, [*EXPORT, "root"], "left_semi")
+        doomed = (
+            salted_join(self._parts, tallies.where("components > 1"), EXPORT, BLOCK_ORIGIN)
+            .where("root != largest")
             .groupBy(*_BLOCK_KEY)
-            .agg(F.collect_list("part").alias("kept"))
+            .agg(F.collect_list("part").alias("doomed"))
         )
-        by_label = self._by_label
-
-        def clean(block) -> Iterator[tuple]:
-            origin = block.bz, block.by, block.bx
-            stays = np.zeros(_BLOCK_VOXELS, bool)
-            stays[[] if block.kept is None else block.kept] = True
-            stays = stays[_split_block(block, by_label)[1]]
-            for tile in block.tiles:
-                yield *tile[:6], tile.pred * stays[region(tile, origin)].ravel()
-
-        blocks = self._tiles.join(kept, list(_BLOCK_KEY), "left")
-        cleaned = map_rows(blocks, clean, f"{BOX_SCHEMA}, pred array<int>", EXPORT)
+        blocks, by_label = self._tiles.join(doomed, list(_BLOCK_KEY), "left"), self._by_label
+        schema = f"{BOX_SCHEMA}, pred array<int>, earlier array<int>"
+        cleaned = map_rows(blocks, lambda block: _clean_block(block, by_label), schema, EXPORT)
         exports = self._blocks.select(*EXPORT).distinct()
-        return cleaned, exports.join(tallies.drop("root"), list(EXPORT), "left").fillna(0)
+        return cleaned, exports.join(tallies.drop("largest"), list(EXPORT), "left").fillna(0)
 
 
-def foreground_dice_change(before: DataFrame, after: DataFrame, masks: DataFrame) -> DataFrame:
-    """dice_before and dice_after, foreground against background, for two versions of the same exports."""
-    columns = (*EXPORT, *BOX, "pred")
-    both = before.select(*columns, F.lit(False).alias("cleaned")).union(after.select(*columns, F.lit(True)))
+def _clean_block(block, by_label: bool) -> Iterator[tuple]:
+    if block.doomed is None:
+        yield from ((*tile, None) for tile in block.tiles)
+        return
+    removed = np.isin(_split_block(block, by_label)[1], block.doomed)
+    for tile in block.tiles:
+        gone = removed[region(tile, (block.bz, block.by, block.bx))].ravel()
+        yield (*tile._replace(pred=np.where(gone, 0, tile.pred)), tile.pred) if gone.any() else (*tile, None)
 
-    def version_dice(version: str) -> Column:
-        outcomes = ("label > 0 AND pred > 0", "label = 0 AND pred > 0", "label > 0 AND pred = 0")
-        return dice(*(F.expr(f"sum(IF({version} AND {holds}, voxels, 0))") for holds in outcomes))
+
+def foreground_dice_change(cleaned: DataFrame, masks: DataFrame) -> DataFrame:
+    """Each export's dice_before and dice_after, foreground against background, from its cleaned tiles."""
+
+    def version_dice(predicted: str) -> Column:
+        outcomes = (f"is_true AND {predicted}", f"NOT is_true AND {predicted}", f"is_true AND NOT {predicted}")
+        return dice(*(F.count_if(F.expr(holds)) for holds in outcomes))
 
     return (
-        label_pairs(with_masks(both, masks), [*EXPORT, "cleaned"])
+        with_masks(cleaned, masks)
+        .selectExpr(*EXPORT, "pred", "coalesce(earlier, pred) AS earlier", "posexplode(seg) AS (i, label)")
+        .where("label > 0 OR (label = 0 AND earlier[i] > 0)")
+        .selectExpr(*EXPORT, "label > 0 AS is_true", "earlier[i] > 0 AS was_predicted", "pred[i] > 0 AS is_predicted")
         .groupBy(*EXPORT)
-        .agg(version_dice("NOT cleaned").alias("dice_before"), version_dice("cleaned").alias("dice_after"))
+        .agg(version_dice("was_predicted").alias("dice_before"), version_dice("is_predicted").alias("dice_after"))
     )

@@ -19,6 +19,7 @@ from voxelmill.operators.tiles import TILE_KEY, sound_tiles
 from voxelmill.sources.catalog import classes_of
 
 EXPORT = ("run_id", "tag", "case_id")
+CONFUSION_TYPE = "array<struct<label: int, pred: int, voxels: int>>"
 SCORES = ("tp", "fp", "fn", "dice")
 RUN_CLASS = ("run_id", "tag", "dataset_name", "class_name")
 
@@ -78,6 +79,11 @@ def label_pairs(compared: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def counted_pairs(validated: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Rows like those of `label_pairs`, though not yet summed, from tiles that carry their `confusion`."""
+    return validated.select(*by, F.inline("confusion"))
+
+
 def class_counts(pairs: DataFrame, datasets: DataFrame, by: Sequence[str]) -> DataFrame:
     """tp, fp and fn for every class of each group's dataset, by whether label and pred are in the class."""
     outcomes = {"tp": "is_true AND is_pred", "fp": "is_pred AND NOT is_true", "fn": "is_true AND NOT is_pred"}

@@ -19,9 +19,10 @@ from voxelmill.cluster import broadcast_if_small, materialize
 from voxelmill.functions.geometry import BLOCK, BOX, TILE
 from voxelmill.functions.kernels import map_partitions, map_rows
 from voxelmill.functions.loss import SUMS, loss_sums
-from voxelmill.functions.volumes import softmax, winning_head
+from voxelmill.functions.volumes import UNLABELLED, count_pairs, softmax, winning_head
 from voxelmill.models import LOGIT_TOLERANCE, Model, Softmax
 from voxelmill.operators import checkpoints
+from voxelmill.operators.evaluation import CONFUSION_TYPE
 from voxelmill.operators.folds import ALL, case_fold, validates_on
 from voxelmill.operators.patch_scores import loss_from_sums
 from voxelmill.operators.stitching import Blend, blend_schema, gaussian_weights, merge_blends
@@ -31,8 +32,9 @@ from voxelmill.operators.windows import AreaWindows, window_areas
 TILES_PER_BATCH = 512
 VOXELS_PER_BATCH = 1 << 13
 
-# What `segment` can say about a tile: each voxel's head, the mean winning score, and all scores by head.
-OUTPUTS = {"pred": "array<int>", "confidence": "double", "scores": "array<float>"}
+# What `segment` can say about a tile: each voxel's head, the mean winning score, all scores by head, and the
+# labelled voxels counted by label and prediction.
+OUTPUTS = {"pred": "array<int>", "confidence": "double", "scores": "array<float>", "confusion": CONFUSION_TYPE}
 
 _MODEL = ("dataset_name", "channels", "heads", "weight", "fold")
 
@@ -65,16 +67,15 @@ def segment(
     """Segment sound tiles with each model that has their channels. Copies among them may give copies.
 
     A row has the `keys` that name its model, dataset_name, case_id, the tile's box and `carry` columns, and
-    the chosen `OUTPUTS`. `scores` is null for models without save_probabilities.
+    the chosen `OUTPUTS`. `scores` is null for models without save_probabilities; `confusion` needs tiles
+    without undeclared labels.
     """
     asked = ["save_probabilities"] if "scores" in outputs else []
     if model.pointwise:
         segmented = _by_tile(tiles, models.select(*_MODEL, *keys, *asked), keys, model, outputs, carry)
     else:
         models = models.select(*_MODEL, "patch_size", *keys, *asked)
-        segmented = _by_window(tiles, models, [*keys, *asked], model, outputs)
-        if carry:
-            segmented = segmented.join(tiles.select(*TILE_KEY, *carry).hint("merge"), list(TILE_KEY))
+        segmented = _with_stored(_by_window(tiles, models, [*keys, *asked], model, outputs), tiles, outputs, carry)
     return segmented.select(*keys, "dataset_name", "case_id", *BOX, *carry, *outputs)
 
 
@@ -86,8 +87,8 @@ def validation_tiles(tiles: DataFrame, models: DataFrame) -> DataFrame:
 
 
 def validate(tiles: DataFrame, models: DataFrame, model: Model = Softmax()) -> DataFrame:
-    """Segment the validation cases of models named by run_id and tag, keeping each tile's mask beside it."""
-    return segment(validation_tiles(tiles, models), models, ["run_id", "tag"], model, ["pred", "scores"], ["seg"])
+    """Segment the validation cases of models named by run_id and tag, and count what they get right."""
+    return segment(validation_tiles(tiles, models), models, ["run_id", "tag"], model, ["pred", "scores", "confusion"])
 
 
 def split_losses(tiles: DataFrame, models: DataFrame, keys: Sequence[str], model: Model = Softmax()) -> DataFrame:
@@ -125,6 +126,10 @@ def _logit_batches(tiles: Iterator, model: Model, width: int) -> Iterator[tuple[
             yield group, model.forward(group[0].weight, voxels[:, None, None, None], group[0].heads)[0]
 
 
+def _labels_of(tile) -> np.ndarray:
+    return np.full(tile.dz * tile.dy * tile.dx, UNLABELLED) if tile.seg is None else tile.seg
+
+
 def _by_tile(
     tiles: DataFrame, models: DataFrame, keys: Sequence[str], model: Model, outputs: Sequence[str], carry: Sequence[str]
 ) -> DataFrame:
@@ -139,13 +144,16 @@ def _by_tile(
             columns = {"pred": [pred[cut] for cut in cuts], "scores": [None] * len(group)}
             if "confidence" in outputs:
                 columns["confidence"] = np.add.reduceat(softmax(logits).max(axis=0), bounds[:-1]) / np.diff(bounds)
+            if "confusion" in outputs:
+                columns["confusion"] = count_pairs(np.concatenate(list(map(_labels_of, group))), pred, bounds)
             if "scores" in outputs and group[0].save_probabilities:
                 scores = softmax(logits)
                 columns["scores"] = [scores[:, cut] for cut in cuts]
             for tile, values in zip(group, zip(*(columns[name] for name in outputs))):
                 yield tile[: len(keep)] + values
 
-    inputs = tiles.select("dataset_name", "case_id", *BOX, *carry, "channels", "intensity")
+    mask = ["seg"] if "confusion" in outputs else []
+    inputs = tiles.select("dataset_name", "case_id", *BOX, *carry, "channels", "intensity", *mask)
     paired = _with_models(inputs, models, ["dataset_name", "channels"]).where("validates").drop("validates")
     return map_partitions(paired, predict, ", ".join(f"{name} {OUTPUTS[name]}" for name in outputs), keep)
 
@@ -159,13 +167,26 @@ def _by_window(
     paired = _with_models(areas, models, on).where("validates")
     partial = map_rows(paired, lambda area: _score_area(area, model), blend_schema(["sums"]), keep)
 
-    from_blend = {
-        "pred": ("pred", "pred"),
-        "confidence": ("score", "aggregate(score, 0D, (total, s) -> total + s) / size(score)"),
-        "scores": ("scores", "IF(save_probabilities, CAST(scores AS array<float>), NULL)"),
-    }
-    fields, expressions = zip(*(from_blend[name] for name in outputs))
-    return merge_blends(partial, keep, fields, TILE).withColumns(dict(zip(outputs, map(F.expr, expressions))))
+    fields, derived = ["pred"], {}
+    if "confidence" in outputs:
+        fields.append("score")
+        derived["confidence"] = F.expr("aggregate(score, 0D, (total, s) -> total + s) / size(score)")
+    if "scores" in outputs:
+        fields.append("scores")
+        derived["scores"] = F.expr("IF(save_probabilities, CAST(scores AS array<float>), NULL)")
+    return merge_blends(partial, keep, fields, TILE).withColumns(derived)
+
+
+def _with_stored(blended: DataFrame, tiles: DataFrame, outputs: Sequence[str], carry: Sequence[str]) -> DataFrame:
+    """Add what blended tiles need from the stored ones: the carried columns and the confusion."""
+    if "confusion" not in outputs:
+        return blended.join(tiles.select(*TILE_KEY, *carry).hint("merge"), list(TILE_KEY)) if carry else blended
+
+    def count(tile) -> list[tuple]:
+        return [tuple(count_pairs(_labels_of(tile), tile.pred, np.array([0, len(tile.pred)])))]
+
+    paired = blended.join(tiles.select(*TILE_KEY, *carry, "seg").hint("merge"), list(TILE_KEY))
+    return map_rows(paired, count, f"confusion {CONFUSION_TYPE}", paired.drop("seg").columns)
 
 
 def _score_area(area, model: Model) -> Iterator[tuple]:

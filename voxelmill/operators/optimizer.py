@@ -66,6 +66,25 @@ def clip_gradients(means: DataFrame, max_norm: float = AdamW.max_norm) -> DataFr
     return normed.select(*STEP, "param_no", (F.col("grad") * scale).alias("grad"), "norm", clipped.alias("clipped"))
 
 
+def clipping_report(means: DataFrame, max_norm: float = AdamW.max_norm) -> DataFrame:
+    """Per run, from its mean gradients: how often and how hard clipping bites, and the reports not finite.
+
+    `mean_scale` is the factor that clipping applies to an average step. Far below 1, the limit rather than
+    the gradient decides how much each step counts.
+    """
+    steps = means.groupBy(*STEP).agg(F.expr("sqrt(sum(grad * grad))").alias("norm"), F.sum("skipped").alias("skipped"))
+    clipped = F.col("norm") > max_norm
+    return steps.groupBy("run_id").agg(
+        F.count("norm").alias("steps"),
+        F.count_if(clipped).alias("clipped_steps"),
+        F.avg("norm").alias("mean_norm"),
+        F.max("norm").alias("max_norm"),
+        F.avg(F.when(clipped, max_norm / F.col("norm")).when(~clipped, 1.0)).alias("mean_scale"),
+        F.sum("skipped").alias("bad_reports"),
+        F.expr("min(IF(skipped > 0, step, NULL))").alias("first_bad_step"),
+    )
+
+
 def stored_state(starts: DataFrame, params: DataFrame) -> DataFrame:
     """The run_id, param_no, weight, m and v of `starts`, which holds at most one save per run."""
     return checkpoints.distinct_params(params).join(starts, "checkpoint_id").select(*PARAM, *checkpoints.VALUES)

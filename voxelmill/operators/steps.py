@@ -131,6 +131,26 @@ def durations(steps: DataFrame) -> DataFrame:
     return with_group_totals(epochs, ["run_id"], "epoch", run_seconds=_elapsed())
 
 
+def time_breakdown(steps: DataFrame) -> DataFrame:
+    """The wall-clock seconds of each run's attempts that went into training, validation and neither.
+
+    A phase of an epoch lasts from its first start to its last end. What is left of the attempt is mostly
+    logging and saving between epochs. Steps without a proper end are left out.
+    """
+    phases = (
+        steps.where("ended_at >= started_at")
+        .groupBy(*ATTEMPT, "phase")
+        .agg(F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), _elapsed().alias("seconds"))
+    )
+    attempts = phases.groupBy("run_id", "attempt").agg(
+        F.expr("count_if(phase = 'train')").alias("epochs"),
+        _elapsed().alias("seconds"),
+        *(F.expr(f"sum(IF(phase = '{phase}', seconds, 0))").alias(f"{phase}_seconds") for phase in PHASES),
+    )
+    other = F.expr("greatest(round(seconds - train_seconds - val_seconds, 6), 0D)")
+    return attempts.withColumns({"other_seconds": other, "train_share": F.try_divide("train_seconds", "seconds")})
+
+
 def finish_runs(steps: DataFrame, runs: DataFrame, saves: DataFrame) -> DataFrame:
     """Whether each started run has finished, and what that means for its final and latest saves."""
     progress = (

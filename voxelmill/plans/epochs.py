@@ -69,6 +69,11 @@ def durations(spark: SparkSession, data_dir: str) -> DataFrame:
     return steps.durations(Tables(spark, data_dir)["step_outputs"])
 
 
+def time_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each attempt's wall-clock time went, to see whether validating and saving crowd out training."""
+    return steps.time_breakdown(Tables(spark, data_dir)["step_outputs"])
+
+
 def incomplete_epochs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Epochs whose pooled metrics are unsafe, because workers are missing or out of step."""
     tables = Tables(spark, data_dir)

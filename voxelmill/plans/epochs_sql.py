@@ -67,6 +67,17 @@ DURATIONS = f"""
     SELECT run_id, epoch, first_start AS started_at, last_end AS ended_at, seconds, run_seconds
     FROM {EPOCHS} JOIN (SELECT run_id, {ELAPSED} AS run_seconds FROM {CURRENT_STEPS} GROUP BY ALL) USING (run_id)"""
 
+TIME_BREAKDOWN = f"""
+    WITH timed AS (SELECT * FROM step_outputs WHERE ended_at >= started_at)
+    SELECT run_id, attempt, count(*) FILTER (phase = 'train') AS epochs, seconds,
+           coalesce(sum(part) FILTER (phase = 'train'), 0) AS train_seconds,
+           coalesce(sum(part) FILTER (phase = 'val'), 0) AS val_seconds,
+           greatest(round(seconds - sum(part), 6), 0) AS other_seconds,
+           train_seconds / nullif(seconds, 0) AS train_share
+    FROM (SELECT run_id, attempt, epoch, phase, {ELAPSED} AS part FROM timed GROUP BY ALL)
+    JOIN (SELECT run_id, attempt, {ELAPSED} AS seconds FROM timed GROUP BY ALL) USING (run_id, attempt)
+    GROUP BY run_id, attempt, seconds"""
+
 INCOMPLETE_EPOCHS = f"""
     SELECT run_id, epoch, phase, num_gpus::BIGINT * num_nodes AS expected_workers, count(worker) AS workers,
            coalesce(min(batches), 0) AS min_batches, coalesce(max(batches), 0) AS max_batches

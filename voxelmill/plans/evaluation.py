@@ -81,8 +81,7 @@ def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def keep_largest_component(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Keep only each export's largest structure, as `cleaned_tiles`, and show whether Dice gains by it."""
     tables = Tables(spark, data_dir)
-    predicted = tables["predicted_tiles"]
-    cleaned, tallies = components.Components(predicted, by_label=False).keep_largest()
+    cleaned, tallies = components.Components(tables["predicted_tiles"], by_label=False).keep_largest()
     cleaned = Workspace(spark, out).publish("cleaned_tiles", cleaned)
-    change = components.foreground_dice_change(predicted, cleaned, evaluation.labelled_masks(tables["case_tiles"]))
+    change = components.foreground_dice_change(cleaned, evaluation.labelled_masks(tables["case_tiles"]))
     return tallies.join(change, list(evaluation.EXPORT), "left")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from voxelmill.cluster import side_by_side
 from voxelmill.functions.geometry import image_size
-from voxelmill.functions.scalars import finite_or_null
+from voxelmill.functions.scalars import dice, finite_or_null
 from voxelmill.models import ConvNet, Model, Softmax
 from voxelmill.operators import ensembles, evaluation, inference, stitching
 from voxelmill.operators.evaluation import EXPORT
@@ -49,8 +49,9 @@ def _export_and_score(tables: Tables, models: DataFrame, model: Model, workspace
     """Export the models' validation cases, and return their case metrics with the checkpoint_id."""
     exports = workspace.segmentations
     exports.write(inference.validate(model_tiles(tables["case_tiles"], tables.datasets), models, model))
-    metrics = evaluation.score_cases(exports.read_last_write(), tables.datasets)
-    return metrics.join(models.select("run_id", "tag", "checkpoint_id"), ["run_id", "tag"])
+    by = (*EXPORT, "dataset_name")
+    counts = evaluation.class_counts(evaluation.counted_pairs(exports.read_last_write(), by), tables.datasets, by)
+    return counts.withColumn("dice", dice()).join(models.select("run_id", "tag", "checkpoint_id"), ["run_id", "tag"])
 
 
 def _validate_final(

@@ -22,6 +22,11 @@ def clip_gradients(spark: SparkSession, data_dir: str, max_norm: float = AdamW.m
     return optimizer.clip_gradients(average_gradients(spark, data_dir), max_norm)
 
 
+def clipping_report(spark: SparkSession, data_dir: str, max_norm: float = AdamW.max_norm) -> DataFrame:
+    """How much each run's gradients are clipped and when they first overflowed, as a guide to the limit."""
+    return optimizer.clipping_report(average_gradients(spark, data_dir), max_norm)
+
+
 def _starts(tables: Tables) -> DataFrame:
     """The save that each run's optimizer goes on from: its newest whole one, whatever the tag."""
     return materialize(checkpoints.newest_whole(*tables.checkpoints, ["run_id"]), "starts")

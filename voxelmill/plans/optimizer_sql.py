@@ -13,6 +13,15 @@ CLIP_GRADIENTS = f"""
     FROM (SELECT *, sqrt(sum(grad * grad) OVER (PARTITION BY run_id, step)) AS norm
           FROM ({AVERAGE_GRADIENTS}) WHERE reports > 0)"""
 
+CLIPPING_REPORT = f"""
+    SELECT run_id, count(norm) AS steps, count(*) FILTER (clipped) AS clipped_steps, avg(norm) AS mean_norm,
+           max(norm) AS max_norm, avg(0.3 / greatest(norm, 0.3)) FILTER (norm IS NOT NULL) AS mean_scale,
+           bad_reports, first_bad_step
+    FROM (SELECT run_id, sum(skipped)::BIGINT AS bad_reports, min(step) FILTER (skipped > 0) AS first_bad_step
+          FROM ({AVERAGE_GRADIENTS}) GROUP BY ALL)
+    LEFT JOIN (SELECT DISTINCT run_id, step, norm, clipped FROM ({CLIP_GRADIENTS})) USING (run_id)
+    GROUP BY run_id, bad_reports, first_bad_step"""
+
 # `states` holds every parameter after each of its run's first `{last}` pending steps.
 _REPLAY = f"""
     WITH RECURSIVE starts AS (

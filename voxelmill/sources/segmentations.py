@@ -18,12 +18,12 @@ from voxelmill.cluster import hadoop_path, task_slots
 from voxelmill.functions.geometry import BOX, BOX_SCHEMA, ORIGIN, TILE, axis_columns
 from voxelmill.functions.kernels import map_partitions, map_rows
 from voxelmill.functions.volumes import grid_cells
-from voxelmill.operators.evaluation import EXPORT
+from voxelmill.operators.evaluation import CONFUSION_TYPE, EXPORT
 from voxelmill.sources.store import Store
 
 SCHEMA = f"""
     run_id bigint, tag string, case_id bigint, dataset_name string, {BOX_SCHEMA}, pred array<int>,
-    seg array<int>, scores array<float>, scores_file string"""
+    confusion {CONFUSION_TYPE}, scores array<float>, scores_file string"""
 
 # The part of an image that one npz file covers.
 FILE_EXTENT = (128, 256, 256)
@@ -32,8 +32,9 @@ FILE_EXTENT = (128, 256, 256)
 class Segmentations(Store):
     """Rows like those of `predicted_tiles`. Exporting a run, tag and case again replaces all its tiles.
 
-    A voxel without a prediction has pred -1 and NaN for scores. Validations keep the mask as `seg`. Scores, by
-    head and then voxel, are either in the column `scores` or in the compressed npz file that `scores_file` names.
+    A voxel without a prediction has pred -1 and NaN for scores. Scores, by head and then voxel, are either in
+    the column `scores` or in the compressed npz file that `scores_file` names. A validation also keeps each
+    tile's `confusion`, so that it can be scored without reading the images again.
     """
 
     def __init__(self, spark: SparkSession, path: str):

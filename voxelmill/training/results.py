@@ -37,10 +37,10 @@ class Results:
         return inference.newest_models(store.saves(), store.params(), runs, "final", ["run_id"], model)
 
     def label_pairs(self, *by: str) -> DataFrame:
-        """The validated `voxels` for each run_id, dataset_name, value of `by`, label and pred."""
+        """Counts of validated `voxels` with their run_id, dataset_name, `by` columns, label and pred."""
         validated = self.runs.selectExpr("run_id", "validated_tag AS tag")
         tiles = self.workspace.segmentations.read().join(validated, ["run_id", "tag"], "left_semi")
-        return evaluation.label_pairs(tiles, ["run_id", "dataset_name", *by])
+        return evaluation.counted_pairs(tiles, ["run_id", "dataset_name", *by])
 
     def class_scores(self, datasets: DataFrame, *by: str) -> DataFrame:
         """tp, fp, fn, true_voxels and dice for each run_id, dataset_name, value of `by` and class."""
