@@ -223,7 +223,8 @@ def _case_files(random, cases) -> list[tuple]:
 
 def _runs(random) -> list[tuple]:
     usual_refs = ("Dataset002_Régions", "002"), ("Dataset001_Plain", " +1 ", "0" * 25 + "1")
-    odd_refs = None, "", "5", "Dataset005_TwinA", "9", "3", "1.0", "1\n", "\t1", "١", "-1", "9" * 30, "Dataset", "plain"
+    almost_ids = "1.0", "1\n", "\t1", "١", "-1", "9" * 30
+    odd_refs = None, "", "5", "Dataset005_TwinA", "9", "3", *almost_ids, "Dataset", "plain"
     odd_folds = None, "ALL", "5", "-0", " 03", "-1", "1.0", "all "
     rows = []
     for run_id in range(120):

@@ -6,6 +6,7 @@ import hashlib
 import io
 from collections import defaultdict
 from functools import cache
+from itertools import product
 
 import numpy as np
 
@@ -127,6 +128,18 @@ def adamw(voxels: Voxels, rate_at, steps: int) -> list[tuple]:
     return states
 
 
+def blended_scores(image: np.ndarray, patch: tuple, logits_of, heads: int) -> np.ndarray:
+    """Softmax scores of a whole image from half-overlapping windows with Gaussian weights."""
+    size, total = image.shape[1:], np.zeros((heads, *image.shape[1:]))
+    extent = np.minimum(patch, size)
+    weight = np.exp(-sum((i - (d - 1) / 2) ** 2 / (2 * (d / 8) ** 2) for i, d in zip(np.indices(extent), extent)))
+    for origin in product(*({*range(0, n - d, max(p // 2, 1)), n - d} for n, d, p in zip(size, extent, patch))):
+        window = ..., *map(slice, origin, origin + extent)
+        powers = np.exp(logits_of(image[window])).reshape(heads, *extent)
+        total[window] += weight * powers / powers.sum(axis=0)
+    return total / total.sum(axis=0)
+
+
 def neighbours(point: tuple) -> list[tuple]:
     return [(*point[:axis], point[axis] + step, *point[axis + 1 :]) for axis in range(3) for step in (-1, 1)]
 

@@ -45,7 +45,7 @@ STATED_JOBS = [
     pytest.param(job, getattr(statements, name.upper()), id=name)
     for jobs, statements in MODULES.items()
     for name, job in inspect.getmembers(jobs, inspect.isfunction)
-    if hasattr(statements, name.upper()) and not name.startswith("_")
+    if job.__module__ == jobs.__name__ and hasattr(statements, name.upper())
 ]
 
 

@@ -1,5 +1,6 @@
 """Stores, and what is left of them when a write stops midway."""
 
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests import awkward, brute
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
+from voxelmill.cluster import side_by_side
 from voxelmill.functions.kernels import local_table
 from voxelmill.plans import checkpoints, checkpoints_sql, epochs, epochs_sql, inference, inference_sql, optimizer
 from voxelmill.sources.store import Store
@@ -23,26 +25,39 @@ def failing(rows):
     return rows.where(F.assert_true(F.rand() > 1).isNull())
 
 
-def test_a_write_replaces_all_rows_of_its_keys(spark, out):
+@pytest.mark.parametrize("streaming", [False, True])
+def test_a_write_replaces_all_rows_of_its_keys(spark, out, streaming):
     store, expected = Store(spark, out, SCHEMA, ["name"], max_layers=3), {}
     assert not store.exists() and store.read().isEmpty()
-    for written in ({"a": [1, 2, 3], "b": [1]}, {"a": [7]}, {"c": [1, 1]}, {"b": [5, 6]}, {}, {"a": [8]}):
-        store.write(local_table(spark, [(name, part) for name in written for part in written[name]], SCHEMA))
+    writes = [{"a": [1, 2, 3], "b": [1]}, {"a": [7]}, {"c": [1, 1]}, {"b": [5, 6]}, {}, {"a": [8]}]
+    for number, written in enumerate(writes):
+        rows = local_table(spark, [(name, part) for name in written for part in written[name]], SCHEMA)
+        if streaming:
+            store.write_batch(rows, number)
+        else:
+            store.write(rows)
         expected |= written
         assert_same_rows(Store.open(spark, out).read(), [(name, part) for name in expected for part in expected[name]])
-    assert len(list(Path(out).glob("*-whole-*"))) == 1
+    assert len(list(Path(out).glob("*-whole-*"))) == streaming
 
 
-def test_a_failed_write_and_a_repeated_version_change_nothing(spark, out):
+def test_a_failed_write_and_a_repeated_batch_change_nothing(spark, out):
     store = Store(spark, out, SCHEMA)
-    store.write(local_table(spark, [("a", 1)], SCHEMA), version=0)
+    store.write_batch(local_table(spark, [("a", 1)], SCHEMA), 0)
     with pytest.raises(PySparkException):
-        store.write(failing(local_table(spark, [("b", 1)], SCHEMA)), version=1)
-    for version in (0, 1, 1):
-        store.write(local_table(spark, [("c", version)], SCHEMA), version)
+        store.write_batch(failing(local_table(spark, [("b", 1)], SCHEMA)), 1)
+    for number in (0, 1, 1):
+        store.write_batch(local_table(spark, [("c", number)], SCHEMA), number)
     assert_same_rows(store.read(), [("a", 1), ("c", 1)])
 
 
+def test_jobs_that_write_at_the_same_time_lose_nothing(spark, out):
+    rows = [(name, 1) for name in "abcd"]
+    writes = (partial(Store(spark, out, SCHEMA, ["name"]).write, local_table(spark, [row], SCHEMA)) for row in rows)
+    side_by_side(spark, *writes)
+    assert_same_rows(Store.open(spark, out).read(), rows)
+
+
 def test_partitions_keep_odd_names(spark, out):
     rows = [("", 1), ("007", 2), ("a/b=c d", 3)]
     store = Store(spark, out, SCHEMA, partition_by=["name"])

@@ -64,7 +64,7 @@ def test_rows_in_any_order_with_a_crash_between_two_writes(
     spark, awkward_dir, tmp_path, out, monkeypatch, job, source, check
 ):
     folder, arrivals = inbox(awkward_dir, source, tmp_path)
-    rows, write = pq.read_table(f"{awkward_dir}/{source}.parquet"), Store.write
+    rows, write = pq.read_table(f"{awkward_dir}/{source}.parquet"), Store.write_batch
 
     def write_then_crash(store, *arguments):
         write(store, *arguments)
@@ -74,7 +74,7 @@ def test_rows_in_any_order_with_a_crash_between_two_writes(
         pq.write_table(rows.take(np.arange(number, len(rows), 3)), arrivals / f"{number}.parquet")
         if number == 1:
             with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up loss"):
-                patch.setattr(Store, "write", write_then_crash)
+                patch.setattr(Store, "write_batch", write_then_crash)
                 job(spark, folder, out)
         else:
             result = job(spark, folder, out)

@@ -28,13 +28,9 @@ from voxelmill.sources.catalog import DEFAULT_PLANS
 from voxelmill.streaming import monitoring, segmenting
 from voxelmill.training.runs import Flags, Settings
 
-SESSION_DEFAULTS = {
-    "spark.ui.enabled": "false",
-    # Streams remember every key that they have seen, which is more than a heap should hold.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-}
+# Streams remember every key that they have seen, which is more than a heap should hold.
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 _BATCH_MODULES = (datasets, launches, sampling, experiments, fitting, inference, evaluation)
 _REPORT_MODULES = (scores, epochs, history, checkpoints, optimizer)
@@ -120,8 +116,10 @@ def _train(spark: SparkSession, disable_checkpointing: bool, **options) -> DataF
 def _session(master: str | None) -> SparkSession:
     if running := SparkSession.getActiveSession():
         return running
-    builder = SparkSession.builder.appName("voxelmill").config(map=SESSION_DEFAULTS)
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("voxelmill").config("spark.ui.enabled", "false")
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    spark.conf.set(_STATE_STORE_SETTING, spark.conf.get(_STATE_STORE_SETTING, None) or _ROCKSDB)
+    return spark
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyarrow.fs import FileSystem
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,6 +55,17 @@ def hadoop_path(spark: SparkSession, text: str) -> tuple:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def full_uri(spark: SparkSession, text: str) -> str:
+    """A path as a URI that means the same on every machine."""
+    files, path = hadoop_path(spark, text)
+    return files.makeQualified(path).toUri().toASCIIString()
+
+
+def task_file_system(uri: str) -> tuple[FileSystem, str]:
+    """For use inside a Python task: the file system of a `full_uri`, and the path in its terms."""
+    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+
+
 def materialize(rows: DataFrame, name: str) -> DataFrame:
     """Compute `rows` once into the shared folder. This cuts their lineage and outlives any executor."""
     return _write_and_read(rows.sparkSession, rows, new_folder(rows.sparkSession, name))
@@ -101,7 +113,7 @@ def salted_join(
 
 
 def task_slots(spark: SparkSession) -> int:
-    """The number of tasks that the cluster runs at once."""
+    """The number of tasks that the cluster runs at once. With dynamic allocation, set `spark.default.parallelism`."""
     return spark.sparkContext.defaultParallelism
 
 

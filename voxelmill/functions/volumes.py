@@ -42,6 +42,15 @@ def grid_cells(shape: Triple, cell: Triple) -> Iterator[tuple[tuple[int, int, in
         yield (z, y, x), (..., slice(z, z + cell[0]), slice(y, y + cell[1]), slice(x, x + cell[2]))
 
 
+def tally(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values among integers from 0, in order, and how often each occurs."""
+    if codes.max(initial=0) > 8 * len(codes):
+        return np.unique(codes, return_counts=True)
+    counts = np.bincount(codes)
+    (seen,) = counts.nonzero()
+    return seen, counts[seen]
+
+
 def count_pairs(labels: np.ndarray, pred: np.ndarray, bounds: np.ndarray) -> list[tuple]:
     """For each stretch of voxels between `bounds`: the labels and predictions that occur together, and how often.
 
@@ -49,9 +58,8 @@ def count_pairs(labels: np.ndarray, pred: np.ndarray, bounds: np.ndarray) -> lis
     """
     heads = int(max(labels.max(), pred.max())) + 1
     stretch = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    counts = np.bincount(((stretch * heads + labels) * heads + pred)[labels >= 0])
-    (seen,) = counts.nonzero()
-    label, predicted, voxels = seen // heads % heads, seen % heads, counts[seen]
+    seen, voxels = tally(((stretch * heads + labels) * heads + pred)[labels >= 0])
+    label, predicted = seen // heads % heads, seen % heads
     ends = np.searchsorted(seen, np.arange(len(bounds)) * heads * heads).tolist()
     return [(label[start:end], predicted[start:end], voxels[start:end]) for start, end in pairwise(ends)]
 

@@ -1,7 +1,7 @@
 """Connected structures in exported segmentations, across tile borders and along paths of any length.
 
 Each block is split into its own connected *parts*. Parts that touch across a block face are the nodes and
-edges of a graph that is thousands of times smaller than the image, and only that graph is solved globally.
+edges of a graph that is far smaller than the image, and only that graph is solved globally.
 """
 
 from __future__ import annotations

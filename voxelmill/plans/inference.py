@@ -46,12 +46,13 @@ def predict(spark: SparkSession, data_dir: str, model: Model = Softmax()) -> Dat
 
 
 def _export_and_score(tables: Tables, models: DataFrame, model: Model, workspace: Workspace) -> DataFrame:
-    """Export the models' validation cases, and return their case metrics with the checkpoint_id."""
+    """Export the models' validation cases, and return their case metrics with what names each model."""
     exports = workspace.segmentations
     exports.write(inference.validate(model_tiles(tables["case_tiles"], tables.datasets), models, model))
     by = (*EXPORT, "dataset_name")
     counts = evaluation.class_counts(evaluation.counted_pairs(exports.read_last_write(), by), tables.datasets, by)
-    return counts.withColumn("dice", dice()).join(models.select("run_id", "tag", "checkpoint_id"), ["run_id", "tag"])
+    sources = models.select("run_id", "tag", "checkpoint_id", "configuration", "fold")
+    return counts.withColumn("dice", dice()).join(sources, ["run_id", "tag"])
 
 
 def _validate_final(
@@ -64,7 +65,7 @@ def _validate_final(
         lambda: _export_and_score(tables, models, model, workspace),
         lambda: workspace.publish("not_finished", unfinished),
     )
-    return metrics.select("checkpoint_id", "run_id", "dataset_name", "case_id", "class_name", *evaluation.SCORES)
+    return metrics
 
 
 def validate_only(spark: SparkSession, data_dir: str, out: str | None = None, model: Model = Softmax()) -> DataFrame:
@@ -74,7 +75,8 @@ def validate_only(spark: SparkSession, data_dir: str, out: str | None = None, mo
     listed in `not_finished`. Checkpoints are only read.
     """
     tables = Tables(spark, data_dir)
-    return _validate_final(tables, _runs_for(tables, model), tables.checkpoints, model, Workspace(spark, out))
+    metrics = _validate_final(tables, _runs_for(tables, model), tables.checkpoints, model, Workspace(spark, out))
+    return metrics.select("checkpoint_id", "run_id", "dataset_name", "case_id", "class_name", *evaluation.SCORES)
 
 
 def predict_planned_network(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -86,7 +88,8 @@ def predict_planned_network(spark: SparkSession, data_dir: str, out: str | None
     submitted = _runs_for(tables, model)
     trained_here = workspace.runs.read().select(submitted.columns).join(submitted, "run_id", "left_anti")
     checkpoints = workspace.checkpoints.on_top_of(*tables.checkpoints)
-    return _validate_final(tables, submitted.unionByName(trained_here), checkpoints, model, workspace)
+    metrics = _validate_final(tables, submitted.unionByName(trained_here), checkpoints, model, workspace)
+    return metrics.select("run_id", *TRAINING, "case_id", "class_name", *evaluation.SCORES)
 
 
 def validate_best(spark: SparkSession, data_dir: str, out: str | None = None, model: Model = Softmax()) -> DataFrame:

@@ -3,18 +3,16 @@
 from __future__ import annotations
 
 import io
-import re
 import uuid
 import zipfile
 from collections.abc import Iterator
 from itertools import groupby
 
 import numpy as np
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voxelmill.cluster import hadoop_path, task_slots
+from voxelmill.cluster import full_uri, task_file_system, task_slots
 from voxelmill.functions.geometry import BOX, BOX_SCHEMA, ORIGIN, TILE, axis_columns
 from voxelmill.functions.kernels import map_partitions, map_rows
 from voxelmill.functions.volumes import grid_cells
@@ -39,7 +37,7 @@ class Segmentations(Store):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, f"{path}/tiles", SCHEMA, EXPORT)
-        self._scores_folder = self._qualified(f"{path}/scores")
+        self._scores_folder = full_uri(spark, f"{path}/scores")
 
     def write_with_score_files(self, blocks: DataFrame) -> None:
         """Export blocks with `pred` and, where it is not null, write their `scores` as npz files.
@@ -67,7 +65,7 @@ class Segmentations(Store):
         folder = self._scores_folder
 
         def load(file) -> Iterator[tuple]:
-            files, root = _file_system(folder)
+            files, root = task_file_system(folder)
             with files.open_input_file(f"{root}/{file.scores_file}") as source, np.load(source) as archive:
                 for name, scores in archive.items():
                     yield *map(int, name.split("_")), *scores.shape[1:], scores, scores.max(axis=0)
@@ -76,18 +74,10 @@ class Segmentations(Store):
         spread = names.repartition(task_slots(self.spark), "scores_file")
         return map_rows(spread, load, f"{BOX_SCHEMA}, scores array<double>, score array<double>", EXPORT)
 
-    def _qualified(self, text: str) -> str:
-        files, path = hadoop_path(self.spark, text)
-        return files.makeQualified(path).toUri().toASCIIString()
-
-
-def _file_system(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
-
 
 def _archiving(blocks: Iterator, folder: str, name: str) -> Iterator:
     """Pass the blocks on while adding their scores to one archive."""
-    files, root = _file_system(folder)
+    files, root = task_file_system(folder)
     files.create_dir(f"{root}/{name}".rsplit("/", 1)[0])
     with files.open_output_stream(f"{root}/{name}") as sink:
         with zipfile.ZipFile(sink, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:

@@ -7,6 +7,7 @@ midway therefore leaves the table as it was, and nothing that a reader may be us
 from __future__ import annotations
 
 import json
+import posixpath
 import uuid
 from collections.abc import Sequence
 from contextlib import closing
@@ -20,13 +21,14 @@ from voxelmill.cluster import PARQUET_OPTIONS, hadoop_path, salted_join
 
 _LAYOUT = "_layout.json"
 _MARKER = "_COMMITTED"
+_VERSION_DIGITS = 8
 
 
 class Store:
     """A table at `path` in which written rows replace all earlier rows with the same `key`.
 
-    Without a key, rows are only ever added. A write costs as much as the rows written; reading hides the
-    replaced ones. To keep that cheap, every `max_layers`-th write rewrites a keyed table whole.
+    Without a key, rows are only ever added. A write costs as much as the rows written, and reading hides the
+    replaced ones. Several jobs may write different keys at the same time.
     """
 
     def __init__(
@@ -44,6 +46,7 @@ class Store:
         self.key = list(key)
         self.partition_by = list(partition_by)
         self.max_layers = max_layers
+        self._last_written: str | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Store:
@@ -51,86 +54,91 @@ class Store:
         layers = cls(spark, path, StructType())._layers()
         if not layers:
             raise FileNotFoundError(f"nothing has been written to {path}")
-        files, recorded = hadoop_path(spark, f"{layers[max(layers)]}/{_LAYOUT}")
+        files, recorded = hadoop_path(spark, f"{layers[-1]}/{_LAYOUT}")
         with closing(files.open(recorded)) as source:
             layout = json.loads(source.readAllBytes())
         return cls(spark, path, StructType.fromJson(layout.pop("schema")), **layout)
 
-    def write(self, rows: DataFrame, version: int | None = None) -> None:
-        """Add `rows`, replacing those with their keys.
+    def write(self, rows: DataFrame) -> None:
+        """Add `rows`, replacing those with their keys."""
+        self._commit(rows, _next_version(self._layers()), "part")
 
-        A stream passes its batch number as `version`, so that a batch delivered again is written once.
+    def replace(self, rows: DataFrame) -> None:
+        """Make `rows` the whole table."""
+        self._commit(rows, _next_version(self._layers()), "whole")
+
+    def write_batch(self, rows: DataFrame, number: int) -> None:
+        """`write` for a stream that is the only writer. A batch that is delivered again is written once.
+
+        A stream reads its tables at every batch, so it rewrites a keyed one whole after `max_layers` writes.
         """
         layers = self._layers()
-        newest = max(layers, default=-1)
-        if version is None:
-            version = newest + 1
-        elif version <= newest:
+        if number < _next_version(layers):
             return
         if self.key and len(layers) >= self.max_layers:
-            untouched = self.read().join(rows.select(self.key).distinct(), self.key, "left_anti")
-            self._commit(rows.to(self.schema).unionByName(untouched), version, "whole")
+            untouched = self._joined(rows, self.key, "left_anti")
+            self._commit(rows.to(self.schema).unionByName(untouched), number, "whole")
         else:
-            self._commit(rows, version, "part")
+            self._commit(rows, number, "part")
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the whole table."""
-        self._commit(rows, max(self._layers(), default=-1) + 1, "whole")
+    def exists(self) -> bool:
+        """Whether anything has been written."""
+        return bool(self._layers())
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the DataFrame."""
         layers = self._layers()
         if not layers:
             return self.spark.range(0).select().to(self.schema)
-        if len(layers) == 1 or not self.key:
-            return self._scan(*layers.values())
-        scans = [self._scan(folder).withColumn("_version", F.lit(version)) for version, folder in layers.items()]
-        rewritten = reduce(DataFrame.union, scans[1:]).groupBy(self.key).agg(F.max("_version").alias("_newest"))
-        rows = salted_join(reduce(DataFrame.union, scans), rewritten, self.key, self._plain_columns(), "left")
-        return rows.where("_newest IS NULL OR _version = _newest").select(self.schema.names)
-
-    def exists(self) -> bool:
-        """Whether anything has been written."""
-        return bool(self._layers())
+        rows = self._scan(layers)
+        if self.key and len(layers) > 1:
+            rewritten = self._scan(layers[1:]).groupBy(self.key).agg(F.max("_version").alias("_newest"))
+            rows = salted_join(rows, rewritten, self.key, self._plain_columns(), "left")
+            rows = rows.where("_newest IS NULL OR _version = _newest")
+        return rows.select(self.schema.names)
 
     def read_matching(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """The current rows that agree with one of `rows` in the given columns."""
-        if not self.exists():
-            return self.read()
-        return salted_join(self.read(), rows.select(*columns).distinct(), columns, self._plain_columns(), "left_semi")
+        return self._joined(rows, columns, "left_semi") if self.exists() else self.read()
 
     def read_last_write(self) -> DataFrame:
-        """Current rows that include all those of the last write, without reading the rest if it can be helped."""
-        layers = self._layers()
-        return self._scan(layers[max(layers)])
+        """Rows that include all that this job wrote last, without reading the rest if it can be helped."""
+        return self._scan([self._last_written or self._layers()[-1]]).select(self.schema.names)
+
+    def _joined(self, rows: DataFrame, columns: Sequence[str], how: str) -> DataFrame:
+        return salted_join(self.read(), rows.select(*columns).distinct(), columns, self._plain_columns(), how)
 
     def _plain_columns(self) -> list[str]:
         return [field.name for field in self.schema if not isinstance(field.dataType, ArrayType)]
 
-    def _scan(self, *folders: str) -> DataFrame:
+    def _scan(self, folders: list[str]) -> DataFrame:
+        """The rows of some layers, with the `_version` that their folder's name starts with."""
+        folder_name = f"substring_index(_metadata.file_path, '/', {-2 - len(self.partition_by)})"
+        columns = "*", f"int(left({folder_name}, {_VERSION_DIGITS})) AS _version"
         reader = self.spark.read.schema(self.schema)
         if not self.partition_by:
-            return reader.parquet(*folders)
+            return reader.parquet(*folders).selectExpr(*columns)
         # Spark reads one partitioned folder at a time, and the partition of an empty name as null.
-        rows = reduce(DataFrame.union, map(reader.parquet, folders))
-        return rows.fillna("", self.partition_by).select(self.schema.names)
+        scans = (reader.parquet(folder).selectExpr(*columns) for folder in folders)
+        return reduce(DataFrame.union, scans).fillna("", self.partition_by)
 
     def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
-        folder = f"{self.path}/{version:08d}-{kind}-{uuid.uuid4().hex}"
+        folder = f"{self.path}/{version:0{_VERSION_DIGITS}d}-{kind}-{uuid.uuid4().hex}"
         rows.to(self.schema).write.options(**PARQUET_OPTIONS).partitionBy(self.partition_by).parquet(folder)
         layout = {"schema": self.schema.jsonValue(), "key": self.key, "partition_by": self.partition_by}
         for name, content in ((_LAYOUT, json.dumps(layout)), (_MARKER, "")):
             files, path = hadoop_path(self.spark, f"{folder}/{name}")
             with closing(files.create(path)) as sink:
                 sink.write(content.encode())
+        self._last_written = folder
 
-    def _layers(self) -> dict[int, str]:
-        """The committed folders by version, from the last that holds the whole table."""
+    def _layers(self) -> list[str]:
+        """The committed folders in order, from the last that holds the whole table."""
         files, pattern = hadoop_path(self.spark, f"{self.path}/*/{_MARKER}")
-        layers = {}
-        for folder in sorted(found.getPath().getParent().toString() for found in files.globStatus(pattern) or ()):
-            version, kind, _ = folder.rsplit("/", 1)[-1].split("-")
-            if kind == "whole":
-                layers.clear()
-            layers[int(version)] = folder
-        return layers
+        folders = sorted(marker.getPath().getParent().toString() for marker in files.globStatus(pattern) or ())
+        wholes = [number for number, folder in enumerate(folders) if "-whole-" in posixpath.basename(folder)]
+        return folders[max(wholes, default=0) :]
+
+
+def _next_version(layers: list[str]) -> int:
+    return int(posixpath.basename(layers[-1])[:_VERSION_DIGITS]) + 1 if layers else 0

@@ -29,8 +29,8 @@ def stream_epoch_metrics(
     metrics = workspace.table("epoch_metrics", _EPOCH_METRICS, steps.EPOCH)
 
     def update(changed: DataFrame, number: int) -> None:
-        totals.write(changed, number)
-        metrics.write(steps.summarize_epochs(totals.read_matching(changed, steps.EPOCH)), number)
+        totals.write_batch(changed, number)
+        metrics.write_batch(steps.summarize_epochs(totals.read_matching(changed, steps.EPOCH)), number)
 
     follow(changes, workspace, "epoch_metrics", update, every)
     return metrics.read()
@@ -46,8 +46,8 @@ def stream_best_epoch(
     status = workspace.table("best_epochs", _RUN_STATUS, ["run_id"])
 
     def update(changed: DataFrame, number: int) -> None:
-        values.write(changed, number)
-        status.write(history.run_status(values.read_matching(changed, ["run_id"])), number)
+        values.write_batch(changed, number)
+        status.write_batch(history.run_status(values.read_matching(changed, ["run_id"])), number)
 
     follow(changes, workspace, "best_epochs", update, every)
     # A correction can take away a run's only finite value; its row then says that it has no epochs.
@@ -79,7 +79,7 @@ def stream_step_throughput(
         )
     )
     hours = workspace.table("hourly_throughput", changes.schema, hour)
-    follow(changes, workspace, "hourly_throughput", hours.write, every)
+    follow(changes, workspace, "hourly_throughput", hours.write_batch, every)
     return hours.read()
 
 
@@ -92,7 +92,7 @@ def stream_run_sessions(
     table = workspace.table("run_sessions", sessions.SCHEMA, ["run_id"])
 
     def update(new: DataFrame, number: int) -> None:
-        table.write(sessions.extend_sessions(table.read_matching(new, ["run_id"]), new), number)
+        table.write_batch(sessions.extend_sessions(table.read_matching(new, ["run_id"]), new), number)
 
     follow(reports, workspace, "run_sessions", update, every)
     return table.read()

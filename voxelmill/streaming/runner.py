@@ -18,7 +18,7 @@ def follow(
     """Call `handle(batch, number)` with the new or changed rows of each micro-batch.
 
     After a stop, Spark delivers the unfinished batch again under the same number. A handler that passes
-    the number to `Store.write` as the version thus loses and doubles nothing.
+    the number on to `Store.write_batch` thus loses and doubles nothing.
     """
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     query = (

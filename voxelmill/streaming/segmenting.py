@@ -52,14 +52,14 @@ def stream_case_inference(
         newer, _ = side_by_side(
             spark,
             lambda: materialize(_newer_versions(verdicts, cases.read(), models), "newer_versions"),
-            lambda: quarantine.write(case_files.bad_files(verdicts), number),
+            lambda: quarantine.write_batch(case_files.bad_files(verdicts), number),
         )
         decoded = case_files.file_tiles(case_files.files_of(files, newer))
         predicted = inference.segment(decoded, models, ["checkpoint_id"], model, carry=["file_id"])
         # A version that no model can read still ends the older one: it is written as one row without a tile.
         unreadable = newer.where("checkpoint_id IS NULL").select(*case_files.FILE)
-        tiles.write(predicted.unionByName(unreadable, allowMissingColumns=True), number)
-        cases.write(_with_label_voxels(newer, tiles.read_last_write()), number)
+        tiles.write_batch(predicted.unionByName(unreadable, allowMissingColumns=True), number)
+        cases.write_batch(_with_label_voxels(newer, tiles.read_last_write()), number)
 
     follow(tables.stream("case_files"), workspace, "case_inference", update, every, stateful=False)
     return cases.read().where("checkpoint_id IS NOT NULL").drop("modified_at")
@@ -111,8 +111,8 @@ def stream_stitch_windows(
     def update(new: DataFrame, number: int) -> None:
         side_by_side(
             spark,
-            lambda: blocks.write(blended(new), number),
-            lambda: quarantine.write(stitching.bad_windows(new), number),
+            lambda: blocks.write_batch(blended(new), number),
+            lambda: quarantine.write_batch(stitching.bad_windows(new), number),
         )
 
     follow(windows, workspace, "stitch_windows", update, every)
@@ -139,16 +139,16 @@ def stream_validation_dice(
     def count(new: DataFrame, number: int) -> None:
         added = evaluation.score_cases(evaluation.with_masks(new, masks), datasets).drop("dice")
         cases = per_case.read_matching(new, EXPORT).unionByName(added).groupBy(*RUN_CLASS, "case_id")
-        per_case.write(cases.agg(*evaluation.summed_counts()), number)
+        per_case.write_batch(cases.agg(*evaluation.summed_counts()), number)
         classes = per_case.read_matching(new, per_run.key).groupBy(*RUN_CLASS)
         totals = classes.agg(F.count("*").alias("cases"), *evaluation.summed_counts())
-        per_run.write(totals.withColumn("dice", dice()), number)
+        per_run.write_batch(totals.withColumn("dice", dice()), number)
 
     def update(new: DataFrame, number: int) -> None:
         side_by_side(
             spark,
             lambda: count(new, number),
-            lambda: quarantine.write(evaluation.rejected_predictions(new, known_cases), number),
+            lambda: quarantine.write_batch(evaluation.rejected_predictions(new, known_cases), number),
         )
 
     follow(predicted, workspace, "validation_dice", update, every)
