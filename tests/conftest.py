@@ -6,13 +6,21 @@ from pyspark.sql import SparkSession
 
 from tests import awkward
 
+# The tests run thousands of tiny jobs, whose time goes into planning rather than work.
+QUICK_SMALL_JOBS = {
+    "spark.buffer.pageSize": "2m",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     session = (
         SparkSession.builder.master("local[*]")
-        .config("spark.buffer.pageSize", "2m")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=QUICK_SMALL_JOBS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

@@ -29,7 +29,7 @@ def compare_candidates(
     """Mean Dice of each configuration and of their `ensemble` per dataset, with one marked as is_best.
 
     Every case is taken from the last run of each configuration that scored it, and all three candidates
-    are judged on the same voxels: the labelled ones that both runs cover. A tie goes to the earlier one.
+    are scored on the same voxels: the labelled ones that both runs cover. A tie goes to the earlier one.
     """
     blocks = _scored_blocks(windows, runs, configurations).join(_mask_blocks(tiles).hint("merge"), ["case_id", *ORIGIN])
     schema = "candidate_no int, seg array<int>, pred array<int>"

@@ -9,7 +9,7 @@ from __future__ import annotations
 import json
 import posixpath
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import closing
 from functools import reduce
 
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from voxelmill.cluster import PARQUET_OPTIONS, hadoop_path, salted_join
+from voxelmill.cluster import PARQUET_OPTIONS, broadcast_if_small, hadoop_path, salted_join
 
 _LAYOUT = "_layout.json"
 _MARKER = "_COMMITTED"
@@ -76,7 +76,7 @@ class Store:
         if number < _next_version(layers):
             return
         if self.key and len(layers) >= self.max_layers:
-            untouched = self._joined(rows, self.key, "left_anti")
+            untouched = self._join(self.read(), rows.select(self.key).distinct(), self.key, "left_anti")
             self._commit(rows.to(self.schema).unionByName(untouched), number, "whole")
         else:
             self._commit(rows, number, "part")
@@ -87,29 +87,32 @@ class Store:
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the DataFrame."""
-        layers = self._layers()
-        if not layers:
-            return self.spark.range(0).select().to(self.schema)
-        rows = self._scan(layers)
-        if self.key and len(layers) > 1:
-            rewritten = self._scan(layers[1:]).groupBy(self.key).agg(F.max("_version").alias("_newest"))
-            rows = salted_join(rows, rewritten, self.key, self._plain_columns(), "left")
-            rows = rows.where("_newest IS NULL OR _version = _newest")
-        return rows.select(self.schema.names)
+        return self._current(self._scan)
 
     def read_matching(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """The current rows that agree with one of `rows` in the given columns."""
-        return self._joined(rows, columns, "left_semi") if self.exists() else self.read()
+        """The current rows that agree with one of `rows` in some columns of the key."""
+        if not self.exists():
+            return self.read()
+        wanted = broadcast_if_small(rows.select(*columns).distinct())
+        return self._current(lambda layers: self._join(self._scan(layers), wanted, columns, "left_semi"))
 
     def read_last_write(self) -> DataFrame:
         """Rows that include all that this job wrote last, without reading the rest if it can be helped."""
         return self._scan([self._last_written or self._layers()[-1]]).select(self.schema.names)
 
-    def _joined(self, rows: DataFrame, columns: Sequence[str], how: str) -> DataFrame:
-        return salted_join(self.read(), rows.select(*columns).distinct(), columns, self._plain_columns(), how)
+    def _current(self, scan: Callable[[list[str]], DataFrame]) -> DataFrame:
+        layers = self._layers()
+        if not layers:
+            return self.spark.range(0).select().to(self.schema)
+        rows = scan(layers)
+        if self.key and len(layers) > 1:
+            rewritten = scan(layers[1:]).groupBy(self.key).agg(F.max("_version").alias("_newest"))
+            rows = self._join(rows, rewritten, self.key, "left").where("_newest IS NULL OR _version = _newest")
+        return rows.select(self.schema.names)
 
-    def _plain_columns(self) -> list[str]:
-        return [field.name for field in self.schema if not isinstance(field.dataType, ArrayType)]
+    def _join(self, stored: DataFrame, lookup: DataFrame, columns: Sequence[str], how: str) -> DataFrame:
+        plain_columns = [field.name for field in self.schema if not isinstance(field.dataType, ArrayType)]
+        return salted_join(stored, lookup, columns, plain_columns, how)
 
     def _scan(self, folders: list[str]) -> DataFrame:
         """The rows of some layers, with the `_version` that their folder's name starts with."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voxelmill.cluster import materialize, side_by_side
+from voxelmill.cluster import broadcast_if_small, materialize, side_by_side
 from voxelmill.functions.geometry import BOX_SCHEMA, ORIGIN
 from voxelmill.functions.scalars import dice
 from voxelmill.models import Model, Softmax
@@ -13,7 +13,7 @@ from voxelmill.operators import evaluation, inference, stitching
 from voxelmill.operators.evaluation import EXPORT, RUN_CLASS
 from voxelmill.operators.groups import first_arrivals
 from voxelmill.operators.stitching import SCORED_CASE
-from voxelmill.operators.tiles import stored_cases
+from voxelmill.operators.tiles import TILE_KEY, stored_cases
 from voxelmill.plans.inference import newest_final_models
 from voxelmill.sources import case_files
 from voxelmill.sources.tables import Tables
@@ -130,14 +130,15 @@ def stream_validation_dice(
     tables, workspace = Tables(spark, data_dir), Workspace(spark, out)
     predicted = first_arrivals(tables.stream("predicted_tiles"), [*EXPORT, *ORIGIN])
     # The images are read once, to tell which masks are sound; micro-batches then need only the masks.
-    masks = materialize(evaluation.labelled_masks(tables["case_tiles"]), "masks")
+    masks = materialize(evaluation.labelled_masks(tables["case_tiles"]).distinct(), "masks")
     datasets, known_cases = tables.datasets, stored_cases(tables["case_tiles"])
     quarantine = workspace.table("quarantine/arriving_tiles", f"tag string, {_BAD_WINDOWS}")
     per_case = workspace.table("running_case_counts", _CASE_COUNTS, EXPORT)
     per_run = workspace.table("running_dice", _RUNNING_DICE, ["run_id", "tag"])
 
     def count(new: DataFrame, number: int) -> None:
-        added = evaluation.score_cases(evaluation.with_masks(new, masks), datasets).drop("dice")
+        needed = masks.join(broadcast_if_small(new.select(*TILE_KEY)), list(TILE_KEY), "left_semi")
+        added = evaluation.score_cases(evaluation.with_masks(new, needed), datasets).drop("dice")
         cases = per_case.read_matching(new, EXPORT).unionByName(added).groupBy(*RUN_CLASS, "case_id")
         per_case.write_batch(cases.agg(*evaluation.summed_counts()), number)
         classes = per_case.read_matching(new, per_run.key).groupBy(*RUN_CLASS)
