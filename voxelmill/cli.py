@@ -9,6 +9,7 @@ from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
+from voxelmill.cluster import set_defaults
 from voxelmill.operators.optimizer import AdamW
 from voxelmill.plans import (
     checkpoints,
@@ -29,8 +30,11 @@ from voxelmill.streaming import monitoring, segmenting
 from voxelmill.training.runs import Flags, Settings
 
 # Streams remember every key that they have seen, which is more than a heap should hold.
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    )
+}
 
 _BATCH_MODULES = (datasets, launches, sampling, experiments, fitting, inference, evaluation)
 _REPORT_MODULES = (scores, epochs, history, checkpoints, optimizer)
@@ -118,7 +122,7 @@ def _session(master: str | None) -> SparkSession:
         return running
     builder = SparkSession.builder.appName("voxelmill").config("spark.ui.enabled", "false")
     spark = (builder.master(master) if master else builder).getOrCreate()
-    spark.conf.set(_STATE_STORE_SETTING, spark.conf.get(_STATE_STORE_SETTING, None) or _ROCKSDB)
+    set_defaults(spark, _STATE_ON_DISK)
     return spark
 
 

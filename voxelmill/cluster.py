@@ -21,6 +21,16 @@ SALTS = 4
 # kept small, and their size is checked from the first row on.
 PARQUET_OPTIONS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
 
+# Spark's own batch sizes suit narrow rows. With images in them, batches outgrow the CPU's caches or the heap.
+BATCH_SIZES = {"spark.sql.parquet.columnarReaderBatchSize": "128", "spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
+
+def set_defaults(spark: SparkSession, settings: dict[str, str]) -> None:
+    """Give the session those of the settings that its owner has not chosen."""
+    for name, value in settings.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, named by `spark.checkpoint.dir`.

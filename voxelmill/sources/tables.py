@@ -6,7 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voxelmill.cluster import checkpointed
+from voxelmill.cluster import BATCH_SIZES, checkpointed, set_defaults
 from voxelmill.functions.geometry import BOX_SCHEMA
 from voxelmill.sources import catalog
 from voxelmill.sources.store import Store
@@ -50,6 +50,7 @@ class Tables:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
+        set_defaults(spark, BATCH_SIZES)
         self.spark = spark
         self.folder = str(folder).rstrip("/")
 
