@@ -52,6 +52,14 @@ def test_models_too_large_to_broadcast_are_joined_by_shuffle(spark, awkward_dir,
     assert_same_rows(inference.predict(spark, awkward_dir), broadcast)
 
 
+def test_batch_sizes_are_lowered_only_where_the_session_has_none(spark, awkward_dir):
+    chosen, unset = cluster.BATCH_SIZES
+    session = spark.newSession()
+    session.conf.set(chosen, "77")
+    Tables(session, awkward_dir)
+    assert (session.conf.get(chosen), session.conf.get(unset)) == ("77", cluster.BATCH_SIZES[unset])
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.conf, "get", lambda key, default: default)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

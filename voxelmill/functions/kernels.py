@@ -135,4 +135,4 @@ def _to_arrow(values: Sequence, kind: pa.DataType) -> pa.Array:
 def _joined(arrays: list, kind: pa.DataType) -> pa.Array:
     if not arrays:
         return pa.array([], kind)
-    return pa.array(np.concatenate(arrays, axis=None).astype(kind.to_pandas_dtype(), copy=False))
+    return pa.array(np.concatenate(arrays, axis=None, dtype=kind.to_pandas_dtype(), casting="unsafe"))

@@ -21,7 +21,7 @@ class CheckpointStore:
         self._params = Store(spark, f"{path}/params", PARAM_SCHEMA)
 
     def write(self, saves: DataFrame, params: DataFrame) -> None:
-        """Save states as they are. Until the list is written, after the parameters, each tag keeps its last save."""
+        """Save states unchecked. They are listed last, so a stop midway leaves each tag at its previous save."""
         self._params.write(params)
         self._saves.write(saves)
 
