@@ -28,7 +28,8 @@ MAX_CLEAN_WORDS = 60_000
 CLEAN_WORDS_PER_ROUND = 3_000
 ROUNDS = 2
 COST = 4.0
-MIN_CUE_STRENGTH = 11.0
+CUE_ROUNDS = 4
+CUE_MARGIN = 1.0
 STEM_CHARS = 6
 MAX_WORD_CHARS = 24
 
@@ -60,8 +61,8 @@ def train(docs: DataFrame, labels: DataFrame, rows_per_class: int = 1_500, max_c
     every text the smoothed share of toxic labels.
     """
     label = F.col("toxic").cast("int")
-    agreed = labels.where(label.isin(0, 1)).groupBy("doc_id").agg(F.min(label).alias("toxic"), F.max(label).alias("other"))
-    agreed = agreed.where("toxic = other AND doc_id IS NOT NULL").drop("other")
+    by_doc = labels.where(label.isin(0, 1) & F.isnotnull("doc_id")).groupBy("doc_id")
+    agreed = by_doc.agg(F.min(label).alias("toxic"), F.max(label).alias("other")).where("toxic = other").drop("other")
     totals = dict(agreed.groupBy("toxic").count().collect())
 
     def first_of_each_class(rows: DataFrame, by: str) -> DataFrame:
@@ -153,7 +154,8 @@ class _Sentences:
     """The sentences of labelled texts, with labels of their own.
 
     Those of a clean text are `clean`. Of a toxic text, those that hold a cue are `toxic`: a word, or its stem, that
-    is far more frequent in toxic texts than chance allows. A text of one sentence simply keeps its label.
+    is far more frequent in toxic texts than chance allows. Rarer cues are then sought among just those toxic
+    texts that have none yet. A text of one sentence simply keeps its label.
     """
 
     def __init__(self, texts: Sequence[str], labels: np.ndarray):
@@ -167,15 +169,20 @@ class _Sentences:
         numbers = self.numbers.values
         contexts = pd.DataFrame({shift: np.roll(numbers, shift) for shift in (-2, -1, 0, 1, 2)})
         fresh = ~(contexts.duplicated([-2, -1, 0]) | contexts.duplicated([0, 1, 2])).to_numpy()
-        holders = text_of[self.numbers.owners()][fresh]
+        holders = text_of[self.numbers.owners()]
         stems, _ = pd.factorize(np.array([word[:STEM_CHARS] for word in self.words], object))
-        as_word = _cue_strength(numbers[fresh], holders, labels, len(self.words))
-        self.cue_strength = np.maximum(as_word, _cue_strength(stems[numbers[fresh]], holders, labels, len(stems))[stems])
-
-        strongest = Ragged(self.cue_strength[numbers], self.numbers.bounds).reduce(np.maximum, float)
+        self.cue_strength, explained = np.full(len(self.words), -np.inf), np.zeros(len(texts), bool)
+        for _ in range(CUE_ROUNDS):
+            counted = fresh & ~explained[holders]
+            for terms in (np.arange(len(self.words)), stems):
+                strength = _cue_strength(terms[numbers[counted]], holders[counted], labels, len(terms))[terms]
+                self.cue_strength = np.maximum(self.cue_strength, strength)
+            explained = labels & (np.bincount(holders, self.cue_strength[numbers] > 0, len(texts)) > 0)
+
+        has_cue = Ragged(self.cue_strength[numbers] > 0, self.numbers.bounds).reduce(np.add) > 0
         worded = self.numbers.lengths > 0
         self.clean = worded & ~labels[text_of]
-        self.toxic = worded & labels[text_of] & ((strongest >= MIN_CUE_STRENGTH) | (counts[text_of] == 1))
+        self.toxic = worded & labels[text_of] & (has_cue | (counts[text_of] == 1))
 
     def witnesses(self, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The words that score highest in a toxic sentence, most often first, and in how many each does."""
@@ -185,12 +192,16 @@ class _Sentences:
 
 
 def _cue_strength(terms: np.ndarray, holders: np.ndarray, labels: np.ndarray, n_terms: int) -> np.ndarray:
-    """For each term, the log likelihood ratio that nearly all its texts are toxic, against their being drawn by chance."""
-    pairs = np.unique(terms.astype(np.int64) << 32 | holders)
+    """For each term, the log odds that it marks toxic texts, if one of all the terms that recur is expected to.
+
+    Its texts are either drawn by chance, or toxic but for one of a few small shares.
+    """
+    pairs = pd.unique(terms.astype(np.int64) << 32 | holders)
     toxic = labels[pairs & 0xFFFFFFFF]
+    in_toxic, in_clean = (np.bincount(pairs[part] >> 32, minlength=n_terms) for part in (toxic, ~toxic))
     chance = (toxic.sum() + 1) / (len(toxic) + 2)
-    nearly_all = 1 - (1 - chance) / 50
-    return np.bincount(pairs >> 32, np.log(np.where(toxic, nearly_all / chance, (1 - nearly_all) / (1 - chance))), n_terms)
+    ratios = [in_toxic * np.log((1 - leak * (1 - chance)) / chance) + in_clean * np.log(leak) for leak in (0.02, 0.3)]
+    return np.max(ratios, axis=0) - np.log(1 + np.count_nonzero(in_toxic + in_clean > 1)) - CUE_MARGIN
 
 
 def _fit_sentences(sentences: _Sentences) -> ToxicityModel:
