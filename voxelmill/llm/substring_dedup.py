@@ -16,7 +16,7 @@ _LAST_ID = np.iinfo(np.int64).max
 _MAX_WORD_BYTES = 32
 
 
-def drop_repeated_passages(docs: DataFrame, min_passage: int = 160, min_chunk: int = 20) -> DataFrame:
+def drop_repeated_passages(docs: DataFrame, min_passage: int = 130, min_chunk: int = 20) -> DataFrame:
     """Cut every passage that a document with a smaller id holds too, so that its first occurrence alone stays.
 
     A passage is a run of at least `min_passage` bytes of chunks whose digests occur in such documents. The chunks
