@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from voxelmill.sources.tables import SCHEMAS
+from voxelmill.sources.schemas import SCHEMAS
 
 NAN, INF = float("nan"), float("inf")
 
@@ -145,6 +145,19 @@ def dataset_files() -> list[tuple]:
     return [(path, text, START) for path, text in files.items()]
 
 
+def write_dataset_folder(root: Path, cases: int = 25) -> str:
+    """One clean dataset as a folder of JSON and npz files under `root`."""
+    random = np.random.default_rng(0)
+    (root / "Dataset001_Plain" / "cases").mkdir(parents=True)
+    for path, text, _ in dataset_files()[:2]:
+        (root / path).write_text(text)
+    for number in range(cases):
+        seg = blobs(random, (5, 9, 9), 3)
+        content = npz(data=image_of(random, seg, 1), seg=seg[None].astype(np.int16))
+        (root / "Dataset001_Plain" / "cases" / f"organ_{number}.npz").write_bytes(content)
+    return str(root)
+
+
 def all_tables(seed: int = 7) -> dict[str, list[tuple]]:
     random = np.random.default_rng(seed)
     cases = _cases(random)

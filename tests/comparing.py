@@ -8,7 +8,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from voxelmill.sources.tables import SCHEMAS
+from voxelmill.sources.schemas import SCHEMAS
 
 
 def connect(folder) -> duckdb.DuckDBPyConnection:

@@ -1,6 +1,5 @@
 """From dataset folders to a validated model, by the command line alone."""
 
-import numpy as np
 import pytest
 
 from tests import awkward, brute
@@ -9,19 +8,14 @@ from voxelmill.sources.workspace import Workspace
 
 
 def test_import_unpack_train_and_validate(spark, tmp_path, out):
-    root, data, random = tmp_path / "preprocessed", str(tmp_path / "tables"), np.random.default_rng(0)
-    (root / "Dataset001_Plain" / "cases").mkdir(parents=True)
-    for path, text, _ in awkward.dataset_files()[:2]:
-        (root / path).write_text(text)
-    for number in range(25):
-        seg = awkward.blobs(random, (5, 9, 9), 3)
-        content = awkward.npz(data=awkward.image_of(random, seg, 1), seg=seg[None].astype(np.int16))
-        (root / "Dataset001_Plain" / "cases" / f"organ_{number}.npz").write_bytes(content)
-
-    cli.main(["import_folders", "--data", data, "--root", str(root)])
+    root, data = awkward.write_dataset_folder(tmp_path / "preprocessed"), str(tmp_path / "tables")
+    settings = tmp_path / "settings.json"
+    settings.write_text('{"epochs": 900, "steps_per_epoch": 4, "val_batches": 1, "rate": 0.5, "warmup_steps": 0}')
+
+    cli.main(["import_folders", "--data", data, "--root", root])
     cli.main(["unpack_cases", "--data", data, "--out", data])
     launch = ["train", "1", "3d", "all", "--data", data, "--out", out]
-    cli.main([*launch, *"--epochs 2 --steps-per-epoch 4 --val-batches 1 --rate 0.5 --warmup-steps 0".split()])
+    cli.main([*launch, "--settings-file", str(settings), *"--epochs 2 --betas 0.9 0.99 --eps 1e-6".split()])
     cli.main([*launch, "--validation-only", "--val-best", "--save-probabilities", "--result", f"{tmp_path}/metrics"])
 
     metrics = spark.read.parquet(f"{tmp_path}/metrics")

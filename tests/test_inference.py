@@ -1,8 +1,10 @@
 """Inference with a user's own model."""
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from tests import awkward, brute
 from tests.comparing import assert_same_rows
@@ -11,6 +13,7 @@ from voxelmill.operators import inference as operators
 from voxelmill.operators.tiles import model_tiles
 from voxelmill.plans import inference
 from voxelmill.sources.tables import Tables
+from voxelmill.sources.workspace import Workspace
 
 
 def test_windows_give_a_pointwise_model_the_scores_that_tiles_do(spark, awkward_dir):
@@ -47,3 +50,68 @@ def test_a_model_that_sees_neighbours_is_blended_over_its_windows(spark, tmp_pat
         for box, cell in awkward.boxes(image.shape[1:])
     ]
     assert_same_rows(inference.predict(spark, folder, model), expected)
+
+
+def plain_network(layers: list[tuple], window: np.ndarray) -> np.ndarray:
+    """The logits of a conv network, less each voxel's largest, straight from its definition."""
+    for kernel, bias in layers[:2]:
+        around = sliding_window_view(np.pad(window, [(0, 0), (1, 1), (1, 1), (1, 1)]), (3, 3, 3), axis=(1, 2, 3))
+        summed = np.einsum("oiabc,izyxabc->ozyx", kernel, around) + bias[:, None, None, None]
+        window = np.where(summed > 0, summed, 0.01 * summed)
+    logits = np.einsum("hi,izyx->hzyx", layers[2][0], window) + layers[2][1][:, None, None, None]
+    return logits - logits.max(axis=0)
+
+
+def test_stored_networks_predict_like_a_plain_blend(spark, tmp_path, out):
+    random, name = np.random.default_rng(0), "Dataset001_Plain"
+    image = awkward.image_of(random, awkward.blobs(random, (6, 9, 37), 3), 1).astype(float)
+
+    def network(width: int, scale: float = 1 / 16) -> list[tuple]:
+        shapes = [(width, 1, 3, 3, 3), (width, width, 3, 3, 3), (3, width)]
+        return [(random.integers(-8, 9, shape) * scale, random.integers(-8, 9, shape[0]) / 8) for shape in shapes]
+
+    good, huge = network(3), network(2, 2.0**70)
+    saves = {
+        1: (name, "widePlans", "3d", "final", 3, network(3), None),
+        2: (name, "widePlans", "3d", "final", 3, good, None),
+        3: (name, "widePlans", "2d", "final", 2, huge, None),
+        4: (name, "widePlans", "3d", "Final", 3, network(3), None),
+        5: (name, "widePlans", "3d", "final", 3, good[:2], "missing_layer"),
+        6: (name, "widePlans", "3d", "final", 3, [], "missing_layer"),
+        7: (name, "widePlans", "3d", "final", 3, good + good[2:], "extra_layer"),
+        8: (name, "widePlans", "3d", "final", 4, good, "wrong_length"),
+        9: (name, "widePlans", "3d", "final", 3, network(3, np.nan), "non_finite_weight"),
+        10: (name, "basePlans", "3d", "final", 3, good, "other_architecture"),
+        11: (name, "wideplans", "3d", "final", 3, good, "unknown_plan"),
+        12: ("Dataset009_Torn", "basePlans", "3d", "final", 3, good, "unusable_dataset"),
+    }
+    layers = [
+        (network_id, number, *map(awkward.flat, layer))
+        for network_id, save in saves.items()
+        for number, layer in enumerate(save[5], 1)
+    ]
+    folder = awkward.write_tables(
+        tmp_path / "tables",
+        dataset_files=awkward.dataset_files(),
+        case_tiles=awkward.case_tiles(1, name, image, None)[1:] * 2 + awkward.case_tiles(2, name, image[[0, 0]], None),
+        network_saves=[(network_id, *save[:5], awkward.START) for network_id, save in saves.items()],
+        network_layers=layers * 2,
+    )
+
+    (_, missing), *present = awkward.boxes(image.shape[1:])
+    image[missing] = 0
+    expected, blended = [], []
+    for network_id, configuration, patch in ((2, "3d", (3, 7, 6)), (3, "2d", (1, 8, 5))):
+        scores = brute.blended_scores(image, patch, partial(plain_network, saves[network_id][5]), 3)
+        pred, confidence = (scores >= scores.max(axis=0) - 1e-9).argmax(axis=0), scores.max(axis=0)
+        for box, cell in present:
+            tile = *box[:3], awkward.flat(pred[cell]), float(confidence[cell].mean())
+            expected.append((network_id, name, configuration, 1, *tile))
+            blended.append((network_id, *box[:3], awkward.flat(scores[cell])))
+    assert_same_rows(inference.predict_planned_network(spark, folder, out, save_probabilities=True), expected)
+
+    workspace = Workspace(spark, out)
+    stored = workspace.read("network_segmentations").select("network_id", "z0", "y0", "x0", "scores")
+    assert_same_rows(stored, blended, tolerance=1e-6)
+    reasons = [(network_id, save[6]) for network_id, save in saves.items() if save[6]]
+    assert_same_rows(workspace.read("quarantine/network_saves").select("network_id", "reason"), reasons)

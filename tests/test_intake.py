@@ -32,6 +32,27 @@ def test_catalog_of_a_folder_tree(spark, data_dir, tmp_path, out):
     }
 
 
+def test_every_file_is_either_used_or_quarantined(spark, tmp_path, out):
+    plans = '{"configurations": {"3d": {"patch_size": [1, 2, 3]}}}'
+    oddly_named = ["_old", "plans 12:30", ".hidden", "a*[b]{c}%20"]
+    files = {path: text for path, text, _ in awkward.dataset_files()}
+    files |= {f"Dataset001_Plain/{name}.json": plans for name in [*oddly_named, "deeper/plans"]}
+    files |= {"Dataset001_Plain/empty.json": "", "stray.json": plans}
+    for path, text in files.items():
+        (tmp_path / "root" / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "root" / path).write_text(text or "")
+
+    catalog = datasets.catalog_folders(spark, str(tmp_path / "root"), out).collect()
+    assert {row.plans_name for row in catalog if row.patch_size == [1, 2, 3]} == set(oddly_named)
+    used = {f"{row.dataset_name}/{name}.json" for row in catalog for name in ("dataset", row.plans_name)}
+    reasons = {row.file_path: row.reason for row in Workspace(spark, out).read("quarantine/dataset_files").collect()}
+    usable_without_plans = "Dataset005_TwinB/dataset.json"
+    assert set(files) - used - set(reasons) == {usable_without_plans}
+    for empty in ("Dataset012_Null/dataset.json", "Dataset013_Empty/dataset.json", "Dataset001_Plain/empty.json"):
+        assert reasons[empty] == "invalid_json"
+    assert reasons["stray.json"] == reasons["Dataset001_Plain/deeper/plans.json"] == "misplaced_file"
+
+
 def test_scan_gives_every_voxel_of_each_current_file(spark, data_dir):
     expected = [
         (name, case_id, *at, data[:, *at].tolist(), None if seg is None or seg[at] < 0 else int(seg[at]))

@@ -8,6 +8,7 @@ import numpy as np
 from tests import awkward, brute
 from tests.comparing import assert_same_rows, rows_of
 from voxelmill.operators import patches
+from voxelmill.operators.tiles import sound_tiles
 from voxelmill.plans import common_sql, sampling
 from voxelmill.sources.catalog import plan_named
 from voxelmill.sources.tables import Tables
@@ -91,3 +92,13 @@ def test_centres_are_uniform_over_voxels_not_over_tiles(spark, tmp_path):
     ).collect()
     assert_uniform(Counter(tuple(row.centre) for row in cut if row.forced), 17)
     assert_uniform(Counter(tuple(row.centre) for row in cut if not row.forced), seg.size)
+
+
+def test_a_third_of_each_batch_is_centred_on_foreground(spark, awkward_dir):
+    tiles = sound_tiles(Tables(spark, awkward_dir)["case_tiles"])
+    census = patches.tile_census(tiles)
+    case = patches.case_census(census).where("foreground > 0").sort("case_id").limit(1)
+    batches = case.selectExpr("*", "array(2, 2, 2) AS patch_size", "0 AS seed", "explode(array(1, 2, 4, 5, 9)) slots")
+    draws = batches.selectExpr("*", "explode(sequence(0, slots - 1)) AS slot")
+    forced = patches.PatchCutter(tiles, census).cut(draws, ["slots", "slot"]).where("forced").groupBy("slots").count()
+    assert dict(forced.collect()) == {1: 1, 2: 1, 4: 1, 5: 2, 9: 3}

@@ -5,9 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from voxelmill import cluster
-from voxelmill.operators import checkpoints, history, optimizer
+from voxelmill.functions import kernels
+from voxelmill.operators import checkpoints, history, optimizer, patches, tiles
+from voxelmill.operators.evaluation import labelled_masks, with_masks
 from voxelmill.operators.groups import hash_bucket, with_offsets
 from voxelmill.plans import epochs, evaluation, history_sql, inference, optimizer_sql, scores
 from voxelmill.sources.tables import Tables
@@ -46,10 +48,75 @@ def test_only_small_sides_are_broadcast(spark, monkeypatch):
         assert join in final_plan(spark.range(5).join(cluster.broadcast_if_small(spark.range(rows)), "id"))
 
 
-def test_models_too_large_to_broadcast_are_joined_by_shuffle(spark, awkward_dir, monkeypatch):
-    broadcast = inference.predict(spark, awkward_dir)
+@pytest.fixture
+def no_broadcasts(spark, monkeypatch):
     monkeypatch.setattr(cluster, "MAX_BROADCAST_VALUES", 0)
-    assert_same_rows(inference.predict(spark, awkward_dir), broadcast)
+    monkeypatch.setattr(tiles, "MAX_LISTED_CASES", 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def shuffles_of(frame, list_type: str) -> list[tuple[str, int]]:
+    """Run a query, and give the partitioning and the rows of each shuffle that carries lists of that type."""
+    frame.collect()
+    found, nodes = [], [frame._jdf.queryExecution().executedPlan().executedPlan()]
+    for node in nodes:
+        if node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        elif node.nodeName() == "Exchange" and list_type in node.schema().catalogString():
+            found.append((node.outputPartitioning().toString(), node.metrics().apply("shuffleRecordsWritten").value()))
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+    return found
+
+
+def test_large_models_reach_tasks_by_file_and_images_never_meet_by_dataset(spark, awkward_dir, request):
+    with_broadcasts = rows_of(inference.predict(spark, awkward_dir))
+    request.getfixturevalue("no_broadcasts")
+    predicted = inference.predict(spark, awkward_dir)
+    assert "weight" not in final_plan(predicted)
+    assert ["_salt" in keys for keys, _ in shuffles_of(predicted, "intensity")] == [True]
+    assert_same_rows(predicted, with_broadcasts)
+
+
+def test_only_repeated_tiles_are_shuffled_to_drop_copies(spark, sample_dir, no_broadcasts):
+    stored = Tables(spark, sample_dir)["case_tiles"]
+    repeated = stored.groupBy(*tiles.TILE_KEY).count().where("count > 1").count()
+    distinct = tiles.without_copies(stored)
+    assert [rows for _, rows in shuffles_of(distinct, "array<float>")] == [repeated]
+    assert_same_rows(distinct, stored.distinct())
+
+
+def test_only_the_tiles_near_a_draw_are_shuffled(spark, sample_dir, no_broadcasts):
+    sound = tiles.sound_tiles(Tables(spark, sample_dir)["case_tiles"])
+    census = patches.tile_census(sound)
+    drawn = patches.case_census(census).where("case_id % 20 = 3")
+    draws = drawn.selectExpr("*", "array(2, 4, 4) AS patch_size", "1 AS seed", "0 AS slot", "1 AS slots")
+    cut = patches.PatchCutter(sound, census).cut(draws, ["slot"])
+    assert 0 < sum(rows for _, rows in shuffles_of(cut, "intensity")) <= sound.where("case_id % 20 = 3").count()
+
+
+def test_masks_of_exported_cases_alone_are_shuffled_and_only_once(spark, sample_dir, no_broadcasts):
+    tables = Tables(spark, sample_dir)
+    predicted = tables["predicted_tiles"].where("case_id % 4 = 0")
+    compared = with_masks(predicted, labelled_masks(tiles.around_cases(tables["case_tiles"], predicted)))
+    moved = [rows for _, rows in shuffles_of(compared, "binary")]
+    assert len(moved) == 2 and max(moved) <= tables["case_tiles"].where("case_id % 4 = 0").count()
+    assert not shuffles_of(compared, "array<")
+
+
+def test_a_short_list_of_cases_reaches_the_scan(spark, sample_dir):
+    wanted = tiles.around_cases(Tables(spark, sample_dir)["case_tiles"], spark.range(5, 40).toDF("case_id"))
+    assert "PushedFilters: [In(case_id" in final_plan(wanted)
+
+
+@pytest.mark.parametrize(
+    "job", [scores.confusion_counts, scores.dice_per_class, scores.mean_foreground_dice, scores.segmentation_loss]
+)
+def test_scores_take_one_pass_per_batch_and_no_sort(spark, sample_dir, job, monkeypatch):
+    monkeypatch.setattr(kernels, "_records", None)
+    plan = final_plan(job(spark, sample_dir))
+    assert plan.count("MapInArrow") == 1 and not re.search("SortAggregate|EvalPython", plan)
 
 
 def test_batch_sizes_are_lowered_only_where_the_session_has_none(spark, awkward_dir):
@@ -74,7 +141,7 @@ def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
         (inference.stitch_predictions, 1, 1),
         (scores.mean_foreground_dice, 1, 3),
         (epochs.durations, 1, 3),
-        (evaluation.label_confusion, 2, 7),
+        (evaluation.label_confusion, 2, 5),
     ],
 )
 def test_plans_read_each_table_once_and_never_gather_it_in_one_task(spark, sample_dir, job, scans, shuffles):

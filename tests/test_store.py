@@ -2,6 +2,7 @@
 
 from functools import partial
 from pathlib import Path
+from urllib.parse import urlsplit
 
 import numpy as np
 import pytest
@@ -10,11 +11,11 @@ from pyspark.sql import functions as F
 
 from tests import awkward, brute
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
-from voxelmill.cluster import side_by_side
+from voxelmill.cluster import materialize, scratch_scope, side_by_side
 from voxelmill.functions.kernels import local_table
 from voxelmill.plans import checkpoints, checkpoints_sql, epochs, epochs_sql, inference, inference_sql, optimizer
 from voxelmill.sources.store import Store
-from voxelmill.sources.tables import SCHEMAS
+from voxelmill.sources.schemas import SCHEMAS
 from voxelmill.sources.workspace import Workspace
 
 SCHEMA = "name string, part int"
@@ -41,6 +42,29 @@ def test_a_write_replaces_all_rows_of_its_keys(spark, out, streaming):
     assert len(list(Path(out).glob("*-whole-*"))) == streaming
 
 
+def test_many_writes_leave_few_folders(spark, out, monkeypatch):
+    monkeypatch.setattr("voxelmill.sources.store.MERGED_AT_ONCE", 4)
+    store, other_job, expected = Store(spark, out, SCHEMA, ["name"]), Store(spark, out, SCHEMA, ["name"]), {}
+    for number in range(100):
+        store.write(local_table(spark, [(f"key {number % 70}", number)], SCHEMA))
+        expected[f"key {number % 70}"] = number
+        if number == 81:
+            other_job.write(local_table(spark, [("key 10", -1)], SCHEMA))
+            other_job.erase(local_table(spark, [("key 11", None), ("key 50", None)], SCHEMA))
+            expected = {name: part for name, part in expected.items() if name not in ("key 11", "key 50")}
+            expected["key 10"] = -1
+        assert len(list(Path(out).glob("*/_COMMITTED"))) <= 16 and len(list(Path(out).iterdir())) <= 28
+    assert_same_rows(Store.open(spark, out).read(), expected.items())
+
+
+def test_scratch_folders_go_with_their_scope(spark):
+    with scratch_scope(spark):
+        inner = side_by_side(spark, lambda: materialize(spark.range(3), "inner"))[0]
+        folder = Path(urlsplit(inner.inputFiles()[0]).path).parent
+        assert folder.exists()
+    assert not folder.exists()
+
+
 def test_a_failed_write_and_a_repeated_batch_change_nothing(spark, out):
     store = Store(spark, out, SCHEMA)
     store.write_batch(local_table(spark, [("a", 1)], SCHEMA), 0)

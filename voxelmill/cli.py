@@ -5,12 +5,10 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from dataclasses import asdict, fields
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voxelmill.cluster import set_defaults
-from voxelmill.operators.optimizer import AdamW
 from voxelmill.plans import (
     checkpoints,
     datasets,
@@ -24,28 +22,23 @@ from voxelmill.plans import (
     optimizer,
     sampling,
     scores,
+    studies,
 )
 from voxelmill.sources.catalog import DEFAULT_PLANS
 from voxelmill.streaming import monitoring, segmenting
 from voxelmill.training.runs import Flags, Settings
 
-# Streams remember every key that they have seen, which is more than a heap should hold.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    )
-}
-
-_BATCH_MODULES = (datasets, launches, sampling, experiments, fitting, inference, evaluation)
+_BATCH_MODULES = (datasets, launches, sampling, experiments, fitting, studies, inference, evaluation)
 _REPORT_MODULES = (scores, epochs, history, checkpoints, optimizer)
 _STREAM_MODULES = (monitoring, segmenting)
 
 _SCHEDULE_OPTIONS = ("epochs", "steps_per_epoch", "val_batches", "workers", "batch_size", "accumulation", "save_every")
-_OPTIMIZER_OPTIONS = ("rate", "warmup_steps", "max_norm", "weight_decay")
+_OPTIMIZER_OPTIONS = ("rate", "warmup_steps", "max_norm", "betas", "eps", "weight_decay")
 _JOB_OPTIONS = {
     "out": "folder for what the job writes (default: a new one under spark.checkpoint.dir)",
     "every": 'keep the stream running and look for new files this often, such as "1 minute"',
     "root": "folder that holds the dataset folders",
+    "settings_file": "JSON file of training settings; those that it lacks keep their defaults",
 }
 
 
@@ -69,15 +62,21 @@ def build_parser() -> argparse.ArgumentParser:
         command = _add_command(commands, name, job)
         for parameter in inspect.signature(job).parameters.values():
             if text := _JOB_OPTIONS.get(parameter.name):
-                command.add_argument(f"--{parameter.name}", required=parameter.default is parameter.empty, help=text)
+                command.add_argument(_flag(parameter.name), required=parameter.default is parameter.empty, help=text)
+            elif parameter.name == "save_probabilities":
+                command.add_argument(_flag(parameter.name), action="store_true", help="export the scores as well")
     return parser
 
 
+def _flag(name: str) -> str:
+    return f"--{name.replace('_', '-')}"
+
+
 def _add_command(commands, name: str, job: Callable) -> argparse.ArgumentParser:
     description = inspect.getdoc(job)
     command = commands.add_parser(name, help=description.split("\n\n")[0], description=description)
     command.set_defaults(job=job)
-    command.add_argument("--data", dest="data_dir", required=True, help="folder of the input tables")
+    command.add_argument("--data", dest="data_dir", required=True, help="folder of input tables, or of a training")
     command.add_argument("--result", help="new folder to write the job's result to as Parquet (default: show it)")
     command.add_argument("--master", help="Spark master URL (default: that of spark-submit, or this machine)")
     return command
@@ -85,7 +84,7 @@ def _add_command(commands, name: str, job: Callable) -> argparse.ArgumentParser:
 
 def _add_training_options(command: argparse.ArgumentParser) -> None:
     def option(name: str, **details) -> None:
-        command.add_argument(f"--{name.replace('_', '-')}", **details)
+        command.add_argument(_flag(name), **details)
 
     command.add_argument("dataset", help="name or id")
     command.add_argument("configuration")
@@ -97,23 +96,28 @@ def _add_training_options(command: argparse.ArgumentParser) -> None:
     option("continue_training", action="store_true", help="go on from the final, latest or best checkpoint")
     option("validation_only", action="store_true", help="validate the final checkpoint without training")
     option("pretrained_tag", help="start from the weights of this checkpoint")
+    option("pretrained_from", help="start from a checkpoint, by default final, in this output folder of another run")
+    option("pretrained_run", type=int, help="the id of that run, if the folder holds several")
     option("val_best", action="store_true", help="validate with the best checkpoint")
     option("save_probabilities", action="store_true", help="export the scores as well")
-    for defaults, names in ((Settings(), _SCHEDULE_OPTIONS), (AdamW(), _OPTIMIZER_OPTIONS)):
-        for name in names:
-            default = getattr(defaults, name)
-            option(name, type=type(default), default=default, help="(default: %(default)s)")
+    option("settings_file", help=_JOB_OPTIONS["settings_file"] + "; the options below override it")
+    defaults = asdict(Settings()) | asdict(Settings().optimizer)
+    for name in (*_SCHEDULE_OPTIONS, *_OPTIMIZER_OPTIONS):
+        kind = {"type": float, "nargs": 2} if name == "betas" else {"type": type(defaults[name])}
+        option(name, **kind, help=f"(default: {defaults[name]})")
 
 
-def _train(spark: SparkSession, disable_checkpointing: bool, **options) -> DataFrame:
+def _train(spark: SparkSession, disable_checkpointing: bool, settings_file: str | None, **options) -> DataFrame:
     """Train, resume or validate one dataset, configuration and fold."""
 
-    def take(names: Sequence[str]) -> dict:
-        return {name: options.pop(name) for name in names}
+    def given(names: Sequence[str]) -> dict:
+        return {name: value for name in names if (value := options.pop(name)) is not None}
 
-    adamw = AdamW(**take(_OPTIMIZER_OPTIONS))
-    settings = Settings(**take(_SCHEDULE_OPTIONS), optimizer=adamw, checkpointing=not disable_checkpointing)
-    flags = Flags(**take([field.name for field in fields(Flags)]))
+    settings = Settings().updated_from(settings_file) if settings_file else Settings()
+    settings = settings.updated(given([*_SCHEDULE_OPTIONS, *_OPTIMIZER_OPTIONS]))
+    if disable_checkpointing:
+        settings = settings.updated({"checkpointing": False})
+    flags = Flags(**given([field.name for field in fields(Flags)]))
     return experiments.train_one(spark, settings=settings, flags=flags, **options)
 
 
@@ -121,9 +125,7 @@ def _session(master: str | None) -> SparkSession:
     if running := SparkSession.getActiveSession():
         return running
     builder = SparkSession.builder.appName("voxelmill").config("spark.ui.enabled", "false")
-    spark = (builder.master(master) if master else builder).getOrCreate()
-    set_defaults(spark, _STATE_ON_DISK)
-    return spark
+    return (builder.master(master) if master else builder).getOrCreate()
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

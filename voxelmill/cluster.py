@@ -7,7 +7,8 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyarrow.fs import FileSystem
 from pyspark import inheritable_thread_target
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 MAX_BROADCAST_VALUES = 8_000_000
 SALTS = 4
+SIEVE_WORDS = 1 << 21
 
 # A row can hold a whole block or patch, and Spark reads up to a row group at once. Row groups are therefore
 # kept small, and their size is checked from the first row on.
@@ -24,6 +26,8 @@ PARQUET_OPTIONS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.
 # Spark's own batch sizes suit narrow rows. With images in them, batches outgrow the CPU's caches or the heap.
 BATCH_SIZES = {"spark.sql.parquet.columnarReaderBatchSize": "128", "spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
+_scratch_folders: ContextVar[list[str] | None] = ContextVar("scratch_folders", default=None)
+
 
 def set_defaults(spark: SparkSession, settings: dict[str, str]) -> None:
     """Give the session those of the settings that its owner has not chosen."""
@@ -65,6 +69,21 @@ def hadoop_path(spark: SparkSession, text: str) -> tuple:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small file, or None if there is none."""
+    files, file = hadoop_path(spark, path)
+    if not files.exists(file):
+        return None
+    with closing(files.open(file)) as source:
+        return bytes(source.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    files, file = hadoop_path(spark, path)
+    with closing(files.create(file)) as sink:
+        sink.write(text.encode())
+
+
 def full_uri(spark: SparkSession, text: str) -> str:
     """A path as a URI that means the same on every machine."""
     files, path = hadoop_path(spark, text)
@@ -78,7 +97,32 @@ def task_file_system(uri: str) -> tuple[FileSystem, str]:
 
 def materialize(rows: DataFrame, name: str) -> DataFrame:
     """Compute `rows` once into the shared folder. This cuts their lineage and outlives any executor."""
-    return _write_and_read(rows.sparkSession, rows, new_folder(rows.sparkSession, name))
+    return rows.sparkSession.read.schema(rows.schema).parquet(write_scratch(rows, name))
+
+
+def write_scratch(rows: DataFrame, name: str) -> str:
+    """Write rows to a new folder and return it. It goes when the enclosing `scratch_scope` or the application ends."""
+    path = new_folder(rows.sparkSession, name)
+    if (scope := _scratch_folders.get()) is not None:
+        scope.append(path)
+    rows.write.options(**PARQUET_OPTIONS).parquet(path)
+    if scope is None:
+        files, own_folder = hadoop_path(rows.sparkSession, path)
+        files.deleteOnExit(own_folder)
+    return path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the folders of all that a `with` block materializes, when the block ends."""
+    made = []
+    outer = _scratch_folders.set(made)
+    try:
+        yield
+    finally:
+        _scratch_folders.reset(outer)
+        for path in made:
+            _remove(spark, path)
 
 
 @contextmanager
@@ -86,26 +130,31 @@ def staged(spark: SparkSession, rows: DataFrame, name: str) -> Iterator[DataFram
     """`materialize` for the length of a `with` block, after which the folder made for it is removed."""
     path = new_folder(spark, name)
     try:
-        yield _write_and_read(spark, rows, path)
+        rows.write.options(**PARQUET_OPTIONS).parquet(path)
+        yield spark.read.schema(rows.schema).parquet(path)
     finally:
-        files, own_folder = hadoop_path(spark, path)
-        files.delete(own_folder, True)
+        _remove(spark, path)
 
 
-def _write_and_read(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    rows.write.options(**PARQUET_OPTIONS).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    files, path = hadoop_path(spark, own_folder)
+    files.delete(path, True)
 
 
-def broadcast_if_small(rows: DataFrame, list_entries: Column | None = None) -> DataFrame:
-    """Mark a join side for broadcast if it holds few values, and for a shuffle join if not.
+def is_small(rows: DataFrame, list_entries: Column | None = None) -> bool:
+    """Whether rows hold few enough values to be sent to every executor.
 
     Spark's own estimate knows nothing of exploded rows or long lists, so this one counts. `rows` should
     be cheap to read twice. `list_entries` is the number of list entries in a row, if it has any.
     """
     width = F.lit(len(rows.columns))
     values = rows.select(F.sum(width if list_entries is None else width + list_entries)).first()[0]
-    return F.broadcast(rows) if (values or 0) <= MAX_BROADCAST_VALUES else rows.hint("merge")
+    return (values or 0) <= MAX_BROADCAST_VALUES
+
+
+def broadcast_if_small(rows: DataFrame, list_entries: Column | None = None) -> DataFrame:
+    """Mark a join side for broadcast if it `is_small`, and for a shuffle join if not."""
+    return F.broadcast(rows) if is_small(rows, list_entries) else rows.hint("merge")
 
 
 def salted_join(
@@ -122,6 +171,30 @@ def salted_join(
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join narrow rows to `rows` without moving those if the lookup is small, and by `salted_join` if not."""
+    if is_small(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup.hint("merge"), keys, spread_by, how)
+
+
+def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Part `rows`, where they lie, into those whose keys may be among `wanted` and those whose keys are not.
+
+    The keys, which must have the same types on both sides, set three bits in one word of a Bloom filter. It has at
+    most `SIEVE_WORDS` words, so it can always be broadcast; with tens of millions of keys it just holds back less.
+    """
+    digest = f"xxhash64({', '.join(keys)})"
+    word = F.expr(f"({digest} >>> 18) % {SIEVE_WORDS}")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(({digest} >>> {shift}) & 63))" for shift in (0, 6, 12)))
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    tested = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return tested.where(passes).select(rows.columns), tested.where(~passes).select(rows.columns)
+
+
 def task_slots(spark: SparkSession) -> int:
     """The number of tasks that the cluster runs at once. With dynamic allocation, set `spark.default.parallelism`."""
     return spark.sparkContext.defaultParallelism
@@ -130,5 +203,5 @@ def task_slots(spark: SparkSession) -> int:
 def side_by_side(spark: SparkSession, *actions: Callable) -> list:
     """Submit independent Spark actions together, so that one's slow last tasks leave no cores idle."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

@@ -38,7 +38,9 @@ def map_partitions(
         records = (record for batch in batches for record in _records(batch.schema.names, batch.columns))
         return _batches(kernel(records), arrow_result)
 
-    return rows.select(*keep, *(name for name in given.names if name not in keep)).mapInArrow(run, result)
+    if keep:
+        rows = rows.select(*keep, *(name for name in given.names if name not in keep))
+    return rows.mapInArrow(run, result)
 
 
 def map_rows(

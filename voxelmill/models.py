@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise, product
+from itertools import product
 from typing import Protocol
 
 import numpy as np
@@ -25,7 +26,11 @@ class Model(Protocol):
     """True if a voxel's scores depend on that voxel alone, which makes overlapping windows needless."""
 
     def param_count(self, channels, heads):
-        """The length of the weight vector. Use plain arithmetic: this is also called with Spark columns."""
+        """The length of the weight vector. Use plain arithmetic: this is also called with Spark columns.
+
+        The weights that a model without any heads would have come first. They are the ones that a warm start
+        takes over from a dataset with other labels.
+        """
 
     def initial_weights(self, channels: int, heads: int, random: np.random.Generator) -> np.ndarray:
         """The weights of a fresh model."""
@@ -86,55 +91,58 @@ class NeighbourSoftmax:
 
 @dataclass(frozen=True)
 class ConvNet:
-    """Layers of 3 x 3 x 3 convolutions with leaky ReLU, then a linear classifier on the last layer's filters.
+    """Two layers of 3 x 3 x 3 convolutions with leaky ReLU, then a linear classifier on the second one's filters.
 
-    The weight vector holds each layer's kernel (tap, output, input) and biases, then the classifier.
+    The weight vector holds each layer's kernel (output, input, tap) and then its biases. `width` is the number of
+    filters in a fresh network; given weights bring their own width with them.
     """
 
-    filters: tuple[int, ...] = (12,)
+    width: int = 8
     leak: float = 0.01
 
     architecture = "conv"
     pointwise = False
 
     def param_count(self, channels, heads):
-        layers = sum(outputs * (27 * inputs + 1) for inputs, outputs in pairwise((channels, *self.filters)))
-        return layers + Softmax().param_count(self.filters[-1], heads)
+        return self.width * (27 * channels + 1) + self.width * (27 * self.width + 1) + heads * (self.width + 1)
 
     def initial_weights(self, channels: int, heads: int, random: np.random.Generator) -> np.ndarray:
         """Random kernels that lean on their centre tap, so that a voxel's own value is heard from the start."""
         parts = []
-        for inputs, outputs in pairwise((channels, *self.filters)):
-            kernel = random.normal(0, 0.05 / np.sqrt(inputs), (27, outputs, inputs))
-            kernel[13] *= 20
-            parts += [kernel.ravel(), np.zeros(outputs)]
-        return np.concatenate([*parts, Softmax().initial_weights(self.filters[-1], heads, random)])
+        for inputs in (channels, self.width):
+            kernel = random.normal(0, 0.05 / np.sqrt(inputs), (self.width, inputs, 27))
+            kernel[..., 13] *= 20
+            parts += [kernel.ravel(), np.zeros(self.width)]
+        return np.concatenate([*parts, np.zeros(heads * (self.width + 1))])
 
     def forward(self, weights: np.ndarray, images: np.ndarray, heads: int) -> tuple[np.ndarray, Backward]:
+        # The number of weights is a quadratic in the width.
+        linear = 27 * len(images) + 2 + heads
+        width = (math.isqrt(linear**2 + 108 * (len(weights) - heads)) - linear) // 54
         layers = []
-        for outputs in self.filters:
-            kernel, bias, weights = np.split(weights, np.cumsum([27 * outputs * len(images), outputs]))
-            kernel = kernel.reshape(27, outputs, -1)
+        for _ in range(2):
+            kernel, bias, weights = np.split(weights, np.cumsum([27 * width * len(images), width]))
+            kernel = np.ascontiguousarray(kernel.reshape(width, -1, 27).transpose(2, 0, 1))
             summed = _convolve(kernel, images) + bias.reshape(-1, 1, 1, 1, 1)
             slope = np.where(summed > 0, 1, self.leak)
             layers.append((kernel, images, slope))
             images = summed * slope
-        logits, classifier_backward = Softmax().forward(weights, images, heads)
+        classifier, features = weights[:-heads].reshape(heads, width), images.reshape(width, -1)
 
         def backward(by_logit: np.ndarray) -> np.ndarray:
-            parts = [classifier_backward(by_logit)]
-            by_output = (weights.reshape(heads, -1)[:, :-1].T @ by_logit).reshape(images.shape)
+            parts = [(by_logit @ features.T).ravel(), by_logit.sum(axis=1)]
+            by_output = (classifier.T @ by_logit).reshape(images.shape)
             for depth, (kernel, inputs, slope) in reversed(list(enumerate(layers))):
                 by_sum = by_output * slope
-                flat, by_kernel = by_sum.reshape(len(by_sum), -1), np.zeros_like(kernel)
+                flat, by_kernel = by_sum.reshape(width, -1), np.zeros_like(kernel)
                 for tap, neighbours in _shifted(inputs):
                     by_kernel[tap] = flat @ neighbours.T
-                parts = [by_kernel.ravel(), flat.sum(axis=1), *parts]
+                parts = [by_kernel.transpose(1, 2, 0).ravel(), flat.sum(axis=1), *parts]
                 if depth:
                     by_output = _convolve(kernel[::-1].transpose(0, 2, 1), by_sum)
             return np.concatenate(parts)
 
-        return logits, backward
+        return classifier @ features + weights[-heads:, None], backward
 
 
 def _shifted(images: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:

@@ -13,7 +13,7 @@ from voxelmill.functions.geometry import BLOCK_ORIGIN, BOX, ORIGIN, block_origin
 from voxelmill.functions.kernels import map_rows
 from voxelmill.functions.scalars import dice
 from voxelmill.functions.volumes import UNLABELLED, paste, reach, winning_head
-from voxelmill.operators.evaluation import class_counts, label_pairs, labelled_masks
+from voxelmill.operators.evaluation import class_counts, label_pairs, labelled_masks, summed_counts
 from voxelmill.operators.stitching import TIE_TOLERANCE, Blend, sound_windows, window_pieces
 
 DICE_TOLERANCE = 1e-12
@@ -26,7 +26,7 @@ def compare_candidates(
     datasets: DataFrame,
     configurations: tuple[str, str] = ("2d", "3d"),
 ) -> DataFrame:
-    """Mean Dice of each configuration and of their `ensemble` per dataset, with one marked as is_best.
+    """Mean and pooled Dice of each configuration and of their `ensemble` per dataset; the best mean is_best.
 
     Every case is taken from the last run of each configuration that scored it, and all three candidates
     are scored on the same voxels: the labelled ones that both runs cover. A tie goes to the earlier one.
@@ -40,9 +40,9 @@ def compare_candidates(
     scores = (
         class_counts(pairs, padded, [*by, "case_id"])
         .groupBy(*by, "class_name")
-        .agg(F.count("*").alias("cases"), F.avg(dice()).alias("dice"))
+        .agg(F.count("*").alias("cases"), F.avg(dice()).alias("dice"), *summed_counts())
         .groupBy(by)
-        .agg(F.max("cases").alias("cases"), F.avg("dice").alias("mean_dice"))
+        .agg(F.max("cases").alias("cases"), F.avg("dice").alias("mean_dice"), *summed_counts())
     )
     dataset = Window.partitionBy("dataset_name")
     return scores.withColumn("leads", F.col("mean_dice") >= F.max("mean_dice").over(dataset) - DICE_TOLERANCE).select(
@@ -51,6 +51,7 @@ def compare_candidates(
         "cases",
         "mean_dice",
         (F.row_number().over(dataset.orderBy(F.desc("leads"), "candidate_no")) == 1).alias("is_best"),
+        dice().alias("pooled_dice"),
     )
 
 

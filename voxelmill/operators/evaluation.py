@@ -54,16 +54,21 @@ def labelled_masks(tiles: DataFrame) -> DataFrame:
 def with_masks(predicted: DataFrame, masks: DataFrame) -> DataFrame:
     """Distinct sound predicted tiles with their dataset_name and, as `seg`, the labels of the same voxels.
 
-    `masks` comes from `labelled_masks`. Where a predicted tile reaches beyond its mask, it is unlabelled.
+    `masks` comes from `labelled_masks`. Where a predicted tile reaches beyond its mask, it is unlabelled. Each side
+    is gathered by tile into a set, which drops copies before and after the one shuffle that the join needs anyway.
+    A tile has one mask, and one prediction for each export of its case.
     """
-    masks = masks.distinct().withColumnsRenamed({"dz": "mz", "dy": "my", "dx": "mx"})
+    mask = F.expr("collect_set(struct(dataset_name, dz AS mz, dy AS my, dx AS mx, seg))[0]")
+    exports = F.collect_set(F.struct(*(name for name in predicted.columns if name not in TILE_KEY)))
     z, y, x = "i div (dy * dx)", "i div dx % dy", "i % dx"
     aligned = f"""IF(dz = mz AND dy = my AND dx = mx, seg, transform(pred, (p, i) ->
                      IF({z} < mz AND {y} < my AND {x} < mx, seg[({z} * my + {y}) * mx + {x}], -1)))"""
     return (
         sound_predictions(predicted)
-        .distinct()
-        .join(masks, list(TILE_KEY))
+        .groupBy(*TILE_KEY)
+        .agg(exports.alias("exports"))
+        .join(masks.groupBy(*TILE_KEY).agg(mask.alias("mask")).hint("merge"), list(TILE_KEY))
+        .select(*TILE_KEY, "mask.*", F.inline("exports"))
         .withColumn("seg", F.expr(aligned))
         .drop("mz", "my", "mx")
     )

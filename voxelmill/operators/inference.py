@@ -1,22 +1,23 @@
 """Apply many models to tiled images at once.
 
 A *models* table has one row per model: dataset_name, channels, heads, its `weight` list and the `fold` whose
-validation cases it is applied to. A model that sees neighbouring voxels also needs a patch_size. The table
-is marked for broadcast if its size allows, so that images stay where they are.
+validation cases it is applied to. A model that sees neighbouring voxels also needs a patch_size. Images stay
+where they are: they are joined only to the models' names, and a task fetches the weights of each model once.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import batched
 
 import numpy as np
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voxelmill.cluster import broadcast_if_small, materialize
-from voxelmill.functions.geometry import BLOCK, BOX, TILE
+from voxelmill.cluster import full_uri, is_small, lookup_join, materialize, task_file_system, write_scratch
+from voxelmill.functions.geometry import BLOCK, BLOCK_ORIGIN, BOX, TILE
 from voxelmill.functions.kernels import map_partitions, map_rows
 from voxelmill.functions.loss import SUMS, loss_sums
 from voxelmill.functions.volumes import UNLABELLED, count_pairs, softmax, winning_head
@@ -31,6 +32,7 @@ from voxelmill.operators.windows import AreaWindows, window_areas
 
 TILES_PER_BATCH = 512
 VOXELS_PER_BATCH = 1 << 13
+WEIGHTS_PER_TASK = 1 << 25
 
 # What `segment` can say about a tile: each voxel's head, the mean winning score, all scores by head, and the
 # labelled voxels counted by label and prediction.
@@ -38,6 +40,8 @@ OUTPUTS = {"pred": "array<int>", "confidence": "double", "scores": "array<float>
 
 _MODEL = ("dataset_name", "channels", "heads", "weight", "fold")
 
+WeightSource = Callable[[tuple], np.ndarray]
+
 
 def newest_models(
     saves: DataFrame, params: DataFrame, runs: DataFrame, tag: str, by: Sequence[str], model: Model = Softmax()
@@ -53,7 +57,7 @@ def newest_models(
         .where(F.col("param_count") == model.param_count(F.col("channels").cast("long"), F.col("heads")))
     )
     models = checkpoints.with_vectors(checkpoints.newest_whole(candidates, params, by), params).drop("m", "v")
-    return broadcast_if_small(materialize(models, "models"), list_entries=F.col("param_count"))
+    return materialize(models, "models")
 
 
 def segment(
@@ -83,7 +87,7 @@ def validation_tiles(tiles: DataFrame, models: DataFrame) -> DataFrame:
     """The distinct tiles that at least one of the models validates on."""
     folds = models.groupBy("dataset_name").agg(F.collect_set("fold").alias("folds"))
     wanted = F.arrays_overlap("folds", F.array(F.lit(ALL), case_fold().cast("string")))
-    return distinct_tiles(tiles.join(folds, "dataset_name").where(wanted).drop("folds"))
+    return distinct_tiles(lookup_join(tiles, folds, ["dataset_name"], TILE_KEY).where(wanted).drop("folds"))
 
 
 def validate(tiles: DataFrame, models: DataFrame, model: Model = Softmax()) -> DataFrame:
@@ -96,26 +100,52 @@ def split_losses(tiles: DataFrame, models: DataFrame, keys: Sequence[str], model
 
     `tiles` are distinct and have no labels but valid ones.
     """
-    split = [*keys, "validates"]
+    split, weight_of = [*keys, "validates"], _shared_weights(models, keys)
 
     def add_up(rows: Iterator) -> Iterator[tuple]:
-        for group, logits in _logit_batches(rows, model, len(split)):
+        for group, logits in _logit_batches(rows, model, weight_of, len(split)):
             labels = np.concatenate([tile.seg for tile in group])
             sums = loss_sums(softmax(logits.compress(labels >= 0, axis=1)), labels[labels >= 0])
             yield from ((*group[0][: len(split)], head, *values) for head, values in enumerate(sums.T))
 
-    labelled = tiles.where("seg IS NOT NULL").select("dataset_name", "case_id", "channels", "intensity", "seg")
+    labelled = tiles.where("seg IS NOT NULL").select("dataset_name", *TILE_KEY, "channels", "intensity", "seg")
     paired = _with_models(labelled, models.select(*dict.fromkeys([*_MODEL, *keys])), ["dataset_name", "channels"])
     sums = map_partitions(paired, add_up, ", ".join(["head int", *(f"{name} double" for name in SUMS)]), split)
     return loss_from_sums(sums, split).select(*split, "voxels", "loss")
 
 
-def _with_models(rows: DataFrame, models: DataFrame, on: list[str]) -> DataFrame:
-    paired = rows.withColumn("case_fold", case_fold()).join(models, on)
+def _shared_weights(models: DataFrame, keys: Sequence[str]) -> WeightSource:
+    """A function for tasks that gives the weights for a row which starts with its model's `keys`.
+
+    Few weights are broadcast. Many are written to the shared folder, and each task reads those that it meets.
+    """
+    weights, width = models.select(*keys, "weight"), len(keys)
+    if is_small(weights, list_entries=F.size("weight")):
+        *names, vectors = weights.toArrow().columns
+        by_model = zip(zip(*(name.to_pylist() for name in names)), (vector.values.to_numpy() for vector in vectors))
+        shared = models.sparkSession.sparkContext.broadcast(dict(by_model))
+        return lambda row: shared.value[row[:width]]
+
+    uri, held = full_uri(models.sparkSession, write_scratch(weights, "weights")), {}
+
+    def read(row: tuple) -> np.ndarray:
+        if row[:width] not in held:
+            if sum(map(len, held.values())) > WEIGHTS_PER_TASK:
+                held.clear()
+            files, folder = task_file_system(uri)
+            named = [(key, "=", value) for key, value in zip(keys, row)]
+            held[row[:width]] = pq.read_table(folder, filesystem=files, filters=named)["weight"][0].values.to_numpy()
+        return held[row[:width]]
+
+    return read
+
+
+def _with_models(rows: DataFrame, models: DataFrame, on: list[str], spread_by: Sequence[str] = TILE_KEY) -> DataFrame:
+    paired = lookup_join(rows.withColumn("case_fold", case_fold()), models.drop("weight"), on, spread_by)
     return paired.withColumn("validates", validates_on()).drop("fold", "case_fold")
 
 
-def _logit_batches(tiles: Iterator, model: Model, width: int) -> Iterator[tuple[list, np.ndarray]]:
+def _logit_batches(tiles: Iterator, model: Model, weight_of: WeightSource, width: int) -> Iterator[tuple]:
     """Tiles that share their first `width` columns, and so their model, with the logits of all their voxels."""
     for batch in batched(tiles, TILES_PER_BATCH):
         by_model = defaultdict(list)
@@ -123,7 +153,7 @@ def _logit_batches(tiles: Iterator, model: Model, width: int) -> Iterator[tuple[
             by_model[tile[:width]].append(tile)
         for group in by_model.values():
             voxels = np.concatenate([tile.intensity.reshape(tile.channels, -1) for tile in group], 1, dtype=np.float64)
-            yield group, model.forward(group[0].weight, voxels[:, None, None, None], group[0].heads)[0]
+            yield group, model.forward(weight_of(group[0]), voxels[:, None, None, None], group[0].heads)[0]
 
 
 def _labels_of(tile) -> np.ndarray:
@@ -134,10 +164,10 @@ def _by_tile(
     tiles: DataFrame, models: DataFrame, keys: Sequence[str], model: Model, outputs: Sequence[str], carry: Sequence[str]
 ) -> DataFrame:
     """Every window would give a voxel the same scores, so each tile is scored once, where it lies."""
-    keep = [*keys, "dataset_name", "case_id", *BOX, *carry]
+    keep, weight_of = [*keys, "dataset_name", "case_id", *BOX, *carry], _shared_weights(models, keys)
 
     def predict(rows: Iterator) -> Iterator[tuple]:
-        for group, logits in _logit_batches(rows, model, len(keys)):
+        for group, logits in _logit_batches(rows, model, weight_of, len(keys)):
             bounds = np.cumsum([0, *(tile.dz * tile.dy * tile.dx for tile in group)])
             cuts = list(map(slice, bounds[:-1].tolist(), bounds[1:].tolist()))
             pred = winning_head(logits, LOGIT_TOLERANCE)
@@ -163,9 +193,10 @@ def _by_window(
 ) -> DataFrame:
     """Score half-overlapping windows and blend them, first within each area and then across areas."""
     on, keep = ["dataset_name", "channels", "patch_size"], [*keys, "dataset_name", "case_id"]
-    areas = window_areas(tiles.join(models.select(on).distinct(), ["dataset_name", "channels"]))
-    paired = _with_models(areas, models, on).where("validates")
-    partial = map_rows(paired, lambda area: _score_area(area, model), blend_schema(["sums"]), keep)
+    areas = window_areas(lookup_join(tiles, models.select(on).distinct(), ["dataset_name", "channels"], TILE_KEY))
+    paired = _with_models(areas, models, on, ["case_id", *BLOCK_ORIGIN]).where("validates")
+    weight_of = _shared_weights(models, keys)
+    partial = map_rows(paired, lambda area: _score_area(area, model, weight_of(area)), blend_schema(["sums"]), keep)
 
     fields, derived = ["pred"], {}
     if "confidence" in outputs:
@@ -189,14 +220,14 @@ def _with_stored(blended: DataFrame, tiles: DataFrame, outputs: Sequence[str], c
     return map_rows(paired, count, f"confusion {CONFUSION_TYPE}", paired.drop("seg").columns)
 
 
-def _score_area(area, model: Model) -> Iterator[tuple]:
+def _score_area(area, model: Model, weight: np.ndarray) -> Iterator[tuple]:
     windows = AreaWindows(area)
     weights = gaussian_weights(windows.extent)
     blend = Blend.empty(windows.origin, area.heads, windows.present.shape)
     per_batch = max(VOXELS_PER_BATCH // weights.size, 1)
     for first in range(0, len(windows.offsets), per_batch):
         offsets = windows.offsets[first : first + per_batch]
-        logits, _ = model.forward(area.weight, windows.stack(windows.image, offsets), area.heads)
+        logits, _ = model.forward(weight, windows.stack(windows.image, offsets), area.heads)
         scores = softmax(logits).reshape(area.heads, -1, *windows.extent)
         for number, (start, end) in enumerate(zip(offsets.tolist(), (offsets + windows.extent).tolist())):
             blend.add((..., *map(slice, start, end)), scores[:, number], weights)

@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voxelmill.cluster import broadcast_if_small, materialize, task_slots
+from voxelmill.cluster import broadcast_if_small, is_small, materialize, sieve, task_slots
 from voxelmill.functions.geometry import (
     BLOCK,
     BLOCK_ORIGIN,
@@ -31,9 +31,9 @@ from voxelmill.functions.kernels import map_rows
 from voxelmill.functions.scalars import random_below
 from voxelmill.functions.volumes import UNLABELLED, paste, region
 from voxelmill.operators.groups import hash_bucket, with_offsets
-from voxelmill.operators.tiles import labels_from, sound_tiles
+from voxelmill.operators.tiles import around_cases, labels_from, sound_tiles
 
-# One slot in three is centred on foreground, so that small structures are seen at all.
+# A third of each batch, and at least one patch, is centred on foreground, so that small structures are seen at all.
 FOREGROUND_EVERY = 3
 
 _PAGE = math.prod(TILE)
@@ -70,10 +70,10 @@ class PatchCutter:
     ) -> DataFrame:
         """One patch per draw: case_id, the `keys` and `carry` columns, forced, centre, origin, intensity and seg.
 
-        `draws` has the columns of `case_census`, a patch_size, a seed and a slot; `keys` tell a case's draws
-        apart. A patch is moved to lie inside the image, and padded with zeros and label -1 where there are no
-        voxels. If very many draws may hit one place, more `shards` spread them over that many tasks. With
-        `as_bytes`, intensity and seg are raw float32 and int32 instead of lists.
+        `draws` has the columns of `case_census`, a patch_size, a seed, and a slot among the batch's `slots`; `keys`
+        tell a case's draws apart. A patch is moved to lie inside the image, and padded with zeros and label -1
+        where there are no voxels. If very many draws may hit one place, more `shards` spread them over that many
+        tasks. With `as_bytes`, intensity and seg are raw float32 and int32 instead of lists.
         """
         areas = materialize(_areas(self._centre_tiles(draws, keys), [*keys, *carry], shards), "patch_areas")
         ready = self._tiles_in_reach(areas).join(areas.hint("merge"), list(_AREA))
@@ -85,8 +85,9 @@ class PatchCutter:
 
     def _centre_tiles(self, draws: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add the box of the tile that holds each draw's centre, and the centre's `rank` among its candidates."""
+        forced_slots = f"greatest(1, round(slots / {FOREGROUND_EVERY}))"
         return (
-            draws.withColumn("forced", F.expr(f"slot % {FOREGROUND_EVERY} = 0 AND foreground > 0"))
+            draws.withColumn("forced", F.expr(f"slot < {forced_slots} AND foreground > 0"))
             .withColumn("number", random_below(F.expr("IF(forced, foreground, voxels)"), "seed", "case_id", *keys))
             .withColumn("page", F.expr(f"number div {_PAGE}"))
             .join(self._ranges, ["case_id", "forced", "page"])
@@ -97,8 +98,13 @@ class PatchCutter:
     def _tiles_in_reach(self, areas: DataFrame) -> DataFrame:
         blocks = "sequence(low[{i}] - low[{i}] % {size}, high[{i}] - 1, {size})"
         wanted = explode_axes(areas.select(*_AREA, "low", "high"), blocks, "b{a}", size=BLOCK)
+        tiles, block = around_cases(self._tiles, areas), ["case_id", *BLOCK_ORIGIN]
+        if is_small(wanted, list_entries=F.lit(12)):
+            wanted = F.broadcast(wanted)
+        else:
+            tiles, wanted = sieve(tiles, wanted, block)[0], wanted.hint("merge")
         return (
-            self._tiles.join(broadcast_if_small(wanted, list_entries=F.lit(12)), ["case_id", *BLOCK_ORIGIN])
+            tiles.join(wanted, block)
             .where(" AND ".join(per_axis("{a}0 >= low[{i}] AND {a}0 < high[{i}]")))
             .groupBy(*_AREA)
             .agg(F.max("channels").alias("channels"), F.collect_set(F.struct(*BOX, "intensity", "seg")).alias("tiles"))
@@ -141,6 +147,6 @@ def extract_patches(tiles: DataFrame, plans: DataFrame, slots: int = FOREGROUND_
     draws = (
         case_census(census)
         .join(plans.select("dataset_name", "patch_size"), "dataset_name")
-        .selectExpr("*", f"{seed} AS seed", f"explode(sequence(0, {slots - 1})) AS slot")
+        .selectExpr("*", f"{seed} AS seed", f"{slots} AS slots", f"explode(sequence(0, {slots - 1})) AS slot")
     )
     return PatchCutter(tiles, census).cut(draws, ["slot"], carry=["dataset_name"])

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from voxelmill.cluster import lookup_join, sieve
 from voxelmill.functions.geometry import BOX, ORIGIN, per_axis, volume
 from voxelmill.functions.scalars import all_finite, first_that_applies
 
 TILE_KEY = ("case_id", *ORIGIN)
+MAX_LISTED_CASES = 10_000
 
 
 def tile_problem() -> Column:
@@ -31,6 +33,24 @@ def distinct_tiles(tiles: DataFrame) -> DataFrame:
     return tiles.dropDuplicates(list(TILE_KEY))
 
 
+def without_copies(stored: DataFrame) -> DataFrame:
+    """`distinct_tiles` of a stored table. The repeated keys are found first, and only their images are shuffled."""
+    repeated = stored.groupBy(*TILE_KEY).count().where("count > 1")
+    suspects, unique = sieve(stored, repeated, TILE_KEY)
+    return unique.unionByName(distinct_tiles(suspects))
+
+
+def around_cases(tiles: DataFrame, cases: DataFrame) -> DataFrame:
+    """The tiles of the given cases, and perhaps a few others.
+
+    A short list of cases goes to the scan, which skips the rest of a store that is sorted by case.
+    """
+    listed = cases.select("case_id").dropna().distinct().take(MAX_LISTED_CASES + 1)
+    if len(listed) > MAX_LISTED_CASES:
+        return sieve(tiles, cases, ["case_id"])[0]
+    return tiles.where(f"case_id IN ({', '.join(f'{case.case_id}L' for case in listed)})" if listed else "false")
+
+
 def labels_from(lowest: int | str) -> Column:
     """How many of a tile's voxels have a label of at least `lowest`, a number or a column's name."""
     return F.expr(f"CASE WHEN array_max(seg) >= {lowest} THEN size(filter(seg, l -> l >= {lowest})) ELSE 0 END")
@@ -42,12 +62,9 @@ def model_tiles(tiles: DataFrame, datasets: DataFrame) -> DataFrame:
     Their labelled voxels are the *valid* voxels, the only ones that training and scoring count.
     """
     declared = "IF(array_max(seg) >= heads, transform(seg, l -> IF(l < heads, l, -1)), seg)"
-    return (
-        sound_tiles(tiles)
-        .join(datasets.select("dataset_name", "channels", "heads"), ["dataset_name", "channels"])
-        .withColumn("seg", F.expr(declared))
-        .drop("heads")
-    )
+    shapes = datasets.select("dataset_name", "channels", "heads")
+    readable = lookup_join(sound_tiles(tiles), shapes, ["dataset_name", "channels"], TILE_KEY)
+    return readable.withColumn("seg", F.expr(declared)).drop("heads")
 
 
 def stored_cases(tiles: DataFrame) -> DataFrame:
@@ -68,7 +85,7 @@ def case_totals(tiles: DataFrame) -> DataFrame:
 def inspect_tiles(tiles: DataFrame, datasets: DataFrame) -> DataFrame:
     """One small row of findings per distinct tile, so that the images need be read only once."""
     expected = datasets.select("dataset_name", F.col("channels").alias("dataset_channels"), "heads")
-    findings = tiles.join(expected, "dataset_name", "left").select(
+    findings = lookup_join(tiles, expected, ["dataset_name"], TILE_KEY, "left").select(
         "dataset_name",
         "case_id",
         *BOX,

@@ -28,7 +28,7 @@ def catalog_folders(spark: SparkSession, root: str, out: str | None = None) -> D
 
     Writes `catalog`, and the files and configurations left out of it to `quarantine/dataset_files`.
     """
-    files = catalog.read_dataset_folders(spark, root)
+    files = materialize(catalog.read_dataset_folders(spark, root), "dataset_files")
     written = {"catalog": catalog.build_catalog(files), "quarantine/dataset_files": catalog.rejected_entries(files)}
     return Workspace(spark, out).publish_all(written)[0]
 
@@ -45,9 +45,11 @@ def scan_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _unpack_into(workspace: Workspace, files: DataFrame, verdicts: DataFrame) -> None:
+    # Cases are brought into order while they are still compressed, so each stored file covers a narrow range of them.
+    in_order = case_files.current_files(files, verdicts).repartitionByRange("dataset_name", "case_id")
     side_by_side(
         workspace.spark,
-        lambda: workspace.tiles.write(case_files.file_tiles(case_files.current_files(files, verdicts))),
+        lambda: workspace.tiles.write(case_files.file_tiles(in_order)),
         lambda: workspace.publish("quarantine/case_files", case_files.bad_files(verdicts)),
     )
 

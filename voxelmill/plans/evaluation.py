@@ -5,14 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from voxelmill.operators import bootstrap, components, evaluation, surfaces
-from voxelmill.operators.tiles import stored_cases
+from voxelmill.operators.tiles import around_cases, stored_cases
 from voxelmill.plans.launches import resolved_runs
 from voxelmill.sources.tables import Tables
 from voxelmill.sources.workspace import Workspace
 
 
+def _exported_masks(tables: Tables) -> DataFrame:
+    return evaluation.labelled_masks(around_cases(tables["case_tiles"], tables["predicted_tiles"]))
+
+
 def _compared(tables: Tables) -> DataFrame:
-    return evaluation.with_masks(tables["predicted_tiles"], evaluation.labelled_masks(tables["case_tiles"]))
+    return evaluation.with_masks(tables["predicted_tiles"], _exported_masks(tables))
 
 
 def _case_metrics(tables: Tables) -> DataFrame:
@@ -83,5 +87,5 @@ def keep_largest_component(spark: SparkSession, data_dir: str, out: str | None =
     tables = Tables(spark, data_dir)
     cleaned, tallies = components.Components(tables["predicted_tiles"], by_label=False).keep_largest()
     cleaned = Workspace(spark, out).publish("cleaned_tiles", cleaned)
-    change = components.foreground_dice_change(cleaned, evaluation.labelled_masks(tables["case_tiles"]))
+    change = components.foreground_dice_change(cleaned, _exported_masks(tables))
     return tallies.join(change, list(evaluation.EXPORT), "left")

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voxelmill.cluster import side_by_side
+from voxelmill.cluster import materialize, side_by_side
 from voxelmill.functions.geometry import image_size
 from voxelmill.functions.scalars import dice, finite_or_null
 from voxelmill.models import ConvNet, Model, Softmax
-from voxelmill.operators import ensembles, evaluation, inference, stitching
+from voxelmill.operators import ensembles, evaluation, inference, networks, stitching
 from voxelmill.operators.evaluation import EXPORT
 from voxelmill.operators.folds import ALL
 from voxelmill.operators.launches import with_plan
@@ -55,41 +55,45 @@ def _export_and_score(tables: Tables, models: DataFrame, model: Model, workspace
     return counts.withColumn("dice", dice()).join(sources, ["run_id", "tag"])
 
 
-def _validate_final(
-    tables: Tables, runs: DataFrame, checkpoints: tuple[DataFrame, DataFrame], model: Model, workspace: Workspace
-) -> DataFrame:
-    models = inference.newest_models(*checkpoints, runs, "final", TRAINING, model)
-    unfinished = runs.select(*TRAINING).dropna().distinct().join(models, list(TRAINING), "left_anti")
-    metrics, _ = side_by_side(
-        tables.spark,
-        lambda: _export_and_score(tables, models, model, workspace),
-        lambda: workspace.publish("not_finished", unfinished),
-    )
-    return metrics
-
-
 def validate_only(spark: SparkSession, data_dir: str, out: str | None = None, model: Model = Softmax()) -> DataFrame:
     """Validate finished trainings without training: segment, export and score each one's validation cases.
 
     Each dataset, configuration and fold uses its newest fitting final checkpoint; those without one are
     listed in `not_finished`. Checkpoints are only read.
     """
-    tables = Tables(spark, data_dir)
-    metrics = _validate_final(tables, _runs_for(tables, model), tables.checkpoints, model, Workspace(spark, out))
+    tables, workspace = Tables(spark, data_dir), Workspace(spark, out)
+    runs = _runs_for(tables, model)
+    models = inference.newest_models(*tables.checkpoints, runs, "final", TRAINING, model)
+    unfinished = runs.select(*TRAINING).dropna().distinct().join(models, list(TRAINING), "left_anti")
+    metrics, _ = side_by_side(
+        spark,
+        lambda: _export_and_score(tables, models, model, workspace),
+        lambda: workspace.publish("not_finished", unfinished),
+    )
     return metrics.select("checkpoint_id", "run_id", "dataset_name", "case_id", "class_name", *evaluation.SCORES)
 
 
-def predict_planned_network(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """`validate_only` for convolutional checkpoints: those in the tables and those trained into `out`.
+def predict_planned_network(
+    spark: SparkSession, data_dir: str, out: str | None = None, save_probabilities: bool = False
+) -> DataFrame:
+    """Segment all cases of each plan's dataset with its newest final network in the store of conv networks.
 
-    Cases are scored over half-overlapping windows of the run's patch size, blended and exported.
+    Cases are scored over half-overlapping windows of the plan's patch size and blended. The tiles go to
+    `network_segmentations`, on request with their scores. Saves that cannot be used go to `quarantine/network_saves`.
     """
-    tables, workspace, model = Tables(spark, data_dir), Workspace(spark, out), ConvNet()
-    submitted = _runs_for(tables, model)
-    trained_here = workspace.runs.read().select(submitted.columns).join(submitted, "run_id", "left_anti")
-    checkpoints = workspace.checkpoints.on_top_of(*tables.checkpoints)
-    metrics = _validate_final(tables, submitted.unionByName(trained_here), checkpoints, model, workspace)
-    return metrics.select("run_id", *TRAINING, "case_id", "class_name", *evaluation.SCORES)
+    tables, workspace = Tables(spark, data_dir), Workspace(spark, out)
+    layers = tables["network_layers"]
+    saves = materialize(networks.check_saves(tables["network_saves"], layers, tables.plans, tables.datasets), "saves")
+    models = networks.newest_networks(saves, layers, "final")
+    models = materialize(models.withColumn("save_probabilities", F.lit(save_probabilities)), "networks")
+    keys, outputs = ["network_id", "configuration"], ["pred", "confidence", "scores"]
+    tiles = inference.segment(sound_tiles(tables["case_tiles"]), models, keys, ConvNet(), outputs)
+
+    layout = {"partition_by": ["network_id"], "sort_by": TILE_KEY}
+    store = workspace.table("network_segmentations", tiles.schema, ["network_id", "case_id"], **layout)
+    unusable = saves.where("reason IS NOT NULL").select(*tables["network_saves"].columns, "reason")
+    side_by_side(spark, lambda: store.write(tiles), lambda: workspace.publish("quarantine/network_saves", unusable))
+    return store.read_last_write().select("network_id", "dataset_name", "configuration", *TILE_KEY, *outputs[:2])
 
 
 def validate_best(spark: SparkSession, data_dir: str, out: str | None = None, model: Model = Softmax()) -> DataFrame:
@@ -164,4 +168,4 @@ def find_best_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide per dataset whether the 2d model, the 3d model or their ensemble segments best."""
     tables = Tables(spark, data_dir)
     windows, runs, tiles = tables["window_scores"], tables["training_runs"], tables["case_tiles"]
-    return ensembles.compare_candidates(windows, runs, tiles, tables.datasets)
+    return ensembles.compare_candidates(windows, runs, tiles, tables.datasets).drop("pooled_dice")

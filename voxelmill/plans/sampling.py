@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from voxelmill.cluster import lookup_join
 from voxelmill.operators import patches, sampling, windows
-from voxelmill.operators.tiles import sound_tiles, stored_cases
+from voxelmill.operators.tiles import TILE_KEY, sound_tiles, stored_cases
 from voxelmill.plans.launches import resolved_runs
 from voxelmill.sources.catalog import DEFAULT_PLANS, plan_named
 from voxelmill.sources.tables import Tables
@@ -34,4 +35,5 @@ def sliding_windows(
     """Cover every case with half-overlapping windows of the plan's patch size."""
     tables = Tables(spark, data_dir)
     patch_sizes = plan_named(tables.plans, plans_name, configuration).select("dataset_name", "patch_size")
-    return windows.sliding_windows(sound_tiles(tables["case_tiles"]).join(patch_sizes, "dataset_name"))
+    planned = lookup_join(sound_tiles(tables["case_tiles"]), patch_sizes, ["dataset_name"], TILE_KEY)
+    return windows.sliding_windows(planned)

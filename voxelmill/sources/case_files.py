@@ -15,7 +15,7 @@ from voxelmill.cluster import broadcast_if_small, materialize
 from voxelmill.functions.geometry import BOX_SCHEMA, TILE, voxel_position
 from voxelmill.functions.kernels import map_rows
 from voxelmill.functions.volumes import grid_cells
-from voxelmill.sources.catalog import files_under
+from voxelmill.sources.folders import files_under
 
 FILE = ("case_id", "dataset_name", "file_id")
 
@@ -31,7 +31,7 @@ def read_case_folders(spark: SparkSession, root: str) -> DataFrame:
 
     A case's id is a hash of its dataset and file name, so a file of the same name is another version of it.
     """
-    return files_under(spark, root, "*.npz").selectExpr(
+    return files_under(spark, root, ".npz").selectExpr(
         "xxhash64(file_path) >>> 1 AS file_id",
         "xxhash64(substring_index(file_path, '/', 1), substring_index(file_path, '/', -1)) >>> 1 AS case_id",
         "substring_index(file_path, '/', 1) AS dataset_name",

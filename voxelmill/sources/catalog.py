@@ -9,32 +9,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voxelmill.cluster import hadoop_path
+from voxelmill.sources.folders import files_under
 
 DEFAULT_PLANS = "basePlans"
 
+_MISPLACED = "size(split(file_path, '/')) != 2"
 _DESCRIPTION_SCHEMA = "struct<channel_names: map<string, variant>, labels: map<string, variant>>"
 _PLANS_SCHEMA = "struct<configurations: map<string, struct<patch_size: variant, architecture: string>>>"
 
 
-def files_under(spark: SparkSession, root: str, pattern: str) -> DataFrame:
-    """The file_path below `root`, the `content` and modified_at of all files whose name fits the pattern."""
-    files, folder = hadoop_path(spark, root)
-    prefix = files.makeQualified(folder).toString().rstrip("/") + "/"
-    return (
-        spark.read.format("binaryFile")
-        .load(root, recursiveFileLookup=True, pathGlobFilter=pattern)
-        .selectExpr(
-            f"substr(path, {len(prefix) + 1}) AS file_path",
-            "content",
-            "convert_timezone('UTC', modificationTime) AS modified_at",
-        )
-    )
-
-
 def read_dataset_folders(spark: SparkSession, root: str) -> DataFrame:
-    """Read `<root>/<folder>/<name>.json` into rows like those of the `dataset_files` table."""
-    files = files_under(spark, root, "*.json").where("size(split(file_path, '/')) = 2")
+    """Read all JSON files under `root` into rows like those of the `dataset_files` table."""
+    files = files_under(spark, root, ".json")
     return files.selectExpr("file_path", "try_validate_utf8(string(content)) AS file_text", "modified_at")
 
 
@@ -141,7 +127,9 @@ def _descriptions(files: DataFrame) -> DataFrame:
         "size(channel_names) AS channels",
         "try_add(array_max(flatten(labels.members)), 1) AS heads",
         "filter(labels, label -> label.class_name != 'background') AS classes",
-        """CASE WHEN dataset_name NOT RLIKE '(?s)^Dataset[0-9]{3}_.' THEN 'bad_folder_name'
+        f"""CASE
+                WHEN {_MISPLACED} THEN 'misplaced_file'
+                WHEN dataset_name NOT RLIKE '(?s)^Dataset[0-9]{{3}}_.' THEN 'bad_folder_name'
                 WHEN NOT is_json THEN 'invalid_json'
                 WHEN (size(channel_names) > 0) IS NOT TRUE THEN 'no_channels'
                 WHEN (size(labels) > 0) IS NOT TRUE THEN 'no_labels'
@@ -162,7 +150,9 @@ def _configurations(files: DataFrame) -> DataFrame:
             "configuration",
             "patch_size",
             "plan.architecture",
-            """CASE WHEN NOT is_json THEN 'invalid_json'
+            f"""CASE
+                    WHEN {_MISPLACED} THEN 'misplaced_file'
+                    WHEN NOT is_json THEN 'invalid_json'
                     WHEN configuration IS NULL THEN 'no_configurations'
                     WHEN (size(patch_size) = 3 AND forall(patch_size, n -> n > 0)) IS NOT TRUE
                     THEN 'bad_patch_size'

@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voxelmill.cluster import materialize, salted_join
 from voxelmill.operators import checkpoints
+from voxelmill.sources.schemas import SCHEMAS
 from voxelmill.sources.store import Store
-from voxelmill.sources.tables import SCHEMAS
 
 SAVE_SCHEMA = f"{SCHEMAS['checkpoint_saves']}, ema_fg_dice double, best_ema double"
 PARAM_SCHEMA = "checkpoint_id bigint, param_no int, weight double, m double, v double"
 
 
 class CheckpointStore:
-    """Its two tables extend `checkpoint_saves` and `checkpoint_params`, so the same operators read both."""
+    """Its two tables extend `checkpoint_saves` and `checkpoint_params`, so the same operators read both.
+
+    An entry of the list without a checkpoint_id records that its run and tag were dropped at that time.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._saves = Store(spark, f"{path}/saves", SAVE_SCHEMA)
@@ -25,6 +28,10 @@ class CheckpointStore:
         self._params.write(params)
         self._saves.write(saves)
 
+    def drop(self, tags: DataFrame) -> None:
+        """List each run_id and tag as dropped at `saved_at`. Its saves until then can no longer be loaded."""
+        self._saves.write(tags.select("run_id", "tag", "saved_at"))
+
     def save(self, saves: DataFrame, params: DataFrame) -> DataFrame:
         """Save the whole checkpoints that the store does not have yet, and return those that it refuses.
 
@@ -45,22 +52,25 @@ class CheckpointStore:
 
     def on_top_of(self, saves: DataFrame, params: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The saves and params of this store and of another, whose saves it supersedes by run and tag."""
-        own = self.retained()
-        older = saves.join(own, ["run_id", "tag"], "left_anti")
-        return own.unionByName(older, allowMissingColumns=True), self.params().unionByName(params)
+        older = saves.join(self.history(), ["run_id", "tag"], "left_anti")
+        return self.saves().unionByName(older, allowMissingColumns=True), self.params().unionByName(params)
 
     def saves(self) -> DataFrame:
-        """The newest save of each run and tag."""
-        return checkpoints.newest(self._saves.read())
+        """The newest save of each run and tag, unless that has been dropped since."""
+        return checkpoints.newest(self.history()).where("checkpoint_id IS NOT NULL")
 
-    def retained(self) -> DataFrame:
-        """`saves` without the latest save of runs that have a final one."""
-        return checkpoints.retain(self._saves.read()).drop("superseded")
+    def history(self) -> DataFrame:
+        """Every save and drop that was ever listed."""
+        return self._saves.read()
 
     def params(self) -> DataFrame:
         """All parameter rows. A save that stopped midway and was repeated leaves copies."""
         return self._params.read()
 
+    def listed_params(self) -> DataFrame:
+        """The parameter rows of `saves`."""
+        return salted_join(self.params(), self.saves(), ["checkpoint_id"], ["param_no"], "left_semi")
+
     def load(self) -> DataFrame:
         """One row per run, tag and parameter of `saves`."""
         return self.saves().join(self.params().distinct(), "checkpoint_id")

@@ -12,8 +12,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voxelmill.cluster import full_uri, task_file_system, task_slots
-from voxelmill.functions.geometry import BOX, BOX_SCHEMA, ORIGIN, TILE, axis_columns
+from voxelmill.cluster import full_uri, lookup_join, task_file_system, task_slots
+from voxelmill.functions.geometry import BOX, BOX_SCHEMA, ORIGIN, TILE, axis_columns, volume
 from voxelmill.functions.kernels import map_partitions, map_rows
 from voxelmill.functions.volumes import grid_cells
 from voxelmill.operators.evaluation import CONFUSION_TYPE, EXPORT
@@ -30,13 +30,15 @@ FILE_EXTENT = (128, 256, 256)
 class Segmentations(Store):
     """Rows like those of `predicted_tiles`. Exporting a run, tag and case again replaces all its tiles.
 
+    They are stored by run and tag, so reading one export scans no other.
+
     A voxel without a prediction has pred -1 and NaN for scores. Scores, by head and then voxel, are either in
     the column `scores` or in the compressed npz file that `scores_file` names. A validation also keeps each
     tile's `confusion`, so that it can be scored without reading the images again.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, f"{path}/tiles", SCHEMA, EXPORT)
+        super().__init__(spark, f"{path}/tiles", SCHEMA, EXPORT, ["run_id", "tag"], sort_by=["case_id", *ORIGIN])
         self._scores_folder = full_uri(spark, f"{path}/scores")
 
     def write_with_score_files(self, blocks: DataFrame) -> None:
@@ -60,6 +62,18 @@ class Segmentations(Store):
         by_file = files.repartition(*EXPORT, "part").sortWithinPartitions(*EXPORT, "part", *ORIGIN)
         self.write(map_partitions(by_file, export, f"{BOX_SCHEMA}, pred array<int>, scores_file string", EXPORT))
 
+    def read_scores(self) -> DataFrame:
+        """Each run's exported scores as rows like those of `window_scores`, from wherever they are kept.
+
+        Of a case that a run has scored under several tags, final is taken, or else the first by name.
+        """
+        scored = self.read().where("scores IS NOT NULL OR scores_file IS NOT NULL")
+        preferred = scored.groupBy("run_id", "case_id").agg(F.expr("min(struct(tag != 'final', tag)).tag").alias("tag"))
+        columns = *EXPORT, *BOX, F.col("scores").cast("array<float>")
+        boxes = scored.where("scores IS NOT NULL").select(*columns).union(self.read_score_files().select(*columns))
+        heads = (F.size("scores") / volume()).cast("int")
+        return lookup_join(boxes, preferred, EXPORT, ORIGIN, "left_semi").withColumn("heads", heads)
+
     def read_score_files(self) -> DataFrame:
         """One row per block of the npz files: its box, its `scores`, and each voxel's highest as `score`."""
         folder = self._scores_folder

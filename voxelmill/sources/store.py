@@ -1,7 +1,7 @@
 """Parquet output that can be rewritten safely.
 
 Every write goes to a folder of its own, which counts only once a marker file is in it. A job that stops
-midway therefore leaves the table as it was, and nothing that a reader may be using is ever deleted.
+midway therefore leaves the table as it was.
 """
 
 from __future__ import annotations
@@ -9,26 +9,29 @@ from __future__ import annotations
 import json
 import posixpath
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Sequence
-from contextlib import closing
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from voxelmill.cluster import PARQUET_OPTIONS, broadcast_if_small, hadoop_path, salted_join
+from voxelmill.cluster import PARQUET_OPTIONS, broadcast_if_small, hadoop_path, read_text, salted_join, write_text
 
 _LAYOUT = "_layout.json"
 _MARKER = "_COMMITTED"
 _VERSION_DIGITS = 8
 
+MERGED_AT_ONCE = 8
+
 
 class Store:
     """A table at `path` in which written rows replace all earlier rows with the same `key`.
 
     Without a key, rows are only ever added. A write costs as much as the rows written, and reading hides the
-    replaced ones. Several jobs may write different keys at the same time.
+    replaced ones. Several jobs may write different keys at the same time. Each file is sorted by `sort_by`, so
+    that a filter on those columns skips most of it.
     """
 
     def __init__(
@@ -38,6 +41,7 @@ class Store:
         schema: StructType | str,
         key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
         max_layers: int = 32,
     ):
         self.spark = spark
@@ -45,8 +49,11 @@ class Store:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
         self.key = list(key)
         self.partition_by = list(partition_by)
+        self.sort_by = list(sort_by)
         self.max_layers = max_layers
         self._last_written: str | None = None
+        self._own_layers: dict[int, list[str]] = defaultdict(list)
+        self._retired: dict[int, list[str]] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Store:
@@ -54,14 +61,24 @@ class Store:
         layers = cls(spark, path, StructType())._layers()
         if not layers:
             raise FileNotFoundError(f"nothing has been written to {path}")
-        files, recorded = hadoop_path(spark, f"{layers[-1]}/{_LAYOUT}")
-        with closing(files.open(recorded)) as source:
-            layout = json.loads(source.readAllBytes())
+        layout = json.loads(read_text(spark, f"{layers[-1]}/{_LAYOUT}"))
         return cls(spark, path, StructType.fromJson(layout.pop("schema")), **layout)
 
     def write(self, rows: DataFrame) -> None:
-        """Add `rows`, replacing those with their keys."""
-        self._commit(rows, _next_version(self._layers()), "part")
+        """Add `rows`, replacing those with their keys.
+
+        A job that writes often merges its own folders as it goes, and those again, so that n writes leave on the
+        order of log n. A stop during a merge can leave copies in a table without a key.
+        """
+        level = 0
+        while len(self._own_layers[level]) == MERGED_AT_ONCE:
+            self._merge(level)
+            level += 1
+        self._own_layers[0].append(self._commit(rows, _next_version(self._layers()), "part"))
+
+    def erase(self, keys: DataFrame) -> None:
+        """Take the rows with these keys out of the table."""
+        self._commit(keys.select(self.key).distinct(), _next_version(self._layers()), "erased")
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
@@ -86,7 +103,7 @@ class Store:
         return bool(self._layers())
 
     def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not change the DataFrame."""
+        """The table as it is now. Later writes do not change the DataFrame, but after two merges it is unreadable."""
         return self._current(self._scan)
 
     def read_matching(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -100,11 +117,13 @@ class Store:
         """Rows that include all that this job wrote last, without reading the rest if it can be helped."""
         return self._scan([self._last_written or self._layers()[-1]]).select(self.schema.names)
 
-    def _current(self, scan: Callable[[list[str]], DataFrame]) -> DataFrame:
-        layers = self._layers()
-        if not layers:
+    def _current(self, scan: Callable[[list[str]], DataFrame], of_layers: Sequence[str] = ()) -> DataFrame:
+        """The rows, of all layers or just some, that no later layer replaces."""
+        layers = [layer for layer in self._layers() if not of_layers or layer >= of_layers[0]]
+        holding_rows = of_layers or [layer for layer in layers if "-erased-" not in posixpath.basename(layer)]
+        if not holding_rows:
             return self.spark.range(0).select().to(self.schema)
-        rows = scan(layers)
+        rows = scan(holding_rows)
         if self.key and len(layers) > 1:
             rewritten = scan(layers[1:]).groupBy(self.key).agg(F.max("_version").alias("_newest"))
             rows = self._join(rows, rewritten, self.key, "left").where("_newest IS NULL OR _version = _newest")
@@ -125,15 +144,27 @@ class Store:
         scans = (reader.parquet(folder).selectExpr(*columns) for folder in folders)
         return reduce(DataFrame.union, scans).fillna("", self.partition_by)
 
-    def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
-        folder = f"{self.path}/{version:0{_VERSION_DIGITS}d}-{kind}-{uuid.uuid4().hex}"
-        rows.to(self.schema).write.options(**PARQUET_OPTIONS).partitionBy(self.partition_by).parquet(folder)
-        layout = {"schema": self.schema.jsonValue(), "key": self.key, "partition_by": self.partition_by}
-        for name, content in ((_LAYOUT, json.dumps(layout)), (_MARKER, "")):
-            files, path = hadoop_path(self.spark, f"{folder}/{name}")
-            with closing(files.create(path)) as sink:
-                sink.write(content.encode())
+    def _commit(self, rows: DataFrame, version: int, kind: str) -> str:
+        files, path = hadoop_path(self.spark, f"{self.path}/{version:0{_VERSION_DIGITS}d}-{kind}-{uuid.uuid4().hex}")
+        folder, rows = files.makeQualified(path).toString(), rows.to(self.schema)
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        rows.write.options(**PARQUET_OPTIONS).partitionBy(self.partition_by).parquet(folder)
+        layout = {"key": self.key, "partition_by": self.partition_by, "sort_by": self.sort_by}
+        write_text(self.spark, f"{folder}/{_LAYOUT}", json.dumps({"schema": self.schema.jsonValue()} | layout))
+        write_text(self.spark, f"{folder}/{_MARKER}", "")
         self._last_written = folder
+        return folder
+
+    def _merge(self, level: int) -> None:
+        """Replace folders that this object wrote by one. Their files stay until the next such merge, for readers."""
+        if live := sorted(set(self._own_layers[level]) & set(self._layers())):
+            merged = self._current(self._scan, live).hint("rebalance", *self.partition_by)
+            self._own_layers[level + 1].append(self._commit(merged, _next_version(self._layers()), "part"))
+        for own in [f"{folder}/{_MARKER}" for folder in live] + self._retired.get(level, []):
+            files, path = hadoop_path(self.spark, own)
+            files.delete(path, True)
+        self._retired[level] = self._own_layers.pop(level)
 
     def _layers(self) -> list[str]:
         """The committed folders in order, from the last that holds the whole table."""

@@ -1,4 +1,4 @@
-"""The input tables and their fixed schemas."""
+"""The tables that jobs read: input tables, or what a training has written."""
 
 from __future__ import annotations
 
@@ -6,47 +6,20 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voxelmill.cluster import BATCH_SIZES, checkpointed, set_defaults
-from voxelmill.functions.geometry import BOX_SCHEMA
+from voxelmill.cluster import BATCH_SIZES, checkpointed, hadoop_path, set_defaults
 from voxelmill.sources import catalog
-from voxelmill.sources.store import Store
+from voxelmill.sources.schemas import SCHEMAS
+from voxelmill.sources.workspace import Workspace
 
-SCHEMAS = {
-    "dataset_files": "file_path string, file_text string, modified_at timestamp_ntz",
-    "case_files": """
-        file_id bigint, case_id bigint, dataset_name string, modified_at timestamp_ntz, file_bytes binary""",
-    "case_tiles": f"""
-        case_id bigint, dataset_name string, {BOX_SCHEMA}, channels int, intensity array<float>,
-        seg array<int>""",
-    "training_runs": """
-        run_id bigint, dataset_ref string, plans_name string, configuration string, fold string,
-        num_epochs int, save_every int, num_gpus int, num_nodes int, device string, use_compressed boolean,
-        save_probabilities boolean, disable_checkpointing boolean, continue_training boolean,
-        validation_only boolean, val_best boolean, pretrained_tag string, submitted_at timestamp_ntz""",
-    "step_outputs": """
-        run_id bigint, attempt int, epoch int, phase string, worker int, batch_no int, loss double,
-        tp_hard array<bigint>, fp_hard array<bigint>, fn_hard array<bigint>, started_at timestamp_ntz,
-        ended_at timestamp_ntz, logged_at timestamp_ntz""",
-    "metric_log": """
-        entry_id bigint, run_id bigint, epoch int, metric string, class_no int, metric_value double,
-        logged_at timestamp_ntz""",
-    "checkpoint_saves": """
-        checkpoint_id bigint, run_id bigint, tag string, epoch int, step bigint, architecture string,
-        param_count int, saved_at timestamp_ntz""",
-    "checkpoint_params": "checkpoint_id bigint, param_no int, weight float, m float, v float",
-    "worker_gradients": "run_id bigint, step bigint, worker int, micro_batch int, param_no int, grad float",
-    "val_patches": """
-        run_id bigint, epoch int, worker int, batch_no int, slot int, case_id bigint, heads int,
-        seg array<int>, scores array<float>""",
-    "window_scores": f"run_id bigint, case_id bigint, {BOX_SCHEMA}, heads int, scores array<float>",
-    "predicted_tiles": f"run_id bigint, tag string, case_id bigint, {BOX_SCHEMA}, pred array<int>",
-}
+_DATASET_TABLES = ("dataset_files", "case_files", "case_tiles")
 
 
 class Tables:
     """A folder of input tables. Each is `<name>.parquet`: one file or a folder of them.
 
-    If cases have been unpacked or merged into the folder, that store takes the place of `case_tiles`.
+    If cases have been unpacked or merged into the folder, that store takes the place of `case_tiles`. The output
+    folder of a training serves as well: its runs, log, checkpoints, segmentations and scores stand in for the
+    tables of that kind, and its datasets are those of the folder that it was trained from.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -55,9 +28,22 @@ class Tables:
         self.folder = str(folder).rstrip("/")
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name == "case_tiles" and Store(self.spark, f"{self.folder}/{name}", SCHEMAS[name]).exists():
-            return Store.open(self.spark, f"{self.folder}/{name}").read().drop("file_id")
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        workspace, path = Workspace(self.spark, self.folder), f"{self.folder}/{name}.parquet"
+        if name == "case_tiles" and workspace.tiles.exists():
+            return workspace.tiles.read().drop("file_id")
+        files, table = hadoop_path(self.spark, path)
+        if not files.exists(table) and (source := workspace.source_folder()):
+            if name not in _DATASET_TABLES:
+                return workspace.as_input(name)
+            if hadoop_path(self.spark, source)[1] != files.makeQualified(table.getParent()):
+                return Tables(self.spark, source)[name]
+        return self.spark.read.schema(SCHEMAS[name]).parquet(path)
+
+    def training_workspace(self, out: str | None) -> Workspace:
+        """A workspace that remembers this folder, so that jobs can be pointed at the workspace alone."""
+        workspace = Workspace(self.spark, out)
+        workspace.note_source(Workspace(self.spark, self.folder).source_folder() or self.folder)
+        return workspace
 
     def stream(self, name: str, bytes_per_batch: int = 64 << 30) -> DataFrame:
         """The table as a stream of arriving files, taken in micro-batches of bounded size."""

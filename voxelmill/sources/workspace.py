@@ -6,20 +6,25 @@ from collections.abc import Sequence
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from voxelmill.cluster import new_folder, side_by_side
+from voxelmill.cluster import hadoop_path, new_folder, read_text, side_by_side, write_text
+from voxelmill.functions.geometry import ORIGIN
 from voxelmill.sources.checkpoint_store import CheckpointStore
+from voxelmill.sources.schemas import SCHEMAS
 from voxelmill.sources.segmentations import Segmentations
 from voxelmill.sources.store import Store
-from voxelmill.sources.tables import SCHEMAS
 
 RUN_SCHEMA = """
     run_id bigint, dataset_name string, channels int, heads int, fold string, plans_name string,
     configuration string, patch_size array<int>, save_probabilities boolean"""
 OUTCOME_SCHEMA = """
     action string, loaded_tag string, first_epoch int, status string, epochs_trained int, validated_tag string,
-    train_cases bigint, train_voxels bigint, val_cases bigint, val_voxels bigint"""
+    train_cases bigint, train_voxels bigint, val_cases bigint, val_voxels bigint,
+    num_epochs int, save_every int, workers int, disable_checkpointing boolean, submitted_at timestamp_ntz"""
+
+_SOURCE_NOTE = "_trained_from"
 
 
 class Workspace:
@@ -50,6 +55,44 @@ class Workspace:
         """`publish` several tables at the same time."""
         return side_by_side(self.spark, *(partial(self.publish, name, rows) for name, rows in tables.items()))
 
+    def note_source(self, folder: str) -> None:
+        """Record the folder of input tables that the runs here are trained from."""
+        files, path = hadoop_path(self.spark, folder)
+        write_text(self.spark, f"{self.root}/{_SOURCE_NOTE}", files.makeQualified(path).toString())
+
+    def source_folder(self) -> str | None:
+        return read_text(self.spark, f"{self.root}/{_SOURCE_NOTE}")
+
+    def as_input(self, name: str) -> DataFrame:
+        """What the trainings here have written, in the form of the input table of that name."""
+        match name:
+            case "training_runs":
+                renamed = self.runs.read().withColumnsRenamed({"dataset_name": "dataset_ref", "workers": "num_gpus"})
+                rows = renamed.selectExpr(
+                    "*",
+                    "1 AS num_nodes",
+                    "'cpu' AS device",
+                    "false AS use_compressed",
+                    "action = 'resume' AS continue_training",
+                    "action = 'validate' AS validation_only",
+                    "validated_tag <=> 'best' AS val_best",
+                    "IF(action = 'warm_start', loaded_tag, NULL) AS pretrained_tag",
+                )
+            case "metric_log":
+                entry = {"entry_id": F.xxhash64("run_id", "epoch", "metric", "class_no")}
+                rows = self.metric_log.read().withColumns(entry | {"class_no": F.nullifzero("class_no")})
+            case "checkpoint_saves":
+                rows = self.checkpoints.saves()
+            case "checkpoint_params":
+                return self.checkpoints.listed_params()
+            case "predicted_tiles":
+                rows = self.segmentations.read()
+            case "window_scores":
+                rows = self.segmentations.read_scores()
+            case _:
+                raise FileNotFoundError(f"trainings write no {name}, so {self.root} has none")
+        return rows.to(StructType.fromDDL(SCHEMAS[name]))
+
     @cached_property
     def runs(self) -> Store:
         """What became of each run's last launch."""
@@ -57,9 +100,9 @@ class Workspace:
 
     @cached_property
     def tiles(self) -> Store:
-        """Unpacked cases, divided by dataset. Writing a case replaces all its tiles."""
+        """Unpacked cases, divided by dataset and sorted by case. Writing a case replaces all its tiles."""
         schema = f"{SCHEMAS['case_tiles']}, file_id bigint"
-        return self.table("case_tiles", schema, ["case_id"], partition_by=["dataset_name"])
+        return self.table("case_tiles", schema, ["case_id"], partition_by=["dataset_name"], sort_by=["case_id", *ORIGIN])
 
     @cached_property
     def metric_log(self) -> Store:

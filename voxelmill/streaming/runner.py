@@ -6,11 +6,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voxelmill.cluster import staged
+from voxelmill.cluster import scratch_scope, set_defaults, staged
 from voxelmill.sources.workspace import Workspace
 
 Handler = Callable[[DataFrame, int], None]
 
+# Streams remember every key that they have seen, which is more than a heap should hold.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def follow(
     rows: DataFrame, workspace: Workspace, name: str, handle: Handler, every: str | None = None, stateful: bool = True
@@ -18,14 +26,21 @@ def follow(
     """Call `handle(batch, number)` with the new or changed rows of each micro-batch.
 
     After a stop, Spark delivers the unfinished batch again under the same number. A handler that passes
-    the number on to `Store.write_batch` thus loses and doubles nothing.
+    the number on to `Store.write_batch` thus loses and doubles nothing. What a handler materializes is removed
+    after its batch. State is kept in RocksDB unless the session names another store.
     """
+
+    def handle_and_tidy(batch: DataFrame, number: int) -> None:
+        with scratch_scope(workspace.spark):
+            handle(batch, number)
+
+    set_defaults(workspace.spark, STATE_ON_DISK)
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     query = (
         rows.writeStream.outputMode("update")
         .trigger(**trigger)
         .option("checkpointLocation", f"{workspace.root}/streams/{name}")
-        .foreachBatch(_through_shared_folder(workspace.spark, handle) if stateful else handle)
+        .foreachBatch(_through_shared_folder(workspace.spark, handle_and_tidy) if stateful else handle_and_tidy)
         .start()
     )
     query.awaitTermination()

@@ -131,7 +131,7 @@ def stream_validation_dice(
     predicted = first_arrivals(tables.stream("predicted_tiles"), [*EXPORT, *ORIGIN])
     # The images are read once, to tell which masks are sound; micro-batches then need only the masks.
     masks = materialize(evaluation.labelled_masks(tables["case_tiles"]).distinct(), "masks")
-    datasets, known_cases = tables.datasets, stored_cases(tables["case_tiles"])
+    datasets, known_cases = tables.datasets, materialize(stored_cases(tables["case_tiles"]), "cases")
     quarantine = workspace.table("quarantine/arriving_tiles", f"tag string, {_BAD_WINDOWS}")
     per_case = workspace.table("running_case_counts", _CASE_COUNTS, EXPORT)
     per_run = workspace.table("running_dice", _RUNNING_DICE, ["run_id", "tag"])

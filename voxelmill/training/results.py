@@ -30,11 +30,11 @@ class Results:
         """One row per run and parameter of its final checkpoint."""
         return self.workspace.checkpoints.load().where("tag = 'final'").join(self.runs, "run_id")
 
-    def final_models(self, model: Model = Softmax()) -> DataFrame:
-        """The final checkpoints as a models table."""
+    def models(self, model: Model = Softmax(), tag: str = "final") -> DataFrame:
+        """The runs' checkpoints of one tag as a models table."""
         store = self.workspace.checkpoints
         runs = self.runs.select("run_id", "dataset_name", "channels", "heads", "fold", "patch_size")
-        return inference.newest_models(store.saves(), store.params(), runs, "final", ["run_id"], model)
+        return inference.newest_models(store.saves(), store.params(), runs, tag, ["run_id"], model)
 
     def label_pairs(self, *by: str) -> DataFrame:
         """Counts of validated `voxels` with their run_id, dataset_name, `by` columns, label and pred."""
@@ -46,3 +46,8 @@ class Results:
         """tp, fp, fn, true_voxels and dice for each run_id, dataset_name, value of `by` and class."""
         counts = evaluation.class_counts(self.label_pairs(*by), datasets, ["run_id", "dataset_name", *by])
         return counts.withColumns({"true_voxels": F.expr("tp + fn"), "dice": dice()})
+
+    def with_pooled_dice(self, datasets: DataFrame) -> DataFrame:
+        """`runs` with the `dice` of each one's validation, on the counts of all classes together."""
+        counts = self.class_scores(datasets).groupBy("run_id").agg(*evaluation.summed_counts())
+        return self.runs.join(counts.select("run_id", dice().alias("dice")), "run_id", "left")
