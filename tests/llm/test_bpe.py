@@ -40,9 +40,9 @@ def test_documents_that_share_chunks_are_assembled_exactly(spark, either_plan):
     shared = prose(50, 300) + scrambled(51, 400)
     rows = [(i, prose(i, i) + shared + scrambled(i, i)) for i in range(10, 30)] + [(30, prose(30, 200))] + odd_rows()
     docs = documents(spark, rows).withColumns({"ids": F.lit(1), "digest": F.lit(2), "row_no": F.lit(3)})
-    result = bpe.decode(bpe.encode(docs, min_chunk=32)).cache()
-    expected = [(doc_id, library_ids(BYTE_BPE, text), text or "") for doc_id, text in rows]
-    assert same_rows(result.select("doc_id", "ids", "text"), expected)
+    result = bpe.decode(bpe.encode(docs, round_trip=True, min_chunk=32)).cache()
+    expected = [(doc_id, library_ids(BYTE_BPE, text), text or "", text or "") for doc_id, text in rows]
+    assert same_rows(result.select("doc_id", "ids", "decoded", "text"), expected)
     n_chunks = dict(result.select("doc_id", "n_chunks").collect())
     assert n_chunks[30] == 0 and all(n_chunks[i] > 20 for i in range(10, 30))
 

@@ -20,7 +20,11 @@ SIEVE_BITS = 1 << 27
 
 
 def encode(
-    docs: DataFrame, tokenizer: str = BYTE_BPE, min_chunk: int = 512, sieve_bits: int = SIEVE_BITS
+    docs: DataFrame,
+    tokenizer: str = BYTE_BPE,
+    round_trip: bool = False,
+    min_chunk: int = 512,
+    sieve_bits: int = SIEVE_BITS,
 ) -> DataFrame:
     """`doc_id`, and as `ids` exactly what the tokenizers library gives for the whole text, adding no special ids.
 
@@ -29,6 +33,8 @@ def encode(
     between them are repaired. A bit set of fixed size tells which documents share nothing; they need no joins and
     are not shuffled. If it is too small for a corpus, more documents are shuffled, with the same result.
 
+    With `round_trip`, `decoded` is what `decode` makes of the ids. That saves sending them to a second worker.
+
     A null or empty text has no ids. Each row gives one row, even if it is repeated or its id is null. Other
     columns are left out; an empty table stays empty.
     """
@@ -41,10 +47,13 @@ def encode(
         word, bit = np.divmod(chunks.digests()[:, 0] % sieve_bits, 64)
         return chunks, groups, Ragged(sieve()[word] >> bit & 1, groups).reduce(np.add) > 0
 
+    def result(doc_ids: pa.Array, ids: Ragged, n_chunks: np.ndarray) -> tuple:
+        return doc_ids, ids.to_lists(), n_chunks, *([_spell(vocabulary(), ids)] if round_trip else [])
+
     def encode_unshared(doc_ids: pa.Array, texts: pa.Array) -> tuple:
         *_, sharing = chunked(Ragged.from_arrow(texts))
         ids = vocabulary().encode(Ragged.from_arrow(texts.filter(~sharing)))
-        return doc_ids.filter(~sharing), ids.to_lists(), np.zeros(len(ids), np.int32)
+        return result(doc_ids.filter(~sharing), ids, np.zeros(len(ids), np.int32))
 
     def list_chunks(row_nos: pa.Array, doc_ids: pa.Array, texts: pa.Array) -> tuple:
         chunks, groups, sharing = chunked(Ragged.from_arrow(texts))
@@ -59,7 +68,7 @@ def encode(
     def assemble(doc_ids: pa.Array, parts: pa.Array) -> tuple:
         chunks = Ragged.from_arrow(parts.flatten(), id_type(len(vocabulary().tokens)))
         n_chunks = pc.list_value_length(parts).to_numpy()
-        return doc_ids, repair_joins(vocabulary(), chunks, running_total(n_chunks)).to_lists(), n_chunks
+        return result(doc_ids, repair_joins(vocabulary(), chunks, running_total(n_chunks)), n_chunks)
 
     # Rows are numbered once, as they are written, so the numbers hold when later tasks are repeated.
     chunk_schema = "row_no long, doc_id long, place int, chunk binary"
@@ -73,7 +82,7 @@ def encode(
     in_order = F.sort_array(F.collect_list(F.struct("place", "ids")))["ids"]
     gathered = parts.repartition("row_no").groupBy("row_no", "doc_id").agg(in_order.alias("parts"))
 
-    schema = "doc_id long, ids array<int>, n_chunks int"
+    schema = "doc_id long, ids array<int>, n_chunks int" + (", decoded string" if round_trip else "")
     assembled = map_batches(gathered, assemble, schema, "doc_id", "parts")
     return map_batches(docs, encode_unshared, schema, doc_id, "text").unionByName(assembled)
 
@@ -90,8 +99,7 @@ def decode(rows: DataFrame, tokenizer: str = BYTE_BPE) -> DataFrame:
         ids = lists.flatten().fill_null(-1).to_numpy()
         known = (ids >= 0) & (ids < len(vocabulary().tokens))
         bounds = running_total(pc.list_value_length(lists).fill_null(0).to_numpy())
-        texts = vocabulary().decode(Ragged(ids[known], bounds - np.searchsorted(np.flatnonzero(~known), bounds)))
-        return ([text.decode(errors="replace") for text in texts.to_bytes()],)
+        return (_spell(vocabulary(), Ragged(ids[known], bounds - np.searchsorted(np.flatnonzero(~known), bounds))),)
 
     return add_columns(rows, spell, "text string", "ids")
 
@@ -146,6 +154,10 @@ def repair_joins(vocabulary: ByteLevelVocabulary, chunks: Ragged, groups: np.nda
     return Ragged(ids, bounds + running_total(fresh.lengths - old_sizes)[np.searchsorted(old_starts, bounds)])
 
 
+def _spell(vocabulary: ByteLevelVocabulary, ids: Ragged) -> list[str]:
+    return [text.decode(errors="replace") for text in vocabulary.decode(ids).to_bytes()]
+
+
 def _vocabulary(rows: DataFrame, tokenizer: str) -> Callable[[], ByteLevelVocabulary]:
     definition = read_definition(tokenizer)
     ByteLevelVocabulary.checked(definition)

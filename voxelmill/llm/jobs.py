@@ -86,11 +86,11 @@ def find_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_and_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the text that they decode to."""
-    return bpe.decode(bpe.encode(read_documents(spark, data_dir))).select(
+    return bpe.encode(read_documents(spark, data_dir), round_trip=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         _sha256(F.array_join(F.col("ids").cast("array<string>"), ",")).alias("ids_sha256"),
-        _sha256("text").alias("decoded_sha256"),
+        _sha256("decoded").alias("decoded_sha256"),
     )
 
 
