@@ -7,7 +7,15 @@ from pyspark.sql import SparkSession
 from tests import awkward
 
 # The tests run thousands of tiny jobs, whose time goes into planning rather than work.
-QUICK_SMALL_JOBS = {"spark.buffer.pageSize": "2m", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+QUICK_SMALL_JOBS = {
+    "spark.buffer.pageSize": "2m",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.python.unix.domain.socket.enabled": "true",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.retainedExecutions": "20",
+    "spark.driver.memory": "2g",
+}
 
 
 @pytest.fixture(scope="session")

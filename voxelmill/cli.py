@@ -6,6 +6,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, fields
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,6 +32,10 @@ from voxelmill.training.runs import Flags, Settings
 _BATCH_MODULES = (datasets, launches, sampling, experiments, fitting, studies, inference, evaluation)
 _REPORT_MODULES = (scores, epochs, history, checkpoints, optimizer)
 _STREAM_MODULES = (monitoring, segmenting)
+_MODULES = (*_BATCH_MODULES, *_REPORT_MODULES, *_STREAM_MODULES)
+
+# Talking to Python workers over TCP takes about as long as the rest of a small training step.
+_SESSION = {"spark.ui.enabled": "false", "spark.python.unix.domain.socket.enabled": "true"}
 
 _SCHEDULE_OPTIONS = ("epochs", "steps_per_epoch", "val_batches", "workers", "batch_size", "accumulation", "save_every")
 _OPTIMIZER_OPTIONS = ("rate", "warmup_steps", "max_norm", "betas", "eps", "weight_decay")
@@ -42,10 +47,10 @@ _JOB_OPTIONS = {
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable[..., DataFrame]]:
     """By name, the functions that need no arguments but a session and folders."""
     found = {}
-    for module in (*_BATCH_MODULES, *_REPORT_MODULES, *_STREAM_MODULES):
+    for module in modules:
         for name, function in vars(module).items():
             if inspect.isfunction(function) and function.__module__ == module.__name__:
                 needed = {p.name for p in inspect.signature(function).parameters.values() if p.default is p.empty}
@@ -54,12 +59,15 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     return found
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("voxelmill", description="Image segmentation work as Spark jobs.")
+def job_parser(program: str, description: str, named_jobs: dict[str, Callable]) -> argparse.ArgumentParser:
+    """A parser with one subcommand per job."""
+    parser = argparse.ArgumentParser(program, description=description)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    _add_training_options(_add_command(commands, "train", _train))
-    for name, job in jobs().items():
+    for name, job in named_jobs.items():
         command = _add_command(commands, name, job)
+        if job is _train:
+            _add_training_options(command)
+            continue
         for parameter in inspect.signature(job).parameters.values():
             if text := _JOB_OPTIONS.get(parameter.name):
                 command.add_argument(_flag(parameter.name), required=parameter.default is parameter.empty, help=text)
@@ -124,12 +132,13 @@ def _train(spark: SparkSession, disable_checkpointing: bool, settings_file: str
 def _session(master: str | None) -> SparkSession:
     if running := SparkSession.getActiveSession():
         return running
-    builder = SparkSession.builder.appName("voxelmill").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("voxelmill").config(map=_SESSION)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
+    parser = parser or job_parser("voxelmill", "Image segmentation work as Spark jobs.", {"train": _train} | jobs())
+    options = vars(parser.parse_args(arguments))
     job, result_path, master = (options.pop(name) for name in ("job", "result", "master"))
     result = job(_session(master), **options)
     if result_path:
