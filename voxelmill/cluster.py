@@ -189,10 +189,11 @@ def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[Data
     digest = f"xxhash64({', '.join(keys)})"
     word = F.expr(f"({digest} >>> 18) % {SIEVE_WORDS}")
     bits = F.expr(" | ".join(f"shiftleft(1L, int(({digest} >>> {shift}) & 63))" for shift in (0, 6, 12)))
-    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    tested = rows.join(F.broadcast(words), word == F.col("_word"), "left")
-    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
-    return tested.where(passes).select(rows.columns), tested.where(~passes).select(rows.columns)
+    word_no, set_bits = added = [f"_{uuid.uuid4().hex}" for _ in range(2)]
+    words = wanted.groupBy(word.alias(word_no)).agg(F.bit_or(bits).alias(set_bits))
+    tested = rows.join(F.broadcast(words), word == F.col(word_no), "left")
+    passes = F.col(set_bits).bitwiseAND(bits).eqNullSafe(bits)
+    return tested.where(passes).drop(*added), tested.where(~passes).drop(*added)
 
 
 def task_slots(spark: SparkSession) -> int:

@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voxelmill.cluster import materialize
+from voxelmill.cluster import lookup_join, materialize
 from voxelmill.functions.kernels import map_partitions
 
 MAX_EDGES_PER_TASK = 500_000
@@ -40,7 +40,8 @@ def component_roots(edges: DataFrame, keys: Sequence[str], max_edges_per_task: i
         too_large = edges.groupBy(*keys).count().where(F.col("count") > max_edges_per_task)
         if too_large.isEmpty():
             break
-        renaming = materialize(_contraction(edges.join(too_large, list(keys), "left_semi"), keys, pass_no), "renaming")
+        to_shrink = lookup_join(edges, too_large, keys, ["a", "b"], "left_semi")
+        renaming = materialize(_contraction(to_shrink, keys, pass_no), "renaming")
         renamed = _rename(_rename(edges, "a", renaming, keys), "b", renaming, keys)
         ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
         edges = materialize(renamed.where("a != b").select(*keys, *ends).distinct(), "edges")

@@ -102,7 +102,8 @@ class Workspace:
     def tiles(self) -> Store:
         """Unpacked cases, divided by dataset and sorted by case. Writing a case replaces all its tiles."""
         schema = f"{SCHEMAS['case_tiles']}, file_id bigint"
-        return self.table("case_tiles", schema, ["case_id"], partition_by=["dataset_name"], sort_by=["case_id", *ORIGIN])
+        layout = {"partition_by": ["dataset_name"], "sort_by": ["case_id", *ORIGIN]}
+        return self.table("case_tiles", schema, ["case_id"], **layout)
 
     @cached_property
     def metric_log(self) -> Store:
