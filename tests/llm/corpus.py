@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 from functools import cache
@@ -68,6 +69,10 @@ def same_rows(frame: DataFrame, expected) -> bool:
     return sorted(map(repr, map(tuple, frame.collect()))) == sorted(map(repr, expected))
 
 
+def sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
 def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 

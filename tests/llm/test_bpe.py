@@ -4,11 +4,23 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import documents, library, library_ids, odd_rows, prose, ragged, same_rows, scrambled, tricky_texts
+from tests.llm.corpus import (
+    documents,
+    library,
+    library_ids,
+    odd_rows,
+    prose,
+    ragged,
+    same_rows,
+    scrambled,
+    tricky_texts,
+)
 from voxelmill.llm import bpe
 from voxelmill.llm.ragged import running_total
 from voxelmill.llm.vocabularies import BYTE_BPE, WORD_BPE, ByteLevelVocabulary, read_definition
 
+texts_with_cuts = st.tuples(tricky_texts.filter(bool), st.sets(st.integers(1, 90), max_size=8))
+
 
 @pytest.fixture(scope="module")
 def vocabulary() -> ByteLevelVocabulary:
@@ -27,7 +39,7 @@ def test_every_early_character_is_split_as_the_library_splits_it(vocabulary):
 
 
 @settings(deadline=None, max_examples=400)
-@given(docs=st.lists(st.tuples(tricky_texts.filter(bool), st.sets(st.integers(1, 90), max_size=8)), min_size=1, max_size=3))
+@given(docs=st.lists(texts_with_cuts, min_size=1, max_size=3))
 def test_joins_are_repaired_wherever_texts_are_cut(vocabulary, docs):
     cuts = [[0, *sorted(cut for cut in cuts if cut < len(text)), len(text)] for text, cuts in docs]
     chunks = [text[start:stop] for (text, _), own in zip(docs, cuts) for start, stop in zip(own, own[1:])]
@@ -50,7 +62,8 @@ def test_documents_that_share_chunks_are_assembled_exactly(spark, either_plan):
 def test_a_sieve_that_is_too_small_changes_nothing(spark):
     rows = [(i, prose(i % 10, 200) if i < 20 else prose(i, 200)) for i in range(25)]
     result = bpe.encode(documents(spark, rows), min_chunk=32, sieve_bits=64)
-    assert same_rows(result.where("n_chunks > 0").drop("n_chunks"), [(i, library_ids(BYTE_BPE, text)) for i, text in rows])
+    expected = [(doc_id, library_ids(BYTE_BPE, text)) for doc_id, text in rows]
+    assert same_rows(result.where("n_chunks > 0").drop("n_chunks"), expected)
 
 
 def test_an_empty_table(spark):

@@ -80,7 +80,8 @@ def test_hits_items_and_longest_matches_of_documents(spark, benchmark):
 
 
 def test_each_item_gets_its_longest_match_in_the_corpus(spark, benchmark):
-    expected = [("2", 40, 8, 0, 0), ("10", 15, 5, 26, 0), ("11", 3, 6, 1, 0), ("12", 14, 907, 0, 0), (None, 12, 7, 0, 0)]
+    expected = [("2", 40, 8, 0, 0), ("10", 15, 5, 26, 0), ("11", 3, 6, 1, 0)]
+    expected += [("12", 14, 907, 0, 0), (None, 12, 7, 0, 0)]
     assert same_rows(decontamination.longest_matches(documents(spark, ROWS[1:]), benchmark), expected)
 
 

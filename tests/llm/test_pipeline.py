@@ -1,5 +1,3 @@
-import hashlib
-
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -7,7 +5,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm import brute
-from tests.llm.corpus import documents, library_ids, odd_rows, same_rows
+from tests.llm.corpus import documents, library_ids, odd_rows, same_rows, sha256
 from voxelmill.llm.vocabularies import BYTE_BPE
 
 
@@ -28,7 +26,7 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, sample_dir, tmp_pat
     clean = [row for row in unique if not brute.contamination(row[1], items)[1]]
     assert 400 > len(good) > len(unique) > len(clean) > 250 and trimmed != good
 
-    encoded = [(doc_id, library_ids(BYTE_BPE, text), hashlib.sha256(text.encode()).hexdigest()) for doc_id, text in clean]
+    encoded = [(doc_id, library_ids(BYTE_BPE, text), sha256(text)) for doc_id, text in clean]
     assert same_rows(corpus_pipeline.run(spark, folder).drop("n_tokens"), encoded)
 
 
@@ -36,11 +34,11 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, sample_dir, tmp_pat
 def test_a_stage_takes_odd_rows_clashing_columns_and_no_rows(spark, tmp_path, name, stage):
     pq.write_table(pa.table({"item_id": [1], "text": ["ha ha"]}), tmp_path / "benchmark.parquet")
     clashing = dict.fromkeys(["kept", "n_lines", "n_words", "fingerprint", "ids", "uses", "finding"], F.lit("mine"))
-    docs = documents(spark, odd_rows()).withColumns({"lang": F.lit(None).cast("string"), "n_chars": F.lit(0), **clashing})
+    usual = {"lang": F.lit(None).cast("string"), "n_chars": F.length("text")}
+    docs = documents(spark, odd_rows()).withColumns(usual | clashing)
     result = stage(spark, docs, str(tmp_path))
     rows = result.collect()
-    least, most = {"quality_rules": (0, 7), "simhash_near_dedup": (9, 9), "decontamination": (13, 13)}.get(name, (14, 14))
-    assert least <= len(rows) <= most
+    assert len(rows) == {"quality_rules": 6, "simhash_near_dedup": 9, "decontamination": 13}.get(name, len(odd_rows()))
     if name != "bpe_encoding":
         assert result.dtypes == docs.dtypes
         assert all(row[column] == "mine" for row in rows for column in clashing)

@@ -23,7 +23,8 @@ KOREAN = "그날 아침 항구는 조용했고 트럭 한 대가 입구를 막
 
 def test_word_counts_of_odd_rows(spark):
     rows = odd_rows() + [(i, scrambled(i, 60)) for i in range(40)]
-    rows += [(50, "a b c d e x a b c d e f\n \n \nl\nl\nl \nl"), (51, "a b c d e"), (52, "a a a a a a"), (53, "a b c d e")]
+    rows += [(50, "a b c d e x a b c d e f\n \n \nl\nl\nl \nl")]
+    rows += [(51, "a b c d e"), (52, "a a a a a a"), (53, "a b c d e")]
     rows += [(60 + n, f"v w x y z {prose(n, n, 99)} v w x y z") for n in (39, 40)]
     judged = quality.judge_quality(documents(spark, rows).withColumns({"kept": F.lit(0), "n_words": F.lit("old")}))
     counts = [(doc_id, *brute.word_counts(text)) for doc_id, text in rows]
@@ -40,7 +41,8 @@ def test_fertility_is_that_of_the_libraries(spark):
         for row in quality.measure_quality(documents(spark, list(enumerate(texts))), [name]).collect():
             ids = encode(row.text)
             assert row.chars_per_token == pytest.approx(len(row.text.replace(" ", "")) / len(ids))
-            assert row.token_entropy == pytest.approx(sum(n / len(ids) * math.log2(len(ids) / n) for n in Counter(ids).values()))
+            shares = [count / len(ids) for count in Counter(ids).values()]
+            assert row.token_entropy == pytest.approx(-sum(share * math.log2(share) for share in shares))
             if name == PIECE_BPE:
                 assert row.fallback_share == pytest.approx(sum(map(pieces.is_byte, ids)) / len(ids))
 
@@ -65,7 +67,7 @@ def test_bands_go_by_language_and_then_by_script(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, reason string")
     judged = quality.judge_quality(docs)
     assert "Exchange" not in plan_of(judged)
-    assert sorted(map(tuple, judged.select("doc_id", "band", "reason").collect())) == [(i, *c[2:]) for i, c in enumerate(cases)]
+    assert same_rows(judged.select("doc_id", "band", "reason"), [(i, *case[2:]) for i, case in enumerate(cases)])
     assert same_rows(quality.drop_low_quality(docs), rows[:6])
     assert same_rows(quality.drop_low_quality(docs, bands={"de": quality.Band(0, 1, 1, 0)}), rows[:1] + rows[2:10])
 

@@ -17,7 +17,8 @@ def signed(value: int) -> int:
 def near_copies() -> list[tuple]:
     words = prose(60, 500).split()
     edited = [" ".join(words[: 9 * i] + ["edit"] * (i % 7) + words[9 * i + 1 :]) for i in range(50)]
-    return [*enumerate(edited), *((100 + i, prose(100 + i, 60)) for i in range(30)), (200, "Two  WORDS"), (201, "two words")]
+    unrelated = [(i, prose(i, 60)) for i in range(100, 130)]
+    return [*enumerate(edited), *unrelated, (200, "Two  WORDS"), (201, "two words")]
 
 
 @pytest.mark.parametrize("seed", range(3))
@@ -42,7 +43,8 @@ def test_a_dense_cloud_is_connected_exactly(spark, max_distance, max_bucket):
     flips = (draw.sample([*range(0, 64, 3)], draw.randint(1, 7)) for _ in range(400))
     cloud = {centre ^ sum(1 << bit for bit in bits) for bits in flips}
     table = documents(spark, [(signed(value),) for value in cloud], "fingerprint long")
-    edges = {frozenset((a % 2**64, b % 2**64)) for a, b in simhash.spanning_links(table, max_distance, max_bucket).collect()}
+    links = simhash.spanning_links(table, max_distance, max_bucket)
+    edges = {frozenset((a % 2**64, b % 2**64)) for a, b in links.collect()}
     expected = brute.components(cloud, lambda a, b: (a ^ b).bit_count() <= max_distance)
     assert brute.components(cloud, lambda a, b: {a, b} in edges) == expected
     assert 1 < len(set(expected.values())) < len(cloud)
@@ -52,7 +54,8 @@ def test_groups_and_survivors(spark, either_plan):
     rows = near_copies() + odd_rows()
     docs = documents(spark, rows).withColumns({"fingerprint": F.lit("old"), "text_hash": F.lit("old")})
     expected = brute.near_duplicate_groups(rows)
-    assert same_rows(simhash.near_duplicate_groups(docs), [(one, signed(value), first) for one, value, first in expected])
+    groups = simhash.near_duplicate_groups(docs)
+    assert same_rows(groups, [(one, signed(value), first) for one, value, first in expected])
     assert len({value for _, value, first in expected if first == 0}) > 5
 
     leaders = {row for row, (doc_id, _, first) in zip(rows, expected) if doc_id == first}

@@ -1,4 +1,5 @@
 from functools import cache
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -46,7 +47,7 @@ def test_every_prefix_of_a_large_batch(name):
 @both_tokenizers
 def test_characters_of_every_kind(name):
     codes = [*range(0x3400), *range(0xA000, 0xAC80), *range(0xF900, 0x11A00), *range(0x1D000, 0x1FB00, 7)]
-    texts = ["".join(f"a{chr(code)}1{chr(code)}!{chr(code)} " for code in codes[i : i + 50]) for i in range(0, len(codes), 50)]
+    texts = ["".join(f"a{one}1{one}!{one} " for one in characters) for characters in batched(map(chr, codes), 50)]
     totals = counter(name).steps(pa.array(texts)).reduce(np.add)
     assert totals.tolist() == [len(library_ids(name, text)) for text in texts]
 

@@ -28,7 +28,8 @@ def text_with(seed: int, insults: list[str]) -> str:
 def model(spark) -> toxicity.ToxicityModel:
     draw = random.Random(0)
     rows = [(i, text_with(i, draw.choices(INSULTS, k=draw.randint(1, 3)) if i % 4 == 0 else [])) for i in range(400)]
-    labels = [(i, int(i % 4 == 0)) for i in range(400)] + [(0, 1), (1, 1), (2, None), (None, 1), (5_000, 1), (-7, 1), (900, 0)]
+    labels = [(i, int(i % 4 == 0)) for i in range(400)]
+    labels += [(0, 1), (1, 1), (2, None), (None, 1), (5_000, 1), (-7, 1), (900, 0)]
     docs = documents(spark, rows + odd_rows()).withColumn("toxic", F.lit(1))
     return toxicity.train(docs, documents(spark, labels, LABELS))
 
@@ -50,11 +51,12 @@ def test_the_kernel_is_that_of_all_gapped_subsequences():
         return sum(weight * features(b)[key] for key, weight in features(a).items())
 
     words = ["a", "b", "ab", "banana", "bananas", "naïveté", "aaaaaaaa", "中文😀"]
-    expected = [[(inner(a, b) / (inner(a, a) * inner(b, b)) ** 0.5) ** string_kernel.POWER for b in words] for a in words]
+    cosines = [[inner(a, b) / (inner(a, a) * inner(b, b)) ** 0.5 for b in words] for a in words]
+    expected = np.array(cosines) ** string_kernel.POWER
     landmarks = string_kernel.Landmarks(words)
-    assert landmarks.project(words, np.eye(len(words))) == pytest.approx(np.array(expected))
+    assert landmarks.project(words, np.eye(len(words))) == pytest.approx(expected)
     mapped = landmarks.project(words, landmarks.whitening())
-    assert mapped @ mapped.T == pytest.approx(np.array(expected), abs=1e-9)
+    assert mapped @ mapped.T == pytest.approx(expected, abs=1e-9)
 
 
 def test_the_machine_reaches_the_minimum_of_its_objective():

@@ -56,10 +56,12 @@ def test_blocks_reach_aliases_unless_a_rule_allows_one(spark, either_plan, monke
         (None, canonical("http://bad.test/a"), "allow", None),
     ]
     chain = [(f"http://hop.org/{i}", f"http://hop.org/{i + 1}") for i in range(20)]
-    chain += [("http://hop.org/20", "http://x.net/es/"), ("http://hop.org/9", "http://hop.org/2"), (None, "http://both.org/")]
+    chain += [("http://hop.org/20", "http://x.net/es/"), ("http://hop.org/9", "http://hop.org/2")]
+    chain += [(None, "http://both.org/")]
     pages = documents(spark, [(i, *case[:2]) for i, case in enumerate(cases)], PAGES)
     judged = url_filter.judge_pages(pages, rules(spark), documents(spark, chain, "source string, target string"))
-    assert same_rows(judged.select("page_id", "verdict", "alias_rule"), [(i, *case[2:]) for i, case in enumerate(cases)])
+    expected = [(i, *case[2:]) for i, case in enumerate(cases)]
+    assert same_rows(judged.select("page_id", "verdict", "alias_rule"), expected)
 
 
 def test_no_pages_and_no_rules(spark):

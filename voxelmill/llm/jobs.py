@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voxelmill.cluster import BATCH_SIZES, new_folder, set_defaults, task_slots
+from voxelmill.cluster import new_folder
 from voxelmill.llm import (
     bpe,
     decontamination,
@@ -22,6 +22,7 @@ from voxelmill.llm import (
     toxicity,
     url_filter,
 )
+from voxelmill.llm.tables import read_documents, read_table
 
 CONTEXT_LENGTH = 2048
 TOXIC_FROM = 0.7
@@ -29,17 +30,6 @@ ALLOWED = ("com/", "www.example.com/en/")
 BLOCKED = ("example.com/en/", "net/es/", "net/fr/")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    set_defaults(spark, BATCH_SIZES)
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
-def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents, dealt out to all cores if they come in too few files to keep them busy."""
-    docs = read_table(spark, data_dir, "documents")
-    return docs if docs.rdd.getNumPartitions() >= task_slots(spark) else docs.repartition(task_slots(spark))
-
-
 def dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document loses because five or more documents hold them."""
     cleaned = line_dedup.drop_common_lines(read_documents(spark, data_dir), min_docs=5, min_chars=40)
