@@ -8,10 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voxelmill.cluster import materialize
+from voxelmill.cluster import PARQUET_OPTIONS, new_folder, scratch_scope
 from voxelmill.llm import bpe, decontamination, line_dedup, quality, simhash
 from voxelmill.llm.frames import keeping_columns
-from voxelmill.llm.jobs import read_documents, read_table
+from voxelmill.llm.tables import read_documents, read_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -21,7 +21,10 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines that five or more documents hold from all but the last. Every row stays, even if left empty."""
-    return keeping_columns(docs, lambda rows: line_dedup.drop_common_lines(rows, min_docs=5, min_chars=40))
+    cleaned = keeping_columns(docs, lambda rows: line_dedup.drop_common_lines(rows, min_docs=5, min_chars=40))
+    if "n_chars" not in docs.columns:
+        return cleaned
+    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,9 +39,9 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, none for a null or empty text, and a digest of the text that they decode to."""
-    decoded = bpe.decode(bpe.encode(docs))
+    encoded = bpe.encode(docs, round_trip=True)
     n_tokens = F.size("ids").cast("long").alias("n_tokens")
-    return decoded.select("doc_id", n_tokens, "ids", F.sha2("text", 256).alias("decoded_sha256"))
+    return encoded.select("doc_id", n_tokens, "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [
@@ -50,9 +53,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`. Each one's result is written to the shared folder and read back."""
+def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
+    """Apply all stages to `documents`. Each one's result is written as Parquet to `<out>/<name>` and read back.
+
+    Without `out`, they go to a new folder under `spark.checkpoint.dir`.
+    """
+    out = out or new_folder(spark, "corpus")
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.options(**PARQUET_OPTIONS).parquet(f"{out}/{name}")
+        docs = spark.read.parquet(f"{out}/{name}")
     return docs
