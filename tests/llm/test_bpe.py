@@ -61,7 +61,7 @@ def test_documents_that_share_chunks_are_assembled_exactly(spark, either_plan):
 
 def test_a_sieve_that_is_too_small_changes_nothing(spark):
     rows = [(i, prose(i % 10, 200) if i < 20 else prose(i, 200)) for i in range(25)]
-    result = bpe.encode(documents(spark, rows), min_chunk=32, sieve_bits=64)
+    result = bpe.encode(documents(spark, rows), min_chunk=32, sieve_words=1)
     expected = [(doc_id, library_ids(BYTE_BPE, text)) for doc_id, text in rows]
     assert same_rows(result.where("n_chunks > 0").drop("n_chunks"), expected)
 

@@ -12,25 +12,23 @@ from pyspark.sql import functions as F
 
 from voxelmill.cluster import materialize
 from voxelmill.llm.chunking import split_chunks
-from voxelmill.llm.frames import add_columns, look_up, map_batches, per_worker
+from voxelmill.llm.frames import SIEVE_WORDS, add_columns, digest_sieve, look_up, map_batches, per_worker
 from voxelmill.llm.ragged import Ragged, ranges, running_total
 from voxelmill.llm.vocabularies import BYTE_BPE, ByteLevelVocabulary, read_definition, word_bounds
 
-SIEVE_BITS = 1 << 27
-
 
 def encode(
     docs: DataFrame,
     tokenizer: str = BYTE_BPE,
     round_trip: bool = False,
     min_chunk: int = 512,
-    sieve_bits: int = SIEVE_BITS,
+    sieve_words: int = SIEVE_WORDS,
 ) -> DataFrame:
     """`doc_id`, and as `ids` exactly what the tokenizers library gives for the whole text, adding no special ids.
 
     Texts are cut into content-defined chunks. The chunks of documents that share any are grouped across the whole
     corpus, encoded once each and sent back; `n_chunks` says how many a document was assembled from. Then the joins
-    between them are repaired. A bit set of fixed size tells which documents share nothing; they need no joins and
+    between them are repaired. A sieve of fixed size tells which documents share nothing; they need no joins and
     are not shuffled. If it is too small for a corpus, more documents are shuffled, with the same result.
 
     With `round_trip`, `decoded` is what `decode` makes of the ids. That saves sending them to a second worker.
@@ -39,13 +37,12 @@ def encode(
     columns are left out; an empty table stays empty.
     """
     vocabulary = _vocabulary(docs, tokenizer)
-    sieve = _sieve_of_shared_chunks(docs, min_chunk, sieve_bits)
+    may_be_shared = digest_sieve(_shared_digests(docs, min_chunk), sieve_words)
     doc_id = F.col("doc_id").cast("long")
 
     def chunked(texts: Ragged) -> tuple[Ragged, np.ndarray, np.ndarray]:
         chunks, groups = split_chunks(texts, min_chunk)
-        word, bit = np.divmod(chunks.digests()[:, 0] % sieve_bits, 64)
-        return chunks, groups, Ragged(sieve()[word] >> bit & 1, groups).reduce(np.add) > 0
+        return chunks, groups, Ragged(may_be_shared(chunks.digests()[:, 0]), groups).reduce(np.add) > 0
 
     def result(doc_ids: pa.Array, ids: Ragged, n_chunks: np.ndarray) -> tuple:
         return doc_ids, ids.to_lists(), n_chunks, *([_spell(vocabulary(), ids)] if round_trip else [])
@@ -164,19 +161,9 @@ def _vocabulary(rows: DataFrame, tokenizer: str) -> Callable[[], ByteLevelVocabu
     return per_worker(rows.sparkSession, ByteLevelVocabulary, definition)
 
 
-def _sieve_of_shared_chunks(docs: DataFrame, min_chunk: int, bits: int) -> Callable[[], np.ndarray]:
-    """A set of `bits` bits, in 64-bit words, in which each chunk that occurs twice sets the bit of its digest."""
-
+def _shared_digests(docs: DataFrame, min_chunk: int) -> DataFrame:
     def digest(texts: pa.Array) -> tuple:
         chunks, _ = split_chunks(Ragged.from_arrow(texts), min_chunk)
         return (chunks.digests()[:, 0],)
 
-    def fill(places: np.ndarray, values: np.ndarray) -> np.ndarray:
-        words = np.zeros(-(-bits // 64), np.int64)
-        words[places] = values
-        return words
-
-    shared = map_batches(docs, digest, "digest long", "text").groupBy("digest").count().where("count > 1")
-    marks = shared.select(F.pmod("digest", F.lit(bits)).alias("bit"))
-    words = marks.groupBy(F.shiftright("bit", 6)).agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))")).toArrow()
-    return per_worker(docs.sparkSession, fill, *(part.to_numpy() for part in words.columns))
+    return map_batches(docs, digest, "digest long", "text").groupBy("digest").count().where("count > 1")

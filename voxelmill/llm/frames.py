@@ -5,17 +5,19 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from voxelmill.cluster import BATCH_SIZES, set_defaults
+from voxelmill.cluster import BATCH_SIZES, set_defaults, sieve
 
 MAX_BROADCAST_BYTES = 8 << 20
 MAX_ROWS_PER_KEY = 2_000
 MAX_HOT_KEYS = 10_000
+SIEVE_WORDS = 1 << 21
 
 Kernel = Callable[..., Sequence]
 
@@ -92,6 +94,29 @@ def per_worker[T](spark: SparkSession, build: Callable[..., T], *arguments) -> C
     return get
 
 
+def digest_sieve(digests: DataFrame, n_words: int = SIEVE_WORDS) -> Callable[[np.ndarray], np.ndarray]:
+    """A function for use in tasks that tells which 64-bit digests may be in the column `digest`.
+
+    It is a Bloom filter with three bits in one of `n_words` words, so its size does not grow with the corpus. It
+    misses none, and lets more others through as the digests come to outnumber its words.
+    """
+    shifts = (0, 6, 12)
+
+    def fill(places: np.ndarray, values: np.ndarray) -> np.ndarray:
+        words = np.zeros(n_words, np.int64)
+        words[places] = values
+        return words
+
+    def may_hold(asked: np.ndarray) -> np.ndarray:
+        wanted = np.bitwise_or.reduce([1 << (asked >> shift & 63) for shift in shifts])
+        return filled()[(asked >> 18) % n_words] & wanted == wanted
+
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(digest >> {shift} & 63))" for shift in shifts))
+    used = digests.groupBy(F.pmod(F.shiftright("digest", 18), F.lit(n_words))).agg(F.bit_or(bits)).toArrow()
+    filled = per_worker(digests.sparkSession, fill, *(part.to_numpy() for part in used.columns))
+    return may_hold
+
+
 def look_up(
     rows: DataFrame, table: DataFrame, key: str, spread_by: Column, how: str = "left", extra_bytes: Column | int = 0
 ) -> DataFrame:
@@ -120,11 +145,15 @@ def look_up(
 def attach(docs: DataFrame, findings: DataFrame, extra_bytes: Column | int = 0) -> tuple[DataFrame, str]:
     """Give documents the column `finding` of a stored table with one row per `row_key`, null where it has none.
 
-    Returns them and the name of the new column, which clashes with none of theirs.
+    Returns them and the name of the new column, which clashes with none of theirs. If the findings are too large
+    to broadcast, only the documents that may have one are shuffled.
     """
     key, name = unused_name(), unused_name()
     keyed = docs.withColumn(key, F.struct(*row_key()))
     table = findings.select(F.struct("doc_id", "text_hash").alias(key), F.col("finding").alias(name))
     size = findings.select(F.sum(F.lit(24) + extra_bytes)).first()[0] or 0
-    table = F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table.hint("merge")
-    return keyed.join(table, key, "left").drop(key), name
+    if size <= MAX_BROADCAST_BYTES:
+        return keyed.join(F.broadcast(table), key, "left").drop(key), name
+    concerned, others = sieve(keyed, table, [key])
+    joined = concerned.join(table.hint("merge"), key, "left").drop(key)
+    return joined.union(others.drop(key).withColumn(name, F.lit(None).cast(table.schema[name].dataType))), name

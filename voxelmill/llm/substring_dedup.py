@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 
 from voxelmill.cluster import materialize, staged
 from voxelmill.llm.chunking import split_chunks
-from voxelmill.llm.frames import add_columns, attach, look_up, map_batches, row_key
+from voxelmill.llm.frames import add_columns, attach, digest_sieve, look_up, map_batches, row_key
 from voxelmill.llm.ragged import WHITESPACE, Ragged
 
 _LAST_ID = np.iinfo(np.int64).max
@@ -31,11 +33,11 @@ def drop_repeated_passages(docs: DataFrame, min_passage: int = 130, min_chunk: i
     null ids count as one that is larger than all others. Other columns pass through unless they have a result's
     name; an empty table stays empty.
     """
-    chunks = chunk_digests(docs, min_chunk)
     holder = F.coalesce("doc_id", F.lit(_LAST_ID))
     extremes = F.min(holder).alias("first_doc"), F.max(holder).alias("last_doc"), F.count("*").alias("uses")
-    shared = chunks.groupBy("digest").agg(*extremes).where("first_doc < last_doc").drop("last_doc")
-    with staged(docs.sparkSession, shared, "shared_chunks") as shared:
+    shared = chunk_digests(docs, min_chunk).groupBy("digest").agg(*extremes).where("first_doc < last_doc")
+    with staged(docs.sparkSession, shared.drop("last_doc"), "shared_chunks") as shared:
+        chunks = chunk_digests(docs, min_chunk, digest_sieve(shared))
         repeats = look_up(chunks, shared, "digest", F.struct("doc_id", "text_hash", "start"), "inner")
         repeats = repeats.withColumn("later", holder > F.col("first_doc"))
         passages = materialize(_passages(repeats, min_passage), "passages")
@@ -44,8 +46,8 @@ def drop_repeated_passages(docs: DataFrame, min_passage: int = 130, min_chunk: i
     return add_columns(docs, _cut, schema, "text", found).drop(found)
 
 
-def chunk_digests(docs: DataFrame, min_chunk: int = 20) -> DataFrame:
-    """One row per chunk: its document, byte offsets and 64-bit digest.
+def chunk_digests(docs: DataFrame, min_chunk: int = 20, wanted: Callable | None = None) -> DataFrame:
+    """One row per chunk, or per chunk that passes the sieve `wanted`: its document, byte offsets and 64-bit digest.
 
     Among very many chunks a few digests agree by chance. That is harmless, as a passage takes several in a row.
     """
@@ -54,8 +56,10 @@ def chunk_digests(docs: DataFrame, min_chunk: int = 20) -> DataFrame:
         texts = Ragged.from_arrow(texts)
         chunks, groups = split_chunks(texts, min_chunk)
         rows = np.repeat(np.arange(len(texts)), np.diff(groups))
-        starts = chunks.bounds[:-1] - texts.bounds[rows]
-        return doc_ids.take(rows), text_hashes.take(rows), starts, starts + chunks.lengths, chunks.digests()[:, 0]
+        starts, digests = chunks.bounds[:-1] - texts.bounds[rows], chunks.digests()[:, 0]
+        columns = np.array([rows, starts, starts + chunks.lengths, digests])
+        rows, *described = columns[:, wanted(digests)] if wanted else columns
+        return doc_ids.take(rows), text_hashes.take(rows), *described
 
     schema = "doc_id long, text_hash long, start int, stop int, digest long"
     return map_batches(docs, digest, schema, *row_key(), "text")
