@@ -52,11 +52,11 @@ class ToxicityModel:
     calibration: Sequence[float] = (0.0, 0.0, 0.0)
 
 
-def train(docs: DataFrame, labels: DataFrame, rows_per_class: int = 1_500, max_chars: int = 20_000) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, rows_per_class: int = 1_500, max_bytes: int = 20_000) -> ToxicityModel:
     """Fit a model to the texts that `labels` (`doc_id`, `toxic`) marks as 1 or 0, be they sentences or documents.
 
-    The sample is bounded: at most `rows_per_class` texts of each class, chosen by a hash, and none longer than
-    `max_chars`. Scores are corrected for the share of each class among all labels. Labels that are null or
+    The sample is bounded: `rows_per_class` labels of each class, chosen by a hash, and no text longer than
+    `max_bytes`. Scores are corrected for the share of each class among all labels. Labels that are null or
     contradict each other are ignored, and repeats count once. Without examples of both classes, the model gives
     every text the smoothed share of toxic labels.
     """
@@ -65,13 +65,11 @@ def train(docs: DataFrame, labels: DataFrame, rows_per_class: int = 1_500, max_c
     agreed = by_doc.agg(F.min(label).alias("toxic"), F.max(label).alias("other")).where("toxic = other").drop("other")
     totals = dict(agreed.groupBy("toxic").count().collect())
 
-    def first_of_each_class(rows: DataFrame, by: str) -> DataFrame:
-        clean, toxic = (rows.where(F.col("toxic") == value) for value in (0, 1))
-        return DataFrame.union(*(part.orderBy(F.xxhash64(by), by).limit(rows_per_class) for part in (clean, toxic)))
-
-    texts = docs.select("doc_id", "text").join(F.broadcast(first_of_each_class(agreed, "doc_id")), "doc_id")
-    usable = texts.where(F.length("text") <= max_chars).select("text", "toxic").distinct()
-    sample = first_of_each_class(usable, "text").toArrow()
+    classes = (agreed.where(F.col("toxic") == value) for value in (0, 1))
+    chosen = DataFrame.union(*(ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows_per_class) for ids in classes))
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    usable = texts.where(F.octet_length("text") <= max_bytes).select("text", "toxic").distinct()
+    sample = usable.orderBy(F.xxhash64("text"), "text", "toxic").limit(2 * rows_per_class).toArrow()
     prior = np.log((totals.get(1, 0) + 1) / (totals.get(0, 0) + 1))
     return fit(sample["text"].to_pylist(), sample["toxic"].to_numpy().astype(bool), float(prior))
 
