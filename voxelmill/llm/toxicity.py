@@ -29,7 +29,7 @@ CLEAN_WORDS_PER_ROUND = 3_000
 ROUNDS = 2
 COST = 4.0
 CUE_ROUNDS = 4
-CUE_MARGIN = 1.0
+EXPECTED_CUES = 8
 STEM_CHARS = 6
 MAX_WORD_CHARS = 24
 
@@ -190,7 +190,7 @@ class _Sentences:
 
 
 def _cue_strength(terms: np.ndarray, holders: np.ndarray, labels: np.ndarray, n_terms: int) -> np.ndarray:
-    """For each term, the log odds that it marks toxic texts, if one of all the terms that recur is expected to.
+    """For each term, the log odds that it marks toxic texts, if `EXPECTED_CUES` of the recurring terms do.
 
     Its texts are either drawn by chance, or toxic but for one of a few small shares.
     """
@@ -199,7 +199,7 @@ def _cue_strength(terms: np.ndarray, holders: np.ndarray, labels: np.ndarray, n_
     in_toxic, in_clean = (np.bincount(pairs[part] >> 32, minlength=n_terms) for part in (toxic, ~toxic))
     chance = (toxic.sum() + 1) / (len(toxic) + 2)
     ratios = [in_toxic * np.log((1 - leak * (1 - chance)) / chance) + in_clean * np.log(leak) for leak in (0.02, 0.3)]
-    return np.max(ratios, axis=0) - np.log(1 + np.count_nonzero(in_toxic + in_clean > 1)) - CUE_MARGIN
+    return np.max(ratios, axis=0) - np.log1p(np.count_nonzero(in_toxic + in_clean > 1) / EXPECTED_CUES)
 
 
 def _fit_sentences(sentences: _Sentences) -> ToxicityModel:
