@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from voxelmill.cluster import PARQUET_OPTIONS
+from voxelmill.cluster import PARQUET_OPTIONS, task_slots
 from voxelmill.llm.bpe import id_type
 from voxelmill.llm.frames import map_batches, per_worker
 from voxelmill.llm.ragged import Ragged, ranges, running_total
 from voxelmill.llm.vocabularies import BYTE_BPE, ByteLevelVocabulary, read_definition
 
 SHARD_BYTES = 4 << 20
+SHARDS_PER_TASK = 4
+MAX_TASKS = 200_000
 MAX_POOL_BYTES = 16 << 20
 
 SEQUENCE_SCHEMA = """
@@ -75,8 +77,11 @@ def pack_documents(
     n_bytes = docs.select(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0] or 1
     piece_schema = "doc_id long, piece_no int, size int, ids binary"
     pieces = map_batches(docs, split, piece_schema, F.col("doc_id").cast("long"), "text")
-    shard = F.pmod(F.xxhash64("doc_id", "piece_no", "ids"), F.lit(-(-n_bytes // shard_bytes)))
-    return pieces.withColumn("shard", shard).groupBy("shard").applyInArrow(pack, SEQUENCE_SCHEMA)
+    n_shards = -(-n_bytes // shard_bytes)
+    n_tasks = min(n_shards, max(task_slots(docs.sparkSession), n_shards // SHARDS_PER_TASK), MAX_TASKS)
+    sharded = pieces.withColumn("shard", F.pmod(F.xxhash64("doc_id", "piece_no", "ids"), F.lit(n_shards)))
+    dealt = sharded.withColumn("task", (F.col("shard") % n_tasks).cast("int")).repartitionById(n_tasks, "task")
+    return dealt.groupBy("task", "shard").applyInArrow(pack, SEQUENCE_SCHEMA)
 
 
 def write_sequences(sequences: DataFrame, folder: str) -> DataFrame:
