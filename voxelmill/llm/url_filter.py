@@ -50,23 +50,16 @@ def judge_pages(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
     edges = links.select(address("source").alias("a"), address("target").alias("b")).where("a != b").distinct()
     roots = component_roots(edges.withColumn("graph", F.lit(0)), ["graph"], MAX_EDGES_PER_TASK).drop("graph")
 
-    located = pages.select("page_id", *_host_and_path(F.col("url")), address("url").alias("node"))
-    mentions = located.select("node", F.lit(1).alias("uses")).unionByName(roots, allowMissingColumns=True)
-    by_node = mentions.where("node IS NOT NULL").groupBy("node")
-    nodes = by_node.agg(F.count("uses").alias("uses"), F.max("root").alias("root"))
-    nodes = _with_alias(materialize(_with_rule(nodes, rules), "addresses"))
-    decided = nodes.where("uses > 0 AND (rule IS NOT NULL OR alias IS NOT NULL)").select(
-        "node",
-        "uses",
+    located = _with_rule(pages.groupBy("page_id", address("url").alias("node")).count(), rules)
+    aliases = materialize(_alias_verdicts(roots, rules), "aliases")
+    judged = _left_join(located, aliases, ["node"], _size("node", "alias.rule"))
+    return judged.select("*", F.explode(F.sequence(F.lit(1), "count"))).select(
+        "page_id",
+        *_host_and_path("node"),
         "rule",
-        F.coalesce("verdict", "alias.verdict").alias("verdict"),
+        F.coalesce("verdict", "alias.verdict", F.lit("allow")).alias("verdict"),
         F.when(F.isnull("rule"), F.col("alias.rule")).alias("alias_rule"),
     )
-    # Pages without an address get keys that match nothing, so that they do not meet in one task.
-    located = located.withColumn("node", F.coalesce("node", F.hash("page_id").cast("string")))
-    size = _size("node", "rule", "alias_rule")
-    judged = look_up(located, materialize(decided, "verdicts"), "node", F.col("page_id"), extra_bytes=size)
-    return judged.fillna({"verdict": "allow"}).select("page_id", "host", "path", "rule", "verdict", "alias_rule")
 
 
 def page_links(pages: DataFrame) -> DataFrame:
@@ -113,28 +106,38 @@ def _resolved(source: str, target: str) -> str | None:
         return urljoin(source, unescape(target))
 
 
-def _with_alias(nodes: DataFrame) -> DataFrame:
-    """Add `alias`, the verdict and rule that prevail among the addresses of the same `root`: allow before block."""
+def _left_join(rows: DataFrame, table: DataFrame, keys: list[str], extra_bytes: Column) -> DataFrame:
+    """Broadcast the table if it is measured to be small, and salt the join if not."""
+    if (table.select(F.sum(extra_bytes + 32)).first()[0] or 0) <= frames.MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(table), keys, "left")
+    return salted_join(rows, table.hint("merge"), keys, rows.columns, "left")
+
+
+def _alias_verdicts(roots: DataFrame, rules: DataFrame) -> DataFrame:
+    """For each `node`, as `alias`, the verdict and rule that prevail in its component, if any: allow before block."""
     prevailing = F.min(F.when(F.col("rule").isNotNull(), F.struct("verdict", "rule")))
-    classes = nodes.where("root IS NOT NULL").groupBy("root").agg(prevailing.alias("alias"), F.count("*").alias("uses"))
+    classes = _with_rule(roots, rules).groupBy("root").agg(prevailing.alias("alias"), F.count("*").alias("uses"))
     classes = materialize(classes.where("alias IS NOT NULL"), "alias_classes")
-    rooted = nodes.withColumn("root", F.coalesce("root", "node"))
-    return look_up(rooted, classes, "root", F.col("node"), extra_bytes=_size("root", "alias.rule"))
+    return look_up(roots, classes, "root", F.col("node"), "inner", _size("root", "alias.rule")).drop("root")
 
 
 def _with_rule(nodes: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add the longest `rule` that fits each address and its `verdict`, by a join on every domain that it is in."""
-    size, depth = rules.select(F.sum(_size("host", "path") + 32), F.max(F.size(F.split("host", r"\.")))).first()
+    """Add to distinct rows the longest `rule` that fits their `node`, and its `verdict`.
+
+    An address is cut to each domain that it is in, and its path to each length that a rule of that domain has.
+    The rest is an equi-join, so a site with a million rules costs a page no more than a few lookups.
+    """
+    depth = rules.select(F.max(F.size(F.split("host", r"\.")))).first()[0] or 1
     rules = rules.select(F.col("host").alias("domain"), F.col("path").alias("prefix"), "verdict")
+    lengths = rules.select("domain", F.length("prefix").alias("length")).distinct()
     host, path = _host_and_path("node")
-    domains = F.array(*(F.substring_index(host, ".", -labels) for labels in range(1, (depth or 1) + 1)))
+    domains = F.array(*(F.substring_index(host, ".", -labels) for labels in range(1, depth + 1)))
     candidates = nodes.select("*", path, F.explode(F.array_distinct(domains)).alias("domain"))
-    if (size or 0) <= frames.MAX_BROADCAST_BYTES:
-        candidates = candidates.join(F.broadcast(rules), "domain", "left")
-    else:
-        candidates = salted_join(candidates, rules.hint("merge"), ["domain"], ["node"], "left")
+    candidates = _left_join(candidates, lengths, ["domain"], _size("domain"))
+    candidates = candidates.withColumn("prefix", F.left("path", "length"))
+    candidates = _left_join(candidates, rules, ["domain", "prefix"], _size("domain", "prefix"))
 
     rule = F.concat("domain", "prefix").alias("rule")
-    ranked = F.when(F.startswith("path", "prefix"), F.struct(-F.length(rule), "verdict", rule))
+    ranked = F.when(F.isnotnull("verdict"), F.struct(-F.length(rule), "verdict", rule))
     best = candidates.groupBy(*nodes.columns).agg(F.min(ranked).alias("best"))
     return best.select(*nodes.columns, "best.rule", "best.verdict")
