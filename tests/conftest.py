@@ -14,7 +14,7 @@ QUICK_SMALL_JOBS = {
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.ui.retainedExecutions": "20",
-    "spark.driver.memory": "2g",
+    "spark.driver.memory": "3g",
 }
 
 

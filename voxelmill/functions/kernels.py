@@ -9,6 +9,7 @@ which Spark moves much faster than a list.
 
 from __future__ import annotations
 
+import gc
 from collections import namedtuple
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
@@ -35,6 +36,7 @@ def map_partitions(
     arrow_result = to_arrow_schema(result)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _exempt_libraries_from_collection()
         records = (record for batch in batches for record in _records(batch.schema.names, batch.columns))
         return _batches(kernel(records), arrow_result)
 
@@ -62,6 +64,12 @@ def local_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Data
     return spark.createDataFrame(table, struct).coalesce(1)
 
 
+def _exempt_libraries_from_collection() -> None:
+    """A worker collects all garbage after each task, and walking its imports takes longer than a small task does."""
+    if gc.get_freeze_count() < 10_000:
+        gc.freeze()
+
+
 def _records(names: Sequence[str], columns: Sequence[pa.Array]) -> list:
     return list(map(namedtuple("Record", names)._make, zip(*map(_from_arrow, columns))))
 
