@@ -28,11 +28,13 @@ MAX_CLEAN_WORDS = 60_000
 CLEAN_WORDS_PER_ROUND = 3_000
 ROUNDS = 2
 COST = 4.0
-CUE_ROUNDS = 4
-EXPECTED_CUES = 8
 STEM_CHARS = 6
 MAX_WORD_CHARS = 24
 
+# How many cues each round of the search expects. The first is strict, so that a doubtful cue is taken only for
+# toxic texts that no sure one explains.
+EXPECTED_CUES = (0.4, 8, 8, 8)
+
 _SEPARATORS = WHITESPACE + b',;:!?()[]{}<>"/'
 _IGNORED = bytes(byte for byte in range(0x80) if not chr(byte).isalpha() and byte not in _SEPARATORS)
 _SENTENCE_END = re.compile(r"(?<=\w\w[.!?])\s+|\n")
@@ -170,11 +172,11 @@ class _Sentences:
         holders = text_of[self.numbers.owners()]
         stems, _ = pd.factorize(np.array([word[:STEM_CHARS] for word in self.words], object))
         self.cue_strength, explained = np.full(len(self.words), -np.inf), np.zeros(len(texts), bool)
-        for _ in range(CUE_ROUNDS):
+        for expected in EXPECTED_CUES:
             counted = fresh & ~explained[holders]
             for terms in (np.arange(len(self.words)), stems):
-                strength = _cue_strength(terms[numbers[counted]], holders[counted], labels, len(terms))[terms]
-                self.cue_strength = np.maximum(self.cue_strength, strength)
+                strength = _cue_strength(terms[numbers[counted]], holders[counted], labels, len(terms), expected)
+                self.cue_strength = np.maximum(self.cue_strength, strength[terms])
             explained = labels & (np.bincount(holders, self.cue_strength[numbers] > 0, len(texts)) > 0)
 
         has_cue = Ragged(self.cue_strength[numbers] > 0, self.numbers.bounds).reduce(np.add) > 0
@@ -189,8 +191,10 @@ class _Sentences:
         return _by_frequency(toxic.values[best_last[toxic.bounds[1:] - 1]])
 
 
-def _cue_strength(terms: np.ndarray, holders: np.ndarray, labels: np.ndarray, n_terms: int) -> np.ndarray:
-    """For each term, the log odds that it marks toxic texts, if `EXPECTED_CUES` of the recurring terms do.
+def _cue_strength(
+    terms: np.ndarray, holders: np.ndarray, labels: np.ndarray, n_terms: int, expected: float
+) -> np.ndarray:
+    """For each term, the log odds that it marks toxic texts, if `expected` of the recurring terms do.
 
     Its texts are either drawn by chance, or toxic but for one of a few small shares.
     """
@@ -199,7 +203,7 @@ def _cue_strength(terms: np.ndarray, holders: np.ndarray, labels: np.ndarray, n_
     in_toxic, in_clean = (np.bincount(pairs[part] >> 32, minlength=n_terms) for part in (toxic, ~toxic))
     chance = (toxic.sum() + 1) / (len(toxic) + 2)
     ratios = [in_toxic * np.log((1 - leak * (1 - chance)) / chance) + in_clean * np.log(leak) for leak in (0.02, 0.3)]
-    return np.max(ratios, axis=0) - np.log1p(np.count_nonzero(in_toxic + in_clean > 1) / EXPECTED_CUES)
+    return np.max(ratios, axis=0) - np.log1p(np.count_nonzero(in_toxic + in_clean > 1) / expected)
 
 
 def _fit_sentences(sentences: _Sentences) -> ToxicityModel:
