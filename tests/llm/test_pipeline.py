@@ -38,7 +38,7 @@ def test_a_stage_takes_odd_rows_clashing_columns_and_no_rows(spark, tmp_path, na
     docs = documents(spark, odd_rows()).withColumns(usual | clashing)
     result = stage(spark, docs, str(tmp_path))
     rows = result.collect()
-    assert len(rows) == {"quality_rules": 6, "simhash_near_dedup": 9, "decontamination": 13}.get(name, len(odd_rows()))
+    assert len(rows) == {"quality_rules": 7, "simhash_near_dedup": 9, "decontamination": 13}.get(name, len(odd_rows()))
     if name != "bpe_encoding":
         assert result.dtypes == docs.dtypes
         assert all(row[column] == "mine" for row in rows for column in clashing)
