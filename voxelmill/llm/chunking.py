@@ -7,7 +7,7 @@ from itertools import count
 
 import numpy as np
 
-from voxelmill.llm.ragged import Ragged, ranges, starts_character
+from voxelmill.llm.ragged import Ragged, starts_character
 
 WINDOW = 16
 CANDIDATES_PER_MIN_SIZE = 2
@@ -37,7 +37,7 @@ def split_chunks(texts: Ragged, min_size: int) -> tuple[Ragged, np.ndarray]:
 
     A text is cut where its hash is small, unless it is smaller still within `min_size` bytes. A cut thus depends
     only on the bytes around it, and an insertion moves no cut further away. Chunks average a little over twice
-    `min_size`. Those over `MAX_TO_MIN_SIZE` times it are cut by length. No cut falls inside a character.
+    `min_size`. Those over `MAX_TO_MIN_SIZE` times it get backup cuts. No cut falls inside a character.
     """
     if min_size < WINDOW:
         raise ValueError(f"chunks must have at least {WINDOW} bytes")
@@ -48,7 +48,7 @@ def split_chunks(texts: Ragged, min_size: int) -> tuple[Ragged, np.ndarray]:
     inner = (cuts - texts.bounds[text - 1] >= min_size) & (texts.bounds[text] - cuts >= min_size)
     cuts = cuts[inner & starts_character(data[cuts])]
     bounds = _merged(texts.bounds, cuts[_smallest_nearby(cuts, hashes[cuts - 1], min_size)])
-    bounds = _merged(bounds, _cuts_by_length(data, bounds, min_size * MAX_TO_MIN_SIZE))
+    bounds = _merged(bounds, _backup_cuts(data, hashes, bounds, min_size))
     return Ragged(data, bounds), np.searchsorted(bounds, texts.bounds)
 
 
@@ -63,12 +63,21 @@ def _smallest_nearby(places: np.ndarray, values: np.ndarray, reach: int) -> np.n
         smallest[step:] &= ~(near & ~later_wins)
 
 
-def _cuts_by_length(data: np.ndarray, bounds: np.ndarray, max_size: int) -> np.ndarray:
-    needed = (np.diff(bounds) - 1) // max_size
-    cuts = np.repeat(bounds[:-1], needed) + max_size * ranges(np.ones_like(needed), needed)
-    for _ in range(3):
-        cuts -= ~starts_character(data[cuts])
-    return cuts
+def _backup_cuts(data: np.ndarray, hashes: np.ndarray, bounds: np.ndarray, min_size: int) -> np.ndarray:
+    """Cut overlong chunks again and again, at the smallest hash from one to two times `min_size` further on.
+
+    Most of them are periodic text, whose few hashes give no regular cut. The smallest comes at the same place in
+    every period, so such text falls into equal chunks wherever it starts, as it would not if cut by length.
+    """
+    cuts = []
+    for overlong in np.flatnonzero(np.diff(bounds) > min_size * MAX_TO_MIN_SIZE):
+        start, stop = bounds[overlong : overlong + 2].tolist()
+        ranks = np.where(starts_character(data[start + 1 : stop]), hashes[start : stop - 1], np.int32(1 << 16))
+        cut = 0
+        while stop - start - cut >= 3 * min_size:
+            cut += min_size + int(ranks[cut + min_size - 1 : cut + 2 * min_size - 1].argmin())
+            cuts.append(start + cut)
+    return np.array(cuts, np.int64)
 
 
 def _merged(first: np.ndarray, second: np.ndarray) -> np.ndarray:
