@@ -171,6 +171,21 @@ def salted_join(
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def split_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: DataFrame, spread_by: Column, how: str = "inner"
+) -> DataFrame:
+    """Like `salted_join`, for a lookup too large to repeat: only the `hot` keys are split, each into its `parts`.
+
+    `hot` is broadcast, so the caller must bound its size.
+    """
+    keys, salt = list(keys), f"_{uuid.uuid4().hex}"
+    hot = F.broadcast(hot.select(*keys, F.col("parts").alias(salt)))
+    parts = F.coalesce(salt, F.lit(1))
+    salted = rows.join(hot, keys, "left").withColumn(salt, F.pmod(F.xxhash64(spread_by), parts))
+    repeated = lookup.join(hot, keys, "left").withColumn(salt, F.explode(F.sequence(F.lit(0), parts - 1)))
+    return salted.join(repeated.hint("merge"), [*keys, salt], how).drop(salt)
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -9,10 +9,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voxelmill.cluster import lookup_join, materialize
+from voxelmill.cluster import lookup_join, materialize, split_join
 from voxelmill.functions.kernels import map_partitions
 
 MAX_EDGES_PER_TASK = 500_000
+MAX_HUBS = 10_000
 
 
 def smallest_linked(nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -32,38 +33,59 @@ def component_roots(edges: DataFrame, keys: Sequence[str], max_edges_per_task: i
     """A `root` for each `node` of the edges `a`, `b`; nodes of a graph have the same root iff connected.
 
     `keys` name the graph. While one has too many edges for a task, it is shrunk by randomised contraction
-    (Bögeholz, Brand and Todor, 2020), which takes off a constant share of its nodes at every pass.
+    (Bögeholz, Brand and Todor, 2020), which takes off a constant share of its nodes at every pass. The edges of
+    a hub, such as a page that a whole site redirects to, are spread over as many tasks as they need.
     """
     edges = materialize(edges, "edges")
-    renamings = []
+    passes = []
     for pass_no in count():
         too_large = edges.groupBy(*keys).count().where(F.col("count") > max_edges_per_task)
-        if too_large.isEmpty():
+        if not (n_edges := too_large.select(F.sum("count")).first()[0]):
             break
         to_shrink = lookup_join(edges, too_large, keys, ["a", "b"], "left_semi")
         renaming = materialize(_contraction(to_shrink, keys, pass_no), "renaming")
-        renamed = _rename(_rename(edges, "a", renaming, keys), "b", renaming, keys)
+        hubs = _hubs(renaming, n_edges, max_edges_per_task)
+        renamed = edges.withColumn("edge", F.xxhash64("a", "b"))
+        for end in ("a", "b"):
+            renamed = _rename(renamed, end, "edge", renaming, hubs, keys)
         ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
         edges = materialize(renamed.where("a != b").select(*keys, *ends).distinct(), "edges")
-        renamings.append(renaming)
+        passes.append((renaming.drop("degree"), hubs))
 
     roots = materialize(_solve_in_tasks(edges, keys), "roots")
-    for renaming in reversed(renamings):
+    for renaming, hubs in reversed(passes):
         untouched = roots.join(renaming, [*keys, "node"], "left_anti")
-        roots = materialize(_rename(renaming, "root", roots, keys).unionByName(untouched), "roots")
+        roots = materialize(_rename(renaming, "root", "node", roots, hubs, keys).unionByName(untouched), "roots")
     return roots
 
 
 def _contraction(edges: DataFrame, keys: Sequence[str], pass_no: int) -> DataFrame:
-    """Name each node after the one among itself and its neighbours that comes first in a random order."""
+    """Each node's `degree`, and as `root` the one among itself and its neighbours that is first in a random order."""
     offers = edges.selectExpr(*keys, "stack(4, a, a, a, b, b, a, b, b) AS (node, name)")
     first = F.min_by("name", F.struct(F.xxhash64("name", F.lit(pass_no)), "name"))
-    return offers.groupBy(*keys, "node").agg(first.alias("root"))
+    return offers.groupBy(*keys, "node").agg(first.alias("root"), (F.count("*") / 2).alias("degree"))
 
 
-def _rename(rows: DataFrame, column: str, renaming: DataFrame, keys: Sequence[str]) -> DataFrame:
-    names = renaming.select(*keys, F.col("node").alias(column), F.col("root").alias("new_name"))
-    return rows.join(names, [*keys, column], "left").withColumn(column, F.coalesce("new_name", column)).drop("new_name")
+def _hubs(nodes: DataFrame, n_edges: int, max_edges_per_task: int) -> DataFrame | None:
+    """The nodes with too many edges for a task, if any, and the `parts` that each needs.
+
+    Degrees add up to twice the edges, so there are fewer than `MAX_HUBS` of them.
+    """
+    limit = max(max_edges_per_task, 2 * n_edges / MAX_HUBS)
+    hubs = nodes.where(F.col("degree") > limit).withColumn("parts", F.ceil(F.col("degree") / limit))
+    return None if hubs.isEmpty() else hubs
+
+
+def _rename(
+    rows: DataFrame, column: str, spread_by: str, renaming: DataFrame, hubs: DataFrame | None, keys: Sequence[str]
+) -> DataFrame:
+    node = F.col("node").alias(column)
+    names = renaming.select(*keys, node, F.col("root").alias("new_name"))
+    if hubs is None:
+        named = rows.join(names, [*keys, column], "left")
+    else:
+        named = split_join(rows, names, [*keys, column], hubs.select(*keys, node, "parts"), F.col(spread_by), "left")
+    return named.withColumn(column, F.coalesce("new_name", column)).drop("new_name")
 
 
 def _solve_in_tasks(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
