@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from voxelmill.cluster import BATCH_SIZES, set_defaults, sieve
+from voxelmill.cluster import BATCH_SIZES, set_defaults, sieve, split_join
 
 MAX_BROADCAST_BYTES = 8 << 20
 MAX_ROWS_PER_KEY = 2_000
@@ -133,13 +133,8 @@ def look_up(
     limit = max(MAX_ROWS_PER_KEY, total / MAX_HOT_KEYS)
     if most <= limit:
         return rows.join(table.drop("uses").hint("merge"), key, how)
-
-    salt = unused_name()
-    hot = F.broadcast(table.where(F.col("uses") > limit).select(key, F.ceil(F.col("uses") / limit).alias(salt)))
-    parts = F.coalesce(salt, F.lit(1))
-    salted = rows.join(hot, key, "left").withColumn(salt, F.pmod(F.xxhash64(spread_by), parts))
-    repeated = table.drop("uses").join(hot, key, "left").withColumn(salt, F.explode(F.sequence(F.lit(0), parts - 1)))
-    return salted.join(repeated.hint("merge"), [key, salt], how).drop(salt)
+    hot = table.where(F.col("uses") > limit).select(key, F.ceil(F.col("uses") / limit).alias("parts"))
+    return split_join(rows, table.drop("uses"), [key], hot, spread_by, how)
 
 
 def attach(docs: DataFrame, findings: DataFrame, extra_bytes: Column | int = 0) -> tuple[DataFrame, str]:
