@@ -23,7 +23,7 @@ def drop_repeated_passages(docs: DataFrame, min_passage: int = 130, min_chunk: i
 
     A passage is a run of at least `min_passage` bytes of chunks whose digests occur in such documents. The chunks
     at both ends of a repeat also depend on what surrounds it, so about 100 of its bytes go unseen; the defaults
-    find repeats of 50 words. Cuts are moved inwards so as not to split a word.
+    find nearly all repeats of 50 words of prose. Cuts are moved inwards so as not to split a word.
 
     `text` becomes what is left. `removed_spans` lists the cuts as byte offsets into the UTF-8 of the old text,
     and `n_removed_bytes` is their total. `n_shared_bytes` measures the passages that any other document holds,
