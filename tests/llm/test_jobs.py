@@ -65,17 +65,17 @@ def test_near_duplicates_are_those_of_a_comparison_of_all_pairs(spark, sample_di
 
 
 def test_long_repeats_are_found_and_other_documents_left_alone(spark, sample_dir, texts):
-    def sharing(n_words: int, least_different: int) -> set[int]:
+    def sharing(n_words: int) -> set[int]:
         first_holder, found = {}, set()
         for doc_id, text in texts:
             words = text.split()
             for run in zip(*(words[i:] for i in range(n_words))):
-                if first_holder.setdefault(hash(run), doc_id) != doc_id and len(set(run)) >= least_different:
+                if first_holder.setdefault(hash(run), doc_id) != doc_id:
                     found |= {doc_id, first_holder[hash(run)]}
         return found
 
     flagged = {row.doc_id for row in jobs.dedup_passages(spark, sample_dir).where("has_repeated_passage").collect()}
-    assert set() < sharing(51, least_different=10) <= flagged <= sharing(15, least_different=1)
+    assert set() < sharing(51) <= flagged <= sharing(15)
 
 
 def test_labelled_documents_are_mostly_judged_rightly(spark, sample_dir):

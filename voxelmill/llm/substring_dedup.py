@@ -12,18 +12,21 @@ from pyspark.sql import functions as F
 from voxelmill.cluster import materialize, staged
 from voxelmill.llm.chunking import split_chunks
 from voxelmill.llm.frames import add_columns, attach, digest_sieve, look_up, map_batches, row_key
-from voxelmill.llm.ragged import WHITESPACE, Ragged
+from voxelmill.llm.ragged import WHITESPACE, Ragged, is_any_of
 
 _LAST_ID = np.iinfo(np.int64).max
 _MAX_WORD_BYTES = 32
 
 
-def drop_repeated_passages(docs: DataFrame, min_passage: int = 130, min_chunk: int = 20) -> DataFrame:
+def drop_repeated_passages(
+    docs: DataFrame, min_passage: int = 130, min_chunk: int = 20, min_words: int = 20
+) -> DataFrame:
     """Cut every passage that a document with a smaller id holds too, so that its first occurrence alone stays.
 
-    A passage is a run of at least `min_passage` bytes of chunks whose digests occur in such documents. The chunks
-    at both ends of a repeat also depend on what surrounds it, so about 100 of its bytes go unseen; the defaults
-    find nearly all repeats of 50 words of prose. Cuts are moved inwards so as not to split a word.
+    A passage is a run of chunks whose digests occur in such documents, of at least `min_passage` bytes or, where
+    words are short, `min_words` words. The chunks at both ends of a repeat also depend on what surrounds it, so
+    about 100 of its bytes go unseen; the defaults find nearly all repeats of 50 words. Cuts are moved inwards so as
+    not to split a word.
 
     `text` becomes what is left. `removed_spans` lists the cuts as byte offsets into the UTF-8 of the old text,
     and `n_removed_bytes` is their total. `n_shared_bytes` measures the passages that any other document holds,
@@ -40,7 +43,7 @@ def drop_repeated_passages(docs: DataFrame, min_passage: int = 130, min_chunk: i
         chunks = chunk_digests(docs, min_chunk, digest_sieve(shared))
         repeats = look_up(chunks, shared, "digest", F.struct("doc_id", "text_hash", "start"), "inner")
         repeats = repeats.withColumn("later", holder > F.col("first_doc"))
-        passages = materialize(_passages(repeats, min_passage), "passages")
+        passages = materialize(_passages(repeats, min_passage, min_words), "passages")
     docs, found = attach(docs, passages, 32 * F.size("finding"))
     schema = "text string, removed_spans array<struct<start int, stop int>>, n_removed_bytes long, n_shared_bytes long"
     return add_columns(docs, _cut, schema, "text", found).drop(found)
@@ -49,7 +52,8 @@ def drop_repeated_passages(docs: DataFrame, min_passage: int = 130, min_chunk: i
 def chunk_digests(docs: DataFrame, min_chunk: int = 20, wanted: Callable | None = None) -> DataFrame:
     """One row per chunk, or per chunk that passes the sieve `wanted`: its document, byte offsets and 64-bit digest.
 
-    Among very many chunks a few digests agree by chance. That is harmless, as a passage takes several in a row.
+    `n_words` counts the words that begin in it. Among very many chunks a few digests agree by chance. That is
+    harmless, as a passage nearly always takes several in a row.
     """
 
     def digest(doc_ids: pa.Array, text_hashes: pa.Array, texts: pa.Array) -> tuple:
@@ -57,25 +61,33 @@ def chunk_digests(docs: DataFrame, min_chunk: int = 20, wanted: Callable | None
         chunks, groups = split_chunks(texts, min_chunk)
         rows = np.repeat(np.arange(len(texts)), np.diff(groups))
         starts, digests = chunks.bounds[:-1] - texts.bounds[rows], chunks.digests()[:, 0]
-        columns = np.array([rows, starts, starts + chunks.lengths, digests])
+        columns = np.array([rows, starts, starts + chunks.lengths, _words_begun(texts, chunks), digests])
         rows, *described = columns[:, wanted(digests)] if wanted else columns
         return doc_ids.take(rows), text_hashes.take(rows), *described
 
-    schema = "doc_id long, text_hash long, start int, stop int, digest long"
+    schema = "doc_id long, text_hash long, start int, stop int, n_words int, digest long"
     return map_batches(docs, digest, schema, *row_key(), "text")
 
 
-def _passages(repeats: DataFrame, min_passage: int) -> DataFrame:
+def _words_begun(texts: Ragged, chunks: Ragged) -> np.ndarray:
+    blank = is_any_of(texts.values, WHITESPACE)
+    may_begin = np.append(True, blank)
+    may_begin[texts.bounds] = True
+    return np.diff(np.searchsorted(np.flatnonzero(may_begin[:-1] & ~blank), chunks.bounds))
+
+
+def _passages(repeats: DataFrame, min_passage: int, min_words: int) -> DataFrame:
     """Per document, its long runs of shared chunks, and with `remove` those of chunks that it is not the first in."""
     row = ["doc_id", "text_hash"]
     roles = F.when(F.col("later"), F.lit([False, True])).otherwise(F.lit([False]))
-    chunks = repeats.select(*row, "start", "stop", "later").repartition(*row).distinct()
+    chunks = repeats.select(*row, "start", "stop", "n_words", "later").repartition(*row).distinct()
     chunks = chunks.withColumn("remove", F.explode(roles))
     # A chunk's end, less the length of all listed chunks up to it, stays the same exactly while they touch.
     listed = F.sum(F.col("stop") - F.col("start")).over(Window.partitionBy(*row, "remove").orderBy("start"))
     runs = chunks.withColumn("run", F.col("stop") - listed).groupBy(*row, "remove", "run")
-    spans = runs.agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
-    long_spans = spans.where(F.col("stop") - F.col("start") >= min_passage).groupBy(*row)
+    spans = runs.agg(F.min("start").alias("start"), F.max("stop").alias("stop"), F.sum("n_words").alias("n_words"))
+    is_long = (F.col("stop") - F.col("start") >= min_passage) | (F.col("n_words") >= min_words)
+    long_spans = spans.where(is_long).groupBy(*row)
     return long_spans.agg(F.sort_array(F.collect_list(F.struct("start", "stop", "remove"))).alias("finding"))
 
 
