@@ -14,12 +14,13 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voxelmill.cluster import full_uri, materialize, new_folder, staged, task_file_system, task_slots
+from voxelmill.cluster import full_uri, materialize, staged, task_file_system, task_slots, write_scratch
 from voxelmill.llm.frames import add_columns, attach, look_up, map_batches, per_worker, row_key
 from voxelmill.llm.perfect_hash import PerfectHash
 from voxelmill.llm.ragged import Ragged, running_total
 
 LINES_PER_SHARD = 500_000
+MAX_SMALL_SHARDS = 32
 PROBES_PER_TASK = 2_000_000
 MAX_INDEX_BYTES_PER_WORKER = 128 << 20
 MAX_COUNT = np.iinfo(np.uint16).max
@@ -56,17 +57,19 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40) -
 
 
 def build_index(docs: DataFrame, min_chars: int = 40) -> LineIndex:
-    """Count the documents of every distinct line and store the counts in the shared folder. No text is shuffled."""
+    """Count the documents of every distinct line and store the counts in the shared folder. No text is shuffled.
+
+    The index is removed when the enclosing `scratch_scope` or the application ends.
+    """
     spark = docs.sparkSession
     per_line = F.count("*").alias("docs"), F.coalesce(F.max("doc_id"), F.lit(_NO_ID)).alias("last_doc")
     counts = _occurrences(docs, min_chars).groupBy("high", "low").agg(*per_line)
     schema = "shard long, uses long, n_bytes long, " + ", ".join(f"{name} binary" for name in _ARRAYS)
-    folder = new_folder(spark, "line_index")
     with staged(spark, counts, "line_counts") as lines:
-        n_shards = max(task_slots(spark), -(-lines.count() // LINES_PER_SHARD))
+        n_shards = _shard_count(lines.count(), task_slots(spark))
         sharded = lines.withColumn("shard", F.pmod("high", F.lit(n_shards)).cast("int"))
         one_per_task = sharded.repartitionById(n_shards, "shard").groupBy("shard")
-        one_per_task.applyInArrow(_build_shard, schema).write.parquet(folder)
+        folder = write_scratch(one_per_task.applyInArrow(_build_shard, schema), "line_index")
     shards = spark.read.schema(schema).parquet(folder)
     n_bytes = shards.select(F.sum("n_bytes")).first()[0] or 0
     return LineIndex(shards, full_uri(spark, folder), n_shards, n_bytes, min_chars)
@@ -122,6 +125,11 @@ class _Shard:
         return drop
 
 
+def _shard_count(n_lines: int, slots: int) -> int:
+    """Small shards keep idle cores busy, but every batch of documents visits each of them, so they stay few."""
+    return max(min(slots, MAX_SMALL_SHARDS), -(-n_lines // LINES_PER_SHARD))
+
+
 def _fingerprint(keys: np.ndarray) -> np.ndarray:
     return keys[:, 1].astype(np.uint32)
 
@@ -173,10 +181,11 @@ def _probe_in_place(docs: DataFrame, index: LineIndex, min_docs: int) -> DataFra
         lines = _Lines(texts, min_chars)
         holders = doc_ids.fill_null(_NO_ID).to_numpy()[lines.rows]
         homes = lines.keys[:, 0] % n_shards
+        by_home = Ragged.from_lengths(np.argsort(homes), np.bincount(homes))
         dropped = np.zeros(len(homes), bool)
-        for number, shard in shards().items():
-            here = np.flatnonzero(homes == number)
-            dropped[here] = shard.must_drop(lines.keys[here], holders[here], min_docs)
+        for number in shards().keys() & np.flatnonzero(by_home.lengths).tolist():
+            here = by_home[number]
+            dropped[here] = shards()[number].must_drop(lines.keys[here], holders[here], min_docs)
         return lines.without(dropped)
 
     return add_columns(docs, drop, _RESULT, F.col("doc_id").cast("long"), "text")
