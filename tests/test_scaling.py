@@ -110,6 +110,16 @@ def test_a_short_list_of_cases_reaches_the_scan(spark, sample_dir):
     assert "PushedFilters: [In(case_id" in final_plan(wanted)
 
 
+def test_a_case_is_read_from_few_files_of_tiles_sorted_by_case(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    scattered = session.range(8_000).selectExpr("id % 400 AS case_id", "int(id) AS z0", "0 AS y0", "0 AS x0")
+    wanted = tiles.around_cases(tiles.sorted_by_case(scattered, "tiles"), session.range(7, 8).toDF("case_id"))
+    assert len(wanted.collect()) == 20
+    scan = wanted._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 2_000
+
+
 @pytest.mark.parametrize(
     "job", [scores.confusion_counts, scores.dice_per_class, scores.mean_foreground_dice, scores.segmentation_loss]
 )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voxelmill.cluster import lookup_join, sieve
+from voxelmill.cluster import lookup_join, materialize, sieve, staged
 from voxelmill.functions.geometry import BOX, ORIGIN, per_axis, volume
 from voxelmill.functions.scalars import all_finite, first_that_applies
 
@@ -51,6 +51,13 @@ def around_cases(tiles: DataFrame, cases: DataFrame) -> DataFrame:
     return tiles.where(f"case_id IN ({', '.join(f'{case.case_id}L' for case in listed)})" if listed else "false")
 
 
+def sorted_by_case(rows: DataFrame, name: str) -> DataFrame:
+    """Materialize tiles in ranges of cases, so that `around_cases` reads little of them however often it is asked."""
+    # Choosing the ranges takes a pass of its own, which must not compute the rows a second time.
+    with staged(rows.sparkSession, rows, name) as stored:
+        return materialize(stored.repartitionByRange(*TILE_KEY).sortWithinPartitions("case_id"), name)
+
+
 def labels_from(lowest: int | str) -> Column:
     """How many of a tile's voxels have a label of at least `lowest`, a number or a column's name."""
     return F.expr(f"CASE WHEN array_max(seg) >= {lowest} THEN size(filter(seg, l -> l >= {lowest})) ELSE 0 END")

@@ -13,7 +13,7 @@ from voxelmill.operators import evaluation, inference, stitching
 from voxelmill.operators.evaluation import EXPORT, RUN_CLASS
 from voxelmill.operators.groups import first_arrivals
 from voxelmill.operators.stitching import SCORED_CASE
-from voxelmill.operators.tiles import TILE_KEY, stored_cases
+from voxelmill.operators.tiles import TILE_KEY, around_cases, sorted_by_case, stored_cases
 from voxelmill.plans.inference import newest_final_models
 from voxelmill.sources import case_files
 from voxelmill.sources.tables import Tables
@@ -129,15 +129,15 @@ def stream_validation_dice(
     """
     tables, workspace = Tables(spark, data_dir), Workspace(spark, out)
     predicted = first_arrivals(tables.stream("predicted_tiles"), [*EXPORT, *ORIGIN])
-    # The images are read once, to tell which masks are sound; micro-batches then need only the masks.
-    masks = materialize(evaluation.labelled_masks(tables["case_tiles"]).distinct(), "masks")
+    # The images are read once, to tell which masks are sound; a micro-batch then reads only the masks of its cases.
+    masks = sorted_by_case(evaluation.labelled_masks(tables["case_tiles"]), "masks")
     datasets, known_cases = tables.datasets, materialize(stored_cases(tables["case_tiles"]), "cases")
     quarantine = workspace.table("quarantine/arriving_tiles", f"tag string, {_BAD_WINDOWS}")
     per_case = workspace.table("running_case_counts", _CASE_COUNTS, EXPORT)
     per_run = workspace.table("running_dice", _RUNNING_DICE, ["run_id", "tag"])
 
     def count(new: DataFrame, number: int) -> None:
-        needed = masks.join(broadcast_if_small(new.select(*TILE_KEY)), list(TILE_KEY), "left_semi")
+        needed = around_cases(masks, new).join(broadcast_if_small(new.select(*TILE_KEY)), list(TILE_KEY), "left_semi")
         added = evaluation.score_cases(evaluation.with_masks(new, needed), datasets).drop("dice")
         cases = per_case.read_matching(new, EXPORT).unionByName(added).groupBy(*RUN_CLASS, "case_id")
         per_case.write_batch(cases.agg(*evaluation.summed_counts()), number)
