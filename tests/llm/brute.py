@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections import Counter, defaultdict
+from fractions import Fraction
 
+import numpy as np
 import xxhash
 
 BLANKS = " \t\n\v\f\r"
@@ -104,3 +107,45 @@ def word_counts(text: str | None) -> tuple:
     repeated = {i + step for i, window in enumerate(windows) if seen[window] > 1 for step in range(5)}
     symbols = len(re.findall(r"[#*$%&|<>]", text or ""))
     return len(each), sum(map(len, each)), symbols, len(lines) - len(set(lines)), len(repeated)
+
+
+def shingle_set(text: str | None, shingle: int) -> frozenset:
+    each = words(lower(text))
+    return frozenset(tuple(each[i : i + shingle]) for i in range(max(len(each) - shingle + 1, 1) if each else 0))
+
+
+def jaccard_components(rows: list[tuple], shingle: int = 3, percent: int = 90) -> list[tuple]:
+    sets = [shingle_set(text, shingle) for _, text in rows]
+
+    def linked(i: int, j: int) -> bool:
+        small, large = sorted((len(sets[i]), len(sets[j])))
+        return 100 * small >= percent * large > 0 and 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j])
+
+    groups = components(range(len(rows)), linked)
+    ids = [[rows[j][0] for j in groups[i] if rows[j][0] is not None] for i in range(len(rows))]
+    return [(doc_id, len(own), min(reached, default=None)) for (doc_id, _), own, reached in zip(rows, sets, ids)]
+
+
+def runs(symbols: list, min_repeats: int = 4, min_length: int = 6) -> list[tuple]:
+    """The start, length and period of each run, by trying every period at every place."""
+    numbers = {symbol: number for number, symbol in enumerate(symbols)}
+    coded, found = np.array([numbers[symbol] for symbol in symbols]), {}
+    for period in range(1, len(coded) // min_repeats + 1):
+        breaks = np.r_[-1, np.flatnonzero(coded[period:] != coded[:-period]), len(coded) - period]
+        starts, lengths = breaks[:-1] + 1, np.diff(breaks) - 1 + period
+        for i in np.flatnonzero(lengths >= max(min_length, min_repeats * period)):
+            found.setdefault((int(starts[i]), int(lengths[i])), period)
+    return sorted(((*place, period) for place, period in found.items()), key=lambda run: run[::2])
+
+
+def collapsed(each: list[str], found: list[tuple]) -> str:
+    dropped = {i for start, length, period in found for i in range(start + period, start + length)}
+    return " ".join(word for i, word in enumerate(each) if i not in dropped)
+
+
+def run_report(doc_id: int | None, each: list[str]) -> tuple:
+    found = runs(each)
+    top = max(found, key=lambda run: Fraction(run[1], run[2]), default=None)
+    texts = "".join(f"{start},{length},{period}\n" for start, length, period in found), collapsed(each, found)
+    described = (*top, 1000 * top[1] // top[2]) if top else (None,) * 4
+    return doc_id, len(found), *described, *(hashlib.sha256(text.encode()).hexdigest() for text in texts)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.llm import brute
 from tests.llm.corpus import documents, plan_of, ragged, same_rows, tricky_texts
-from voxelmill.llm.frames import add_columns, keeping_columns, look_up
+from voxelmill.llm.frames import add_columns, keeping_columns, look_up, recurring
 from voxelmill.llm.ragged import split_words
 from voxelmill.llm.vocabularies import Memo
 
@@ -50,3 +50,13 @@ def test_a_full_memo_still_answers_everything():
     for _ in range(4):
         assert memo([b"a", b"bb", b"ccc", b""]) == [1, 2, 3, 0]
         assert len(memo.known) == 2
+
+
+def test_recurring_keys_are_found_across_batches_and_a_hot_one_is_scattered(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 97)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = session.range(9_000).selectExpr("id", "IF(id < 3000, -1, id % 4000) AS key")
+    found = recurring(rows, "key").withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row.id for row in found) == [*range(5_000), *range(7_000, 9_000)]
+    assert len({row.task for row in found if row.key == -1}) == 8

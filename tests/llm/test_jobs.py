@@ -3,6 +3,7 @@
 from collections import Counter
 
 import duckdb
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,6 +65,20 @@ def test_near_duplicates_are_those_of_a_comparison_of_all_pairs(spark, sample_di
     assert same_rows(jobs.group_near_duplicates(spark, sample_dir), expected)
 
 
+def test_similar_documents_are_those_of_a_comparison_of_all_pairs(spark, sample_dir, texts):
+    assert same_rows(jobs.join_similar(spark, sample_dir), brute.jaccard_components(texts))
+
+
+def test_periodic_runs_are_those_of_trying_every_period(spark, sample_dir, texts):
+    expected = [brute.run_report(doc_id, brute.words(text)) for doc_id, text in texts]
+    assert same_rows(jobs.find_periodic_runs(spark, sample_dir), expected)
+
+
+def test_whitened_embeddings_have_unit_covariance(spark, sample_dir):
+    whitened = np.array([row.whitened for row in jobs.whiten_embeddings(spark, sample_dir).collect()])
+    assert np.cov(whitened.T, bias=True) == pytest.approx(np.eye(32), abs=1e-12)
+
+
 def test_long_repeats_are_found_and_other_documents_left_alone(spark, sample_dir, texts):
     def sharing(n_words: int) -> set[int]:
         first_holder, found = {}, set()
@@ -90,4 +105,4 @@ def test_labelled_documents_are_mostly_judged_rightly(spark, sample_dir):
 
 
 def test_every_job_is_on_the_command_line():
-    assert len(cli.jobs([jobs])) == 10
+    assert len(cli.jobs([jobs])) == 13

@@ -117,6 +117,41 @@ def digest_sieve(digests: DataFrame, n_words: int = SIEVE_WORDS) -> Callable[[np
     return may_hold
 
 
+def recurring(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose `key`, a 64-bit hash that is never null, another row has too. It takes a single shuffle.
+
+    A batch sends only one row of each key to meet the others. Its further ones are known to recur and are scattered,
+    so no key is hot.
+    """
+    set_defaults(rows.sparkSession, BATCH_SIZES)
+    names, turn = rows.columns, unused_name()
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts, counts = np.unique(batch[key].to_numpy(), return_index=True, return_counts=True)
+            turns = np.arange(2, len(batch) + 2, dtype=np.int32)
+            turns[firsts] = counts > 1
+            yield batch.append_column(turn, pa.array(turns))
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The last row of a batch is held back while it is alone, as its like may open the next.
+        last_key = held = None
+        for batch in batches:
+            keys, recurs = batch[key].to_numpy(), batch[turn].to_numpy() > 0
+            if keys[0] == last_key:
+                recurs[0] = True
+                yield from held
+            recurs[1:] |= keys[1:] == keys[:-1]
+            recurs[:-1] |= keys[1:] == keys[:-1]
+            batch = batch.select(names)
+            last_key, held = keys[-1], [] if recurs[-1] else [batch[-1:]]
+            yield batch.filter(recurs)
+
+    numbered = rows.mapInArrow(number, StructType([*rows.schema]).add(turn, "integer"))
+    dealt = numbered.repartition(key, F.greatest(turn, F.lit(1))).sortWithinPartitions(key)
+    return dealt.mapInArrow(select, rows.schema)
+
+
 def look_up(
     rows: DataFrame, table: DataFrame, key: str, spread_by: Column, how: str = "left", extra_bytes: Column | int = 0
 ) -> DataFrame:
@@ -137,17 +172,18 @@ def look_up(
     return split_join(rows, table.drop("uses"), [key], hot, spread_by, how)
 
 
-def attach(docs: DataFrame, findings: DataFrame, extra_bytes: Column | int = 0) -> tuple[DataFrame, str]:
+def attach(
+    docs: DataFrame, findings: DataFrame, extra_bytes: Column | int = 0, may_broadcast: bool = True
+) -> tuple[DataFrame, str]:
     """Give documents the column `finding` of a stored table with one row per `row_key`, null where it has none.
 
     Returns them and the name of the new column, which clashes with none of theirs. If the findings are too large
-    to broadcast, only the documents that may have one are shuffled.
+    to broadcast, or must not be, only the documents that may have one are shuffled.
     """
     key, name = unused_name(), unused_name()
     keyed = docs.withColumn(key, F.struct(*row_key()))
     table = findings.select(F.struct("doc_id", "text_hash").alias(key), F.col("finding").alias(name))
-    size = findings.select(F.sum(F.lit(24) + extra_bytes)).first()[0] or 0
-    if size <= MAX_BROADCAST_BYTES:
+    if may_broadcast and (findings.select(F.sum(F.lit(24) + extra_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES:
         return keyed.join(F.broadcast(table), key, "left").drop(key), name
     concerned, others = sieve(keyed, table, [key])
     joined = concerned.join(table.hint("merge"), key, "left").drop(key)

@@ -1,7 +1,7 @@
 """Each text operator applied to a folder of tables with its usual settings, reporting digests in place of texts.
 
-The folder holds `documents` (doc_id, text, lang), `pages` (page_id, url, html), `benchmark` (item_id, text) and
-`labels` (doc_id, toxic), each as `<name>.parquet`. A job reads only those that it needs.
+The folder holds `documents` (doc_id, text, lang), `pages` (page_id, url, html), `benchmark` (item_id, text),
+`labels` (doc_id, toxic) and `embeddings` (vec_id, embedding), each as `<name>.parquet`. A job reads only what it needs.
 """
 
 from __future__ import annotations
@@ -13,14 +13,17 @@ from voxelmill.cluster import new_folder
 from voxelmill.llm import (
     bpe,
     decontamination,
+    jaccard_join,
     line_dedup,
     packing,
+    periodic_runs,
     quality,
     simhash,
     substring_dedup,
     token_counts,
     toxicity,
     url_filter,
+    whitening,
 )
 from voxelmill.llm.tables import read_documents, read_table
 
@@ -130,5 +133,35 @@ def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "reason", *fertility)
 
 
+def join_similar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component among those that share nine tenths of their three-word shingles."""
+    return jaccard_join.jaccard_components(read_documents(spark, data_dir), shingle=3, min_percent=90)
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str, n_components: int = 32) -> DataFrame:
+    """Each embedding along the leading principal axes of them all, scaled to unit variance."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    fitted = whitening.fit_whitening(embeddings, n_components=n_components)
+    return whitening.whiten(embeddings, fitted).select("vec_id", "whitened")
+
+
+def find_periodic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of each document that repeat four times or more in a row."""
+    return run_report(read_documents(spark, data_dir))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Each document's number of runs, the most repeated one, and digests of them all and of the collapsed text."""
+    lines = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"]))
+    return periodic_runs.with_runs(docs).withColumn("top", periodic_runs.most_repeated()).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "top.*",
+        F.expr("1000 * top.length div top.period").alias("exponent_milli"),
+        _sha256(F.array_join(lines, "")).alias("runs_sha256"),
+        _sha256("collapsed").alias("collapsed_sha256"),
+    )
+
+
 def _sha256(content: Column | str) -> Column:
     return F.sha2(content, 256)

@@ -105,6 +105,15 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return starts
 
 
+def mixed(values: np.ndarray) -> np.ndarray:
+    """A one-to-one hash of unsigned 64-bit integers: the SplitMix64 generator's step and output function."""
+    values = values + np.uint64(0x9E3779B97F4A7C15)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        values ^= values >> np.uint64(shift)
+        values *= np.uint64(factor)
+    return values ^ values >> np.uint64(31)
+
+
 def is_any_of(data: np.ndarray, members: bytes) -> np.ndarray:
     """Whether each byte is one of `members`."""
     return np.frombuffer(data.tobytes().translate(bytes(byte in members for byte in range(256))), bool)
