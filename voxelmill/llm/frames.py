@@ -153,17 +153,23 @@ def recurring(rows: DataFrame, key: str) -> DataFrame:
 
 
 def look_up(
-    rows: DataFrame, table: DataFrame, key: str, spread_by: Column, how: str = "left", extra_bytes: Column | int = 0
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    spread_by: Column,
+    how: str = "left",
+    extra_bytes: Column | int = 0,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """Join `rows` to a stored `table` that has one row per key, however unevenly they use its keys.
 
     The table's column `uses` says how many rows have each key, and `extra_bytes` is the size of a row's strings
-    and lists. A table that is measured to be small is broadcast. Otherwise each hot key is split by `spread_by`
+    and lists. A table that is measured to be small may be broadcast. Otherwise each hot key is split by `spread_by`
     into as many parts as it needs; by the way they are chosen there are at most `MAX_HOT_KEYS` of them.
     """
     size = F.sum(F.lit(8 * len(table.columns)) + extra_bytes)
     size, total, most = (value or 0 for value in table.select(size, F.sum("uses"), F.max("uses")).first())
-    if size <= MAX_BROADCAST_BYTES:
+    if may_broadcast and size <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(table.drop("uses")), key, how)
     limit = max(MAX_ROWS_PER_KEY, total / MAX_HOT_KEYS)
     if most <= limit:

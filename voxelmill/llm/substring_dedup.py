@@ -1,109 +1,127 @@
-"""Remove passages that an earlier document holds too, found as runs of equal content-defined chunks."""
+"""Remove passages that have occurred before, found as runs of equal content-defined chunks."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voxelmill.cluster import materialize, staged
 from voxelmill.llm.chunking import split_chunks
-from voxelmill.llm.frames import add_columns, attach, digest_sieve, look_up, map_batches, row_key
-from voxelmill.llm.ragged import WHITESPACE, Ragged, is_any_of
+from voxelmill.llm.frames import add_columns, attach, look_up, map_batches, recurring, row_key
+from voxelmill.llm.ragged import WHITESPACE, Ragged, is_any_of, mixed, run_starts
 
-_LAST_ID = np.iinfo(np.int64).max
 _MAX_WORD_BYTES = 32
+_RESULT = """
+    text string, removed_spans array<struct<start int, stop int, source_id long, source_start int>>,
+    n_removed_bytes long, n_shared_bytes long"""
 
 
 def drop_repeated_passages(
     docs: DataFrame, min_passage: int = 130, min_chunk: int = 20, min_words: int = 20
 ) -> DataFrame:
-    """Cut every passage that a document with a smaller id holds too, so that its first occurrence alone stays.
+    """Cut every passage but its first occurrence, by id and then by offset, so also the repeats within one text.
 
-    A passage is a run of chunks whose digests occur in such documents, of at least `min_passage` bytes or, where
-    words are short, `min_words` words. The chunks at both ends of a repeat also depend on what surrounds it, so
-    about 100 of its bytes go unseen; the defaults find nearly all repeats of 50 words. Cuts are moved inwards so as
-    not to split a word.
+    A passage is a run of chunks of at least `min_passage` bytes or, where words are short, `min_words` words, and is
+    known by their digests. The chunks at both ends of a repeat also depend on what surrounds it, so about 100 of its
+    bytes go unseen; the defaults find nearly all repeats of 50 words. Cuts are moved inwards so as not to split a word.
 
-    `text` becomes what is left. `removed_spans` lists the cuts as byte offsets into the UTF-8 of the old text,
-    and `n_removed_bytes` is their total. `n_shared_bytes` measures the passages that any other document holds,
-    so it marks first occurrences as well.
+    `text` becomes what is left. `removed_spans` lists the cuts as byte offsets into the UTF-8 of the old text. Each
+    stands unbroken in the old text of `source_id`, from `source_start`. `n_removed_bytes` is their total.
+    `n_shared_bytes` measures the passages that any other document holds, so it marks first occurrences as well.
 
-    A null text stays null. Rows with the same id, repeated or not, are one document and never cut each other;
-    null ids count as one that is larger than all others. Other columns pass through unless they have a result's
-    name; an empty table stays empty.
-    """
-    holder = F.coalesce("doc_id", F.lit(_LAST_ID))
-    extremes = F.min(holder).alias("first_doc"), F.max(holder).alias("last_doc"), F.count("*").alias("uses")
-    shared = chunk_digests(docs, min_chunk).groupBy("digest").agg(*extremes).where("first_doc < last_doc")
-    with staged(docs.sparkSession, shared.drop("last_doc"), "shared_chunks") as shared:
-        chunks = chunk_digests(docs, min_chunk, digest_sieve(shared))
-        repeats = look_up(chunks, shared, "digest", F.struct("doc_id", "text_hash", "start"), "inner")
-        repeats = repeats.withColumn("later", holder > F.col("first_doc"))
-        passages = materialize(_passages(repeats, min_passage, min_words), "passages")
-    docs, found = attach(docs, passages, 32 * F.size("finding"))
-    schema = "text string, removed_spans array<struct<start int, stop int>>, n_removed_bytes long, n_shared_bytes long"
-    return add_columns(docs, _cut, schema, "text", found).drop(found)
-
-
-def chunk_digests(docs: DataFrame, min_chunk: int = 20, wanted: Callable | None = None) -> DataFrame:
-    """One row per chunk, or per chunk that passes the sieve `wanted`: its document, byte offsets and 64-bit digest.
-
-    `n_words` counts the words that begin in it. Among very many chunks a few digests agree by chance. That is
-    harmless, as a passage nearly always takes several in a row.
+    A null text stays null, and a very long one is searched whole. Repeated rows are one document and never cut each
+    other. Other rows with equal ids are ordered by a hash of their text, and null ids come last. Other columns pass
+    through unless they have a result's name; an empty table stays empty. The plan is the same at every size: texts
+    are chunked once, and only those with a finding are shuffled.
     """
+    spark, document = docs.sparkSession, [F.isnull("doc_id").alias("no_id"), "doc_id", "text_hash"]
+    passages = recurring(passage_digests(docs, min_passage, min_chunk, min_words), "digest")
+    with staged(spark, passages.distinct(), "repeats") as repeats:
+        holder = F.xxhash64(*document)
+        origins = repeats.groupBy("digest").agg(
+            F.min(F.struct(*document, "start")).alias("first"),
+            (F.min(holder) != F.max(holder)).alias("shared"),
+            F.count("*").alias("uses"),
+        )
+        with staged(spark, origins, "origins") as origins:
+            traced = look_up(repeats, origins, "digest", F.struct(*document, "start"), "inner", may_broadcast=False)
+            findings = materialize(_merged(traced), "passages")
+    docs, found = attach(docs, findings, may_broadcast=False)
+    return add_columns(docs, _cut, _RESULT, "text", found).drop(found)
+
+
+def passage_digests(docs: DataFrame, min_passage: int, min_chunk: int, min_words: int) -> DataFrame:
+    """The shortest passage from each chunk on, and that which ends its text: document, byte offsets and digest."""
 
     def digest(doc_ids: pa.Array, text_hashes: pa.Array, texts: pa.Array) -> tuple:
         texts = Ragged.from_arrow(texts)
         chunks, groups = split_chunks(texts, min_chunk)
         rows = np.repeat(np.arange(len(texts)), np.diff(groups))
-        starts, digests = chunks.bounds[:-1] - texts.bounds[rows], chunks.digests()[:, 0]
-        columns = np.array([rows, starts, starts + chunks.lengths, _words_begun(texts, chunks), digests])
-        rows, *described = columns[:, wanted(digests)] if wanted else columns
-        return doc_ids.take(rows), text_hashes.take(rows), *described
-
-    schema = "doc_id long, text_hash long, start int, stop int, n_words int, digest long"
+        reached = (chunks.bounds, min_passage), (_words_before(texts, chunks.bounds), min_words)
+        stops = np.minimum(*(np.searchsorted(total, total[:-1] + max(least, 1)) for total, least in reached))
+        firsts = np.flatnonzero(stops <= groups[rows + 1])
+        closing = firsts[np.roll(run_starts(rows[firsts]), -1) & (stops[firsts] < groups[rows[firsts] + 1])]
+        firsts, stops = np.append(firsts, closing), np.append(stops[firsts], groups[rows[closing] + 1])
+
+        of_chunk, digests = chunks.digests()[:, 0].view(np.uint64), np.zeros(len(firsts), np.uint64)
+        for step in range((stops - firsts).max(initial=0)):
+            longer = np.flatnonzero(firsts + step < stops)
+            digests[longer] = mixed(digests[longer]) + of_chunk[firsts[longer] + step]
+        rows = rows[firsts]
+        offsets = (chunks.bounds[edge] - texts.bounds[rows] for edge in (firsts, stops))
+        return doc_ids.take(rows), text_hashes.take(rows), *offsets, digests.view(np.int64)
+
+    schema = "doc_id long, text_hash long, start int, stop int, digest long"
     return map_batches(docs, digest, schema, *row_key(), "text")
 
 
-def _words_begun(texts: Ragged, chunks: Ragged) -> np.ndarray:
+def _words_before(texts: Ragged, places: np.ndarray) -> np.ndarray:
     blank = is_any_of(texts.values, WHITESPACE)
     may_begin = np.append(True, blank)
     may_begin[texts.bounds] = True
-    return np.diff(np.searchsorted(np.flatnonzero(may_begin[:-1] & ~blank), chunks.bounds))
-
-
-def _passages(repeats: DataFrame, min_passage: int, min_words: int) -> DataFrame:
-    """Per document, its long runs of shared chunks, and with `remove` those of chunks that it is not the first in."""
-    row = ["doc_id", "text_hash"]
-    roles = F.when(F.col("later"), F.lit([False, True])).otherwise(F.lit([False]))
-    chunks = repeats.select(*row, "start", "stop", "n_words", "later").repartition(*row).distinct()
-    chunks = chunks.withColumn("remove", F.explode(roles))
-    # A chunk's end, less the length of all listed chunks up to it, stays the same exactly while they touch.
-    listed = F.sum(F.col("stop") - F.col("start")).over(Window.partitionBy(*row, "remove").orderBy("start"))
-    runs = chunks.withColumn("run", F.col("stop") - listed).groupBy(*row, "remove", "run")
-    spans = runs.agg(F.min("start").alias("start"), F.max("stop").alias("stop"), F.sum("n_words").alias("n_words"))
-    is_long = (F.col("stop") - F.col("start") >= min_passage) | (F.col("n_words") >= min_words)
-    long_spans = spans.where(is_long).groupBy(*row)
-    return long_spans.agg(F.sort_array(F.collect_list(F.struct("start", "stop", "remove"))).alias("finding"))
+    return np.searchsorted(np.flatnonzero(may_begin[:-1] & ~blank), places)
+
+
+def _merged(traced: DataFrame) -> DataFrame:
+    """Per document, its recurring passages with their source, if any. Those that continue each other become one."""
+    row, in_order = ["doc_id", "text_hash"], Window.partitionBy("doc_id", "text_hash").orderBy("start", "stop")
+    # A passage that overlaps its own first occurrence stays, or that would be cut with it.
+    stays = "first.doc_id <=> doc_id AND first.text_hash = text_hash AND start - first.start < stop - start"
+    source = F.expr(f"IF({stays}, NULL, struct(first.doc_id, first.text_hash, first.start - start AS shift))")
+    kind = F.struct("shared", "source")
+    continues = kind.eqNullSafe(F.lag(kind).over(in_order)) & (F.col("start") <= F.lag("stop").over(in_order))
+    spans = (
+        traced.select(*row, "start", "stop", "shared", source.alias("source"))
+        .withColumn("is_new", ~continues)
+        .withColumn("run", F.count_if("is_new").over(in_order))
+        .groupBy(*row, "run", "shared", F.col("source.doc_id").alias("source_id"), "source.shift")
+        .agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
+    )
+    span = F.struct("start", "stop", "shared", "source_id", "shift")
+    return spans.groupBy(*row).agg(F.sort_array(F.collect_list(span)).alias("finding"))
 
 
 def _cut(texts: pa.Array, findings: pa.Array) -> tuple:
-    kept = texts.cast(pa.binary()).to_pylist()
-    removed = [[] for _ in kept]
-    n_shared = np.zeros(len(kept), np.int64)
-    for row, spans in enumerate(findings.to_pylist()):
-        if spans:
-            text = kept[row]
-            n_shared[row] = sum(span["stop"] - span["start"] for span in spans if not span["remove"])
-            whole = (_whole_words(text, span["start"], span["stop"]) for span in spans if span["remove"])
-            removed[row] = [(start, stop) for start, stop in whole if start < stop]
-            edges = [0, *(edge for span in removed[row] for edge in span), len(text)]
-            kept[row] = b"".join(text[start:stop] for start, stop in zip(edges[::2], edges[1::2]))
-    return kept, removed, [sum(stop - start for start, stop in spans) for spans in removed], n_shared
+    texts, found = texts.cast(pa.binary()), findings.is_valid()
+    kept, removed, (n_removed, n_shared) = [], [[]] * len(texts), np.zeros((2, len(texts)), np.int64)
+    concerned = zip(np.flatnonzero(found), texts.filter(found).to_pylist(), findings.filter(found).to_pylist())
+    for row, text, spans in concerned:
+        cuts, edges, shared_until = [], [0], 0
+        for span in spans:
+            if span["shared"]:
+                n_shared[row] += span["stop"] - max(span["start"], shared_until)
+                shared_until = span["stop"]
+            if span["shift"] is not None:
+                start, stop = _whole_words(text, span["start"], span["stop"])
+                if (start := max(start, edges[-1])) < stop:
+                    cuts.append((start, stop, span["source_id"], start + span["shift"]))
+                    edges += start, stop
+        kept.append(b"".join(text[start:stop] for start, stop in zip(edges[::2], [*edges[1::2], len(text)])))
+        removed[row], n_removed[row] = cuts, len(text) - len(kept[-1])
+    return pc.replace_with_mask(texts, found, pa.array(kept, pa.binary())), removed, n_removed, n_shared
 
 
 def _whole_words(text: bytes, start: int, stop: int) -> tuple[int, int]:
