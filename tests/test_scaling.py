@@ -96,6 +96,31 @@ def test_only_the_tiles_near_a_draw_are_shuffled(spark, sample_dir, no_broadcast
     assert 0 < sum(rows for _, rows in shuffles_of(cut, "intensity")) <= sound.where("case_id % 20 = 3").count()
 
 
+def test_draws_that_would_saturate_a_sieve_still_move_only_their_tiles(spark, sample_dir, no_broadcasts, monkeypatch):
+    sound = tiles.sound_tiles(Tables(spark, sample_dir)["case_tiles"])
+    census = patches.tile_census(sound)
+    drawn = patches.case_census(census).where("case_id % 4 = 3")
+    draws = drawn.selectExpr("*", "array(2, 4, 4) AS patch_size", "1 AS seed", "0 AS slot", "1 AS slots")
+    expected = rows_of(patches.PatchCutter(sound, census).cut(draws, ["slot"]))
+
+    monkeypatch.setattr(cluster, "SIEVE_WORDS", 2)
+    needed = sound.where("case_id % 4 = 3").count()
+    assert cluster.sieve(sound, drawn, ["case_id"])[0].count() > 1.5 * needed
+    cut = patches.PatchCutter(sound, census).cut(draws, ["slot"])
+    assert max(rows for _, rows in shuffles_of(cut, "intensity")) <= 1.05 * needed
+    assert_same_rows(cut, expected)
+
+
+def test_sifting_keeps_each_wanted_row_once_and_sends_ranges_to_the_scan(spark, monkeypatch):
+    rows = cluster.materialize(spark.range(30_000).selectExpr("id div 100 AS case_id", "int(id % 100) AS bz"), "rows")
+    plans, write = [], cluster.write_scratch
+    monkeypatch.setattr(cluster, "SIEVE_WORDS", 256)
+    monkeypatch.setattr(cluster, "write_scratch", lambda one, name: plans.append(final_plan(one)) or write(one, name))
+    kept = rows_of(cluster.sifted(rows, rows.where("bz % 10 = 0"), ["case_id", "bz"]))
+    assert len(kept) == len(set(kept)) < 3_000 + 400 and sum(bz % 10 == 0 for _, bz in kept) == 3_000
+    assert len(plans) == 3 and all("GreaterThanOrEqual(case_id" in plan for plan in plans)
+
+
 def test_masks_of_exported_cases_alone_are_shuffled_and_only_once(spark, sample_dir, no_broadcasts):
     tables = Tables(spark, sample_dir)
     predicted = tables["predicted_tiles"].where("case_id % 4 = 0")

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import math
 import re
+import string
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
 from contextvars import ContextVar, copy_context
+from urllib.parse import quote
 
 from pyarrow.fs import FileSystem
 from pyspark import inheritable_thread_target
@@ -19,6 +22,9 @@ MAX_BROADCAST_VALUES = 8_000_000
 SALTS = 4
 SIEVE_WORDS = 1 << 21
 
+# Up to this load, a sieve lets fewer than one in a hundred of the other keys through.
+KEYS_PER_WORD = 4
+
 # A row can hold a whole block or patch, and Spark reads up to a row group at once. Row groups are therefore
 # kept small, and their size is checked from the first row on.
 PARQUET_OPTIONS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
@@ -92,7 +98,7 @@ def full_uri(spark: SparkSession, text: str) -> str:
 
 def task_file_system(uri: str) -> tuple[FileSystem, str]:
     """For use inside a Python task: the file system of a `full_uri`, and the path in its terms."""
-    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+    return FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", uri), safe=string.punctuation))
 
 
 def materialize(rows: DataFrame, name: str) -> DataFrame:
@@ -122,7 +128,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _scratch_folders.reset(outer)
         for path in made:
-            _remove(spark, path)
+            remove_own_folder(spark, path)
 
 
 @contextmanager
@@ -133,10 +139,11 @@ def staged(spark: SparkSession, rows: DataFrame, name: str) -> Iterator[DataFram
         rows.write.options(**PARQUET_OPTIONS).parquet(path)
         yield spark.read.schema(rows.schema).parquet(path)
     finally:
-        _remove(spark, path)
+        remove_own_folder(spark, path)
 
 
-def _remove(spark: SparkSession, own_folder: str) -> None:
+def remove_own_folder(spark: SparkSession, own_folder: str) -> None:
+    """Remove a folder that the library has named and made in this process."""
     files, path = hadoop_path(spark, own_folder)
     files.delete(path, True)
 
@@ -199,7 +206,8 @@ def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[Data
     """Part `rows`, where they lie, into those whose keys may be among `wanted` and those whose keys are not.
 
     The keys, which must have the same types on both sides, set three bits in one word of a Bloom filter. It has at
-    most `SIEVE_WORDS` words, so it can always be broadcast; with tens of millions of keys it just holds back less.
+    most `SIEVE_WORDS` words, so it can always be broadcast; with tens of millions of keys it holds back less, which
+    `sifted` does not.
     """
     digest = f"xxhash64({', '.join(keys)})"
     word = F.expr(f"({digest} >>> 18) % {SIEVE_WORDS}")
@@ -211,6 +219,28 @@ def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[Data
     return tested.where(passes).drop(*added), tested.where(~passes).drop(*added)
 
 
+def sifted(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys are among `wanted` and about one in a hundred of the others, however many keys there are.
+
+    Keys that would overload one `sieve` are cut into ranges that get one each. These are applied one after the other,
+    so that only one is held at a time. Each range goes to the scan, so rows that are stored in order of the first key
+    are read once in all. No row is shuffled.
+    """
+    spark, distinct = rows.sparkSession, wanted.select(*keys).distinct()
+    shards = math.ceil(distinct.count() / (KEYS_PER_WORD * SIEVE_WORDS))
+    if shards <= 1:
+        return sieve(rows, wanted, keys)[0]
+
+    key, folders = F.struct(*keys), []
+    ranged = distinct.repartitionByRange(shards, *keys).withColumn("_shard", F.spark_partition_id())
+    with staged(spark, ranged, "wanted_keys") as sharded:
+        for shard, low, high in sharded.groupBy("_shard").agg(F.min(key), F.max(key)).collect():
+            ends = (F.struct(*(F.lit(value).alias(name) for name, value in zip(keys, end))) for end in (low, high))
+            in_range = rows.where(F.col(keys[0]).between(low[0], high[0]) & key.between(*ends))
+            folders.append(write_scratch(sieve(in_range, sharded.where(f"_shard = {shard}"), keys)[0], "sifted"))
+    return spark.read.schema(rows.schema).parquet(*folders)
+
+
 def task_slots(spark: SparkSession) -> int:
     """The number of tasks that the cluster runs at once. With dynamic allocation, set `spark.default.parallelism`."""
     return spark.sparkContext.defaultParallelism

@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voxelmill.cluster import broadcast_if_small, is_small, materialize, sieve, task_slots
+from voxelmill.cluster import broadcast_if_small, is_small, materialize, sifted, task_slots
 from voxelmill.functions.geometry import (
     BLOCK,
     BLOCK_ORIGIN,
@@ -102,7 +102,7 @@ class PatchCutter:
         if is_small(wanted, list_entries=F.lit(12)):
             wanted = F.broadcast(wanted)
         else:
-            tiles, wanted = sieve(tiles, wanted, block)[0], wanted.hint("merge")
+            tiles, wanted = sifted(tiles, wanted, block), wanted.hint("merge")
         return (
             tiles.join(wanted, block)
             .where(" AND ".join(per_axis("{a}0 >= low[{i}] AND {a}0 < high[{i}]")))
