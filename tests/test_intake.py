@@ -2,7 +2,9 @@
 
 import io
 import pickle
+import tracemalloc
 import zipfile
+from datetime import timedelta
 from pathlib import Path
 
 import numpy as np
@@ -11,7 +13,9 @@ import pytest
 from tests import awkward, brute
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from voxelmill.plans import common_sql, datasets, datasets_sql
-from voxelmill.sources.case_files import BadCaseFile, decode_case
+from voxelmill.sources import case_files, npz
+from voxelmill.sources.npz import BadCaseFile, case_slabs
+from voxelmill.sources.tile_store import TileStore
 from voxelmill.sources.workspace import Workspace
 
 
@@ -98,6 +102,70 @@ def test_upsert_replaces_delivered_cases_whole(spark, data_dir, out):
     assert_same_rows(Workspace(spark, out).tiles.read(), merged_once)
 
 
+@pytest.mark.parametrize("orders", ["CC", "FF", "CF", "FC"])
+@pytest.mark.parametrize("shape", [(3, 18, 17, 19), (2, 1, 40, 9), (1, 2, 3, 4)])
+def test_slabs_add_up_to_the_image_in_any_memory_order(shape, orders, monkeypatch):
+    monkeypatch.setattr(npz, "SLAB_BYTES", 1)
+    random = np.random.default_rng(0)
+    data = random.normal(size=shape).astype(">f4", order=orders[0])
+    seg = random.integers(-1, 5, (1, *shape[1:])).astype(np.int16, order=orders[1])
+    covered = np.zeros(shape[1:], int)
+    for origin, image, mask in case_slabs(awkward.npz(data=data, seg=seg)):
+        cell = ..., *(slice(start, start + length) for start, length in zip(origin, mask.shape))
+        assert np.array_equal(image, data[cell]) and np.array_equal(mask, seg[0][cell])
+        assert not np.any(np.mod(origin, (4, 8, 8))) and np.less_equal(mask.shape, (4, 8, 8)).any()
+        covered[cell] += 1
+    assert (covered == 1).all()
+
+
+def test_decoding_takes_the_memory_of_a_slab_and_not_of_the_image(monkeypatch):
+    monkeypatch.setattr(npz, "SLAB_BYTES", 1 << 20)
+    shape = (512, 128, 128)
+    content = awkward.npz(data=np.ones((2, *shape), np.float32), seg=np.ones((1, *shape), np.int16))
+    tracemalloc.start()
+    try:
+        decoded = sum(slab.data.nbytes + slab.seg.nbytes for slab in case_slabs(content))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert decoded == 80 << 20 and peak < 6 << 20
+
+
+def test_one_pass_without_a_shuffle_unpacks_only_what_is_sound_to_its_end(spark, tmp_path, out, monkeypatch):
+    name, image = "Dataset001_Plain", np.arange(9 * 3 * 20, dtype=np.float32).reshape(1, 9, 3, 20)
+    stored = io.BytesIO()
+    np.savez(stored, data=np.tile(image, (1, 9, 1, 1)) + 7)
+    # Made up for the test: a NaN in the last slab, and a changed value that only the checksum at the end gives away.
+    late_nan = awkward.npz(data=np.where(image == image.max(), np.nan, image))
+    altered = stored.getvalue().replace(np.float32(7).tobytes(), np.float32(8).tobytes(), 1)
+    contents = [awkward.npz(data=-image), awkward.npz(data=image), late_nan, altered]
+    files = [(i, 5, name, awkward.START + timedelta(seconds=i), content) for i, content in enumerate(contents)]
+    folder = awkward.write_tables(tmp_path / "tables", case_files=[*files, (9, 6, name, awkward.START, late_nan)])
+
+    decodings, plans, write = spark.sparkContext.accumulator(0), [], TileStore._write_folder
+
+    def counted(content):
+        decodings.add(1)
+        return case_slabs(content)
+
+    def watched(store, rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write(store, rows)
+
+    monkeypatch.setattr(npz, "SLAB_BYTES", 1)
+    monkeypatch.setattr(case_files, "case_slabs", counted)
+    monkeypatch.setattr(TileStore, "_write_folder", watched)
+    expected = [(5, name, 1, *tile[2:]) for tile in awkward.case_tiles(5, name, image, None)]
+    assert_same_rows(datasets.unpack_cases(spark, folder, out), expected)
+    assert decodings.value == 5 and len(plans) == 1 and "Exchange" not in plans[0]
+    reasons = Workspace(spark, out).read("quarantine/case_files").select("file_id", "reason")
+    assert_same_rows(reasons, [(2, "non_finite_image"), (3, "undecodable"), (9, "non_finite_image")])
+
+    voxels = [(name, 5, *at, [float(image[0][at])], None) for at in np.ndindex(image.shape[1:])]
+    assert_same_rows(datasets.scan_cases(spark, folder), voxels)
+    assert decodings.value == 10
+
+
 class _Trap:
     """A made-up hostile payload: unpickling it would create a file."""
 
@@ -112,7 +180,7 @@ def test_decoding_never_unpickles(tmp_path):
     trap = _Trap(tmp_path / "sprung")
     for content in (pickle.dumps(trap), awkward.npz(data=np.array([trap], object))):
         with pytest.raises(BadCaseFile, match="undecodable"):
-            decode_case(content)
+            list(case_slabs(content))
     assert not trap.path.exists()
 
 
@@ -124,7 +192,7 @@ def test_a_header_that_claims_petabytes_is_just_a_bad_file():
             member, {"descr": "<f4", "fortran_order": False, "shape": (1, *[10**5] * 3)}
         )
     with pytest.raises(BadCaseFile, match="undecodable"):
-        decode_case(content.getvalue())
+        list(case_slabs(content.getvalue()))
 
 
 @pytest.mark.parametrize("fold", [5, -1, "ALL", "1.0", "", None])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,18 +42,14 @@ def dataset_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each case's current compressed file as a table of voxels. Bad files are skipped."""
-    files = Tables(spark, data_dir)["case_files"]
-    return case_files.file_voxels(case_files.current_files(files, case_files.check_files(files)))
+    return case_files.current_voxels(Tables(spark, data_dir)["case_files"])
 
 
-def _unpack_into(workspace: Workspace, files: DataFrame, verdicts: DataFrame) -> None:
-    # Cases are brought into order while they are still compressed, so each stored file covers a narrow range of them.
-    in_order = case_files.current_files(files, verdicts).repartitionByRange("dataset_name", "case_id")
-    side_by_side(
-        workspace.spark,
-        lambda: workspace.tiles.write(case_files.file_tiles(in_order)),
-        lambda: workspace.publish("quarantine/case_files", case_files.bad_files(verdicts)),
-    )
+def _unpack_into(workspace: Workspace, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The store's tiles once it has the current ones of these files, and the verdicts on them all."""
+    verdicts = workspace.tiles.unpack(files)
+    quarantine = partial(workspace.publish, "quarantine/case_files", case_files.bad_files(verdicts))
+    return side_by_side(workspace.spark, workspace.tiles.read, quarantine)[0], verdicts
 
 
 def unpack_cases(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -60,9 +58,8 @@ def unpack_cases(spark: SparkSession, data_dir: str, out: str | None = None) ->
     Bad files go to `quarantine/case_files`. Running again, even after a stop, gives the same store. With
     `data_dir` as `out`, all other jobs read their images from it.
     """
-    files, workspace = Tables(spark, data_dir)["case_files"], Workspace(spark, out)
-    _unpack_into(workspace, files, case_files.check_files(files))
-    return workspace.tiles.read().select(*case_files.FILE, *BOX, "channels", "intensity", "seg")
+    stored, _ = _unpack_into(Workspace(spark, out), Tables(spark, data_dir)["case_files"])
+    return stored.select(*case_files.FILE, *BOX, "channels", "intensity", "seg")
 
 
 def upsert_cases(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -72,18 +69,13 @@ def upsert_cases(spark: SparkSession, data_dir: str, out: str | None = None) ->
     case of the merged store, saying whether it was inserted, replaced or kept.
     """
     tables, workspace = Tables(spark, data_dir), Workspace(spark, out)
-    files, store = tables["case_files"], workspace.tiles
-
-    def start_store() -> DataFrame:
-        if not store.exists():
-            store.write(tiles.distinct_tiles(tables["case_tiles"]))
-        return store.read().select("case_id", F.lit(True).alias("was_stored")).distinct()
-
-    earlier, verdicts = side_by_side(spark, start_store, lambda: case_files.check_files(files))
-    _unpack_into(workspace, files, verdicts)
+    if not workspace.tiles.exists():
+        workspace.tiles.write(tiles.distinct_tiles(tables["case_tiles"]))
+    earlier = workspace.tiles.read().select("case_id", F.lit(True).alias("was_stored")).distinct()
+    merged, verdicts = _unpack_into(workspace, tables["case_files"])
     outcome = "CASE WHEN file_id IS NULL THEN 'kept' WHEN was_stored THEN 'replaced' ELSE 'inserted' END AS outcome"
     return (
-        tiles.case_totals(store.read())
+        tiles.case_totals(merged)
         .join(earlier, "case_id", "left")
         .join(case_files.current_versions(verdicts).select("case_id", "file_id"), "case_id", "left")
         .selectExpr("case_id", "dataset_name", outcome, "file_id", "tiles", "voxels", "foreground_voxels")

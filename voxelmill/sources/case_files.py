@@ -2,28 +2,25 @@
 
 from __future__ import annotations
 
-import io
-import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
-from numpy.lib import format as npy
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voxelmill.cluster import broadcast_if_small, materialize
-from voxelmill.functions.geometry import BOX_SCHEMA, TILE, voxel_position
+from voxelmill.cluster import broadcast_if_small, lookup_join, materialize
+from voxelmill.functions.geometry import BOX, BOX_SCHEMA, ORIGIN, TILE, voxel_position
 from voxelmill.functions.kernels import map_rows
 from voxelmill.functions.volumes import grid_cells
 from voxelmill.sources.folders import files_under
+from voxelmill.sources.npz import BadCaseFile, Slab, case_slabs
 
 FILE = ("case_id", "dataset_name", "file_id")
 
 _VOXEL_CHUNK = (16, 64, 64)
+_PIECE_SCHEMA = f"{BOX_SCHEMA}, channels int, intensity array<float>, seg array<int>"
 
-
-class BadCaseFile(ValueError):
-    """A case file that cannot be used. The message is the reason."""
+Cutter = Callable[[Slab], Iterator[tuple]]
 
 
 def read_case_folders(spark: SparkSession, root: str) -> DataFrame:
@@ -41,49 +38,47 @@ def read_case_folders(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def decode_case(content: bytes | None) -> tuple[np.ndarray, np.ndarray | None]:
-    """The image (channels, Z, Y, X) and the mask (Z, Y, X) of a sound file."""
-    if not content:
-        raise BadCaseFile("empty_file")
-    try:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            data, seg = _read_array(archive, "data.npy"), _read_array(archive, "seg.npy")
-    except MemoryError:
-        raise
-    except Exception as error:
-        raise BadCaseFile("undecodable") from error
-    if data is None:
-        raise BadCaseFile("no_image")
-    if data.dtype.name != "float32" or data.ndim != 4 or data.size == 0:
-        raise BadCaseFile("bad_image")
-    if not np.isfinite(data).all():
-        raise BadCaseFile("non_finite_image")
-    if seg is not None and (seg.dtype.name != "int16" or seg.shape != (1, *data.shape[1:])):
-        raise BadCaseFile("bad_mask")
-    return data, None if seg is None else seg[0]
-
-
-def _read_array(archive: zipfile.ZipFile, name: str) -> np.ndarray | None:
-    """View a member's bytes as an array. Nothing is unpickled, or allocated on the header's word."""
-    if name not in archive.namelist():
-        return None
-    content = archive.read(name)
-    stream = io.BytesIO(content)
-    read_header = npy.read_array_header_1_0 if npy.read_magic(stream) == (1, 0) else npy.read_array_header_2_0
-    shape, fortran_order, dtype = read_header(stream)
-    return np.frombuffer(content, dtype, offset=stream.tell()).reshape(shape, order="F" if fortran_order else "C")
+def _tiles(slab: Slab) -> Iterator[tuple]:
+    for offset, cell in grid_cells(slab.data.shape[1:], TILE):
+        intensity, seg = slab.data[cell], None if slab.seg is None else slab.seg[cell]
+        yield *map(sum, zip(slab.origin, offset)), *intensity.shape[1:], len(intensity), intensity, seg
 
 
-def check_files(files: DataFrame) -> DataFrame:
-    """Decode every file where it lies and keep a table of verdicts: `channels`, or the `reason` it is bad."""
+def _voxel_chunks(slab: Slab) -> Iterator[tuple]:
+    """Like `_tiles`, but larger, and with the channels of each voxel side by side."""
+    for offset, cell in grid_cells(slab.data.shape[1:], _VOXEL_CHUNK):
+        by_voxel, seg = np.moveaxis(slab.data[cell], 0, -1), None if slab.seg is None else slab.seg[cell]
+        yield *map(sum, zip(slab.origin, offset)), *by_voxel.shape, by_voxel, seg
+
+
+def decoded(files: DataFrame, cut: Cutter = _tiles) -> DataFrame:
+    """Check and cut every file in one pass, where it lies. A file gives its tiles, and then a verdict without a box.
 
-    def verdict(file) -> Iterator[tuple]:
+    The verdict has the `reason` why the file is bad, if it is, and `channels` if any of it was cut.
+    """
+
+    def decode(file) -> Iterator[tuple]:
+        channels = reason = None
         try:
-            yield len(decode_case(file.file_bytes)[0]), None
+            for slab in case_slabs(file.file_bytes):
+                channels = len(slab.data)
+                yield from ((*piece, None, None) for piece in cut(slab))
         except BadCaseFile as problem:
-            yield None, str(problem)
+            reason = str(problem)
+        yield *[None] * len(BOX), channels, None, None, file.modified_at, reason
+
+    delivered = files.select(*FILE, "modified_at", "file_bytes")
+    return map_rows(delivered, decode, f"{_PIECE_SCHEMA}, modified_at timestamp_ntz, reason string", FILE)
 
-    return materialize(map_rows(files, verdict, "channels int, reason string", (*FILE, "modified_at")), "verdicts")
+
+def verdicts_among(pieces: DataFrame) -> DataFrame:
+    """The verdicts that `decoded` gave."""
+    return pieces.where("z0 IS NULL").select(*FILE, "modified_at", "channels", "reason")
+
+
+def check_files(files: DataFrame) -> DataFrame:
+    """A stored table of verdicts alone, for jobs that are to keep no decoded copy."""
+    return materialize(verdicts_among(decoded(files, cut=lambda slab: ())), "verdicts")
 
 
 def bad_files(verdicts: DataFrame) -> DataFrame:
@@ -109,32 +104,31 @@ def current_files(files: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 def file_tiles(files: DataFrame) -> DataFrame:
     """Cut sound files into rows like those of `case_tiles`, with their file_id."""
+    return _without_verdicts(decoded(files))
+
 
-    def cut(file) -> Iterator[tuple]:
-        data, seg = decode_case(file.file_bytes)
-        for origin, cell in grid_cells(data.shape[1:], TILE):
-            intensity = data[cell]
-            yield *origin, *intensity.shape[1:], len(data), intensity, None if seg is None else seg[cell]
+def current_tiles(files: DataFrame, cut: Cutter = _tiles) -> tuple[DataFrame, DataFrame]:
+    """The tiles of each case's current file, and the verdicts on all files, from a single decoding.
 
-    schema = f"{BOX_SCHEMA}, channels int, intensity array<float>, seg array<int>"
-    return map_rows(files.select(*FILE, "file_bytes"), cut, schema, FILE)
+    They are staged in the shared folder, from where the tiles of even one large image are read by many tasks.
+    """
+    pieces = materialize(decoded(files, cut), "decoded")
+    verdicts = verdicts_among(pieces)
+    others = verdicts.where("channels IS NOT NULL").join(current_versions(verdicts), "file_id", "left_anti")
+    return lookup_join(_without_verdicts(pieces), others.select("file_id"), ["file_id"], ORIGIN, "left_anti"), verdicts
 
 
-def file_voxels(files: DataFrame) -> DataFrame:
-    """One row per voxel of sound files: z, y, x, its `features` by channel and its label, if it has one."""
+def _without_verdicts(pieces: DataFrame) -> DataFrame:
+    return pieces.where("z0 IS NOT NULL").drop("modified_at", "reason")
 
-    def cut(file) -> Iterator[tuple]:
-        data, seg = decode_case(file.file_bytes)
-        for origin, cell in grid_cells(data.shape[1:], _VOXEL_CHUNK):
-            by_voxel = np.moveaxis(data[cell], 0, -1)
-            yield *origin, *by_voxel.shape, by_voxel, None if seg is None else seg[cell]
 
-    schema = f"{BOX_SCHEMA}, channels int, by_voxel array<float>, seg array<int>"
-    chunks = map_rows(files.select(*FILE, "file_bytes"), cut, schema, FILE)
+def current_voxels(files: DataFrame) -> DataFrame:
+    """One row per voxel of each case's current file: z, y, x, its `features` by channel and its label, if any."""
+    chunks, _ = current_tiles(files, _voxel_chunks)
     return chunks.selectExpr("*", "explode(sequence(0, dz * dy * dx - 1)) AS i").select(
         "dataset_name",
         "case_id",
         *voxel_position("i"),
-        F.expr("slice(by_voxel, i * channels + 1, channels)").alias("features"),
+        F.expr("slice(intensity, i * channels + 1, channels)").alias("features"),
         F.expr("CASE WHEN seg[i] >= 0 THEN seg[i] END").alias("label"),
     )

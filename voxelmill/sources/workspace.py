@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from voxelmill.cluster import hadoop_path, new_folder, read_text, side_by_side, write_text
-from voxelmill.functions.geometry import ORIGIN
 from voxelmill.sources.checkpoint_store import CheckpointStore
 from voxelmill.sources.schemas import SCHEMAS
 from voxelmill.sources.segmentations import Segmentations
 from voxelmill.sources.store import Store
+from voxelmill.sources.tile_store import TileStore
 
 RUN_SCHEMA = """
     run_id bigint, dataset_name string, channels int, heads int, fold string, plans_name string,
@@ -43,7 +43,7 @@ class Workspace:
 
     def read(self, name: str) -> DataFrame:
         """Any table that a job has written here."""
-        return Store.open(self.spark, f"{self.root}/{name}").read()
+        return (self.tiles if name == "case_tiles" else Store.open(self.spark, f"{self.root}/{name}")).read()
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table of that name, and read them back."""
@@ -84,7 +84,7 @@ class Workspace:
             case "checkpoint_saves":
                 rows = self.checkpoints.saves()
             case "checkpoint_params":
-                return self.checkpoints.listed_params()
+                return self.checkpoints.params()
             case "predicted_tiles":
                 rows = self.segmentations.read()
             case "window_scores":
@@ -99,11 +99,8 @@ class Workspace:
         return self.table("runs", f"{RUN_SCHEMA}, {OUTCOME_SCHEMA}", ["run_id"])
 
     @cached_property
-    def tiles(self) -> Store:
-        """Unpacked cases, divided by dataset and sorted by case. Writing a case replaces all its tiles."""
-        schema = f"{SCHEMAS['case_tiles']}, file_id bigint"
-        layout = {"partition_by": ["dataset_name"], "sort_by": ["case_id", *ORIGIN]}
-        return self.table("case_tiles", schema, ["case_id"], **layout)
+    def tiles(self) -> TileStore:
+        return TileStore(self.spark, f"{self.root}/case_tiles")
 
     @cached_property
     def metric_log(self) -> Store:
