@@ -116,9 +116,9 @@ def valid_voxels(folder: str) -> dict[str, Voxels]:
     return {name: Voxels(*zip(*voxels), heads) for (name, heads), voxels in grouped(rows, 2).items()}
 
 
-def adamw(voxels: Voxels, rate_at, steps: int) -> list[tuple]:
-    """Weights and both moments before the first step and after each, from zeros, on full batches."""
-    states = [(np.zeros(voxels.heads * (voxels.features.shape[1] + 1)), 0, 0)]
+def adamw(voxels: Voxels, rate_at, steps: int, start=None) -> list[tuple]:
+    """Weights and both moments before the first step and after each, from `start` or zeros, on full batches."""
+    states = [(np.zeros(voxels.heads * (voxels.features.shape[1] + 1)) if start is None else start, 0, 0)]
     for t in range(1, steps + 1):
         weights, m, v = states[-1]
         gradient = voxels.gradient(weights)

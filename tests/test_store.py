@@ -14,8 +14,9 @@ from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from voxelmill.cluster import materialize, scratch_scope, side_by_side
 from voxelmill.functions.kernels import local_table
 from voxelmill.plans import checkpoints, checkpoints_sql, epochs, epochs_sql, inference, inference_sql, optimizer
-from voxelmill.sources.store import Store
+from voxelmill.sources.blocks import to_blocks
 from voxelmill.sources.schemas import SCHEMAS
+from voxelmill.sources.store import Store
 from voxelmill.sources.workspace import Workspace
 
 SCHEMA = "name string, part int"
@@ -97,9 +98,9 @@ def test_a_save_that_stops_before_it_is_listed_leaves_the_last_one_loadable(spar
         return local_table(spark, [save], SCHEMAS["checkpoint_saves"]), params
 
     store, (saves, params) = Workspace(spark, out).checkpoints, checkpoint(2)
-    store.write(*checkpoint(1))
+    store.save(*checkpoint(1))
     with pytest.raises(PySparkException):
-        store.write(failing(saves), params)
+        store.write(failing(saves), to_blocks(params))
     assert_same_rows(store.load().select("weight"), [(1.0,)])
     store.save(saves, params)
     assert_same_rows(store.load().select("weight"), [(2.0,)])

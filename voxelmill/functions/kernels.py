@@ -12,6 +12,7 @@ from __future__ import annotations
 import gc
 from collections import namedtuple
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -32,7 +33,7 @@ def map_partitions(
     """
     given = rows.schema
     kept = [StructField(name, given[name].dataType) for name in keep]
-    result = StructType(kept + StructType.fromDDL(schema).fields).toNullable()
+    result = StructType(kept + _parsed(schema).fields).toNullable()
     arrow_result = to_arrow_schema(result)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,11 +58,16 @@ def map_rows(
     return map_partitions(rows, each, schema, keep)
 
 
-def local_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
-    """A DataFrame of a few tuples, given as a kernel yields them. One task is enough for it, and one file."""
-    struct = StructType.fromDDL(schema)
+def local_table(spark: SparkSession, rows: Iterable[tuple], schema: str, tasks: int = 1) -> DataFrame:
+    """A DataFrame of a few tuples, given as a kernel yields them. Give more `tasks` if each stands for much work."""
+    struct = _parsed(schema)
     table = pa.Table.from_batches([_batch(list(rows), to_arrow_schema(struct))])
-    return spark.createDataFrame(table, struct).coalesce(1)
+    return spark.createDataFrame(table, struct).coalesce(max(tasks, 1))
+
+
+@cache
+def _parsed(schema: str) -> StructType:
+    return StructType.fromDDL(schema)
 
 
 def _exempt_libraries_from_collection() -> None:

@@ -145,6 +145,45 @@ class ConvNet:
         return classifier @ features + weights[-heads:, None], backward
 
 
+@dataclass(frozen=True)
+class TwoScaleNet:
+    """The sum of two pathways (Kamnitsas et al., 2017): a wide `ConvNet` on the means of a window's eight octants, for
+    context, and `NeighbourSoftmax` on its voxels, for detail.
+
+    Like most large segmentation networks, it spends nearly all its weights where there are few positions. Adam moves
+    every weight about equally far, so the narrow pathway is amplified by the `width` to keep up with the wide one.
+    """
+
+    width: int = 1056
+
+    architecture = "two_scale_conv"
+    pointwise = False
+
+    def param_count(self, channels, heads):
+        return ConvNet(self.width).param_count(channels, heads) + NeighbourSoftmax().param_count(channels, heads)
+
+    def initial_weights(self, channels: int, heads: int, random: np.random.Generator) -> np.ndarray:
+        pathways = ConvNet(self.width), NeighbourSoftmax()
+        return np.concatenate([pathway.initial_weights(channels, heads, random) for pathway in pathways])
+
+    def forward(self, weights: np.ndarray, images: np.ndarray, heads: int) -> tuple[np.ndarray, Backward]:
+        channels, count, *extent = images.shape
+        grid = np.minimum(extent, 2)
+        halves = np.ix_(*(np.arange(length) * parts // length for length, parts in zip(extent, grid)))
+        inside = np.eye(grid.prod())[np.ravel_multi_index(halves, grid).ravel()]
+        means = (images.reshape(channels, count, -1) @ (inside / inside.sum(axis=0))).reshape(channels, count, *grid)
+
+        wide, narrow = np.split(weights, [ConvNet(self.width).param_count(channels, heads)])
+        context, context_backward = ConvNet(self.width).forward(wide, means, heads)
+        detail, detail_backward = NeighbourSoftmax().forward(narrow, images, heads)
+
+        def backward(by_logit: np.ndarray) -> np.ndarray:
+            by_context = (by_logit.reshape(heads, count, -1) @ inside).reshape(heads, -1)
+            return np.concatenate([context_backward(by_context), detail_backward(by_logit) * self.width])
+
+        return (context.reshape(heads, count, -1) @ inside.T).reshape(heads, -1) + detail * self.width, backward
+
+
 def _shifted(images: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """For each tap of a kernel, every voxel's neighbour in that direction, or 0 beyond the image."""
     depth, height, width = images.shape[2:]
@@ -161,4 +200,6 @@ def _convolve(kernel: np.ndarray, images: np.ndarray) -> np.ndarray:
     return summed.reshape(-1, *images.shape[1:])
 
 
-ARCHITECTURES: dict[str, Model] = {model.architecture: model for model in (Softmax(), NeighbourSoftmax(), ConvNet())}
+ARCHITECTURES: dict[str, Model] = {
+    model.architecture: model for model in (Softmax(), NeighbourSoftmax(), ConvNet(), TwoScaleNet())
+}

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voxelmill.cluster import salted_join
-from voxelmill.functions.scalars import first_that_applies, is_finite
-from voxelmill.operators.groups import first_per_group, last_per_group
+from voxelmill.functions.scalars import first_that_applies, is_finite, unix_seconds
+from voxelmill.operators.groups import first_per_group, last_per_group, with_offsets
 from voxelmill.operators.launches import flag_conflicts
 
 VALUES = ("weight", "m", "v")
@@ -23,6 +23,41 @@ def newest(saves: DataFrame, by: Sequence[str] = ("run_id", "tag")) -> DataFrame
     return last_per_group(saves, by, "saved_at", "checkpoint_id")
 
 
+def ended_tags() -> Column:
+    """One row for each tag whose earlier save a save ends: its own, and latest if it `drops_latest`."""
+    return F.expr("explode(IF(drops_latest, array_distinct(array(tag, 'latest')), array(tag)))")
+
+
+def standing(saves: DataFrame) -> DataFrame:
+    """The saves that no later one of their run has ended."""
+    last = newest(saves.withColumn("ended", ended_tags()), ["run_id", "ended"])
+    return last.where("tag = ended").drop("ended")
+
+
+def with_successors(saves: DataFrame) -> DataFrame:
+    """Add the checkpoint_id that each save is `removed_by`, and its `outcome`: replaced, deleted or kept.
+
+    Saves are numbered hour by hour, so no task has to hold all those of a run that never stops saving.
+    """
+    slot, hour = ["run_id", "ended"], F.floor(unix_seconds("saved_at") / 3600)
+    numbered = with_offsets(saves.withColumn("ended", ended_tags()), slot, hour, ["saved_at", "checkpoint_id"])
+    following = numbered.selectExpr(*slot, "offset - 1 AS offset", "checkpoint_id AS removed_by", "tag AS next_tag")
+    outcome = first_that_applies(kept=F.isnull("removed_by"), replaced=F.expr("next_tag = tag")).otherwise("deleted")
+    paired = numbered.where("tag = ended").join(following, [*slot, "offset"], "left")
+    return paired.select(*saves.columns, outcome.alias("outcome"), "removed_by")
+
+
+def resumable(saves: DataFrame) -> DataFrame:
+    """The saves that a training can be continued from: those of the `generation` that has saved last in its run.
+
+    So the final save of an earlier training gives way once a new one has saved, though it can still be loaded by tag.
+    """
+    recency = F.struct(F.isnotnull("generation"), "saved_at", "checkpoint_id")
+    current = F.max_by("generation", recency).over(Window.partitionBy("run_id"))
+    candidates = newest(saves.where(F.col("tag").isin(*RESUME_ORDER))).withColumn("current", current)
+    return candidates.where("generation <=> current").drop("current")
+
+
 def distinct_params(params: DataFrame) -> DataFrame:
     """Each parameter row once, in double precision."""
     return params.distinct().withColumns({name: F.col(name).cast("double") for name in VALUES})
@@ -63,17 +98,6 @@ def newest_whole(saves: DataFrame, params: DataFrame, by: Sequence[str]) -> Data
     return newest(with_wholeness(saves, params).where("whole").drop("whole"), by)
 
 
-def with_vectors(saves: DataFrame, params: DataFrame) -> DataFrame:
-    """Whole checkpoints with `weight`, `m` and `v` as lists. The caller has matched their size with a model's."""
-    entry = F.struct("param_no", *(F.col(name).cast("double").alias(name) for name in VALUES))
-    return (
-        salted_join(params, saves, ["checkpoint_id"], ["param_no"])
-        .groupBy(saves.columns)
-        .agg(F.sort_array(F.collect_set(entry)).alias("entries"))
-        .select(*saves.columns, *(f"entries.{name}" for name in VALUES))
-    )
-
-
 def audit(saves: DataFrame, params: DataFrame) -> DataFrame:
     """What is missing from or wrong with every checkpoint that is listed or has parameters."""
     status = first_that_applies(

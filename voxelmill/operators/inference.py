@@ -1,22 +1,22 @@
 """Apply many models to tiled images at once.
 
-A *models* table has one row per model: dataset_name, channels, heads, its `weight` list and the `fold` whose
-validation cases it is applied to. A model that sees neighbouring voxels also needs a patch_size. Images stay
-where they are: they are joined only to the models' names, and a task fetches the weights of each model once.
+A *models* table has one row per model: dataset_name, channels, heads, the `LOCATION` of its weights and the `fold`
+whose validation cases it is applied to. A model that sees neighbouring voxels also needs a patch_size. Images stay
+where they are: they are joined only to these rows, and a task reads the weights of each model that it meets once,
+straight from their blocks.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from itertools import batched
 
 import numpy as np
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voxelmill.cluster import full_uri, is_small, lookup_join, materialize, task_file_system, write_scratch
+from voxelmill.cluster import lookup_join, materialize
 from voxelmill.functions.geometry import BLOCK, BLOCK_ORIGIN, BOX, TILE
 from voxelmill.functions.kernels import map_partitions, map_rows
 from voxelmill.functions.loss import SUMS, loss_sums
@@ -29,35 +29,36 @@ from voxelmill.operators.patch_scores import loss_from_sums
 from voxelmill.operators.stitching import Blend, blend_schema, gaussian_weights, merge_blends
 from voxelmill.operators.tiles import TILE_KEY, distinct_tiles
 from voxelmill.operators.windows import AreaWindows, window_areas
+from voxelmill.sources.blocks import LOCATION, WeightCache
+from voxelmill.sources.checkpoint_store import Checkpoints
 
 TILES_PER_BATCH = 512
 VOXELS_PER_BATCH = 1 << 13
-WEIGHTS_PER_TASK = 1 << 25
 
 # What `segment` can say about a tile: each voxel's head, the mean winning score, all scores by head, and the
 # labelled voxels counted by label and prediction.
 OUTPUTS = {"pred": "array<int>", "confidence": "double", "scores": "array<float>", "confusion": CONFUSION_TYPE}
 
-_MODEL = ("dataset_name", "channels", "heads", "weight", "fold")
+_MODEL = ("dataset_name", "channels", "heads", *LOCATION, "fold")
 
-WeightSource = Callable[[tuple], np.ndarray]
+
+def fitting_saves(source: Checkpoints, runs: DataFrame, tag: str, model: Model) -> DataFrame:
+    """With the columns of `runs`, their whole checkpoints of a tag that have the model's architecture and size."""
+    tagged = source.saves().where((F.col("tag") == tag) & (F.col("architecture") == model.architecture))
+    return source.whole(
+        tagged.select("checkpoint_id", "run_id", "tag", "architecture", "param_count", "saved_at")
+        .join(runs, "run_id")
+        .where(F.col("param_count") == model.param_count(F.col("channels").cast("long"), F.col("heads")))
+    )
 
 
 def newest_models(
-    saves: DataFrame, params: DataFrame, runs: DataFrame, tag: str, by: Sequence[str], model: Model = Softmax()
+    source: Checkpoints, runs: DataFrame, tag: str, by: Sequence[str], model: Model = Softmax()
 ) -> DataFrame:
-    """A models table with the columns of `runs`: per group, the newest checkpoint of the tag that fits.
-
-    A checkpoint fits if it is whole and has the model's architecture and its size for the run's dataset.
-    """
-    candidates = (
-        saves.where((F.col("tag") == tag) & (F.col("architecture") == model.architecture))
-        .select("checkpoint_id", "run_id", "tag", "param_count", "saved_at")
-        .join(runs.dropna(subset=list(by)), "run_id")
-        .where(F.col("param_count") == model.param_count(F.col("channels").cast("long"), F.col("heads")))
-    )
-    models = checkpoints.with_vectors(checkpoints.newest_whole(candidates, params, by), params).drop("m", "v")
-    return materialize(models, "models")
+    """A models table with the columns of `runs`: per group, the newest of the `fitting_saves`."""
+    fitting = fitting_saves(source, runs.dropna(subset=list(by)), tag, model)
+    chosen = materialize(checkpoints.newest(fitting, by), "chosen_saves")
+    return materialize(source.located(chosen), "models")
 
 
 def segment(
@@ -67,19 +68,22 @@ def segment(
     model: Model = Softmax(),
     outputs: Sequence[str] = ("pred",),
     carry: Sequence[str] = (),
+    tasks: int | None = None,
 ) -> DataFrame:
     """Segment sound tiles with each model that has their channels. Copies among them may give copies.
 
     A row has the `keys` that name its model, dataset_name, case_id, the tile's box and `carry` columns, and
     the chosen `OUTPUTS`. `scores` is null for models without save_probabilities; `confusion` needs tiles
-    without undeclared labels.
+    without undeclared labels. Spark sizes tasks by their bytes, so for a model that makes much work of
+    few, give the number of `tasks` that its windows are dealt to.
     """
     asked = ["save_probabilities"] if "scores" in outputs else []
     if model.pointwise:
         segmented = _by_tile(tiles, models.select(*_MODEL, *keys, *asked), keys, model, outputs, carry)
     else:
         models = models.select(*_MODEL, "patch_size", *keys, *asked)
-        segmented = _with_stored(_by_window(tiles, models, [*keys, *asked], model, outputs), tiles, outputs, carry)
+        blended = _by_window(tiles, models, [*keys, *asked], model, outputs, tasks)
+        segmented = _with_stored(blended, tiles, outputs, carry)
     return segmented.select(*keys, "dataset_name", "case_id", *BOX, *carry, *outputs)
 
 
@@ -90,9 +94,10 @@ def validation_tiles(tiles: DataFrame, models: DataFrame) -> DataFrame:
     return distinct_tiles(lookup_join(tiles, folds, ["dataset_name"], TILE_KEY).where(wanted).drop("folds"))
 
 
-def validate(tiles: DataFrame, models: DataFrame, model: Model = Softmax()) -> DataFrame:
+def validate(tiles: DataFrame, models: DataFrame, model: Model = Softmax(), tasks: int | None = None) -> DataFrame:
     """Segment the validation cases of models named by run_id and tag, and count what they get right."""
-    return segment(validation_tiles(tiles, models), models, ["run_id", "tag"], model, ["pred", "scores", "confusion"])
+    outputs = ["pred", "scores", "confusion"]
+    return segment(validation_tiles(tiles, models), models, ["run_id", "tag"], model, outputs, tasks=tasks)
 
 
 def split_losses(tiles: DataFrame, models: DataFrame, keys: Sequence[str], model: Model = Softmax()) -> DataFrame:
@@ -100,10 +105,10 @@ def split_losses(tiles: DataFrame, models: DataFrame, keys: Sequence[str], model
 
     `tiles` are distinct and have no labels but valid ones.
     """
-    split, weight_of = [*keys, "validates"], _shared_weights(models, keys)
+    split = [*keys, "validates"]
 
     def add_up(rows: Iterator) -> Iterator[tuple]:
-        for group, logits in _logit_batches(rows, model, weight_of, len(split)):
+        for group, logits in _logit_batches(rows, model, len(split)):
             labels = np.concatenate([tile.seg for tile in group])
             sums = loss_sums(softmax(logits.compress(labels >= 0, axis=1)), labels[labels >= 0])
             yield from ((*group[0][: len(split)], head, *values) for head, values in enumerate(sums.T))
@@ -114,39 +119,14 @@ def split_losses(tiles: DataFrame, models: DataFrame, keys: Sequence[str], model
     return loss_from_sums(sums, split).select(*split, "voxels", "loss")
 
 
-def _shared_weights(models: DataFrame, keys: Sequence[str]) -> WeightSource:
-    """A function for tasks that gives the weights for a row which starts with its model's `keys`.
-
-    Few weights are broadcast. Many are written to the shared folder, and each task reads those that it meets.
-    """
-    weights, width = models.select(*keys, "weight"), len(keys)
-    if is_small(weights, list_entries=F.size("weight")):
-        *names, vectors = weights.toArrow().columns
-        by_model = zip(zip(*(name.to_pylist() for name in names)), (vector.values.to_numpy() for vector in vectors))
-        shared = models.sparkSession.sparkContext.broadcast(dict(by_model))
-        return lambda row: shared.value[row[:width]]
-
-    uri, held = full_uri(models.sparkSession, write_scratch(weights, "weights")), {}
-
-    def read(row: tuple) -> np.ndarray:
-        if row[:width] not in held:
-            if sum(map(len, held.values())) > WEIGHTS_PER_TASK:
-                held.clear()
-            files, folder = task_file_system(uri)
-            named = [(key, "=", value) for key, value in zip(keys, row)]
-            held[row[:width]] = pq.read_table(folder, filesystem=files, filters=named)["weight"][0].values.to_numpy()
-        return held[row[:width]]
-
-    return read
-
-
 def _with_models(rows: DataFrame, models: DataFrame, on: list[str], spread_by: Sequence[str] = TILE_KEY) -> DataFrame:
-    paired = lookup_join(rows.withColumn("case_fold", case_fold()), models.drop("weight"), on, spread_by)
+    paired = lookup_join(rows.withColumn("case_fold", case_fold()), models, on, spread_by)
     return paired.withColumn("validates", validates_on()).drop("fold", "case_fold")
 
 
-def _logit_batches(tiles: Iterator, model: Model, weight_of: WeightSource, width: int) -> Iterator[tuple]:
+def _logit_batches(tiles: Iterator, model: Model, width: int) -> Iterator[tuple]:
     """Tiles that share their first `width` columns, and so their model, with the logits of all their voxels."""
+    weight_of = WeightCache()
     for batch in batched(tiles, TILES_PER_BATCH):
         by_model = defaultdict(list)
         for tile in batch:
@@ -164,10 +144,10 @@ def _by_tile(
     tiles: DataFrame, models: DataFrame, keys: Sequence[str], model: Model, outputs: Sequence[str], carry: Sequence[str]
 ) -> DataFrame:
     """Every window would give a voxel the same scores, so each tile is scored once, where it lies."""
-    keep, weight_of = [*keys, "dataset_name", "case_id", *BOX, *carry], _shared_weights(models, keys)
+    keep = [*keys, "dataset_name", "case_id", *BOX, *carry]
 
     def predict(rows: Iterator) -> Iterator[tuple]:
-        for group, logits in _logit_batches(rows, model, weight_of, len(keys)):
+        for group, logits in _logit_batches(rows, model, len(keys)):
             bounds = np.cumsum([0, *(tile.dz * tile.dy * tile.dx for tile in group)])
             cuts = list(map(slice, bounds[:-1].tolist(), bounds[1:].tolist()))
             pred = winning_head(logits, LOGIT_TOLERANCE)
@@ -189,13 +169,13 @@ def _by_tile(
 
 
 def _by_window(
-    tiles: DataFrame, models: DataFrame, keys: Sequence[str], model: Model, outputs: Sequence[str]
+    tiles: DataFrame, models: DataFrame, keys: Sequence[str], model: Model, outputs: Sequence[str], tasks: int | None
 ) -> DataFrame:
     """Score half-overlapping windows and blend them, first within each area and then across areas."""
     on, keep = ["dataset_name", "channels", "patch_size"], [*keys, "dataset_name", "case_id"]
     areas = window_areas(lookup_join(tiles, models.select(on).distinct(), ["dataset_name", "channels"], TILE_KEY))
     paired = _with_models(areas, models, on, ["case_id", *BLOCK_ORIGIN]).where("validates")
-    weight_of = _shared_weights(models, keys)
+    paired, weight_of = paired.repartition(tasks, *keep, *BLOCK_ORIGIN) if tasks else paired, WeightCache()
     partial = map_rows(paired, lambda area: _score_area(area, model, weight_of(area)), blend_schema(["sums"]), keep)
 
     fields, derived = ["pred"], {}

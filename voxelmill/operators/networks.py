@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from voxelmill.cluster import materialize
 from voxelmill.functions.scalars import all_finite, first_that_applies
 from voxelmill.models import ConvNet
 from voxelmill.operators.folds import ALL
 from voxelmill.operators.groups import last_per_group
+from voxelmill.sources.blocks import BLOCK_KEY, with_location
 
 PLAN = ("dataset_name", "plans_name", "configuration")
 
@@ -48,10 +50,12 @@ def newest_networks(checked: DataFrame, layers: DataFrame, tag: str) -> DataFram
     """A models table with each plan's newest fitting save of the tag, to be applied to all its dataset's cases."""
     fitting = checked.where(F.isnull("reason") & (F.col("tag") == tag))
     chosen = last_per_group(fitting, PLAN, "saved_at", "network_id")
-    in_order = F.sort_array(F.collect_set(F.struct("layer", F.concat("kernel", "bias").alias("values"))))
-    return (
-        layers.join(chosen, "network_id")
-        .groupBy("network_id", *PLAN, "channels", "heads", "patch_size")
-        .agg(F.flatten(in_order["values"]).cast("array<double>").alias("weight"))
-        .withColumn("fold", F.lit(ALL))
+    layers_before = "IF(layer > 1, width * (27L * channels + 1), 0) + IF(layer > 2, width * (27L * width + 1), 0)"
+    blocks = layers.join(chosen, "network_id").select(
+        F.col("network_id").alias("checkpoint_id"),
+        F.expr(layers_before).alias("first_param"),
+        F.concat("kernel", "bias").cast("array<double>").alias("weight"),
     )
+    stored = materialize(blocks.dropDuplicates(list(BLOCK_KEY)), "weights")
+    models = chosen.select("network_id", *PLAN, "channels", "heads", "patch_size", F.lit(ALL).alias("fold"))
+    return with_location(models, stored, "network_id")

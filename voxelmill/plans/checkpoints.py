@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from voxelmill.cluster import materialize
 from voxelmill.operators import checkpoints
@@ -50,6 +51,28 @@ def save_checkpoint(spark: SparkSession, data_dir: str, out: str | None = None)
     return workspace.checkpoints.load().select(*listing, *checkpoints.VALUES)
 
 
+def rotate_checkpoints(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Apply the listed saves to the store `checkpoints`, which keeps only what can still be loaded.
+
+    Each whole save replaces that of its run and tag, and final also deletes latest; the others are refused and listed
+    in `quarantine/checkpoints`. Returns what became of each save, and what the store's files still hold of it.
+    Running again, even after a stop, leaves the same checkpoints.
+    """
+    workspace = Workspace(spark, out)
+    (saves, params), store = Tables(spark, data_dir).checkpoints, workspace.checkpoints
+    refused = store.save(saves.withColumn("drops_latest", F.col("tag") == "final"), params)
+    workspace.publish("quarantine/checkpoints", refused.select(saves.columns))
+
+    applied = store.history().select("checkpoint_id", "run_id", "tag", "saved_at", "drops_latest").distinct()
+    fates = checkpoints.with_successors(applied).select("checkpoint_id", "outcome", "removed_by")
+    left = store.stored_blocks().groupBy("checkpoint_id").agg(
+        F.sum(F.size("weight")).alias("stored_params"),
+        F.expr("sqrt(sum(aggregate(weight, 0D, (total, w) -> total + w * w)))").alias("weight_norm"),
+    )
+    report = saves.select("checkpoint_id", "run_id", "tag").join(fates, "checkpoint_id", "left")
+    return report.join(left, "checkpoint_id", "left").fillna({"outcome": "refused", "stored_params": 0})
+
+
 def checkpoint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the checkpoints that cannot be restored, before a restart needs them."""
     return checkpoints.audit(*Tables(spark, data_dir).checkpoints)

@@ -44,6 +44,21 @@ SAVE_CHECKPOINT = f"""
     SELECT run_id, tag, param_no, checkpoint_id, epoch, step, weight, m, v
     FROM (SELECT * FROM {WHOLE_SAVES} {_NEWEST_OF_TAG}) JOIN {PARAMS} USING (checkpoint_id)"""
 
+ROTATE_CHECKPOINTS = f"""
+    WITH whole AS (FROM {WHOLE_SAVES}),
+    applied AS (
+        SELECT s.checkpoint_id, s.weights, later.checkpoint_id AS removed_by, later.tag AS next_tag
+        FROM whole s LEFT JOIN whole later
+          ON later.run_id = s.run_id AND (later.saved_at, later.checkpoint_id) > (s.saved_at, s.checkpoint_id)
+         AND (later.tag = s.tag OR (s.tag = 'latest' AND later.tag = 'final'))
+        QUALIFY row_number() OVER (PARTITION BY s.checkpoint_id ORDER BY later.saved_at, later.checkpoint_id) = 1)
+    SELECT checkpoint_id, run_id, tag,
+           CASE WHEN weights IS NULL THEN 'refused' WHEN removed_by IS NULL THEN 'kept'
+                WHEN next_tag = tag THEN 'replaced' ELSE 'deleted' END AS outcome,
+           removed_by, CASE WHEN outcome = 'kept' THEN param_count::BIGINT ELSE 0 END AS stored_params,
+           CASE WHEN outcome = 'kept' THEN sqrt(list_sum(list_transform(weights, lambda w: w * w))) END AS weight_norm
+    FROM checkpoint_saves LEFT JOIN applied USING (checkpoint_id)"""
+
 CHECKPOINT_AUDIT = f"""
     SELECT checkpoint_id, run_id, tag, count(param_no) AS params,
            param_count - count(*) FILTER (param_no BETWEEN 0 AND param_count - 1) AS missing_params,

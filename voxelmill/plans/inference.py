@@ -33,7 +33,7 @@ def _runs_for(tables: Tables, model: Model) -> DataFrame:
 def newest_final_models(tables: Tables, model: Model) -> DataFrame:
     """A models table with each dataset's newest final checkpoint that fits `model`, for all its cases."""
     runs = _runs_for(tables, model).withColumn("fold", F.lit(ALL))
-    return inference.newest_models(*tables.checkpoints, runs, "final", ["dataset_name"], model)
+    return inference.newest_models(tables.checkpoint_source, runs, "final", ["dataset_name"], model)
 
 
 def predict(spark: SparkSession, data_dir: str, model: Model = Softmax()) -> DataFrame:
@@ -63,7 +63,7 @@ def validate_only(spark: SparkSession, data_dir: str, out: str | None = None, mo
     """
     tables, workspace = Tables(spark, data_dir), Workspace(spark, out)
     runs = _runs_for(tables, model)
-    models = inference.newest_models(*tables.checkpoints, runs, "final", TRAINING, model)
+    models = inference.newest_models(tables.checkpoint_source, runs, "final", TRAINING, model)
     unfinished = runs.select(*TRAINING).dropna().distinct().join(models, list(TRAINING), "left_anti")
     metrics, _ = side_by_side(
         spark,
@@ -102,14 +102,14 @@ def validate_best(spark: SparkSession, data_dir: str, out: str | None = None, mo
     Runs without checkpointing have no best weights to trust; they go to `quarantine/best_validations`.
     """
     tables, workspace = Tables(spark, data_dir), Workspace(spark, out)
-    saves, params = tables.checkpoints
+    source = tables.checkpoint_source
     unsaved = tables["training_runs"].where("disable_checkpointing")
     rejected = unsaved.select("run_id", F.lit("best_without_checkpoints").alias("reason"))
-    finished = _runs_for(tables, model).join(saves.where("tag = 'final'"), "run_id", "left_semi")
+    finished = _runs_for(tables, model).join(source.saves().where("tag = 'final'"), "run_id", "left_semi")
     eligible = finished.join(rejected, "run_id", "left_anti")
     models, _ = side_by_side(
         spark,
-        lambda: inference.newest_models(saves, params, eligible, "best", TRAINING, model),
+        lambda: inference.newest_models(source, eligible, "best", TRAINING, model),
         lambda: workspace.publish("quarantine/best_validations", rejected),
     )
     return (

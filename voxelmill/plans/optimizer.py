@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from voxelmill.cluster import materialize
 from voxelmill.operators import checkpoints, optimizer
 from voxelmill.operators.optimizer import AdamW
+from voxelmill.sources.blocks import to_blocks
 from voxelmill.sources.tables import Tables
 from voxelmill.sources.workspace import Workspace
 
@@ -56,5 +57,5 @@ def adamw_replay(spark: SparkSession, data_dir: str, out: str | None = None, ada
         .join(starts.select("run_id", "epoch", "architecture"), "run_id", "left")
         .selectExpr("*", "'latest' AS tag", "convert_timezone('UTC', localtimestamp()) AS saved_at")
     )
-    Workspace(spark, out).checkpoints.write(saves.fillna("unknown", "architecture"), params)
+    Workspace(spark, out).checkpoints.write(saves.fillna("unknown", "architecture"), to_blocks(params))
     return recovered

@@ -1,76 +1,210 @@
-"""Where checkpoints are saved: a table of parameters, and a list that names only complete snapshots."""
+"""Where checkpoints come from and go to: tables with a row per parameter, or the library's own store of blocks."""
 
 from __future__ import annotations
 
+import threading
+import uuid
+from abc import ABC, abstractmethod
+from collections import defaultdict
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from voxelmill.cluster import materialize, salted_join
+from voxelmill.cluster import PARQUET_OPTIONS, full_uri, hadoop_path, materialize, remove_own_folder, salted_join
+from voxelmill.functions.kernels import local_table
+from voxelmill.functions.scalars import all_finite
 from voxelmill.operators import checkpoints
+from voxelmill.operators.checkpoints import VALUES
+from voxelmill.sources.blocks import BLOCK_KEY, block_schema, to_blocks, to_params, with_location
 from voxelmill.sources.schemas import SCHEMAS
 from voxelmill.sources.store import Store
 
-SAVE_SCHEMA = f"{SCHEMAS['checkpoint_saves']}, ema_fg_dice double, best_ema double"
-PARAM_SCHEMA = "checkpoint_id bigint, param_no int, weight double, m double, v double"
+SAVE_SCHEMA = f"""
+    {SCHEMAS["checkpoint_saves"]}, ema_fg_dice double, best_ema double, generation bigint, drops_latest boolean"""
+
+# Each stored block says how many finite parameters it holds, so a checkpoint can be checked without reading them.
+_STORED_SCHEMA = f"{block_schema()}, sound_params int"
+_WRITE_OPTIONS = PARQUET_OPTIONS | {"parquet.enable.dictionary": False, "parquet.page.size.row.check.max": 8}
+
+# By store, the folders of blocks that this process has written. No other folder is ever removed.
+_own_folders: dict[str, set[str]] = defaultdict(set)
+_freeing = threading.Lock()
+
+
+class Checkpoints(ABC):
+    """Saved training states. `saves` lists them, and the other methods take rows of that list."""
+
+    @abstractmethod
+    def saves(self) -> DataFrame:
+        """The checkpoints that can be asked for."""
+
+    @abstractmethod
+    def whole(self, saves: DataFrame) -> DataFrame:
+        """Those saves that have exactly the parameters 0 to param_count - 1, all finite."""
+
+    @abstractmethod
+    def blocks(self, saves: DataFrame, values: Sequence[str] = VALUES) -> DataFrame:
+        """The blocks of the saves, perhaps with copies."""
+
+    def located(self, saves: DataFrame) -> DataFrame:
+        """The saves with the `LOCATION` from which tasks can read their weights."""
+        return with_location(saves, materialize(self.blocks(saves, ["weight"]), "weights"))
+
+
+class ParamTables(Checkpoints):
+    """Checkpoints in tables like `checkpoint_saves` and `checkpoint_params`, which are only read."""
+
+    def __init__(self, saves: DataFrame, params: DataFrame):
+        self._saves, self._params = saves, params
+
+    def saves(self) -> DataFrame:
+        return self._saves
+
+    def whole(self, saves: DataFrame) -> DataFrame:
+        return checkpoints.with_wholeness(saves, self._params).where("whole").drop("whole")
+
+    def blocks(self, saves: DataFrame, values: Sequence[str] = VALUES) -> DataFrame:
+        return to_blocks(_belonging(self._params, saves, "param_no"), values)
 
 
-class CheckpointStore:
-    """Its two tables extend `checkpoint_saves` and `checkpoint_params`, so the same operators read both.
+class CheckpointStore(Checkpoints):
+    """Folders of blocks, and a list that names a save only once all its blocks are written.
 
-    An entry of the list without a checkpoint_id records that its run and tag were dropped at that time.
+    A save replaces the earlier one of its run and tag, and one with `drops_latest` also ends the run's latest. The
+    list keeps every entry, but the blocks of saves that have ended are freed after each write, so read a DataFrame
+    of blocks before the next. Only what this process wrote is freed; see `unused_folders` for the rest.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._saves = Store(spark, f"{path}/saves", SAVE_SCHEMA)
-        self._params = Store(spark, f"{path}/params", PARAM_SCHEMA)
+        self._spark = spark
+        self._list = Store(spark, f"{path}/saves", SAVE_SCHEMA)
+        self._root = f"{path}/blocks"
+        self._own = _own_folders[full_uri(spark, self._root)]
 
-    def write(self, saves: DataFrame, params: DataFrame) -> None:
+    def write(self, saves: DataFrame, blocks: DataFrame) -> None:
         """Save states unchecked. They are listed last, so a stop midway leaves each tag at its previous save."""
-        self._params.write(params)
-        self._saves.write(saves)
-
-    def drop(self, tags: DataFrame) -> None:
-        """List each run_id and tag as dropped at `saved_at`. Its saves until then can no longer be loaded."""
-        self._saves.write(tags.select("run_id", "tag", "saved_at"))
+        folder = self._write_folder(blocks)
+        try:
+            self._list.write(saves)
+        finally:
+            with _freeing:
+                self._own.add(folder)
+                self._free()
 
     def save(self, saves: DataFrame, params: DataFrame) -> DataFrame:
-        """Save the whole checkpoints that the store does not have yet, and return those that it refuses.
+        """Save the whole checkpoints that the store has never listed, and return those that it refuses.
 
-        Each run and tag gets its newest last, so a stop in between leaves the tag at an earlier whole save.
+        Those that will stay are saved last, so a stop in between leaves each tag at an earlier whole save.
         """
-        unsaved = saves.join(self._saves.read(), "checkpoint_id", "left_anti")
+        unsaved = saves.join(self.history(), "checkpoint_id", "left_anti")
         checked = materialize(checkpoints.with_wholeness(unsaved, params), "checked_saves")
-        whole = checked.where("whole")
-        newest = materialize(checkpoints.newest(whole), "newest_saves")
-        rows = checkpoints.distinct_params(params)
-        for batch in (whole.join(newest, "checkpoint_id", "left_anti"), newest):
-            self.write(batch, salted_join(rows, batch, ["checkpoint_id"], ["param_no"], "left_semi"))
+        whole, source = checked.where("whole").to(self._list.schema), ParamTables(saves, params)
+        staying = materialize(checkpoints.standing(whole), "staying_saves")
+        for batch in (whole.join(staying, "checkpoint_id", "left_anti"), staying):
+            self.write(batch, source.blocks(checkpoints.standing(batch)))
         return checked.where("NOT whole").drop("whole")
 
     def exists(self) -> bool:
         """Whether anything has been saved."""
-        return self._saves.exists()
+        return self._list.exists()
 
-    def on_top_of(self, saves: DataFrame, params: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The saves and params of this store and of another, whose saves it supersedes by run and tag."""
-        older = saves.join(self.history(), ["run_id", "tag"], "left_anti")
-        return self.saves().unionByName(older, allowMissingColumns=True), self.params().unionByName(params)
+    def history(self) -> DataFrame:
+        """Every save that was ever listed."""
+        return self._list.read()
 
     def saves(self) -> DataFrame:
         """The newest save of each run and tag, unless that has been dropped since."""
-        return checkpoints.newest(self.history()).where("checkpoint_id IS NOT NULL")
+        return checkpoints.standing(self.history())
 
-    def history(self) -> DataFrame:
-        """Every save and drop that was ever listed."""
-        return self._saves.read()
+    def whole(self, saves: DataFrame) -> DataFrame:
+        sizes = self._scan().select(*BLOCK_KEY, "sound_params").distinct().groupBy("checkpoint_id")
+        sizes = sizes.agg(
+            F.sum("sound_params").alias("param_count"),
+            F.expr("min(sound_params) > 0 AND max(first_param + sound_params) = sum(sound_params)").alias("whole"),
+        )
+        return saves.join(sizes.where("whole"), ["checkpoint_id", "param_count"], "left_semi").select(saves.columns)
 
-    def params(self) -> DataFrame:
-        """All parameter rows. A save that stopped midway and was repeated leaves copies."""
-        return self._params.read()
+    def blocks(self, saves: DataFrame, values: Sequence[str] = VALUES) -> DataFrame:
+        return _belonging(self._scan().select(*BLOCK_KEY, *values), saves, "first_param")
 
-    def listed_params(self) -> DataFrame:
-        """The parameter rows of `saves`."""
-        return salted_join(self.params(), self.saves(), ["checkpoint_id"], ["param_no"], "left_semi")
+    def located(self, saves: DataFrame) -> DataFrame:
+        return with_location(saves, self._scan()) if self._folders() else super().located(saves)
+
+    def stored_blocks(self) -> DataFrame:
+        """Each block in the store's files once, whether or not its checkpoint can be loaded."""
+        return self._scan().drop("sound_params").dropDuplicates(list(BLOCK_KEY))
+
+    def params(self) -> DataFrame:
+        """One row per parameter of `saves`."""
+        return to_params(self.blocks(self.saves()).dropDuplicates(list(BLOCK_KEY)))
 
     def load(self) -> DataFrame:
         """One row per run, tag and parameter of `saves`."""
-        return self.saves().join(self.params().distinct(), "checkpoint_id")
+        return salted_join(to_params(self.stored_blocks()), self.saves(), ["checkpoint_id"], ["param_no"])
+
+    def unused_folders(self) -> list[str]:
+        """The folders that other processes left and no save needs. They can be deleted while no job writes here."""
+        needed = {folder for folder, standing in self._usage(self._folders()) if standing}
+        return [f"{self._root}/{folder}" for folder in self._folders() if folder not in needed]
+
+    def _write_folder(self, blocks: DataFrame) -> str:
+        folder = uuid.uuid4().hex
+        sound = F.when(all_finite("weight") & all_finite("m") & all_finite("v"), F.size("weight")).otherwise(0)
+        stored = blocks.select(*BLOCK_KEY, *VALUES, sound.alias("sound_params"))
+        try:
+            stored.write.options(**_WRITE_OPTIONS).parquet(f"{self._root}/{folder}")
+        except BaseException:
+            remove_own_folder(self._spark, f"{self._root}/{folder}")
+            raise
+        return folder
+
+    def _free(self) -> None:
+        """Remove the own folders that hold an ended save, after moving any other saves in them to a new one."""
+        folders = sorted(self._own)
+        usage = self._usage(folders)
+        spent = [folder for folder in folders if (folder, False) in usage or (folder, True) not in usage]
+        if mixed := [folder for folder in spent if (folder, True) in usage]:
+            self._own.add(self._write_folder(_belonging(self._scan(mixed), self.saves(), "first_param")))
+        for folder in spent:
+            self._own.remove(folder)
+            remove_own_folder(self._spark, f"{self._root}/{folder}")
+
+    def _usage(self, folders: list[str]) -> set[tuple[str, bool]]:
+        """Pairs of a folder and True if it holds blocks of `saves`, or False if it holds others."""
+        if not (folders := sorted(set(folders) & set(self._folders()))):
+            return set()
+        held = self._scan(folders).selectExpr("split_part(_metadata.file_path, '/', -2) AS folder", "checkpoint_id")
+        listed = salted_join(held, self.saves().select("checkpoint_id", "tag"), ["checkpoint_id"], ["folder"], "left")
+        return set(map(tuple, listed.select("folder", F.isnotnull("tag")).distinct().collect()))
+
+    def _folders(self) -> list[str]:
+        files, root = hadoop_path(self._spark, self._root)
+        return sorted(folder.getPath().getName() for folder in files.listStatus(root)) if files.exists(root) else []
+
+    def _scan(self, folders: Sequence[str] = ()) -> DataFrame:
+        if not (folders := folders or self._folders()):
+            return local_table(self._spark, [], _STORED_SCHEMA)
+        return self._spark.read.schema(_STORED_SCHEMA).parquet(*(f"{self._root}/{folder}" for folder in folders))
+
+
+class Layered(Checkpoints):
+    """A store on top of checkpoints from elsewhere, which its own saves replace and drop by run and tag."""
+
+    def __init__(self, own: CheckpointStore, inherited: Checkpoints):
+        self._own, self._inherited = own, inherited
+
+    def saves(self) -> DataFrame:
+        ended = self._own.history().select("run_id", checkpoints.ended_tags().alias("tag"))
+        older = self._inherited.saves().join(ended.distinct(), ["run_id", "tag"], "left_anti")
+        return self._own.saves().unionByName(older, allowMissingColumns=True)
+
+    def whole(self, saves: DataFrame) -> DataFrame:
+        return self._own.whole(saves).unionByName(self._inherited.whole(saves))
+
+    def blocks(self, saves: DataFrame, values: Sequence[str] = VALUES) -> DataFrame:
+        return self._own.blocks(saves, values).unionByName(self._inherited.blocks(saves, values))
+
+
+def _belonging(rows: DataFrame, saves: DataFrame, spread_by: str) -> DataFrame:
+    return salted_join(rows, saves.select("checkpoint_id"), ["checkpoint_id"], [spread_by], "left_semi")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voxelmill.cluster import BATCH_SIZES, checkpointed, hadoop_path, set_defaults
 from voxelmill.sources import catalog
+from voxelmill.sources.checkpoint_store import Checkpoints, ParamTables
 from voxelmill.sources.schemas import SCHEMAS
 from voxelmill.sources.workspace import Workspace
 
@@ -56,6 +57,14 @@ class Tables:
         """The stored checkpoints: their saves and their params."""
         return self["checkpoint_saves"], self["checkpoint_params"]
 
+    @property
+    def checkpoint_source(self) -> Checkpoints:
+        """The stored checkpoints, to be loaded by blocks. Those of a training are read from its own store."""
+        workspace = Workspace(self.spark, self.folder)
+        files, table = hadoop_path(self.spark, f"{self.folder}/checkpoint_saves.parquet")
+        is_output = not files.exists(table) and workspace.source_folder()
+        return workspace.checkpoints if is_output else ParamTables(*self.checkpoints)
+
     @cached_property
     def datasets(self) -> DataFrame:
         """One row per usable dataset; see `catalog.usable_datasets`."""

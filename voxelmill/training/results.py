@@ -32,9 +32,8 @@ class Results:
 
     def models(self, model: Model = Softmax(), tag: str = "final") -> DataFrame:
         """The runs' checkpoints of one tag as a models table."""
-        store = self.workspace.checkpoints
         runs = self.runs.select("run_id", "dataset_name", "channels", "heads", "fold", "patch_size")
-        return inference.newest_models(store.saves(), store.params(), runs, tag, ["run_id"], model)
+        return inference.newest_models(self.workspace.checkpoints, runs, tag, ["run_id"], model)
 
     def label_pairs(self, *by: str) -> DataFrame:
         """Counts of validated `voxels` with their run_id, dataset_name, `by` columns, label and pred."""
