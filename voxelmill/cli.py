@@ -21,6 +21,7 @@ from voxelmill.plans import (
     inference,
     launches,
     optimizer,
+    releases,
     sampling,
     scores,
     studies,
@@ -29,7 +30,7 @@ from voxelmill.sources.catalog import DEFAULT_PLANS
 from voxelmill.streaming import monitoring, segmenting
 from voxelmill.training.runs import Flags, Settings
 
-_BATCH_MODULES = (datasets, launches, sampling, experiments, fitting, studies, inference, evaluation)
+_BATCH_MODULES = (datasets, launches, sampling, experiments, fitting, studies, inference, releases, evaluation)
 _REPORT_MODULES = (scores, epochs, history, checkpoints, optimizer)
 _STREAM_MODULES = (monitoring, segmenting)
 _MODULES = (*_BATCH_MODULES, *_REPORT_MODULES, *_STREAM_MODULES)
@@ -42,6 +43,7 @@ _OPTIMIZER_OPTIONS = ("rate", "warmup_steps", "max_norm", "betas", "eps", "weigh
 _JOB_OPTIONS = {
     "out": "folder for what the job writes (default: a new one under spark.checkpoint.dir)",
     "every": 'keep the stream running and look for new files this often, such as "1 minute"',
+    "packages": "folder that releases were packaged into",
     "root": "folder that holds the dataset folders",
     "settings_file": "JSON file of training settings; those that it lacks keep their defaults",
 }
