@@ -1,3 +1,4 @@
+import random
 from functools import cache
 from itertools import batched
 
@@ -9,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, library_ids, odd_rows, plan_of, prose, same_rows, scrambled, tricky_texts
-from voxelmill.llm import token_counts
+from voxelmill.llm import prefix_bpe, token_counts
 from voxelmill.llm.vocabularies import BYTE_BPE, WORD_BPE, read_definition
 
 both_tokenizers = pytest.mark.parametrize("name", [WORD_BPE, BYTE_BPE])
@@ -52,6 +53,28 @@ def test_characters_of_every_kind(name):
     assert totals.tolist() == [len(library_ids(name, text)) for text in texts]
 
 
+# Marks of several classes, some that decompose, marks that stay in place, and the letters and jamo they merge into.
+MARKS = "\u0301\u0301\u0308\u0307\u0323\u0327\u0334\u0344\u0345\u093c\u094d\u0e38\u0e48\u0f73\u064e\U0001e944"
+STARTERS = "aA!İ α\u0958\u0b47\u0b3e\u1100\u1161\u11a8\ufe0f\U0010ffff"
+
+
+@both_tokenizers
+def test_every_prefix_of_long_clusters(name):
+    draw = random.Random(0)
+    texts = [f"ab{first}{''.join(draw.choices(draw.sample(MARKS, 4), k=70))}'s" for first in STARTERS]
+    texts += ["".join(draw.choices(MARKS * weight + STARTERS, k=90)) for weight in (0, 0, 1, 1, 12, 12, 12, 12)]
+    assert_every_prefix_is_exact(name, texts)
+
+
+@pytest.mark.parametrize(("alphabet", "length"), [("\u0301", 100_000), ("\u1161\u11a8", 30_000), (MARKS[:-1], 10_000)])
+def test_the_work_on_a_huge_cluster_is_in_proportion_to_its_length(alphabet, length, monkeypatch):
+    grown, calls = prefix_bpe.Prefix.grown, []
+    monkeypatch.setattr(prefix_bpe.Prefix, "grown", lambda self, token: calls.append(0) or grown(self, token))
+    text = "a" + "".join(random.Random(1).choices(alphabet, k=length))
+    assert counter(WORD_BPE).steps(pa.array([text])).values.sum() == len(library_ids(WORD_BPE, text))
+    assert len(calls) < 60 * length
+
+
 def test_odd_rows_are_counted_whole(spark):
     docs = documents(spark, odd_rows()).withColumn("n_tokens", F.lit("old"))
     expected = [(doc_id, len(library_ids(WORD_BPE, text))) for doc_id, text in odd_rows()]

@@ -8,6 +8,8 @@ of ever longer right parts; the token joins the first of these that it can merge
 
 from __future__ import annotations
 
+from itertools import accumulate, pairwise
+
 import numpy as np
 import pandas as pd
 
@@ -34,6 +36,7 @@ class Merges:
             pairs.append(numbers[left] << 32 | numbers[right])
             self.sizes.append(self.sizes[numbers[left]] + self.sizes[numbers[right]])
             self.right_parts.append(numbers[right])
+        self.longest = max(self.sizes)
         self.token_of_pair = {pair: token for token, pair in enumerate(pairs)}
         self._pair_index = pd.Index(np.array(pairs, np.int64))
         self._sizes, self._right_parts = np.array(self.sizes), np.array(self.right_parts)
@@ -115,3 +118,43 @@ class Prefix:
         count = self.count_with(bytes([byte]))
         self.extend(bytes([byte]))
         return count
+
+
+class OpenEnding:
+    """The table of a piece whose bytes after a given `Prefix` take insertions anywhere.
+
+    It holds the steps between counts, so an insertion changes it only until it has agreed with what it was for the
+    length of the longest token.
+    """
+
+    def __init__(self, prefix: Prefix, ending: bytes):
+        self._merges, reach = prefix.merges, prefix.merges.longest
+        self._data, self._last, self._total = bytearray(), prefix.last[-reach:], prefix.counts[-1]
+        self._steps = [after - before for before, after in pairwise(prefix.counts[-reach - 1 :])]
+        self.insert(ending, 0)
+
+    def insert(self, data: bytes, n_after: int) -> None:
+        """Put bytes before the last `n_after`."""
+        entry, place = len(self._last) - n_after, len(self._data) - n_after
+        table = self._table_before(entry)
+        known = len(table.last)
+        table.extend(data)
+        redone = agreed = 0
+        while redone < n_after and agreed < self._merges.longest:
+            table.extend(self._data[place + redone : place + redone + 1])
+            old = self._last[entry + redone], self._steps[entry + redone]
+            agreed = agreed + 1 if old == (table.last[-1], table.counts[-1] - table.counts[-2]) else 0
+            redone += 1
+        changed = slice(entry, entry + redone)
+        self._total += table.counts[-1] - table.counts[known] - sum(self._steps[changed])
+        self._steps[changed] = [after - before for before, after in pairwise(table.counts[known:])]
+        self._last[changed], self._data[place:place] = table.last[known:], data
+
+    def count(self) -> int:
+        """The tokens of the piece as it is now."""
+        table = self._table_before(len(self._last) - 1)
+        return self._total - self._steps[-1] - table.counts[-1] + table.count_with(self._data[-1:])
+
+    def _table_before(self, entry: int) -> Prefix:
+        recent = slice(max(entry - self._merges.longest, 0), entry)
+        return Prefix(self._merges, self._last[recent], accumulate(self._steps[recent]))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import re
 import unicodedata
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from voxelmill.llm.frames import add_columns, per_worker
-from voxelmill.llm.prefix_bpe import Merges, Prefix
+from voxelmill.llm.prefix_bpe import Merges, OpenEnding, Prefix
 from voxelmill.llm.ragged import Ragged, code_points, running_total, starts_character
 from voxelmill.llm.vocabularies import WORD_BPE, ByteLevelVocabulary, Memo, read_definition
 
@@ -24,6 +25,10 @@ _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 _STEP = np.dtype("<i2")
 _CONTEXT = 3
+_LONG_CLUSTER = 8
+
+# The only mark of the highest combining class: normalizing moves every other mark in front of it.
+_LAST_MARK = "\u0345"
 
 # One character of each kind that the split patterns tell apart, and the numbers of the other kinds.
 _EXAMPLES = "a1! \n"
@@ -37,8 +42,9 @@ def with_prefix_counts(docs: DataFrame, tokenizer: str = WORD_BPE) -> DataFrame:
     counts as the tokenizers library would encode it as a text of its own, without adding special tokens; the
     count can fall as a word is completed. The tokenizer is a byte-level BPE, with or without word ends.
 
-    A null or empty text has no tokens and an empty table. Rows are counted one by one, so ids and repeats do not
-    matter. Other columns pass through unless they have a result's name; an empty table stays empty.
+    A null or empty text has no tokens and an empty table, and a very long one is counted whole, even if it is one
+    word or one letter's marks. Rows are counted one by one, so ids and repeats do not matter.
+    Other columns pass through unless they have a result's name; an empty table stays empty.
     """
     definition = read_definition(tokenizer)
     if json.dumps(_WORD_PATTERN) not in json.dumps(json.loads(definition)["pre_tokenizer"]):
@@ -191,11 +197,12 @@ class PrefixCounter:
 
         `settled` counts the finished pieces. `head` is the table for the start of the first unfinished one, `tail`
         the normalized text after that, and `cluster` the last character with its marks, not yet normalized.
+        Once those are many, they become a `pile` that takes most further ones without being counted anew.
         """
-        head, tail, cluster = Prefix(self.merges), "", ""
+        head, tail, cluster, ending, pile = Prefix(self.merges), "", "", "", None
         for character in text:
-            if not _may_combine(character):
-                tail, cluster = tail + self._normalize(cluster), ""
+            if not self._attaches(character, ending[-1:]):
+                tail, cluster, pile = tail + self._normalize(cluster), "", None
                 done = 0
                 for start, stop in self._split(tail):
                     if stop > len(tail) - _CONTEXT:
@@ -206,10 +213,50 @@ class PrefixCounter:
                     head, done = Prefix(self.merges), stop
                 tail = tail[done:]
             cluster += character
+            if pile and pile.takes(self._normalize(character)):
+                yield pile.count()
+                continue
             ending = tail + self._normalize(cluster)
             pieces = [ending[start:stop].encode() for start, stop in self._split(ending)]
             tables = [head, *(Prefix(self.merges) for _ in pieces[1:])]
-            yield settled + sum(table.count_with(piece) for table, piece in zip(tables, pieces))
+            counts = [table.count_with(piece) for table, piece in zip(tables, pieces)]
+            if len(cluster) > _LONG_CLUSTER:
+                # Lower-casing can make a letter and a mark of the first character; that mark is not sorted.
+                pile = _Pile(settled + sum(counts[:-1]), OpenEnding(tables[-1], pieces[-1]), ending[len(tail) + 2 :])
+            yield settled + sum(counts)
+
+    def _attaches(self, character: str, previous: str) -> bool:
+        """Whether normalizing sorts a character among the marks before it, or merges it into the `previous` one."""
+        if not _may_combine(character):
+            return False
+        alone = self._normalize(character)
+        changes = (self._normalize(before + character) != before + alone for before in (_LAST_MARK, previous))
+        return alone == _LAST_MARK or any(changes)
+
+
+class _Pile:
+    """The last piece of a text that ends in many `marks`, which normalizing has sorted by their combining class.
+
+    A further mark of a class that is among them cannot merge into the letter, and just goes after the last of them.
+    """
+
+    def __init__(self, tokens_before: int, piece: OpenEnding, marks: str):
+        self._tokens_before, self._piece, self._bytes_by_class = tokens_before, piece, Counter()
+        for mark in filter(unicodedata.combining, marks):
+            self._bytes_by_class[unicodedata.combining(mark)] += len(mark.encode())
+
+    def takes(self, marks: str) -> bool:
+        """Add the normalized marks, unless one is of a new class."""
+        classes = list(map(unicodedata.combining, marks))
+        if not self._bytes_by_class.keys() >= set(classes):
+            return False
+        for mark, own in zip(map(str.encode, marks), classes):
+            self._piece.insert(mark, sum(size for other, size in self._bytes_by_class.items() if other > own))
+            self._bytes_by_class[own] += len(mark)
+        return True
+
+    def count(self) -> int:
+        return self._tokens_before + self._piece.count()
 
 
 def _may_combine(character: str) -> bool:
