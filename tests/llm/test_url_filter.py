@@ -1,5 +1,7 @@
 """All sites and pages in here are made up for the tests."""
 
+import random
+
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, same_rows
@@ -64,6 +66,31 @@ def test_blocks_reach_aliases_unless_a_rule_allows_one(spark, either_plan, monke
     assert same_rows(judged.select("page_id", "verdict", "alias_rule"), expected)
 
 
+def test_random_graphs_with_cycles_a_hub_and_many_spellings_match_a_plain_search(spark, monkeypatch):
+    monkeypatch.setattr(url_filter, "MAX_EDGES_PER_TASK", 100)
+    draw = random.Random(3)
+    hosts = [f"site{i}.{draw.choice(['org'] * 12 + ['bad.test'] * 2 + ['com'])}" for i in range(400)]
+    edges = [(draw.randrange(400), draw.randrange(400)) for _ in range(130)] + [(i, 0) for i in range(1, 400, 10)]
+    edges += [(7, 8), (8, 9), (9, 7)]
+
+    def spelled(number: int) -> str:
+        forms = "http://{}", "http://{}:80/", "HTTPS://{}:443#top", "https://{}/", "http://{}:/"
+        return draw.choice(forms).format(hosts[number])
+
+    def verdict(number: int) -> str:
+        reached = [number]
+        for node in reached if hosts[number].endswith("org") else ():
+            reached += {a + b - node for a, b in edges if node in (a, b)} - set(reached)
+        endings = {hosts[node].rsplit(".", 1)[1] for node in reached}
+        return "block" if "test" in endings and "com" not in endings else "allow"
+
+    pages = documents(spark, [(i, f"http://{host}/", None) for i, host in enumerate(hosts)], PAGES)
+    redirects = documents(spark, [(spelled(a), spelled(b)) for a, b in edges], "source string, target string")
+    judged = url_filter.judge_pages(pages, rules(spark), redirects)
+    assert sum(verdict(i) == "block" for i, host in enumerate(hosts) if host.endswith("org")) > 10
+    assert same_rows(judged.select("page_id", "verdict"), [(i, verdict(i)) for i in range(400)])
+
+
 def test_no_pages_and_no_rules(spark):
     assert url_filter.judge_pages(documents(spark, [], PAGES), rules(spark)).count() == 0
     judged = url_filter.judge_pages(documents(spark, [(1, "http://a.b/c", "")], PAGES), url_filter.rule_table(spark))

@@ -37,7 +37,8 @@ def judge_pages(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
     an allow rule on a tie. Pages that no rule fits follow their aliases: the addresses connected to theirs, in
     either direction, by canonical links, refresh tags and the crawler's `redirects` (`source`, `target`). If a rule
     allows any alias they are allowed; otherwise they are blocked if a rule blocks one; otherwise allowed.
-    `alias_rule` names the rule that reached them in this way. Aliases need not be among the pages.
+    `alias_rule` names the rule that reached them in this way. Aliases need not be among the pages, and are known
+    by their `address`.
 
     A null url, or one without `://`, has an empty `host` and `path`, no aliases, and is allowed. A null page has no
     links. Rules and redirects with a null are ignored. Each row gives one row, even if it is repeated or its id is
@@ -50,12 +51,12 @@ def judge_pages(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
     edges = links.select(address("source").alias("a"), address("target").alias("b")).where("a != b").distinct()
     roots = component_roots(edges.withColumn("graph", F.lit(0)), ["graph"], MAX_EDGES_PER_TASK).drop("graph")
 
-    located = _with_rule(pages.groupBy("page_id", address("url").alias("node")).count(), rules)
+    located = _with_rule(pages.groupBy("page_id", "url", address("url").alias("node")).count(), "url", rules)
     aliases = materialize(_alias_verdicts(roots, rules), "aliases")
     judged = _left_join(located, aliases, ["node"], _size("node", "alias.rule"))
     return judged.select("*", F.explode(F.sequence(F.lit(1), "count"))).select(
         "page_id",
-        *_host_and_path("node"),
+        *_host_and_path("url"),
         "rule",
         F.coalesce("verdict", "alias.verdict", F.lit("allow")).alias("verdict"),
         F.when(F.isnull("rule"), F.col("alias.rule")).alias("alias_rule"),
@@ -82,9 +83,13 @@ def page_links(pages: DataFrame) -> DataFrame:
 
 
 def address(url: Column | str) -> Column:
-    """What identifies the page behind a url: `://`, host, path and query, without scheme or fragment."""
-    host, _ = _host_and_path(url)
-    rest = F.regexp_extract(url, r"://[^/?#]*([^#]*)", 1)
+    """What identifies the page behind a url: `://`, host, path and query.
+
+    The scheme, its default port and the fragment make no difference, and an empty path is `/`.
+    """
+    default_port = r"(?i)^(?:(http://[^/?#]*):(?:80)?|(https://[^/?#]*):(?:443)?)(?=[/?#]|\z)"
+    host, path = _host_and_path(F.regexp_replace(url, default_port, "$1$2"))
+    rest = F.concat(F.coalesce(F.nullif(path, F.lit("")), F.lit("/")), F.regexp_extract(url, r"://[^?#]*([^#]*)", 1))
     return F.when(F.contains(url, F.lit("://")), F.concat(F.lit("://"), host, rest))
 
 
@@ -116,13 +121,14 @@ def _left_join(rows: DataFrame, table: DataFrame, keys: list[str], extra_bytes:
 def _alias_verdicts(roots: DataFrame, rules: DataFrame) -> DataFrame:
     """For each `node`, as `alias`, the verdict and rule that prevail in its component, if any: allow before block."""
     prevailing = F.min(F.when(F.col("rule").isNotNull(), F.struct("verdict", "rule")))
-    classes = _with_rule(roots, rules).groupBy("root").agg(prevailing.alias("alias"), F.count("*").alias("uses"))
+    ruled = _with_rule(roots, "node", rules)
+    classes = ruled.groupBy("root").agg(prevailing.alias("alias"), F.count("*").alias("uses"))
     classes = materialize(classes.where("alias IS NOT NULL"), "alias_classes")
     return look_up(roots, classes, "root", F.col("node"), "inner", _size("root", "alias.rule")).drop("root")
 
 
-def _with_rule(nodes: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add to distinct rows the longest `rule` that fits their `node`, and its `verdict`.
+def _with_rule(nodes: DataFrame, url: str, rules: DataFrame) -> DataFrame:
+    """Add to distinct rows the longest `rule` that fits their column `url`, and its `verdict`.
 
     An address is cut to each domain that it is in, and its path to each length that a rule of that domain has.
     The rest is an equi-join, so a site with a million rules costs a page no more than a few lookups.
@@ -130,7 +136,7 @@ def _with_rule(nodes: DataFrame, rules: DataFrame) -> DataFrame:
     depth = rules.select(F.max(F.size(F.split("host", r"\.")))).first()[0] or 1
     rules = rules.select(F.col("host").alias("domain"), F.col("path").alias("prefix"), "verdict")
     lengths = rules.select("domain", F.length("prefix").alias("length")).distinct()
-    host, path = _host_and_path("node")
+    host, path = _host_and_path(url)
     domains = F.array(*(F.substring_index(host, ".", -labels) for labels in range(1, depth + 1)))
     candidates = nodes.select("*", path, F.explode(F.array_distinct(domains)).alias("domain"))
     candidates = _left_join(candidates, lengths, ["domain"], _size("domain"))
