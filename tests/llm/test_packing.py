@@ -1,3 +1,6 @@
+from collections import Counter
+from itertools import groupby
+
 import numpy as np
 import pyarrow.parquet as pq
 from hypothesis import given
@@ -50,11 +53,26 @@ def test_ties_do_not_depend_on_the_partitioning(spark):
     assert same_rows(first, map(tuple, second.collect()))
 
 
-def test_a_row_that_is_repeated_very_often_is_packed_in_parts(spark, monkeypatch):
-    monkeypatch.setattr(packing, "MAX_POOL_BYTES", 1)
-    sequences = packing.pack_documents(spark.range(25_000).selectExpr("1L AS doc_id", "'a b c' AS text"), 64)
-    totals = sequences.select(F.count("*"), F.count_distinct("sequence_no"), F.sum(F.size("doc_ids"))).first()
-    assert totals[0] == totals[1] and totals[2] == 25_000
+def plain_best_fit_decreasing(sizes: list[int], capacity: int) -> list[int]:
+    """How full each sequence gets, in order."""
+    by_room = Counter()
+    for size in sorted(sizes, reverse=True):
+        room = min((room for room in +by_room if room >= size), default=capacity)
+        by_room.update({room: -(room < capacity), room - size: 1})
+    return sorted(capacity - room for room in by_room.elements())
+
+
+def test_tiny_documents_and_a_much_repeated_row_spread_evenly_and_pack_alike_from_any_partitioning(spark):
+    rows = "IF(id % 3 = 0, NULL, id) AS doc_id", "repeat(' a', IF(id % 3 = 0, 6, int(id % 23))) AS text"
+    docs = (spark.range(0, 60_000, 1, n).selectExpr(*rows) for n in (1, 5))
+    first, second = (sorted(packing.pack_documents(one, 32, shard_bytes=500_000).collect()) for one in docs)
+    assert first == second
+    assert Counter(one for row in first for one in row.doc_ids) == Counter(i if i % 3 else None for i in range(60_000))
+    for _, shard in groupby(first, lambda row: row.shard):
+        edges = [row.cu_seqlens for row in shard]
+        sizes = [size for one in edges for size in np.diff(one).tolist()]
+        assert len(sizes) < 500_000 / packing.ROW_BYTES
+        assert sorted(one[-1] for one in edges) == plain_best_fit_decreasing(sizes, 32)
 
 
 def test_an_empty_table(spark, out):

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -11,16 +9,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from voxelmill.cluster import PARQUET_OPTIONS, task_slots
+from voxelmill.cluster import PARQUET_OPTIONS, sieve, task_slots
 from voxelmill.llm.bpe import id_type
-from voxelmill.llm.frames import map_batches, per_worker
+from voxelmill.llm.frames import map_batches, per_worker, row_key
 from voxelmill.llm.ragged import Ragged, ranges, running_total
 from voxelmill.llm.vocabularies import BYTE_BPE, ByteLevelVocabulary, read_definition
 
 SHARD_BYTES = 4 << 20
 SHARDS_PER_TASK = 4
 MAX_TASKS = 200_000
-MAX_POOL_BYTES = 16 << 20
+
+# What a document weighs in a shard beside its text, which bounds the number of tiny ones.
+ROW_BYTES = 64
 
 SEQUENCE_SCHEMA = """
     shard long, sequence_no long, id_bytes int, input_ids binary, position_ids binary, cu_seqlens array<int>,
@@ -39,7 +39,8 @@ def pack_documents(
     Each document is encoded, special strings as ordinary text, and closed with `end_token`. Only one that is longer
     than a sequence is split, into full pieces and a rest, and no id is lost. Pieces are dealt by hash into shards
     of about `shard_bytes` of text, which mixes sources and copies, and each shard is packed by best-fit decreasing.
-    Ties go by id and piece, so the result does not depend on the partitioning.
+    The copies of a repeated row are encoded once and dealt out in turn. Ties go by id and piece, so the result does
+    not depend on the partitioning.
 
     `input_ids` is a row of the id matrix, in little-endian integers of `id_bytes` bytes, padded with `end_token`.
     `position_ids` has 16-bit positions that start again at 0 with each segment and with the padding. `cu_seqlens`
@@ -57,7 +58,7 @@ def pack_documents(
     vocabulary = per_worker(docs.sparkSession, ByteLevelVocabulary, definition, True)
     result_schema = to_arrow_schema(StructType.fromDDL(SEQUENCE_SCHEMA))
 
-    def split(doc_ids: pa.Array, texts: pa.Array) -> tuple:
+    def split(doc_ids: pa.Array, texts: pa.Array, copies: pa.Array) -> tuple:
         encoded = vocabulary().encode(Ragged.from_arrow(texts))
         with_ends = np.insert(encoded.values.astype(kind), encoded.bounds[1:], end_id)
         closed = Ragged.from_lengths(with_ends, encoded.lengths + 1)
@@ -65,21 +66,21 @@ def pack_documents(
         rows = np.repeat(np.arange(len(closed)), n_pieces)
         piece_nos = ranges(np.zeros_like(n_pieces), n_pieces)
         pieces = Ragged(closed.values, np.append(closed.bounds[rows] + piece_nos * length, len(closed.values)))
-        return doc_ids.take(rows), piece_nos, pieces.lengths, pieces.to_binary()
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        made = 0
-        for pool in _pools(batches):
-            sequences = pa.record_batch(_pack_pool(pool, made, length, end_id, kind)).cast(result_schema)
-            made += len(sequences)
-            yield sequences
-
-    n_bytes = docs.select(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0] or 1
-    piece_schema = "doc_id long, piece_no int, size int, ids binary"
-    pieces = map_batches(docs, split, piece_schema, F.col("doc_id").cast("long"), "text")
+        return doc_ids.take(rows), piece_nos, pieces.lengths, pieces.to_binary(), copies.take(rows)
+
+    def pack(shard: pa.Table) -> pa.Table:
+        return pa.table(_pack_shard(shard, length, end_id, kind)).cast(result_schema)
+
+    distinct, n_bytes = _distinct_rows(docs.select(F.col("doc_id").cast("long"), "text"))
+    piece_schema = "doc_id long, piece_no int, size int, ids binary, copies long"
+    pieces = map_batches(distinct, split, piece_schema, "doc_id", "text", "copies")
     n_shards = -(-n_bytes // shard_bytes)
     n_tasks = min(n_shards, max(task_slots(docs.sparkSession), n_shards // SHARDS_PER_TASK), MAX_TASKS)
-    sharded = pieces.withColumn("shard", F.pmod(F.xxhash64("doc_id", "piece_no", "ids"), F.lit(n_shards)))
+    sharded = pieces.selectExpr("*", f"explode(sequence(0, least(copies, {n_shards}) - 1)) AS turn").selectExpr(
+        *("doc_id", "piece_no", "size", "ids"),
+        f"(pmod(xxhash64(doc_id, piece_no, ids), {n_shards}) + turn) % {n_shards} AS shard",
+        f"(copies - turn - 1) div {n_shards} + 1 AS copies",
+    )
     dealt = sharded.withColumn("task", (F.col("shard") % n_tasks).cast("int")).repartitionById(n_tasks, "task")
     return dealt.groupBy("task", "shard").applyInArrow(pack, SEQUENCE_SCHEMA)
 
@@ -155,22 +156,23 @@ def best_fit(sizes: list[int], capacity: int) -> np.ndarray:
     return np.array(chosen, np.int64)
 
 
-def _pools(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """A shard in parts that fit in memory. It has several only if one row is repeated very often."""
-    pool, size = [], 0
-    for batch in batches:
-        if size >= MAX_POOL_BYTES:
-            yield pa.Table.from_batches(pool)
-            pool, size = [], 0
-        pool.append(batch)
-        size += batch.nbytes
-    yield pa.Table.from_batches(pool)
+def _distinct_rows(docs: DataFrame) -> tuple[DataFrame, int]:
+    """Each row once with the number of its `copies`, and the weight of them all. Only repeated rows are shuffled."""
+    weight = F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES
+    keys = docs.groupBy(*row_key()).agg(F.count("*").alias("copies"), F.sum(weight).alias("weight"))
+    n_bytes, most_copies = keys.select(F.sum("weight"), F.max("copies")).first()
+    if (most_copies or 1) == 1:
+        return docs.withColumn("copies", F.lit(1)), n_bytes or 1
+    suspects, single = sieve(docs.select(*row_key(), "text"), keys.where("copies > 1"), ["doc_id", "text_hash"])
+    counted = suspects.groupBy("doc_id", "text").agg(F.count("*").alias("copies"))
+    return counted.union(single.select("doc_id", "text", F.lit(1))), n_bytes
 
 
-def _pack_pool(pool: pa.Table, first_no: int, length: int, pad_id: int, kind: np.dtype) -> dict:
-    pool = pool.sort_by([("size", "descending"), *((name, "ascending") for name in ("doc_id", "piece_no", "ids"))])
-    chosen = best_fit(pool["size"].to_pylist(), length)
-    pieces = pool.take(np.argsort(chosen, kind="stable")).combine_chunks().to_batches()[0]
+def _pack_shard(shard: pa.Table, length: int, pad_id: int, kind: np.dtype) -> dict:
+    shard = shard.sort_by([("size", "descending"), *((name, "ascending") for name in ("doc_id", "piece_no", "ids"))])
+    turns = np.repeat(np.arange(len(shard)), shard["copies"].to_numpy())
+    chosen = best_fit(shard["size"].to_numpy()[turns].tolist(), length)
+    pieces = shard.take(turns[np.argsort(chosen, kind="stable")]).combine_chunks().to_batches()[0]
     sizes = Ragged.from_lengths(pieces["size"].to_numpy(), np.bincount(chosen))
     filled = sizes.reduce(np.add)
     n_sequences = len(sizes)
@@ -183,7 +185,7 @@ def _pack_pool(pool: pa.Table, first_no: int, length: int, pad_id: int, kind: np
     rows = np.arange(n_sequences + 1) * length
     return {
         "shard": np.full(n_sequences, pieces["shard"][0].as_py()),
-        "sequence_no": first_no + np.arange(n_sequences),
+        "sequence_no": np.arange(n_sequences),
         "id_bytes": np.full(n_sequences, kind.itemsize),
         "input_ids": Ragged(matrix.ravel(), rows).to_binary(),
         "position_ids": Ragged(positions, rows).to_binary(),
