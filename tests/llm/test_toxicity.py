@@ -2,16 +2,20 @@
 
 import json
 import random
+import zlib
 from collections import Counter
 from dataclasses import asdict
+from functools import cache
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, odd_rows, prose
-from voxelmill.llm import string_kernel, toxicity
+from voxelmill.llm import jobs, string_kernel, toxicity
 
 INSULTS = ["blockhead", "nitwit", "scoundrel", "dimwit", "numbskull"]
 LABELS = "doc_id long, toxic int"
@@ -39,20 +43,32 @@ def scores(spark, model, texts: list) -> list[float]:
     return [row.score for row in sorted(scored.collect())]
 
 
-def test_the_kernel_is_that_of_all_gapped_subsequences():
-    def features(word: str) -> Counter:
-        found, padded = Counter(), f" {word} "
-        for places in combinations(range(len(padded)), string_kernel.ORDER):
-            if (gaps := places[-1] - places[0] + 1 - len(places)) <= string_kernel.MAX_GAPS:
-                found["".join(padded[i] for i in places)] += string_kernel.DECAY**gaps
-        return found
+@cache
+def features(word: str) -> Counter:
+    found, padded = Counter(), f" {word} "
+    for places in combinations(range(len(padded)), string_kernel.ORDER):
+        if (gaps := places[-1] - places[0] + 1 - len(places)) <= string_kernel.MAX_GAPS:
+            found["".join(padded[i] for i in places)] += string_kernel.DECAY**gaps
+    length = sum(weight**2 for weight in found.values()) ** 0.5
+    return Counter({key: weight / length for key, weight in found.items()})
+
+
+def plain_kernel(a: str, b: str) -> float:
+    return sum(weight * features(b)[key] for key, weight in features(a).items()) ** string_kernel.POWER
+
 
-    def inner(a: str, b: str) -> float:
-        return sum(weight * features(b)[key] for key, weight in features(a).items())
+def held_out_verdicts(text_of) -> tuple[float, float]:
+    """The shares of new toxic and of new clean texts that are flagged, after training on 400 with a quarter toxic."""
+    toxic = np.arange(600) % 4 == 0
+    texts = [text_of(random.Random(seed), label) for seed, label in enumerate(toxic.tolist())]
+    scorer = toxicity.Scorer(toxicity.fit(texts[:400], toxic[:400], np.log(1 / 3)))
+    flagged = scorer.score(pa.array(texts[400:]))[0] >= 0.7
+    return flagged[toxic[400:]].mean(), flagged[~toxic[400:]].mean()
 
+
+def test_the_kernel_is_that_of_all_gapped_subsequences():
     words = ["a", "b", "ab", "banana", "bananas", "naïveté", "aaaaaaaa", "中文😀"]
-    cosines = [[inner(a, b) / (inner(a, a) * inner(b, b)) ** 0.5 for b in words] for a in words]
-    expected = np.array(cosines) ** string_kernel.POWER
+    expected = np.array([[plain_kernel(a, b) for b in words] for a in words])
     landmarks = string_kernel.Landmarks(words)
     assert landmarks.project(words, np.eye(len(words))) == pytest.approx(expected)
     mapped = landmarks.project(words, landmarks.whitening())
@@ -76,9 +92,54 @@ def test_held_out_texts_are_told_apart(spark, model):
 
 def test_gapped_and_padded_insults_are_seen_through(spark, model):
     disguises = ["B.l.o.c.k.h.e.a.d", "n i t w i t", "scou*nd-rel", "blockxhead", "numbskulll", "scooundrel", "dimxwit"]
+    disguises += ["block head", "dim wit", "sco un dr el", "numb, xskull"]
     assert min(scores(spark, model, [text_with(7, [one, one]) for one in disguises])) >= 0.7
 
 
+def test_evidence_is_a_plain_kernel_sum_over_words_windows_and_joined_neighbours(model):
+    words = ["kori", "nit", "twit", "ba", "x" * 20 + "scoundrel" + "y" * 11, "numbskul", "dim", "sha", "dimwit"]
+    pieces = [word[start : start + 24] for word in words for start in range(0, max(len(word) - 12, 1), 12)]
+    outlines = {(cue[:2], cue[-2:], len(cue) + extra) for cue in model.cues for extra in range(-1, 4)}
+    joined = ["".join(pieces[a : b + 1]) for a, b in combinations(range(len(pieces)), 2) if b - a < 4]
+    pieces += [piece for piece in joined if (piece[:2], piece[-2:], len(piece)) in outlines]
+    kernel = np.array([[plain_kernel(piece, landmark) for landmark in model.landmarks] for piece in pieces])
+    evidence = np.clip(kernel @ model.coefficients + model.bias + 0.5, 0, 1).sum()
+    log_odds = np.dot(model.calibration, [1, np.log1p(evidence), np.log1p(len(pieces) / 100)])
+    found = toxicity.Scorer(model).score(pa.array([" ".join(words)]))
+    assert "nittwit" in pieces and np.ravel(found[:2]) == pytest.approx([1 / (1 + np.exp(-log_odds)), evidence])
+
+
+@pytest.mark.parametrize("places", [[5], [40], range(60)], ids=["early", "late", "anywhere"])
+def test_an_insult_is_learnt_wherever_it_stands_in_unspaced_text(places):
+    def text_of(draw: random.Random, toxic: bool) -> str:
+        letters, place = "".join(prose(draw.random(), 25).split())[:70], draw.choice(places)
+        return letters[:place] + toxic * draw.choice(INSULTS) + letters[place:]
+
+    caught, false_alarms = held_out_verdicts(text_of)
+    assert caught > 0.8 and false_alarms < 0.03
+
+
+def test_a_toxic_phrase_of_harmless_words_is_learnt():
+    def text_of(draw: random.Random, toxic: bool) -> str:
+        harmless = [f"{word} {prose(draw.random(), 1)}" for word in " ".join(phrases).split()]
+        return text_with(draw.randrange(10**6), harmless * 2).replace(" ", f" {draw.choice(phrases)} ", int(toxic))
+
+    phrases = ["get lost", "nobody wants you"]
+    caught, false_alarms = held_out_verdicts(text_of)
+    assert caught > 0.9 and false_alarms < 0.1
+
+
+def test_held_out_labels_change_no_score(spark, tmp_path):
+    found, texts = [], [text_with(i, INSULTS[: 2 * (i % 4 == 0)]) for i in range(150)]
+    for flip in (0, 1):
+        (folder := tmp_path / str(flip)).mkdir()
+        toxic = [(i % 4 == 0) ^ flip * (zlib.crc32(str(i).encode()) % 3 == 1) for i in range(150)]
+        pq.write_table(pa.table({"doc_id": range(150), "text": texts}), folder / "documents.parquet")
+        pq.write_table(pa.table({"doc_id": range(150), "toxic": toxic}), folder / "labels.parquet")
+        found.append(sorted(jobs.score_toxicity(spark, str(folder)).collect()))
+    assert found[0] == found[1] and any(row.predicted and row.held_out for row in found[0])
+
+
 def test_odd_rows_get_scores_and_the_end_of_a_long_text_counts(spark, model):
     assert all(0 <= score < 0.7 for score in scores(spark, model, [text for _, text in odd_rows()]))
     long_text = documents(spark, [(None, prose(4, 60_000) + " nitwit")] * 2)

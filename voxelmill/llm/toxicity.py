@@ -1,8 +1,9 @@
 """Score documents for toxicity with a string-kernel support vector machine that sees through disguised insults.
 
-A sentence is as toxic as its worst word, so the machine is trained as a multiple-instance one (Andrews,
-Tsochantaridis and Hofmann, 2002): no word of a clean sentence may score high, and one word of each toxic sentence
-must. The kernel compares words by their subsequences, so inserted and doubled letters change a score only a little.
+A sentence is as toxic as its worst piece, so the machine is trained as a multiple-instance one (Andrews,
+Tsochantaridis and Hofmann, 2002): no piece of a clean sentence may score high, and one piece of each toxic sentence
+must. The kernel compares pieces by their subsequences, so inserted and doubled letters change a score only a little.
+Training and scoring cut texts into the same pieces; see `wording`.
 """
 
 from __future__ import annotations
@@ -14,36 +15,33 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voxelmill.llm.frames import add_columns, per_worker
-from voxelmill.llm.ragged import WHITESPACE, Ragged, is_any_of, split_words
+from voxelmill.llm.ragged import Ragged, ranges
 from voxelmill.llm.string_kernel import Landmarks, fit_svm
 from voxelmill.llm.vocabularies import Memo
+from voxelmill.llm.wording import PHRASE_WORDS, WINDOW_CHARS, read_pieces, read_words
 
 MAX_LANDMARKS = 256
-MAX_CLEAN_WORDS = 60_000
 CLEAN_WORDS_PER_ROUND = 3_000
 ROUNDS = 2
 COST = 4.0
 STEM_CHARS = 6
-MAX_WORD_CHARS = 24
 
 # How many cues each round of the search expects. The first is strict, so that a doubtful cue is taken only for
 # toxic texts that no sure one explains.
 EXPECTED_CUES = (0.4, 8, 8, 8)
 
-_SEPARATORS = WHITESPACE + b',;:!?()[]{}<>"/'
-_IGNORED = bytes(byte for byte in range(0x80) if not chr(byte).isalpha() and byte not in _SEPARATORS)
 _SENTENCE_END = re.compile(r"(?<=\w\w[.!?])\s+|\n")
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A word's margin is `bias` plus its kernel with each landmark times that one's coefficient.
+    """A piece's margin is `bias` plus its kernel with each landmark times that one's coefficient.
 
+    `cues` are the words and phrases that gave toxic texts away, after which neighbouring words are joined.
     `calibration` turns a document's evidence and length into the log odds of its being toxic. All fields are plain
     values, so `dataclasses.asdict` gives JSON to store.
     """
@@ -52,6 +50,7 @@ class ToxicityModel:
     coefficients: Sequence[float] = ()
     bias: float = -1.0
     calibration: Sequence[float] = (0.0, 0.0, 0.0)
+    cues: Sequence[str] = ()
 
 
 def train(docs: DataFrame, labels: DataFrame, rows_per_class: int = 1_500, max_bytes: int = 20_000) -> ToxicityModel:
@@ -79,10 +78,10 @@ def train(docs: DataFrame, labels: DataFrame, rows_per_class: int = 1_500, max_b
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add `score`, the probability that a text is toxic, from every word of it and nothing else.
 
-    `evidence` is the soft number of insults in it, and `worst_word` the first word with the highest margin, as the
-    model read it, if there is any evidence. A null or empty text is scored as one without evidence. Rows are scored
-    one by one, so ids and repeats do not matter. Other columns pass through unless they have a result's name; an
-    empty table stays empty.
+    `evidence` is the soft number of insults in it, and `worst_word` the first piece with the highest margin, as the
+    model read it, if there is any evidence. A null or empty text is scored as one without evidence, and a very long
+    one is read to its end. Rows are scored one by one, so ids and repeats do not matter. Other columns pass through
+    unless they have a result's name; an empty table stays empty.
     """
     scorer = per_worker(docs.sparkSession, lambda: Scorer(model))
     schema = "score double, evidence double, worst_word string"
@@ -96,18 +95,12 @@ class Scorer:
         self._memo = Memo(lambda words: self.margins([word.decode() for word in words]).tolist(), size=500_000)
 
     def margins(self, words: Sequence[str]) -> np.ndarray:
-        """A long word has the highest margin of its overlapping windows."""
         if self._landmarks is None:
             return np.full(len(words), self.model.bias)
-        long_words = [place for place, word in enumerate(words) if len(word) > MAX_WORD_CHARS]
-        further = [(place, window) for place in long_words for window in _windows(words[place])[1:]]
-        windows = [word[:MAX_WORD_CHARS] for word in words] + [window for _, window in further]
-        margins = self._landmarks.project(windows, np.array(self.model.coefficients)) + self.model.bias
-        np.maximum.at(margins, [place for place, _ in further], margins[len(words) :])
-        return margins[: len(words)].round(9)
+        return (self._landmarks.project(words, np.array(self.model.coefficients)) + self.model.bias).round(9)
 
     def score(self, texts: pa.Array) -> tuple:
-        words, numbers = read_words(texts)
+        words, numbers = read_pieces(texts, self.model.cues)
         spelled = words.to_bytes()
         margins = Ragged(np.array(self._memo(spelled))[numbers.values], numbers.bounds)
         evidence = _evidence(margins)
@@ -117,33 +110,17 @@ class Scorer:
         return _sigmoid(_calibration_inputs(evidence, numbers.lengths) @ self.model.calibration), evidence, worst
 
 
-def read_words(texts: pa.Array) -> tuple[Ragged, Ragged]:
-    """The distinct words of the texts, and each text as numbers of them.
-
-    Case is folded, digits and symbols inside a word are dropped, and letters that stand alone are joined to such
-    neighbours, so `I.d.i.o.t`, `id*iot` and `i d i o t` are all read as `idiot`.
-    """
-    lower = Ragged.from_arrow(pc.utf8_lower(texts))
-    dropped = np.flatnonzero(is_any_of(lower.values, _IGNORED))
-    kept = np.frombuffer(lower.values.tobytes().translate(None, _IGNORED), np.uint8)
-    words, groups = split_words(Ragged(kept, lower.bounds - np.searchsorted(dropped, lower.bounds)), _SEPARATORS)
-    alone = pc.utf8_length(words.to_strings()).to_numpy() == 1
-    starts_word = np.ones(len(words) + 1, bool)
-    starts_word[1:-1] = ~(alone[1:] & alone[:-1])
-    starts_word[groups] = True
-    starts = np.flatnonzero(starts_word)
-    distinct, numbers = words.joined(starts).distinct()
-    return distinct, Ragged(numbers, np.searchsorted(starts, groups))
-
-
 def fit(texts: Sequence[str], toxic: np.ndarray, prior_log_odds: float) -> ToxicityModel:
     """Train on a sample in memory; see `train`."""
     sentences = _Sentences(texts, toxic)
     if not (sentences.toxic.any() and sentences.clean.any()):
         return ToxicityModel(calibration=(prior_log_odds, 0.0, 0.0))
-    model = _fit_sentences(sentences)
-    words, numbers = read_words(pa.array(texts, pa.string()))
-    margins = Scorer(model).margins(words.to_strings().to_pylist())
+    model = replace(_fit_sentences(sentences), cues=sentences.cues)
+    words, numbers = read_pieces(pa.array(texts, pa.string()), model.cues)
+    spelled, own_share = words.to_strings().to_pylist(), dict(zip(model.landmarks, model.coefficients))
+    # A landmark that occurs just once is scored without itself, as the new pieces of other texts will be.
+    unique = np.bincount(numbers.values) == 1
+    margins = Scorer(model).margins(spelled) - unique * np.array([own_share.get(piece, 0) for piece in spelled])
     inputs = _calibration_inputs(_evidence(Ragged(margins[numbers.values], numbers.bounds)), numbers.lengths)
     calibration = _fit_logistic(inputs, toxic)
     calibration[0] += prior_log_odds - np.log(toxic.sum() / (~toxic).sum())
@@ -153,48 +130,85 @@ def fit(texts: Sequence[str], toxic: np.ndarray, prior_log_odds: float) -> Toxic
 class _Sentences:
     """The sentences of labelled texts, with labels of their own.
 
-    Those of a clean text are `clean`. Of a toxic text, those that hold a cue are `toxic`: a word, or its stem, that
-    is far more frequent in toxic texts than chance allows. Rarer cues are then sought among just those toxic
-    texts that have none yet. A text of one sentence simply keeps its label.
+    Those of a clean text are `clean`. Of a toxic text, those that hold a cue are `toxic`. A text of one sentence
+    simply keeps its label.
     """
 
     def __init__(self, texts: Sequence[str], labels: np.ndarray):
         split = [_SENTENCE_END.split(text.strip()) for text in texts]
         counts = np.array([len(sentences) for sentences in split], np.int64)
         text_of = np.repeat(np.arange(len(texts)), counts)
-        words, self.numbers = read_words(pa.array([one for sentences in split for one in sentences], pa.string()))
-        self.words = np.array([word[:MAX_WORD_CHARS] for word in words.to_strings().to_pylist()], object)
-
-        # A word counts only where its context is new, so that copies and boilerplate make no cues.
-        numbers = self.numbers.values
-        contexts = pd.DataFrame({shift: np.roll(numbers, shift) for shift in (-2, -1, 0, 1, 2)})
-        fresh = ~(contexts.duplicated([-2, -1, 0]) | contexts.duplicated([0, 1, 2])).to_numpy()
-        holders = text_of[self.numbers.owners()]
-        stems, _ = pd.factorize(np.array([word[:STEM_CHARS] for word in self.words], object))
-        self.cue_strength, explained = np.full(len(self.words), -np.inf), np.zeros(len(texts), bool)
-        for expected in EXPECTED_CUES:
-            counted = fresh & ~explained[holders]
-            for terms in (np.arange(len(self.words)), stems):
-                strength = _cue_strength(terms[numbers[counted]], holders[counted], labels, len(terms), expected)
-                self.cue_strength = np.maximum(self.cue_strength, strength[terms])
-            explained = labels & (np.bincount(holders, self.cue_strength[numbers] > 0, len(texts)) > 0)
-
-        has_cue = Ragged(self.cue_strength[numbers] > 0, self.numbers.bounds).reduce(np.add) > 0
+        sentences = pa.array([one for sentences in split for one in sentences], pa.string())
+        strengths = _find_cues(*read_words(sentences), text_of, labels)
+        self.cues = tuple(piece for piece, strength in strengths.items() if strength > 0)
+
+        words, self.numbers = read_pieces(sentences, self.cues)
+        self.words = np.array(words.to_strings().to_pylist(), object)
+        self.cue_strength = np.array([strengths.get(word, -np.inf) for word in self.words])
+        has_cue = Ragged(self.cue_strength[self.numbers.values] > 0, self.numbers.bounds).reduce(np.add) > 0
         worded = self.numbers.lengths > 0
         self.clean = worded & ~labels[text_of]
         self.toxic = worded & labels[text_of] & (has_cue | (counts[text_of] == 1))
 
     def witnesses(self, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The words that score highest in a toxic sentence, most often first, and in how many each does."""
+        """The pieces that score highest in a toxic sentence, most often first, and in how many. Ties share one."""
         toxic = self.numbers.take(np.flatnonzero(self.toxic))
-        best_last = np.lexsort((scores[toxic.values], toxic.owners()))
-        return _by_frequency(toxic.values[best_last[toxic.bounds[1:] - 1]])
+        owners, own_scores = toxic.owners(), Ragged(scores[toxic.values], toxic.bounds)
+        is_best = own_scores.values == own_scores.reduce(np.maximum, float)[owners]
+        uses = np.bincount(toxic.values, is_best / np.bincount(owners, is_best)[owners])
+        order = np.argsort(-uses, kind="stable")[: np.count_nonzero(uses)]
+        return order, uses[order]
+
+
+def _find_cues(distinct: Ragged, sentences: Ragged, text_of: np.ndarray, labels: np.ndarray) -> dict[str, float]:
+    """The `_cue_strength` of every word, and of the phrases that say more than any of their words.
+
+    A word is a cue if it, or a stem of it, is far more frequent in toxic texts than chance allows. Rarer cues are then
+    sought among just those toxic texts that have none yet.
+    """
+    words, numbers, holders = distinct.to_strings().to_pylist(), sentences.values, text_of[sentences.owners()]
+    # A word counts only where its context is new, so that copies and boilerplate make no cues.
+    contexts = pd.DataFrame({shift: np.roll(numbers, -shift) for shift in (-2, -1, 0, 1, 2)})
+    new_before, new_after = (~contexts.duplicated(side).to_numpy() for side in ([-2, -1, 0], [0, 1, 2]))
+    kinds_of_terms = Ragged(np.arange(len(words)), np.arange(len(words) + 1)), _stems(words)
+
+    def of_words(counted: np.ndarray, expected: float) -> np.ndarray:
+        best, used = np.full(len(words), -np.inf), numbers[counted]
+        for terms in kinds_of_terms:
+            counts = terms.lengths[used]
+            uses = terms.values[ranges(terms.bounds[used], counts)], np.repeat(holders[counted], counts)
+            of_term = _cue_strength(*uses, labels, len(terms.values), expected)
+            best = np.maximum(best, Ragged(of_term[terms.values], terms.bounds).reduce(np.maximum, float))
+        return best
+
+    strength, phrases, in_phrase = of_words(new_before & new_after, EXPECTED_CUES[0]), {}, np.zeros(len(numbers), bool)
+    terms, room = numbers.astype(np.int64), np.repeat(sentences.bounds[1:], sentences.lengths) - np.arange(len(numbers))
+    for last in range(1, PHRASE_WORDS):
+        terms, _ = pd.factorize(np.where(room > last, terms << 32 | np.roll(numbers, -last), -1))
+        counted = np.flatnonzero((room > last) & new_before & np.roll(new_after, -last))
+        of_term = _cue_strength(terms[counted], holders[counted], labels, len(terms), EXPECTED_CUES[0], min_texts=1)
+        for place in counted[of_term[terms[counted]] > 0]:
+            if of_term[terms[place]] > strength[members := numbers[place : place + last + 1]].max():
+                phrases["".join(words[member] for member in members)] = of_term[terms[place]]
+                in_phrase[place] = True
+
+    for expected in EXPECTED_CUES[1:]:
+        explained = labels & (np.bincount(holders, in_phrase | (strength[numbers] > 0), len(labels)) > 0)
+        strength = np.maximum(strength, of_words(new_before & new_after & ~explained[holders], expected))
+    return dict(zip(words, strength)) | phrases
+
+
+def _stems(words: Sequence[str]) -> Ragged:
+    """Each word's stems as numbers. In what is as long as a window, one may begin anywhere."""
+    counts = [len(word) - STEM_CHARS + 1 if len(word) > WINDOW_CHARS // 2 else 1 for word in words]
+    stems = [word[start : start + STEM_CHARS] for word, count in zip(words, counts) for start in range(count)]
+    return Ragged.from_lengths(pd.factorize(np.array(stems, object))[0], np.array(counts, np.int64))
 
 
 def _cue_strength(
-    terms: np.ndarray, holders: np.ndarray, labels: np.ndarray, n_terms: int, expected: float
+    terms: np.ndarray, holders: np.ndarray, labels: np.ndarray, n_terms: int, expected: float, min_texts: int = 2
 ) -> np.ndarray:
-    """For each term, the log odds that it marks toxic texts, if `expected` of the recurring terms do.
+    """For each term, the log odds that it marks toxic texts, if `expected` of those in `min_texts` or more do.
 
     Its texts are either drawn by chance, or toxic but for one of a few small shares.
     """
@@ -203,14 +217,13 @@ def _cue_strength(
     in_toxic, in_clean = (np.bincount(pairs[part] >> 32, minlength=n_terms) for part in (toxic, ~toxic))
     chance = (toxic.sum() + 1) / (len(toxic) + 2)
     ratios = [in_toxic * np.log((1 - leak * (1 - chance)) / chance) + in_clean * np.log(leak) for leak in (0.02, 0.3)]
-    return np.max(ratios, axis=0) - np.log1p(np.count_nonzero(in_toxic + in_clean > 1) / expected)
+    return np.max(ratios, axis=0) - np.log1p(np.count_nonzero(in_toxic + in_clean >= min_texts) / expected)
 
 
 def _fit_sentences(sentences: _Sentences) -> ToxicityModel:
-    """Fit the machine, then again with each toxic sentence's worst word and the clean words that scored highest."""
+    """Fit the machine, then again with each toxic sentence's worst piece and the highest of all the clean ones."""
     words = sentences.words
-    clean, _ = _by_frequency(sentences.numbers.take(np.flatnonzero(sentences.clean)).values)
-    clean = clean[:MAX_CLEAN_WORDS]
+    clean = _by_frequency(sentences.numbers.take(np.flatnonzero(sentences.clean)).values)
     suspects = np.unique(sentences.numbers.take(np.flatnonzero(sentences.toxic)).values)
     scores, negatives = sentences.cue_strength.copy(), clean[:CLEAN_WORDS_PER_ROUND]
     model = _fit_words(words, *sentences.witnesses(scores), negatives)
@@ -234,15 +247,9 @@ def _fit_words(words: np.ndarray, positives: np.ndarray, uses: np.ndarray, negat
     return ToxicityModel(tuple(landmarks.words), tuple((whitening @ weights).tolist()), bias)
 
 
-def _by_frequency(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _by_frequency(values: np.ndarray) -> np.ndarray:
     distinct, counts = np.unique(values, return_counts=True)
-    order = np.argsort(-counts, kind="stable")
-    return distinct[order], counts[order]
-
-
-def _windows(word: str) -> list[str]:
-    stride = MAX_WORD_CHARS // 2
-    return [word[start : start + MAX_WORD_CHARS] for start in range(0, len(word) - stride, stride)]
+    return distinct[np.argsort(-counts, kind="stable")]
 
 
 def _evidence(margins: Ragged) -> np.ndarray:
