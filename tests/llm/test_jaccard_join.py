@@ -81,6 +81,21 @@ def test_the_work_on_near_copies_and_a_common_passage_grows_with_their_number(sp
     assert sum(sent) < 4 * len(copies)
 
 
+def test_near_copies_that_share_their_edits_stay_in_few_families(spark, monkeypatch):
+    words, families = prose(1, 300).split(), []
+    edits = [{2 + i // 2 % 140: f"shared{i // 2}", 150 + i % 140: f"own{i}"} for i in range(1_000)]
+    rows = [(i, " ".join(own.get(place, word) for place, word in enumerate(words))) for i, own in enumerate(edits)]
+    qualifying = jaccard_join._qualifying
+
+    def counting(members, *others):
+        families.append(members.select("family").distinct().count())
+        return qualifying(members, *others)
+
+    monkeypatch.setattr(jaccard_join, "_qualifying", counting)
+    assert same_rows(jaccard_components(documents(spark, rows), 3, 90).select("component_id").distinct(), [(0,)])
+    assert families[0] < 10
+
+
 def test_odd_rows_and_a_similarity_of_exactly_the_threshold(spark):
     words = prose(9, 22).split()
     rows = odd_rows() + [(10 + cut, " ".join(words[: len(words) - cut])) for cut in (0, 2, 4)]

@@ -2,7 +2,7 @@
 
 1. Copies are reduced to one set. A set's *leading* tokens are its rarest, just so many that every partner must
    share several. Most sets have too few that any other has, and are done with.
-2. Sets with the same first shared token are similar, and form a *family*. It is cut into *groups* of bounded size.
+2. Sets whose commonest leading tokens begin alike are similar, and form a *family*, cut into *groups* of bounded size.
 3. The matrix says which family has which token. Summing the columns of a query's leading tokens bounds its overlap
    with all families at once, without a look at those that have none of them.
 4. A query goes to the groups of the families that qualify. Each holds the union of all its tokens, which bounds the
@@ -118,7 +118,10 @@ class _Search:
         shingle, place = self._shingle, [*_GROUP, "lane"]
         travelling = add_columns(docs.where(F.isnotnull(route)), tokens, "tokens binary", "text")
         sent = travelling.select(F.inline(f"{route}.stops"), f"{route}.set_no", "tokens")
-        arrived = sent.repartition(*place).sortWithinPartitions(*place, "visits")
+        # The groups of a large family go to consecutive tasks, where a hash would pile some of them up.
+        tasks = int(sent.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        task = F.expr(f"int(pmod(hash(family, core, lane) + part, {tasks}))")
+        arrived = sent.repartitionById(tasks, task).sortWithinPartitions(*place, "visits")
         return map_partitions(arrived, partial(_search_groups, self._threshold), "a long, b long")
 
 
@@ -183,14 +186,17 @@ def _distinct_sets(rows: DataFrame) -> DataFrame:
 
 
 def _family_members(sets: DataFrame, shared: DataFrame) -> DataFrame:
-    """The sets that share enough leading tokens to have a partner, with their `family` and those, rarest first."""
+    """The sets that share enough leading tokens to have a partner, with their `family` and those, rarest first.
+
+    A family is named after the first of the set's `min_hits` commonest tokens. So near copies stay together whatever
+    edits some of them share, and a token that many sets have is in few rows of the matrix.
+    """
     counted = _join(shared, shared.groupBy("token").count(), ["token"])
-    by_set = counted.groupBy("set_no").agg(
-        F.min_by("token", "place").alias("family"),
-        F.sort_array(F.collect_list(F.struct("count", "token")))["token"].alias("tokens"),
-    )
-    members = by_set.join(sets.hint("merge"), "set_no").where(F.size("tokens") >= F.col("min_hits"))
-    return members.select("set_no", "row", "size", "min_hits", "family", "tokens")
+    by_set = counted.groupBy("set_no").agg(F.expr("sort_array(collect_list(struct(count, token, place))) AS own"))
+    members = by_set.join(sets.hint("merge"), "set_no").where(F.size("own") >= F.col("min_hits"))
+    commonest = "filter(own, one -> one.count >= get(own, int(size(own) - min_hits)).count)"
+    family = F.expr(f"array_min(transform({commonest}, one -> struct(one.place, one.token))).token").alias("family")
+    return members.select("set_no", "row", "size", "min_hits", family, F.col("own.token").alias("tokens"))
 
 
 def _sized(members: DataFrame, *keys: str) -> DataFrame:
