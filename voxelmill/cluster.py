@@ -14,7 +14,7 @@ from contextvars import ContextVar, copy_context
 from urllib.parse import quote
 
 from pyarrow.fs import FileSystem
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -164,6 +164,19 @@ def broadcast_if_small(rows: DataFrame, list_entries: Column | None = None) -> D
     return F.broadcast(rows) if is_small(rows, list_entries) else rows.hint("merge")
 
 
+def sent_once[T](spark: SparkSession, value: T) -> Callable[[], T]:
+    """A function for use in tasks that returns a small `value`, which each worker receives and unpacks only once."""
+    shared = spark.sparkContext.broadcast({"packed": cloudpickle.dumps(value)})
+
+    def get():
+        held = shared.value
+        if "value" not in held:
+            held["value"] = cloudpickle.loads(held["packed"])
+        return held["value"]
+
+    return get
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
