@@ -15,12 +15,20 @@ from voxelmill.llm.tables import read_documents, read_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject, which include null and empty texts."""
+    """Drop the documents that the quality rules reject, which include null and empty texts.
+
+    Each row is judged by itself and on its whole text, however long. Columns stay as they are, whatever their names,
+    and an empty table stays empty.
+    """
     return quality.drop_low_quality(docs)
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that five or more documents hold from all but the last. Every row stays, even if left empty."""
+    """Remove lines that five or more documents hold from all but the last. Every row stays, even if left empty.
+
+    A null text becomes "", and a very long one is cleaned whole. Repeated rows count as one document. Other columns
+    stay as they are, whatever their names, but for `n_chars`; an empty table stays empty.
+    """
     cleaned = keeping_columns(docs, lambda rows: line_dedup.drop_common_lines(rows, min_docs=5, min_chars=40))
     if "n_chars" not in docs.columns:
         return cleaned
@@ -28,17 +36,28 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates. Null and empty texts form one group, as do repeated rows."""
+    """Keep one row of each group of near duplicates. Null and empty texts form one group, as do repeated rows.
+
+    A very long text is fingerprinted whole. Columns stay as they are, whatever their names; an empty table stays empty.
+    """
     return simhash.drop_near_duplicates(docs, shingle=3, max_distance=3)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote ten words of a benchmark item. Null and empty texts stay."""
+    """Drop the documents that quote ten words of a benchmark item. Null and empty texts stay.
+
+    Each row is judged by itself and on its whole text, however long. Columns stay as they are, whatever their names,
+    and an empty table stays empty.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), window=10)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ids, none for a null or empty text, and a digest of the text that they decode to."""
+    """Each row's token ids, none for a null or empty text, and a digest of the text that they decode to.
+
+    A very long text is encoded whole, and repeated rows each give a row. Other columns are left out, whatever their
+    names; an empty table stays empty.
+    """
     encoded = bpe.encode(docs, round_trip=True)
     n_tokens = F.size("ids").cast("long").alias("n_tokens")
     return encoded.select("doc_id", n_tokens, "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
