@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from voxelmill.cluster import salted_join
 from voxelmill.functions.scalars import first_that_applies, is_finite, unix_seconds
 from voxelmill.operators.groups import first_per_group, last_per_group, with_offsets
 from voxelmill.operators.launches import flag_conflicts
