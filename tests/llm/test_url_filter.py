@@ -5,7 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, same_rows
-from voxelmill.llm import url_filter
+from voxelmill.llm import jobs, url_filter
 
 PAGES = "page_id long, url string, html string"
 
@@ -91,6 +91,13 @@ def test_random_graphs_with_cycles_a_hub_and_many_spellings_match_a_plain_search
     assert same_rows(judged.select("page_id", "verdict"), [(i, verdict(i)) for i in range(400)])
 
 
+def test_the_job_follows_a_table_of_redirects_on_request(spark, out):
+    documents(spark, [(1, "http://mirror.org", None)], PAGES).write.parquet(f"{out}/pages.parquet")
+    hop = "http://mirror.org/", "http://example.com/en/a"
+    documents(spark, [hop], "source string, target string").write.parquet(f"{out}/hops.parquet")
+    assert [jobs.filter_urls(spark, out, table).first().verdict for table in (None, "hops")] == ["allow", "block"]
+
+
 def test_no_pages_and_no_rules(spark):
     assert url_filter.judge_pages(documents(spark, [], PAGES), rules(spark)).count() == 0
     judged = url_filter.judge_pages(documents(spark, [(1, "http://a.b/c", "")], PAGES), url_filter.rule_table(spark))

@@ -108,9 +108,11 @@ def pack_sequences(spark: SparkSession, data_dir: str, out: str | None = None) -
     )
 
 
-def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block each page by the rules above."""
-    return url_filter.judge_pages(read_table(spark, data_dir, "pages"), url_filter.rule_table(spark, ALLOWED, BLOCKED))
+def filter_urls(spark: SparkSession, data_dir: str, redirects: str | None = None) -> DataFrame:
+    """Allow or block each page by the rules above. `redirects` may name a further table (source, target) to follow."""
+    rules = url_filter.rule_table(spark, ALLOWED, BLOCKED)
+    known = read_table(spark, data_dir, redirects) if redirects else None
+    return url_filter.judge_pages(read_table(spark, data_dir, "pages"), rules, known)
 
 
 def dedup_passages(spark: SparkSession, data_dir: str) -> DataFrame:
