@@ -1,4 +1,7 @@
+from functools import partial
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -6,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tests.llm import brute
 from tests.llm.corpus import documents, odd_rows, plan_of, prose, same_rows
+from voxelmill.cluster import materialize
 from voxelmill.llm import decontamination
-from voxelmill.llm.suffix_array import SuffixArray
+from voxelmill.llm.suffix_array import Openings, SuffixArray
 
 QUESTION = prose(70, 40).split()
 ITEMS = [
@@ -33,13 +37,47 @@ ROWS = [
 ]
 
 
-@pytest.fixture(params=["one block", "three blocks"])
+@pytest.fixture(params=["one block", "three blocks", "three passes", "three passes and a shuffle join"])
 def benchmark(request, spark, monkeypatch):
-    if request.param == "three blocks":
+    if "three" in request.param:
         monkeypatch.setattr(decontamination, "BLOCK_BYTES", 300)
+    if "passes" in request.param:
+        monkeypatch.setattr(decontamination, "BLOCKS_PER_PASS", 1)
+    if "join" in request.param:
+        request.getfixturevalue("nothing_fits")
     return documents(spark, ITEMS, "item_id long, text string")
 
 
+def phrases(words: str, most: int) -> st.SearchStrategy:
+    return st.lists(st.lists(st.sampled_from(words), max_size=most).map(" ".join), min_size=1, max_size=6)
+
+
+@settings(deadline=None, max_examples=300)
+@given(phrases("abcx", 25), phrases("abcy", 9), st.integers(1, 7), st.integers(1, 3))
+def test_shared_openings_lose_no_window_and_no_longest_match(texts, item_texts, window, n_blocks):
+    items = list(enumerate(item_texts))
+    table = pa.Table.from_pylist([{"item_id": str(n), "text": text, "block": n % n_blocks} for n, text in items])
+    blocks = partial(decontamination._indexed, table, window)
+    (found,) = decontamination._judge_shard(blocks, pa.array(texts))
+    for text, finding in zip(texts, found.to_pylist(), strict=True):
+        matches = [(-length, start) for item in item_texts for length, start, _ in brute.matches(text, item)]
+        length, start = min(matches, default=(0, None))
+        assert tuple(finding.values()) == (*brute.contamination(text, items, window), -length, start)
+
+    columns = decontamination._longest_in_shard(blocks, pa.array(range(len(texts))), pa.array(texts))
+    longest = list(zip(*(column.to_pylist() for column in columns)))
+    for number, item in items:
+        every = [(-n, doc, *starts) for doc, text in enumerate(texts) for n, *starts in brute.matches(text, item)]
+        expected = min((match for match in every if -match[0] >= min(window, len(item.split()))), default=None)
+        assert min(((-n, *rest) for own, n, *rest in longest if own == str(number)), default=None) == expected
+
+
+def test_suffixes_that_open_alike_are_searched_once():
+    query = np.array([0, 1, 2, 5, -1] * 1000)
+    found = list(SuffixArray(np.array([0, 1, 2, 3, 9])).search(query, 10, Openings(query, 4)))
+    assert [(matches.length, len(matches.starts)) for matches in found] == [(1, 3), (2, 2), (3, 1)]
+
+
 @settings(deadline=None)
 @given(st.lists(st.integers(0, 2), max_size=40), st.lists(st.integers(-1, 2), max_size=12))
 def test_the_search_finds_the_longest_match_at_every_start(symbols, query):
@@ -75,7 +113,7 @@ def test_hits_items_and_longest_matches_of_documents(spark, benchmark):
     assert same_rows(found.select(*columns), expected)
 
     kept = decontamination.drop_contaminated(docs, benchmark)
-    assert "Join" not in plan_of(kept)
+    assert ("Join" in plan_of(kept)) == (decontamination.BLOCKS_PER_PASS == 1)
     assert same_rows(kept, [(*row, "old") for row in ROWS if not brute.contamination(row[1], ITEMS)[1]])
 
 
@@ -85,6 +123,21 @@ def test_each_item_gets_its_longest_match_in_the_corpus(spark, benchmark):
     assert same_rows(decontamination.longest_matches(documents(spark, ROWS[1:]), benchmark), expected)
 
 
+def test_no_text_is_stored_however_large_the_benchmark(spark, benchmark, monkeypatch):
+    stored = []
+
+    def noting(rows, name):
+        stored.append(rows.columns)
+        return materialize(rows, name)
+
+    monkeypatch.setattr(decontamination, "materialize", noting)
+    docs = documents(spark, ROWS).withColumns({"finding": F.lit(1), "text_hash": F.lit("old")})
+    assert decontamination.drop_contaminated(docs, benchmark).columns == docs.columns
+    assert bool(stored) == (decontamination.BLOCKS_PER_PASS == 1)
+    assert all(columns[:-1] == ["doc_id", "text_hash"] for columns in stored)
+    assert decontamination.find_contamination(docs.limit(0), benchmark).count() == 0
+
+
 def test_empty_tables(spark):
     docs, items = documents(spark, ROWS[:3]), documents(spark, ITEMS, "item_id long, text string")
     assert decontamination.find_contamination(docs.limit(0), items).count() == 0

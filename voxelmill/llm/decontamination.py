@@ -1,27 +1,39 @@
 """Find and remove documents that quote a benchmark, with suffix arrays over shards of the training text.
 
-Each batch of documents is a shard. It gets a suffix array of its words, in which every suffix of every test item
-is searched, so the corpus is never shuffled. Words are runs of ASCII letters, digits and characters beyond ASCII,
-with A to Z lower-cased.
+Each task cuts its documents into shards. A shard gets a suffix array of its words, in which every suffix of every test
+item is searched; suffixes that open with the same words share that part of their search. Words are runs of ASCII
+letters, digits and characters beyond ASCII, with A to Z lower-cased.
+
+Workers hold up to `BLOCKS_PER_PASS` blocks of the benchmark, which takes one pass over the corpus and no shuffle. A
+larger benchmark takes several passes. These store their findings but never a text, and the findings are joined back
+to the documents once, at the end.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voxelmill.cluster import materialize
-from voxelmill.llm.frames import add_columns, column, map_batches, per_worker, unused_name
+from voxelmill.llm.frames import add_columns, attach, map_batches, per_worker, row_key, unused_name
 from voxelmill.llm.ragged import Ragged, ranges, split_words
-from voxelmill.llm.suffix_array import SuffixArray
+from voxelmill.llm.suffix_array import Matches, Openings, SuffixArray
 
 BLOCK_BYTES = 16 << 20
+BLOCKS_PER_PASS = 4
+
+# Every shard is searched for the whole benchmark, so shards grow with it, as far as a worker's memory allows.
+MAX_SHARD_BYTES = 12 << 20
+
+# Few test suffixes match a shard in more words than this by chance.
+OPENING_WORDS = 4
 
 _SEPARATORS = bytes(byte for byte in range(0x80) if not chr(byte).isalnum())
 _FINDING = "struct<n_words long, hit_words array<int>, item_ids array<string>, longest_match int, match_start int>"
@@ -35,19 +47,20 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
     sorted, distinct strings; `longest_match`, the most words in a row that also stand in an item, however few;
     `match_start`, the place of the first such match or null; and `contaminated`, whether any word is hit.
 
-    Null and empty texts have no words, on both sides. An item with a null id hits words but is not listed, and
-    repeated items count once. Documents are judged one by one, so ids and repeats do not matter. Other columns
-    pass through unless they have a result's name. An empty benchmark hits nothing; an empty table stays empty.
+    Null and empty texts have no words, on both sides, and very long ones are searched whole. An item with a null id
+    hits words but is not listed, and repeated items count once. Documents (`doc_id`, `text`) are judged one by one,
+    so null ids and repeats do not matter. Other columns pass through unless they have a result's name. An empty
+    benchmark hits nothing; an empty table stays empty.
     """
-    docs, finding = _with_finding(docs, benchmark, window)
+    docs, finding = _with_finding(docs, _Benchmark(benchmark, window))
     results = {name: F.col(finding)[name] for name in docs.schema[finding].dataType.names}
     return docs.withColumns(results | {"contaminated": F.size(results["hit_words"]) > 0}).drop(finding)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The rows, unchanged, that `find_contamination` does not call contaminated."""
-    docs, finding = _with_finding(docs, benchmark, window)
-    return docs.where(F.size(F.col(finding)["hit_words"]) == 0).drop(finding)
+    docs, finding = _with_finding(docs, _Benchmark(benchmark, window), hits_only=True)
+    return docs.where(~_has_hits(F.col(finding))).drop(finding)
 
 
 def longest_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
@@ -57,34 +70,48 @@ def longest_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10) ->
     matches the smallest of the last three wins, a null id first.
     """
     schema = "item_id string, length int, doc_id long, doc_start int, item_start int"
-    found = (
-        map_batches(docs, partial(_longest_in_shard, items, window), schema, F.col("doc_id").cast("long"), "text")
-        for items in _blocks(benchmark)
-    )
+    items, inputs = _Benchmark(benchmark, window), (F.col("doc_id").cast("long"), "text")
+    kernels = (partial(_longest_in_shard, blocks) for blocks in items.passes())
+    found = (map_batches(docs, kernel, schema, *inputs, batch_bytes=items.shard_bytes) for kernel in kernels)
+    if items.n_passes > 1:
+        found = (materialize(_longest_by_item(matches), "matches") for matches in found)
+    return _longest_by_item(reduce(DataFrame.union, found))
+
+
+def _longest_by_item(matches: DataFrame) -> DataFrame:
     best = F.min(F.struct((-F.col("length")).alias("rank"), "length", "doc_id", "doc_start", "item_start"))
-    per_item = reduce(DataFrame.union, found).groupBy("item_id").agg(best.alias("best"))
-    return per_item.select("item_id", "best.*").drop("rank")
+    return matches.groupBy("item_id").agg(best.alias("best")).select("item_id", "best.*").drop("rank")
 
 
 class _Words:
-    """Texts as one sequence of word numbers, each text followed by a gap that holds -1."""
+    """Texts as one sequence of word numbers, each text followed by a gap that holds -1.
+
+    Words are numbered in byte order. Sorted test suffixes therefore go through any shard's array from front to back.
+    """
 
     def __init__(self, texts: pa.Array):
         words, groups = split_words(Ragged.from_arrow(pc.ascii_lower(texts)), _SEPARATORS)
         distinct, numbers = words.distinct()
-        self.vocabulary = distinct.to_binary()
+        in_order = pc.sort_indices(distinct.to_binary())
+        self.vocabulary = distinct.to_binary().take(in_order)
+        numbers = np.argsort(in_order.to_numpy()).astype(np.int32)[numbers]
         self.counts = np.diff(groups)
         self.numbers = Ragged.from_lengths(np.insert(numbers, groups[1:], -1), self.counts + 1)
-        self.text_at = self.numbers.owners()
+        self.text_at = self.numbers.owners().astype(np.int32)
 
     def offsets(self, places: np.ndarray) -> np.ndarray:
         return places - self.numbers.bounds[self.text_at[places]]
 
 
 class _Items(_Words):
-    def __init__(self, items: pa.Table):
+    """A block of the benchmark. Items too short to leave the tree of openings are each searched by themselves."""
+
+    def __init__(self, items: pa.Table, window: int):
         super().__init__(items["text"].combine_chunks())
         self.ids = items["item_id"].combine_chunks()
+        self.window, self.windows = window, np.clip(self.counts, 1, window)
+        depth = min(OPENING_WORDS, window)
+        self.openings = Openings(self.numbers.values, depth, apart=self.numbers.bounds[:-1][self.counts < depth])
 
 
 class _Shard(_Words):
@@ -94,96 +121,153 @@ class _Shard(_Words):
         symbols[self.numbers.bounds[1:] - 1] = len(self.vocabulary) + np.arange(len(texts))
         self.suffixes = SuffixArray(symbols)
 
-    def search(self, items: _Items, window: int) -> Iterator:
+    def search(self, items: _Items) -> Iterator[Matches]:
         own_numbers = pc.index_in(items.vocabulary, self.vocabulary).fill_null(-1).to_numpy()
-        return self.suffixes.search(np.append(own_numbers, -1)[items.numbers.values], window)
-
-
-def _blocks(benchmark: DataFrame) -> Iterator[Callable[[], _Items]]:
-    """The benchmark in blocks that are small enough to send to every executor, one at a time."""
-    items = benchmark.select(F.col("item_id").cast("string"), "text").where("text IS NOT NULL").distinct()
-    n_blocks = -(-(items.select(F.sum(F.octet_length("text") + 32)).first()[0] or 1) // BLOCK_BYTES)
-    for block in range(n_blocks):
-        in_block = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block
-        yield per_worker(benchmark.sparkSession, _Items, items.where(in_block).toArrow())
-
-
-def _with_finding(docs: DataFrame, benchmark: DataFrame, window: int) -> tuple[DataFrame, str]:
-    """The documents with a `_FINDING` column, and its name. Each block of the benchmark takes one pass."""
-    if window < 1:
-        raise ValueError("a window needs at least one word")
-    so_far = None
-    for items in _blocks(benchmark):
-        name = unused_name()
-        docs = materialize(docs, "searched") if so_far else docs
-        docs = add_columns(docs, partial(_judge_shard, items, window), f"{name} {_FINDING}", "text")
-        if so_far:
-            old, new = column(so_far), column(name)
-            length, start = "longest_match", "match_start"
-            longer = F.when(F.array(new[length], -new[start]) > F.array(old[length], -old[start]), new).otherwise(old)
-            for field in ("hit_words", "item_ids"):
-                longer = longer.withField(field, F.sort_array(F.array_union(old[field], new[field])))
-            docs = docs.withColumn(name, longer).drop(so_far)
-        so_far = name
-    return docs, so_far
-
-
-def _judge_shard(get_items: Callable[[], _Items], window: int, texts: pa.Array) -> tuple:
-    items, shard = get_items(), _Shard(texts)
-    order, n_docs = shard.suffixes.order, len(texts)
-    window_of = np.minimum(items.counts, window)
-    ranges_opened = np.zeros(len(order) + 1, np.int64)
-    window_at = np.zeros(len(order), np.int64)
-    quoted = [set() for _ in range(n_docs)]
-
-    for length, starts, low, high in shard.search(items, window):
-        # Ranges of one length are equal or disjoint, so a suffix lies in as many as it matches words.
-        ranges_opened[np.unique(low)] += 1
-        ranges_opened[np.unique(high)] -= 1
-        item = items.text_at[starts]
-        if (whole := window_of[item] == length).any():
-            windows, which = np.unique(np.column_stack([low, high])[whole], axis=0, return_inverse=True)
-            sizes = windows[:, 1] - windows[:, 0]
-            places = Ragged.from_lengths(order[ranges(windows[:, 0], sizes)], sizes)
-            window_at[places.values] = length
-            _note_items(quoted, Ragged(shard.text_at[places.values], places.bounds), which, item[whole], items.ids)
-
-    everywhere = np.arange(len(order))
-    hits = np.flatnonzero(np.maximum.accumulate(everywhere + window_at) > everywhere)
-    hit_words = Ragged(shard.offsets(hits), np.searchsorted(hits, shard.numbers.bounds))
-    match_at = np.empty(len(order), np.int64)
-    match_at[order] = np.cumsum(ranges_opened[:-1])
-    best = Ragged(match_at << 32 | (len(order) - everywhere), shard.numbers.bounds).reduce(np.maximum)
-    longest, first = best >> 32, shard.offsets(len(order) - (best & 0xFFFFFFFF))
-    fields = {
-        "n_words": shard.counts,
-        "hit_words": hit_words.to_lists(),
-        "item_ids": pa.array([sorted(ids - {None}) for ids in quoted], pa.list_(pa.string())),
-        "longest_match": longest,
-        "match_start": pa.array(first, mask=longest == 0),
-    }
-    return (pa.record_batch(fields).to_struct_array(),)
+        query = np.append(own_numbers, np.int32(-1))[items.numbers.values]
+        return self.suffixes.search(query, items.window, items.openings)
+
+
+_Blocks = Callable[[], list[_Items]]
+
+
+class _Benchmark:
+    """The distinct items, measured and dealt into blocks and passes."""
+
+    def __init__(self, benchmark: DataFrame, window: int):
+        if window < 1:
+            raise ValueError("a window needs at least one word")
+        items = benchmark.select(F.col("item_id").cast("string"), "text").where("text IS NOT NULL").distinct()
+        n_bytes = items.select(F.sum(F.octet_length(F.concat_ws("", "item_id", "text")) + 32)).first()[0] or 1
+        n_blocks = math.ceil(n_bytes / BLOCK_BYTES)
+        self._items = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)))
+        self._window = window
+        self.n_passes = math.ceil(n_blocks / BLOCKS_PER_PASS)
+        self.shard_bytes = min(n_bytes, MAX_SHARD_BYTES)
+
+    def passes(self) -> Iterator[_Blocks]:
+        """For each pass, a function that gives its blocks in a task. They are broadcast only when their turn comes."""
+        for number in range(self.n_passes):
+            own = self._items.where(F.col("block") % self.n_passes == number)
+            yield per_worker(own.sparkSession, _indexed, own.toArrow(), self._window)
+
+
+def _indexed(items: pa.Table, window: int) -> list[_Items]:
+    return [_Items(items.filter(pc.equal(items["block"], block)), window) for block in items["block"].unique()]
+
+
+def _with_finding(docs: DataFrame, benchmark: _Benchmark, hits_only: bool = False) -> tuple[DataFrame, str]:
+    """The documents with a `_FINDING` column, and its name. With `hits_only` it may be null where nothing is hit."""
+    name = unused_name()
+
+    def judged(blocks: _Blocks) -> DataFrame:
+        kernel = partial(_judge_shard, blocks)
+        return add_columns(docs, kernel, f"{name} {_FINDING}", "text", batch_bytes=benchmark.shard_bytes)
+
+    def stored(blocks: _Blocks) -> DataFrame:
+        findings = judged(blocks).select(*row_key(), name)
+        return materialize(findings.where(_has_hits(F.col(name))) if hits_only else findings, "findings")
+
+    if benchmark.n_passes == 1:
+        return judged(next(benchmark.passes())), name
+
+    # The repeats of a row find the same, so its set holds at most one finding for each pass.
+    by_row = reduce(DataFrame.union, map(stored, benchmark.passes())).groupBy("doc_id", "text_hash")
+    merged = F.aggregate("findings", F.get("findings", 0), _merged).alias("finding")
+    findings = by_row.agg(F.collect_set(name).alias("findings")).select("doc_id", "text_hash", merged)
+    words, ids = F.col("finding.hit_words"), F.col("finding.item_ids")
+    n_bytes = 64 + 4 * F.size(words) + 16 * F.size(ids) + F.octet_length(F.array_join(ids, ""))
+    return attach(docs, materialize(findings, "findings"), n_bytes)
+
+
+def _has_hits(finding: Column) -> Column:
+    return F.isnotnull(F.get(finding["hit_words"], 0))
+
+
+def _merged(one: Column, other: Column) -> Column:
+    """What two parts of the benchmark find in a document together."""
+    ranks = [F.array(finding["longest_match"], -finding["match_start"]) for finding in (one, other)]
+    merged = F.when(ranks[1] > ranks[0], other).otherwise(one)
+    for field in ("hit_words", "item_ids"):
+        merged = merged.withField(field, F.sort_array(F.array_union(one[field], other[field])))
+    return merged
+
+
+def _judge_shard(blocks: _Blocks, texts: pa.Array) -> tuple:
+    held = blocks()
+    findings = _Findings(_Shard(texts))
+    for items in held:
+        findings.add(items)
+    return (findings.by_document(),)
+
+
+class _Findings:
+    """What the blocks so far have matched in a shard."""
+
+    def __init__(self, shard: _Shard):
+        self._shard, self._order = shard, shard.suffixes.order
+        self._match_by_rank, self._window_at = np.zeros((2, len(self._order)), np.int32)
+        self._quoted = [set() for _ in shard.counts]
+
+    def add(self, items: _Items) -> None:
+        ranges_opened, window_lengths = np.zeros(len(self._order) + 1, np.int32), np.unique(items.windows)
+        for length, starts, low, high in self._shard.search(items):
+            # Ranges of one length are equal or disjoint, so a suffix lies in as many distinct ones as it matches words.
+            ranges_opened[low] += 1
+            ranges_opened[high] -= 1
+            if length in window_lengths and (whole := items.windows[items.text_at[starts]] == length).any():
+                self._add_windows(items, Matches(length, starts[whole], low[whole], high[whole]))
+        np.maximum(self._match_by_rank, np.cumsum(ranges_opened[:-1], dtype=np.int32), out=self._match_by_rank)
+
+    def _add_windows(self, items: _Items, windows: Matches) -> None:
+        low, firsts, which = np.unique(windows.low, return_index=True, return_inverse=True)
+        sizes = windows.high[firsts] - low
+        places = self._order[ranges(low, sizes)]
+        self._window_at[places] = np.maximum(self._window_at[places], windows.length)
+        holders = Ragged.from_lengths(self._shard.text_at[places], sizes)
+        _note_items(self._quoted, holders, which, items.text_at[windows.starts], items.ids)
+
+    def by_document(self) -> pa.Array:
+        """A `_FINDING` for each text of the shard."""
+        shard, n_places = self._shard, len(self._order)
+        everywhere = np.arange(n_places)
+        hits = np.flatnonzero(np.maximum.accumulate(everywhere + self._window_at) > everywhere)
+        match_at = np.empty(n_places, np.int64)
+        match_at[self._order] = self._match_by_rank
+        best = Ragged(match_at << 32 | (n_places - everywhere), shard.numbers.bounds).reduce(np.maximum)
+        longest, first = best >> 32, shard.offsets(n_places - (best & 0xFFFFFFFF))
+        fields = {
+            "n_words": shard.counts,
+            "hit_words": Ragged(shard.offsets(hits), np.searchsorted(hits, shard.numbers.bounds)).to_lists(),
+            "item_ids": pa.array([sorted(ids - {None}) for ids in self._quoted], pa.list_(pa.string())),
+            "longest_match": longest,
+            "match_start": pa.array(first, mask=longest == 0),
+        }
+        return pa.record_batch(fields).to_struct_array()
 
 
 def _note_items(quoted: list[set], holders: Ragged, windows: np.ndarray, items: np.ndarray, ids: pa.Array) -> None:
-    """Add each item's id to the sets of the documents that hold any of its windows. `items` is sorted."""
-    distinct, firsts = np.unique(items, return_index=True)
-    for item_id, own in zip(ids.take(distinct).to_pylist(), np.split(windows, firsts[1:])):
+    """Add each item's id to the sets of the documents that hold any of its windows."""
+    by_item = np.argsort(items)
+    distinct, firsts = np.unique(items[by_item], return_index=True)
+    for item_id, own in zip(ids.take(distinct).to_pylist(), np.split(windows[by_item], firsts[1:])):
         for doc in np.unique(np.concatenate([holders[number] for number in set(own.tolist())])).tolist():
             quoted[doc].add(item_id)
 
 
-def _longest_in_shard(get_items: Callable[[], _Items], window: int, doc_ids: pa.Array, texts: pa.Array) -> tuple:
-    items, shard = get_items(), _Shard(texts)
-    lengths, lows, highs = np.zeros((3, len(items.text_at)), np.int64)
-    for length, starts, low, high in shard.search(items, window):
-        lengths[starts], lows[starts], highs[starts] = length, low, high
-    longest = Ragged(lengths, items.numbers.bounds).reduce(np.maximum)
-    starts = np.flatnonzero(lengths >= np.maximum(longest, np.clip(items.counts, 1, window))[items.text_at])
-
+def _longest_in_shard(blocks: _Blocks, doc_ids: pa.Array, texts: pa.Array) -> list:
+    held, shard = blocks(), _Shard(texts)
     doc_ranks = pc.rank(doc_ids, null_placement="at_start", tiebreaker="dense").to_numpy().astype(np.int64)
     order = shard.suffixes.order
     priority = doc_ranks[shard.text_at[order]] << 32 | shard.offsets(order)
-    places = order[[low + priority[low:high].argmin() for low, high in zip(lows[starts], highs[starts])]]
-    found = items.ids.take(items.text_at[starts]), lengths[starts], doc_ids.take(shard.text_at[places])
-    return *found, shard.offsets(places), items.offsets(starts)
+
+    def longest_of(items: _Items) -> list[pa.Array]:
+        lengths, lows, highs = np.zeros((3, len(items.text_at)), np.int32)
+        for length, starts, low, high in shard.search(items):
+            lengths[starts], lows[starts], highs[starts] = length, low, high
+        longest = Ragged(lengths, items.numbers.bounds).reduce(np.maximum)
+        starts = np.flatnonzero(lengths >= np.maximum(longest, items.windows)[items.text_at])
+        places = order[[low + priority[low:high].argmin() for low, high in zip(lows[starts], highs[starts])]]
+        found = items.ids.take(items.text_at[starts]), pa.array(lengths[starts]), doc_ids.take(shard.text_at[places])
+        return [*found, pa.array(shard.offsets(places)), pa.array(items.offsets(starts))]
+
+    return [pa.concat_arrays(parts) for parts in zip(*map(longest_of, held))] or [[]] * 5

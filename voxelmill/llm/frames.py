@@ -42,10 +42,11 @@ def keeping_columns(docs: DataFrame, operator: Callable[[DataFrame], DataFrame])
     return operator(docs.toDF(*hidden)).select(*hidden).toDF(*docs.columns)
 
 
-def add_columns(rows: DataFrame, kernel: Kernel, schema: str, *inputs: Column | str) -> DataFrame:
+def add_columns(rows: DataFrame, kernel: Kernel, schema: str, *inputs: Column | str, batch_bytes: int = 0) -> DataFrame:
     """Add the columns of `schema`, replacing any of the same name.
 
-    `kernel` gets one Arrow array per input, for a batch of a few megabytes, and returns one array per column.
+    `kernel` gets one Arrow array per input, for a batch of a few megabytes, and returns one array per column. For a
+    kernel with a high cost per call, neighbouring batches are joined as far as they fit in `batch_bytes`.
     """
     set_defaults(rows.sparkSession, BATCH_SIZES)
     struct = StructType.fromDDL(schema)
@@ -54,22 +55,41 @@ def add_columns(rows: DataFrame, kernel: Kernel, schema: str, *inputs: Column |
     def run(*columns: pa.Array) -> pa.Array:
         return _batch(kernel(*columns), arrow_schema).to_struct_array()
 
+    def run_joined(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (run(*pa.concat_arrays(some).flatten()) for some in _neighbours(batches, batch_bytes))
+
+    added = F.arrow_udf(run_joined, struct)(F.struct(*inputs)) if batch_bytes else F.arrow_udf(run, struct)(*inputs)
     others = [column(name) for name in rows.columns if name.lower() not in struct.names]
     # Behind a generator, the kernel is not run a second time for a filter on its result.
-    return rows.select(*others, F.inline(F.array(F.arrow_udf(run, struct)(*inputs))))
+    return rows.select(*others, F.inline(F.array(added)))
 
 
-def map_batches(rows: DataFrame, kernel: Kernel, schema: str, *inputs: Column | str) -> DataFrame:
+def map_batches(rows: DataFrame, kernel: Kernel, schema: str, *inputs: Column | str, batch_bytes: int = 0) -> DataFrame:
     """Like `add_columns`, for a kernel that makes any number of new rows of a batch."""
     set_defaults(rows.sparkSession, BATCH_SIZES)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batch_bytes:
+            batches = map(pa.concat_batches, _neighbours(batches, batch_bytes))
         return (_batch(kernel(*batch.columns), arrow_schema) for batch in batches)
 
     return rows.select(*inputs).mapInArrow(run, schema)
 
 
+def _neighbours(batches: Iterator, max_bytes: int) -> Iterator[list]:
+    """Consecutive Arrow batches, as many at a time as fit in `max_bytes` and at least one."""
+    pending, n_bytes = [], 0
+    for batch in batches:
+        if pending and n_bytes + batch.nbytes > max_bytes:
+            yield pending
+            pending, n_bytes = [], 0
+        pending.append(batch)
+        n_bytes += batch.nbytes
+    if pending:
+        yield pending
+
+
 def _batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
     arrays = [
         values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import count
+from collections.abc import Iterator, Sequence
+from itertools import count, pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from voxelmill.llm.ragged import run_starts
+from voxelmill.llm.ragged import ranges, run_starts
 
 
 class Matches(NamedTuple):
@@ -20,22 +20,94 @@ class Matches(NamedTuple):
     high: np.ndarray
 
 
+class Openings:
+    """The suffixes of a query as a tree of their first `depth` symbols, so that those which open alike share a search.
+
+    `starts[level]` has one suffix for each node of a level, and after the last level all of them. The children of
+    node i are those from `children[level][i]` up to `children[level][i + 1]`. Suffixes named in `apart` share no node.
+    """
+
+    def __init__(self, query: np.ndarray, depth: int, apart: Sequence[int] = ()):
+        order = np.flatnonzero(query >= 0).astype(np.int32)
+        is_apart = np.zeros(len(query), bool)
+        is_apart[np.asarray(apart, np.int64)] = True
+        node, firsts = np.zeros(len(order), np.int64), []
+        for level in range(depth):
+            keys = node << 32 | query.take(order + level, mode="clip") + 1
+            by_key = np.argsort(keys)
+            order = order[by_key]
+            alone = is_apart[order]
+            opens_node = run_starts(keys[by_key]) | alone | np.roll(alone, 1)
+            node = np.cumsum(opens_node)
+            firsts.append(np.flatnonzero(opens_node))
+        firsts.append(np.arange(len(order)))
+        self.starts = [order[own] for own in firsts]
+        self.children = [
+            np.searchsorted(below, np.append(own, len(order))).astype(np.int32) for own, below in pairwise(firsts)
+        ]
+
+
 class SuffixArray:
     """`order` lists the suffixes of `symbols` in sorted order. The last symbol must occur nowhere else."""
 
     def __init__(self, symbols: np.ndarray):
         self.symbols = symbols
         self.order = _sort_suffixes(symbols)
+        self._levels: list[tuple[np.ndarray, np.ndarray]] = []
 
-    def search(self, query: np.ndarray, complete_up_to: int) -> Iterator[Matches]:
+    def search(self, query: np.ndarray, complete_up_to: int, openings: Openings | None = None) -> Iterator[Matches]:
         """Binary-search every suffix of `query`, one symbol further each time, for as long as any matches.
 
         Negative symbols match nothing, and the query must end with one. Beyond the length `complete_up_to`, a suffix
-        is left out once all its matches merely continue those of the suffix before it.
+        is left out once all its matches merely continue those of the suffix before it. Short of the depth of the
+        `openings`, one suffix stands for all of its node. They may be those of the query before its symbols were
+        renumbered.
         """
-        starts = np.flatnonzero(query >= 0)
-        low, high = np.zeros_like(starts), np.full_like(starts, len(self.order))
-        for depth in count():
+        openings = openings or Openings(query, 0)
+        nodes = np.arange(len(openings.starts[0]))
+        low, high = np.zeros_like(nodes), np.full_like(nodes, len(self.order))
+        for depth, children in enumerate(openings.children):
+            starts = openings.starts[depth][nodes]
+            found, low, high = self._narrowed(depth, low, query[starts + depth])
+            if not len(found):
+                return
+            if depth + 1 < len(openings.children):
+                yield Matches(depth + 1, starts[found], low, high)
+            nodes = nodes[found]
+            n_children = children[nodes + 1] - children[nodes]
+            nodes, low, high = ranges(children[nodes], n_children), low.repeat(n_children), high.repeat(n_children)
+
+        starts = openings.starts[-1][nodes]
+        in_order = np.argsort(starts)
+        opened = Matches(len(openings.children), starts[in_order], low[in_order], high[in_order])
+        if opened.length:
+            yield opened
+        yield from self._extended(query, opened, complete_up_to)
+
+    def _narrowed(self, depth: int, low: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Which of the ranges that begin at `low` go on with their `wanted` symbol, and the parts of them that do."""
+        keys, bounds = self._level(depth)
+        asked = low.astype(np.int64) << 32 | wanted
+        places = np.searchsorted(keys, asked)
+        found = np.flatnonzero(keys.take(places, mode="clip") == asked)
+        return found, bounds[places[found]], bounds[places[found] + 1]
+
+    def _level(self, depth: int) -> tuple[np.ndarray, np.ndarray]:
+        """The keys and bounds of the ranges that agree in `depth + 1` symbols.
+
+        A key is where the enclosing range begins and then the last symbol, so the keys are sorted too.
+        """
+        if depth == len(self._levels):
+            outer = self._levels[-1][1] if depth else np.array([0, len(self.order)])
+            keys = np.repeat(outer[:-1].astype(np.int64) << 32, np.diff(outer))
+            keys |= self.symbols.take(self.order + depth, mode="clip")
+            firsts = np.flatnonzero(run_starts(keys))
+            self._levels.append((keys[firsts], np.append(firsts, len(keys)).astype(np.int32)))
+        return self._levels[depth]
+
+    def _extended(self, query: np.ndarray, matches: Matches, complete_up_to: int) -> Iterator[Matches]:
+        starts, low, high = (part.astype(np.int64) for part in matches[1:])
+        for depth in count(matches.length):
             matches_before = high - low
             wanted = query[starts + depth]
             low = self._first_at_least(wanted, depth, low, high)
