@@ -49,9 +49,9 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40) -
     A to Z lower-cased; those of fewer than `min_chars` characters in that form always stay. `text` becomes what is
     left, `n_lines` counts the lines before, and `n_dropped` those removed.
 
-    A null or empty text is one empty line. Repeated rows count as often as they occur, and rows that tie for the
-    largest id all keep the line. A null id is smaller than any other. Other columns pass through unless they have
-    a result's name; an empty table stays empty.
+    A null or empty text is one empty line and becomes "", and a very long one is read to its end. Repeated rows count
+    as often as they occur, and rows that tie for the largest id all keep the line. A null id is smaller than any
+    other. Other columns pass through unless they have a result's name; an empty table stays empty.
     """
     return drop_indexed_lines(docs, build_index(docs, min_chars), min_docs)
 
@@ -207,9 +207,10 @@ def _probe_at_shards(docs: DataFrame, index: LineIndex, min_docs: int) -> DataFr
 
     def drop(texts: pa.Array, hashes: pa.Array) -> tuple:
         lines = _Lines(texts, min_chars)
-        common = set(zip(pc.list_parent_indices(hashes).to_pylist(), hashes.flatten().to_pylist()))
-        asked = zip(lines.rows.tolist(), lines.keys[:, 0].tolist())
-        return lines.without(np.fromiter(map(common.__contains__, asked), bool, len(lines.rows)))
+        rows = np.append(lines.rows, pc.list_parent_indices(hashes).to_numpy())
+        _, numbers = np.unique(np.append(lines.keys[:, 0], hashes.flatten().to_numpy()), return_inverse=True)
+        asked, common = np.split(rows << 32 | numbers, [len(lines.rows)])
+        return lines.without(np.isin(asked, common))
 
     return add_columns(docs, drop, _RESULT, "text", found).drop(found)
 
