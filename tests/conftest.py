@@ -21,7 +21,8 @@ QUICK_SMALL_JOBS = {
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     session = (
-        SparkSession.builder.master("local[*]")
+        # A failed task gets a second attempt, as it would on a cluster.
+        SparkSession.builder.master("local[*, 2]")
         .config(map=QUICK_SMALL_JOBS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")

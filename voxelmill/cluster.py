@@ -15,7 +15,7 @@ from urllib.parse import quote
 
 from pyarrow.fs import FileSystem
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_VALUES = 8_000_000
@@ -148,6 +148,19 @@ def remove_own_folder(spark: SparkSession, own_folder: str) -> None:
     files.delete(path, True)
 
 
+def collect_and_release(rows: DataFrame) -> list[Row]:
+    """Collect a small result, and give back the disk space of the shuffles that made it, except below a cached table.
+
+    By itself, Spark does so only after a garbage collection in the driver, which a job with large shuffles and small
+    results may not cause for half an hour.
+    """
+    lineage = rows.rdd
+    try:
+        return lineage.collect()
+    finally:
+        lineage.cleanShuffleDependencies(blocking=True)
+
+
 def is_small(rows: DataFrame, list_entries: Column | None = None) -> bool:
     """Whether rows hold few enough values to be sent to every executor.
 
