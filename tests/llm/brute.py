@@ -126,6 +126,17 @@ def jaccard_components(rows: list[tuple], shingle: int = 3, percent: int = 90) -
     return [(doc_id, len(own), min(reached, default=None)) for (doc_id, _), own, reached in zip(rows, sets, ids)]
 
 
+def jaccard_links(rows: list[tuple], shingle: int, percent: int) -> list[tuple]:
+    sets = [shingle_set(text, shingle) for _, text in rows]
+
+    def linked(one: frozenset, other: frozenset) -> bool:
+        shared = len(one & other)
+        return 100 * shared >= percent * (len(one) + len(other) - shared) > 0
+
+    n_links = [sum(linked(own, other) for other in sets) - bool(own) for own in sets]
+    return [(*row, count) for row, count in zip(jaccard_components(rows, shingle, percent), n_links)]
+
+
 def runs(symbols: list, min_repeats: int = 4, min_length: int = 6) -> list[tuple]:
     """The start, length and period of each run, by trying every period at every place."""
     numbers = {symbol: number for number, symbol in enumerate(symbols)}

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.llm import brute
 from tests.llm.corpus import documents, odd_rows, prose, same_rows
 from voxelmill.llm import jaccard_join
-from voxelmill.llm.jaccard_join import jaccard_components
+from voxelmill.llm.jaccard_join import jaccard_components, jaccard_links
 from voxelmill.llm.token_groups import Threshold, TokenGroup
 
 
@@ -64,6 +64,17 @@ def test_tiny_groups_and_useless_counts_lose_no_link(spark, monkeypatch):
     assert same_rows(jaccard_components(documents(spark, rows), 3, 90), brute.jaccard_components(rows))
 
 
+def test_every_link_is_counted_once_across_groups_lanes_copies_and_repeated_rows(spark, monkeypatch):
+    for name, value in {"GROUP_SETS": 3, "QUERIES_PER_TASK": 4}.items():
+        monkeypatch.setattr(jaccard_join, name, value)
+    rows = drifting_texts(3)
+    rows += rows[:60] + [(1_000 + doc_id, text) for doc_id, text in rows[40:90]] + [(None, rows[0][1])] + odd_rows()
+    expected = brute.jaccard_links(rows, 3, 80)
+    assert len({row[3] for row in expected}) > 15
+    docs = documents(spark, rows).withColumns({name: F.lit(1) for name in ("copies", "partners", "n_links")})
+    assert same_rows(jaccard_links(docs, 3, 80), expected)
+
+
 def test_the_work_on_near_copies_and_a_common_passage_grows_with_their_number(spark, monkeypatch):
     words, sent = prose(1, 200).split(), []
     copies = [(i, " ".join([*words[: i % 200], f"own{i}", *words[i % 200 + 1 :]])) for i in range(3_000)]
@@ -107,7 +118,7 @@ def test_odd_rows_and_a_similarity_of_exactly_the_threshold(spark):
 
 
 def test_an_empty_table_and_bad_arguments(spark):
-    assert jaccard_components(documents(spark, [])).count() == 0
+    assert jaccard_components(documents(spark, [])).count() == jaccard_links(documents(spark, [])).count() == 0
     for arguments in ((0, 90), (3, 0), (3, 101)):
         with pytest.raises(ValueError):
             jaccard_components(documents(spark, []), *arguments)

@@ -8,15 +8,15 @@
 4. A query goes to the groups of the families that qualify. Each holds the union of all its tokens, which bounds the
    overlap again, and is opened only if that allows a link. The members' overlaps are then counted exactly.
 
-Only links that join components are passed on, so the work on a huge family of near copies grows with its size and not
-with its pairs.
+For components, only links that join two of them are sought, so the work on a huge family of near copies grows with its
+size and not with its pairs. To count links, every pair of such a family is compared, but only sums leave a task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby
 from operator import attrgetter
 
 import numpy as np
@@ -41,6 +41,7 @@ COUNT_CELLS = 1 << 21
 _CELLS_PER_ROW = 1 << 16
 
 _GROUP = ("family", "core", "part")
+_LANE = (*_GROUP, "lane")
 
 
 def jaccard_components(docs: DataFrame, shingle: int = 5, min_percent: int = 80) -> DataFrame:
@@ -54,27 +55,31 @@ def jaccard_components(docs: DataFrame, shingle: int = 5, min_percent: int = 80)
     no links. Each row gives one row, repeated or not. Null ids are never the smallest, and a component with no other
     ids has a null `component_id`. Other columns are left out; an empty table stays empty.
     """
-    if shingle < 1:
-        raise ValueError("a shingle needs at least one word")
-    docs, threshold = docs.select("doc_id", "text"), Threshold(min_percent)
-    rows = materialize(_described(docs, shingle, threshold), "shingled")
-    sets = materialize(_distinct_sets(rows), "sets")
-    roots = _Search(docs, sets, shingle, threshold).components()
-
-    linked = sets.select("set_no", "digest", "first_id", "copies").join(roots.hint("merge"), "set_no", "left")
-    linked = linked.where("root IS NOT NULL OR copies > 1").withColumn("root", F.coalesce("root", "set_no"))
-    names = linked.groupBy("root").agg(F.min("first_id").alias("name"))
-    named = _join(linked, names, ["root"]).select("digest", "name")
-    return _join(rows.drop("leading"), named, ["digest"], "left", "doc_id").select(
-        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("name", "doc_id").alias("component_id")
-    )
+    search = _Search(docs, shingle, Threshold(min_percent))
+    return search.by_document(search.components())
 
 
-class _Search:
-    """The stored families of the distinct `sets`, and the other families that each set qualifies for."""
+def jaccard_links(docs: DataFrame, shingle: int = 5, min_percent: int = 80) -> DataFrame:
+    """The result of `jaccard_components`, and `n_links`: the exact number of other rows that each is linked with.
+
+    That tells the middle of a crowd of near copies from the end of a chain. Copies and repeats of a row are among its
+    links, and a text without words has none. The time grows with the square of the number of different texts that are
+    all alike, spread over as many tasks as that takes; exact copies add nothing to it.
+    """
+    search = _Search(docs, shingle, Threshold(min_percent))
+    n_links = F.coalesce("partners", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1
+    return search.by_document(search.counted_components(), n_links.alias("n_links"))
 
-    def __init__(self, docs: DataFrame, sets: DataFrame, shingle: int, threshold: Threshold):
-        self._docs, self._shingle, self._threshold = docs, shingle, threshold
+
+class _Search:
+    """The stored families of the documents' distinct sets, and the other families that each set qualifies for."""
+
+    def __init__(self, docs: DataFrame, shingle: int, threshold: Threshold):
+        if shingle < 1:
+            raise ValueError("a shingle needs at least one word")
+        self._docs, self._shingle, self._threshold = docs.select("doc_id", "text"), shingle, threshold
+        self._rows = materialize(_described(self._docs, shingle, threshold), "shingled")
+        self._sets = sets = materialize(_distinct_sets(self._rows), "sets")
         entries = sets.select("set_no", F.posexplode("leading").alias("place", "token"))
         with staged(docs.sparkSession, recurring(entries, "token"), "shared_tokens") as shared:
             self._members = materialize(_family_members(sets.drop("leading"), shared), "members")
@@ -98,8 +103,40 @@ class _Search:
             return _roots(links)
         return _roots(links.union(self._links(*_unsettled(crowd, queries, _roots(links)))))
 
+    def counted_components(self) -> DataFrame:
+        """The `root` of each linked `set_no`, and how many rows hold its `partners`.
+
+        Every pair meets once: a set visits all groups of the families that it qualifies for, and the later ones of its
+        own.
+        """
+        shelves = self._families.select("family", F.lit(False).alias("core"), "parts")
+        members = self._members.select("set_no", "family")
+        placed = _join(members, shelves, ["family"]).withColumn("part", _part("member"))
+        abroad = _join(self._queries, shelves, ["family"]).withColumn("part", F.lit(-1))
+        later = F.explode(F.sequence(F.col("part") + 1, F.col("parts") - 1))
+        visits = placed.unionByName(abroad).where("part + 1 < parts").withColumn("part", later)
+        arrivals = self._arrivals(placed, visits, self._sets, ["copies"])
+        arrivals = arrivals.sortWithinPartitions(*_LANE, "visits", "set_no")
+        found = map_partitions(arrivals, partial(_count_in_groups, self._threshold), "a long, b long, partners long")
+        found = materialize(found, "counted_links")
+        counts = found.groupBy(F.col("a").alias("set_no")).agg(F.sum("partners").alias("partners"))
+        return _roots(found.where("b IS NOT NULL").drop("partners")).join(counts.hint("merge"), "set_no")
+
+    def by_document(self, roots: DataFrame, *more: Column) -> DataFrame:
+        """The result for every row. `more` may use `copies` and the columns of `roots`, all null for a lone row."""
+        sets = self._sets.select("set_no", "digest", "first_id", "copies").join(roots.hint("merge"), "set_no", "left")
+        linked = sets.where("root IS NOT NULL OR copies > 1").withColumn("root", F.coalesce("root", "set_no"))
+        named = _join(linked, linked.groupBy("root").agg(F.min("first_id").alias("name")), ["root"])
+        return _join(self._rows.drop("leading"), named, ["digest"], "left", "doc_id").select(
+            "doc_id", F.col("size").alias("n_shingles"), F.coalesce("name", "doc_id").alias("component_id"), *more
+        )
+
     def _links(self, placed: DataFrame, visits: DataFrame) -> DataFrame:
-        """Send the sets to the groups that they are `placed` in or visit. A much visited group is copied to lanes."""
+        arrivals = self._arrivals(placed, visits, self._members).sortWithinPartitions(*_LANE, "visits")
+        return map_partitions(arrivals, partial(_search_groups, self._threshold), "a long, b long")
+
+    def _arrivals(self, placed: DataFrame, visits: DataFrame, sets: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+        """Send `sets` to the groups that they are `placed` in or visit. A much visited group is copied to lanes."""
         stays = placed.select("set_no", *_GROUP, F.lit(False).alias("visits"))
         trips = materialize(stays.union(visits.select("set_no", *_GROUP, F.lit(True))), "trips")
         lanes = (F.count_if("visits") / QUERIES_PER_TASK).cast("long") + 1
@@ -108,21 +145,21 @@ class _Search:
         lane = F.explode(F.when(F.col("visits"), own_lane).otherwise(F.sequence(F.lit(0), F.col("lanes") - 1)))
         stops = _join(trips, busy, _GROUP).withColumn("lane", lane).groupBy("set_no")
         routes = stops.agg(F.collect_list(F.struct(*_GROUP, "lane", "visits")).alias("stops"))
-        routes = routes.join(self._members.select("set_no", "row.*").hint("merge"), "set_no")
-        routes = routes.select("doc_id", "text_hash", F.struct("set_no", "stops").alias("finding"))
+        routes = routes.join(sets.select("set_no", "row.*", *carry).hint("merge"), "set_no")
+        routes = routes.select("doc_id", "text_hash", F.struct("set_no", "stops", *carry).alias("finding"))
         docs, route = attach(self._docs, materialize(routes, "routes"), may_broadcast=False)
 
         def tokens(texts: pa.Array) -> tuple:
             return (shingle_sets(texts, shingle).to_binary(),)
 
-        shingle, place = self._shingle, [*_GROUP, "lane"]
+        shingle = self._shingle
         travelling = add_columns(docs.where(F.isnotnull(route)), tokens, "tokens binary", "text")
-        sent = travelling.select(F.inline(f"{route}.stops"), f"{route}.set_no", "tokens")
+        fields = (f"{route}.{name}" for name in ("set_no", *carry))
+        sent = travelling.select(F.inline(f"{route}.stops"), *fields, "tokens")
         # The groups of a large family go to consecutive tasks, where a hash would pile some of them up.
         tasks = int(sent.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         task = F.expr(f"int(pmod(hash(family, core, lane) + part, {tasks}))")
-        arrived = sent.repartitionById(tasks, task).sortWithinPartitions(*place, "visits")
-        return map_partitions(arrived, partial(_search_groups, self._threshold), "a long, b long")
+        return sent.repartitionById(tasks, task)
 
 
 def _join(rows: DataFrame, lookup: DataFrame, keys, how: str = "inner", spread_by: str = "set_no") -> DataFrame:
@@ -264,7 +301,7 @@ def _roots(links: DataFrame) -> DataFrame:
 
 def _search_groups(threshold: Threshold, rows: Iterator) -> Iterator[tuple]:
     """Links that span each group's members and visitors. Members come first; visitors are never held together."""
-    for _, arrivals in groupby(rows, attrgetter(*_GROUP, "lane")):
+    for _, arrivals in groupby(rows, attrgetter(*_LANE)):
         forest = None
         for visits, sets in groupby(arrivals, attrgetter("visits")):
             sets = ((row.set_no, np.frombuffer(row.tokens, np.int64)) for row in sets)
@@ -272,19 +309,41 @@ def _search_groups(threshold: Threshold, rows: Iterator) -> Iterator[tuple]:
                 members = dict(sets)
                 forest, sets = _Forest(members, threshold), members.items()
             for set_no, tokens in sets if forest else ():
-                yield from forest.new_links(set_no, tokens)
+                yield from forest.new_links(set_no, forest.group.partners(tokens))
+
+
+def _count_in_groups(threshold: Threshold, rows: Iterator) -> Iterator[tuple]:
+    """Spanning links as (a, b, 0), and the rows that hold the partners found for a set as (a, null, their number)."""
+    for (*_, lane), arrivals in groupby(rows, attrgetter(*_LANE)):
+        # A set arrives once for every repeat of the row that stands for it.
+        distinct = (next(same) for _, same in groupby(arrivals, attrgetter("visits", "set_no")))
+        roles = groupby(distinct, attrgetter("visits"))
+        only_visitors, members = next(roles)
+        if only_visitors:
+            continue
+        members = list(members)
+        forest = _Forest({row.set_no: np.frombuffer(row.tokens, np.int64) for row in members}, threshold)
+        copies, met = np.array([row.copies for row in members]), np.zeros(len(members), np.int64)
+        _, visitors = next(roles, (True, ()))
+        for number, row in enumerate(chain(members if lane == 0 else (), visitors)):
+            partners = forest.group.partners(np.frombuffer(row.tokens, np.int64))
+            if len(partners := partners if row.visits else partners[partners > number]):
+                met[partners] += row.copies
+                yield row.set_no, None, int(copies[partners].sum())
+                yield from ((*link, 0) for link in forest.new_links(row.set_no, partners))
+        yield from ((row.set_no, None, count) for row, count in zip(members, met.tolist()) if count)
 
 
 class _Forest:
     """A group, and which of its members the links so far have connected."""
 
     def __init__(self, members: dict[int, np.ndarray], threshold: Threshold):
-        self._group = TokenGroup(list(members.values()), threshold)
+        self.group = TokenGroup(list(members.values()), threshold)
         self._roots = np.array(list(members))
 
-    def new_links(self, set_no: int, tokens: np.ndarray) -> list[tuple]:
-        """One edge from a set to each component that holds a partner of it."""
-        reached = sorted(set(self._roots[self._group.partners(tokens)].tolist()))
+    def new_links(self, set_no: int, partners: np.ndarray) -> list[tuple]:
+        """One edge from a set to each component that holds one of its `partners` among the members."""
+        reached = sorted(set(self._roots[partners].tolist()))
         for root in reached[1:]:
             self._roots[self._roots == root] = reached[0]
         return [(set_no, root) for root in reached if root != set_no]

@@ -140,6 +140,11 @@ def join_similar(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_join.jaccard_components(read_documents(spark, data_dir), shingle=3, min_percent=90)
 
 
+def count_similar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component and number of links among those that share four fifths of their five-word shingles."""
+    return jaccard_join.jaccard_links(read_documents(spark, data_dir))
+
+
 def whiten_embeddings(spark: SparkSession, data_dir: str, n_components: int = 32) -> DataFrame:
     """Each embedding along the leading principal axes of them all, scaled to unit variance."""
     embeddings = read_table(spark, data_dir, "embeddings")
