@@ -1,4 +1,5 @@
 import random
+import re
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.llm import brute
 from tests.llm.corpus import documents, odd_rows, plan_of, prose, same_rows
 from voxelmill.llm import jobs, synchronising
-from voxelmill.llm.periodic_runs import with_runs
+from voxelmill.llm.periodic_runs import cut_loops, with_runs
 from voxelmill.llm.ragged import Ragged
 
 
@@ -69,6 +70,22 @@ def test_odd_rows_and_ties(spark):
     assert same_rows(jobs.run_report(docs), [brute.run_report(doc_id, brute.words(text)) for doc_id, text in rows])
 
 
+def test_cutting_loops_keeps_the_layout_of_everything_else(spark):
+    def plainly_cut(text: str | None) -> tuple:
+        runs = brute.runs(brute.words(text))
+        dropped = {i for start, length, period in runs for i in range(start + period, start + length)}
+        spaced_words = re.findall(r"\s*\S+|\s+", text or "", re.ASCII)
+        return text and "".join(word for i, word in enumerate(spaced_words) if i not in dropped), len(dropped)
+
+    draw, gaps = random.Random(0), [" ", "\n", "\t ", "\r\n\n"]
+    rows = [(i, "".join(f"{'aéx'[symbol]}{draw.choice(gaps)}" for symbol in nested(draw, 2))) for i in range(60)]
+    rows += [*odd_rows(), (61, "Title\n\n  " + "buy now\n" * 5 + "\n\tThe end\n")]
+    assert plainly_cut(rows[-1][1]) == ("Title\n\n  buy now\n\n\tThe end\n", 8)
+    docs = documents(spark, rows).withColumn("n_cut_words", F.lit("old"))
+    assert same_rows(cut_loops(docs), [(doc_id, *plainly_cut(text)) for doc_id, text in rows])
+    assert cut_loops(documents(spark, [(1, None)])).collect() == [(1, None, 0)] and cut_loops(docs.limit(0)).isEmpty()
+
+
 def test_stricter_limits_and_other_columns(spark):
     docs = spark.range(1).select(F.lit("x " * 7 + "a b " * 4 + "c d " * 5).alias("text"), F.lit(3).alias("a.b"))
     result = with_runs(docs, min_repeats=5, min_words=8)

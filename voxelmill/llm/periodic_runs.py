@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voxelmill.llm.frames import add_columns
-from voxelmill.llm.ragged import Ragged, ranges, split_words
+from voxelmill.llm.ragged import WHITESPACE, Ragged, is_any_of, ranges, running_total, split_words
 from voxelmill.llm.synchronising import MIN_REPEATS, find_runs
 
 _SCHEMA = "n_words long, runs array<struct<start long, length long, period long>>, collapsed string"
@@ -29,9 +29,16 @@ def with_runs(docs: DataFrame, min_repeats: int = MIN_REPEATS, min_words: int =
     close to proportional. Nothing is shuffled and each row is treated by itself, so ids and repeats do not matter.
     Other columns pass through unless they have a result's name; an empty table stays empty.
     """
-    if min_repeats < MIN_REPEATS:
-        raise ValueError(f"a run must hold at least {MIN_REPEATS} periods")
-    return add_columns(docs, partial(_search, min_repeats, min_words), _SCHEMA, "text")
+    return add_columns(docs, partial(_search, _checked(min_repeats), min_words), _SCHEMA, "text")
+
+
+def cut_loops(docs: DataFrame, min_repeats: int = MIN_REPEATS, min_words: int = 6) -> DataFrame:
+    """Remove from `text` the words that `with_runs` collapses, and count them in `n_cut_words`.
+
+    Each goes with the white space before it. All else keeps its lines and indentation, so a text without runs stays
+    byte for byte as it is, as do blank and null ones. Rows, long texts and other columns are treated as there.
+    """
+    return add_columns(docs, partial(_cut, _checked(min_repeats), min_words), "text string, n_cut_words long", "text")
 
 
 def most_repeated(runs: Column | str = "runs") -> Column:
@@ -43,14 +50,37 @@ def most_repeated(runs: Column | str = "runs") -> Column:
     return F.aggregate(runs, F.get(runs, 0), better)
 
 
-def _search(min_repeats: int, min_words: int, texts: pa.Array) -> tuple:
-    words, bounds = split_words(Ragged.from_arrow(texts))
-    found = np.array(find_runs(Ragged(words.distinct()[1], bounds)))
-    rows, starts, lengths, periods = found[:, found[2] >= np.maximum(min_words, min_repeats * found[3])]
-    runs = pa.StructArray.from_arrays([starts, lengths, periods], ["start", "length", "period"])
+def _checked(min_repeats: int) -> int:
+    if min_repeats < MIN_REPEATS:
+        raise ValueError(f"a run must hold at least {MIN_REPEATS} periods")
+    return min_repeats
+
 
+def _long_runs(words: Ragged, bounds: np.ndarray, min_repeats: int, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The text, start, length and period of the runs that are long enough, and which words they leave standing."""
+    found = np.array(find_runs(Ragged(words.distinct()[1], bounds)))
+    rows, starts, lengths, periods = found = found[:, found[2] >= np.maximum(min_words, min_repeats * found[3])]
     stays = np.ones(len(words), bool)
     stays[ranges(bounds[rows] + starts + periods, lengths - periods)] = False
+    return found, stays
+
+
+def _cut(min_repeats: int, min_words: int, texts: pa.Array) -> tuple:
+    content = Ragged.from_arrow(texts)
+    words, bounds = split_words(content)
+    cut = np.flatnonzero(~_long_runs(words, bounds, min_repeats, min_words)[1])
+    ends = np.flatnonzero(~is_any_of(content.values, WHITESPACE))[words.bounds[1:] - 1] + 1
+    # The first period of a run stays, so a word that is cut always has one before it in its text.
+    sizes, cuts_before = ends[cut] - ends[cut - 1], np.searchsorted(cut, bounds)
+    left = np.delete(content.values, ranges(ends[cut - 1], sizes))
+    kept = Ragged(left, content.bounds - running_total(sizes)[cuts_before]).to_strings()
+    return pc.if_else(texts.is_valid(), kept, None), np.diff(cuts_before)
+
+
+def _search(min_repeats: int, min_words: int, texts: pa.Array) -> tuple:
+    words, bounds = split_words(Ragged.from_arrow(texts))
+    (rows, *fields), stays = _long_runs(words, bounds, min_repeats, min_words)
+    runs = pa.StructArray.from_arrays(fields, ["start", "length", "period"])
     kept = np.flatnonzero(stays)
     by_text = pa.LargeListArray.from_arrays(np.searchsorted(kept, bounds), words.to_strings().take(kept))
     return (
