@@ -1,10 +1,11 @@
 import math
+from dataclasses import astuple
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from voxelmill.llm.whitening import fit_whitening, identity_error, whiten
+from voxelmill.llm.whitening import fit_whitening, identity_error, read_whitening, whiten, write_whitening
 
 
 def table(spark, vectors):
@@ -79,3 +80,10 @@ def test_fewer_than_two_different_vectors_have_no_components(spark, vectors, exp
     rows = table(spark, vectors)
     fitted = fit_whitening(rows)
     assert whitened(rows, fitted) == expected and identity_error(rows, fitted) == 0 and not len(fitted.explained)
+
+
+@pytest.mark.parametrize("vectors", [with_spreads(np.array([3.0, 2.0, 1.0])) + 1e9, []], ids=["fitted", "empty"])
+def test_a_stored_fit_comes_back_bit_for_bit(spark, vectors, out):
+    fitted = fit_whitening(table(spark, vectors), n_components=2)
+    write_whitening(spark, fitted, out)
+    assert all(map(np.array_equal, astuple(read_whitening(spark, out)), astuple(fitted)))

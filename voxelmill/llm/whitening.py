@@ -18,11 +18,11 @@ from operator import attrgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxelmill.cluster import BATCH_SIZES, set_defaults
-from voxelmill.functions.kernels import map_partitions
+from voxelmill.functions.kernels import local_table, map_partitions
 from voxelmill.llm.frames import add_columns, column
 
 # Each shifted pass takes about five digits off the condition number, and double precision has sixteen.
@@ -31,6 +31,8 @@ MAX_PASSES = 4
 # Directions with less spread than this share of the largest are rounding noise.
 RANK_TOLERANCE = 1e-13
 
+_STORED = "part string, number int, vector array<double>, variance double, n long"
+
 
 @dataclass(frozen=True)
 class Whitening:
@@ -131,6 +133,22 @@ def identity_error(rows: DataFrame, whitening: Whitening, vector: str = "embeddi
     return float(np.abs(covariance - np.eye(len(covariance))).max())
 
 
+def write_whitening(spark: SparkSession, whitening: Whitening, path: str) -> None:
+    """Store a fit as Parquet in a new folder, so that vectors which come later are mapped into the same space."""
+    rows = [("origin", 0, whitening.origin, whitening.total_variance), ("offset", 0, whitening.offset, None)]
+    rows += [("component", i, *own) for i, own in enumerate(zip(whitening.components, whitening.variances), 1)]
+    local_table(spark, [(*row, whitening.count) for row in rows], _STORED).write.parquet(path)
+
+
+def read_whitening(spark: SparkSession, path: str) -> Whitening:
+    """Exactly the fit that `write_whitening` stored."""
+    rows = spark.read.schema(_STORED).parquet(path).collect()
+    offset, origin, *axes = sorted(rows, key=attrgetter("number", "part"))
+    components = np.array([axis.vector for axis in axes]).reshape(len(axes), len(origin.vector))
+    variances = np.array([axis.variance for axis in axes])
+    return Whitening(origin.n, np.array(origin.vector), np.array(offset.vector), components, variances, origin.variance)
+
+
 def _shifted_cholesky(gram: np.ndarray, count: int) -> np.ndarray:
     """The upper factor of a Gram matrix whose diagonal is raised by more than its rounding errors."""
     length, eigenvalues = len(gram), np.linalg.eigvalsh(gram)
