@@ -41,6 +41,7 @@ ROWS = [
 def benchmark(request, spark, monkeypatch):
     if "three" in request.param:
         monkeypatch.setattr(decontamination, "BLOCK_BYTES", 300)
+        monkeypatch.setattr(decontamination, "SMALL_BENCHMARK_BYTES", 0)
     if "passes" in request.param:
         monkeypatch.setattr(decontamination, "BLOCKS_PER_PASS", 1)
     if "join" in request.param:
@@ -53,11 +54,11 @@ def phrases(words: str, most: int) -> st.SearchStrategy:
 
 
 @settings(deadline=None, max_examples=300)
-@given(phrases("abcx", 25), phrases("abcy", 9), st.integers(1, 7), st.integers(1, 3))
-def test_shared_openings_lose_no_window_and_no_longest_match(texts, item_texts, window, n_blocks):
+@given(phrases("abcx", 25), phrases("abcy", 9), st.integers(1, 7), st.integers(0, 4), st.integers(1, 3))
+def test_shared_openings_lose_no_window_and_no_longest_match(texts, item_texts, window, depth, n_blocks):
     items = list(enumerate(item_texts))
     table = pa.Table.from_pylist([{"item_id": str(n), "text": text, "block": n % n_blocks} for n, text in items])
-    blocks = partial(decontamination._indexed, table, window)
+    blocks = partial(decontamination._indexed, table, window, min(depth, window))
     (found,) = decontamination._judge_shard(blocks, pa.array(texts))
     for text, finding in zip(texts, found.to_pylist(), strict=True):
         matches = [(-length, start) for item in item_texts for length, start, _ in brute.matches(text, item)]

@@ -35,6 +35,9 @@ MAX_SHARD_BYTES = 12 << 20
 # Few test suffixes match a shard in more words than this by chance.
 OPENING_WORDS = 4
 
+# Up to this size, searching each suffix by itself in each batch costs less than the preparations for sharing.
+SMALL_BENCHMARK_BYTES = 1 << 20
+
 _SEPARATORS = bytes(byte for byte in range(0x80) if not chr(byte).isalnum())
 _FINDING = "struct<n_words long, hit_words array<int>, item_ids array<string>, longest_match int, match_start int>"
 
@@ -86,15 +89,16 @@ def _longest_by_item(matches: DataFrame) -> DataFrame:
 class _Words:
     """Texts as one sequence of word numbers, each text followed by a gap that holds -1.
 
-    Words are numbered in byte order. Sorted test suffixes therefore go through any shard's array from front to back.
+    If both sides number their words `in_byte_order`, sorted test suffixes go through a shard's array front to back.
     """
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, in_byte_order: bool):
         words, groups = split_words(Ragged.from_arrow(pc.ascii_lower(texts)), _SEPARATORS)
         distinct, numbers = words.distinct()
-        in_order = pc.sort_indices(distinct.to_binary())
-        self.vocabulary = distinct.to_binary().take(in_order)
-        numbers = np.argsort(in_order.to_numpy()).astype(np.int32)[numbers]
+        self.vocabulary = distinct.to_binary()
+        if in_byte_order:
+            order = pc.sort_indices(self.vocabulary).to_numpy()
+            self.vocabulary, numbers = self.vocabulary.take(order), np.argsort(order).astype(np.int32)[numbers]
         self.counts = np.diff(groups)
         self.numbers = Ragged.from_lengths(np.insert(numbers, groups[1:], -1), self.counts + 1)
         self.text_at = self.numbers.owners().astype(np.int32)
@@ -106,17 +110,16 @@ class _Words:
 class _Items(_Words):
     """A block of the benchmark. Items too short to leave the tree of openings are each searched by themselves."""
 
-    def __init__(self, items: pa.Table, window: int):
-        super().__init__(items["text"].combine_chunks())
+    def __init__(self, items: pa.Table, window: int, depth: int):
+        super().__init__(items["text"].combine_chunks(), in_byte_order=depth > 0)
         self.ids = items["item_id"].combine_chunks()
         self.window, self.windows = window, np.clip(self.counts, 1, window)
-        depth = min(OPENING_WORDS, window)
         self.openings = Openings(self.numbers.values, depth, apart=self.numbers.bounds[:-1][self.counts < depth])
 
 
 class _Shard(_Words):
-    def __init__(self, texts: pa.Array):
-        super().__init__(texts)
+    def __init__(self, texts: pa.Array, blocks: list[_Items]):
+        super().__init__(texts, in_byte_order=any(items.openings.children for items in blocks))
         symbols = self.numbers.values.copy()
         symbols[self.numbers.bounds[1:] - 1] = len(self.vocabulary) + np.arange(len(texts))
         self.suffixes = SuffixArray(symbols)
@@ -140,19 +143,20 @@ class _Benchmark:
         n_bytes = items.select(F.sum(F.octet_length(F.concat_ws("", "item_id", "text")) + 32)).first()[0] or 1
         n_blocks = math.ceil(n_bytes / BLOCK_BYTES)
         self._items = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)))
-        self._window = window
+        is_small = n_bytes <= SMALL_BENCHMARK_BYTES
+        self._window, self._depth = window, 0 if is_small else min(OPENING_WORDS, window)
         self.n_passes = math.ceil(n_blocks / BLOCKS_PER_PASS)
-        self.shard_bytes = min(n_bytes, MAX_SHARD_BYTES)
+        self.shard_bytes = 0 if is_small else min(n_bytes, MAX_SHARD_BYTES)
 
     def passes(self) -> Iterator[_Blocks]:
         """For each pass, a function that gives its blocks in a task. They are broadcast only when their turn comes."""
         for number in range(self.n_passes):
             own = self._items.where(F.col("block") % self.n_passes == number)
-            yield per_worker(own.sparkSession, _indexed, own.toArrow(), self._window)
+            yield per_worker(own.sparkSession, _indexed, own.toArrow(), self._window, self._depth)
 
 
-def _indexed(items: pa.Table, window: int) -> list[_Items]:
-    return [_Items(items.filter(pc.equal(items["block"], block)), window) for block in items["block"].unique()]
+def _indexed(items: pa.Table, window: int, depth: int) -> list[_Items]:
+    return [_Items(items.filter(pc.equal(items["block"], block)), window, depth) for block in items["block"].unique()]
 
 
 def _with_finding(docs: DataFrame, benchmark: _Benchmark, hits_only: bool = False) -> tuple[DataFrame, str]:
@@ -193,9 +197,8 @@ def _merged(one: Column, other: Column) -> Column:
 
 
 def _judge_shard(blocks: _Blocks, texts: pa.Array) -> tuple:
-    held = blocks()
-    findings = _Findings(_Shard(texts))
-    for items in held:
+    findings = _Findings(_Shard(texts, blocks()))
+    for items in blocks():
         findings.add(items)
     return (findings.by_document(),)
 
@@ -255,7 +258,7 @@ def _note_items(quoted: list[set], holders: Ragged, windows: np.ndarray, items:
 
 
 def _longest_in_shard(blocks: _Blocks, doc_ids: pa.Array, texts: pa.Array) -> list:
-    held, shard = blocks(), _Shard(texts)
+    shard = _Shard(texts, blocks())
     doc_ranks = pc.rank(doc_ids, null_placement="at_start", tiebreaker="dense").to_numpy().astype(np.int64)
     order = shard.suffixes.order
     priority = doc_ranks[shard.text_at[order]] << 32 | shard.offsets(order)
@@ -270,4 +273,4 @@ def _longest_in_shard(blocks: _Blocks, doc_ids: pa.Array, texts: pa.Array) -> li
         found = items.ids.take(items.text_at[starts]), pa.array(lengths[starts]), doc_ids.take(shard.text_at[places])
         return [*found, pa.array(shard.offsets(places)), pa.array(items.offsets(starts))]
 
-    return [pa.concat_arrays(parts) for parts in zip(*map(longest_of, held))] or [[]] * 5
+    return [pa.concat_arrays(parts) for parts in zip(*map(longest_of, blocks()))] or [[]] * 5
