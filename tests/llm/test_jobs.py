@@ -105,4 +105,4 @@ def test_labelled_documents_are_mostly_judged_rightly(spark, sample_dir):
 
 
 def test_every_job_is_on_the_command_line():
-    assert len(cli.jobs([jobs])) == 13
+    assert len(cli.jobs([jobs])) == 14
