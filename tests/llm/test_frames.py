@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tests.llm import brute
 from tests.llm.corpus import documents, plan_of, ragged, same_rows, tricky_texts
-from voxelmill.llm.frames import add_columns, keeping_columns, look_up, recurring
+from voxelmill.llm.frames import add_columns, keeping_columns, look_up, map_batches, recurring
 from voxelmill.llm.ragged import split_words
-from voxelmill.llm.vocabularies import Memo
+from voxelmill.llm.vocabularies import BYTE_BPE, PIECE_BPE, Memo, WordTable, load_vocabulary, read_definition
 
 
 def with_size(docs):
@@ -52,6 +52,28 @@ def test_a_full_memo_still_answers_everything():
         assert len(memo.known) == 2
 
 
+def test_a_word_table_gives_the_same_ids_when_it_is_empty_filling_full_or_started_afresh():
+    vocabularies = [load_vocabulary(read_definition(file)) for file in (PIECE_BPE, BYTE_BPE)]
+    table, sizes = WordTable(vocabularies, size=4, lifetime=5), []
+    for words in ([], ["a", "x" * 99, "naïve"], ["中文", "a", "b", "c"], ["c", "naïve", "x" * 99], ["b"], ["b"]):
+        expected = [one.encode_words([word.encode() for word in words]).to_bytes() for one in vocabularies]
+        assert [ids.to_bytes() for ids in table(ragged(words))] == expected
+        sizes.append(len(table))
+    assert sizes == [0, 2, 4, 4, 1, 1]
+
+
+def test_batches_are_joined_as_far_as_they_fit(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 100)
+
+    def seen(ids):
+        return ids, [len(ids)] * len(ids)
+
+    for apply in (add_columns, map_batches):
+        result = apply(session.range(0, 700, 1, 1), seen, "same long, n long", "id", batch_bytes=2_600)
+        assert same_rows(result.select("same", "n"), [(i, 300 if i < 600 else 100) for i in range(700)])
+
+
 def test_recurring_keys_are_found_across_batches_and_a_hot_one_is_scattered(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 97)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from voxelmill.llm.frames import add_columns, keeping_columns, per_worker
 from voxelmill.llm.ragged import Ragged, code_points, is_any_of, run_starts, running_total, split_words
-from voxelmill.llm.vocabularies import BYTE_BPE, PIECE_BPE, load_vocabulary, read_definition
+from voxelmill.llm.vocabularies import BYTE_BPE, PIECE_BPE, WordTable, load_vocabulary, read_definition
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
@@ -91,8 +91,8 @@ def judge_quality(
     lowered to suit. Values on a band's edge are inside it. `reason` names the first rule broken, and is null
     if the document is `kept`.
 
-    Null and empty texts have too few words. Rows are judged one by one, so ids and repeats do not matter. Other
-    columns pass through unless they have a result's name; an empty table stays empty.
+    Null and empty texts have too few words, and very long ones are measured whole. Rows are judged one by one, so ids
+    and repeats do not matter. Other columns pass through unless they have a result's name; an empty table stays empty.
     """
     language = F.col("lang").cast("string") if "lang" in docs.columns else F.lit(None).cast("string")
     band = F.when(language.isin(*bands), language).when(F.col("script").isin(*bands), F.col("script"))
@@ -146,8 +146,8 @@ def measure_quality(docs: DataFrame, tokenizers: Sequence[str] = (PIECE_BPE, BYT
         repeats = _duplicate_lines(texts), _repeated_words(numbers)
         counts = numbers.lengths, word_chars, _total(n_symbols, numbers), *repeats
 
-        spelled = distinct.to_bytes()
-        each = [_token_measures(one.encode_words(spelled), fallback, numbers) for one, fallback in vocabularies()]
+        ids_of, fallback_ids = vocabularies()
+        each = [_token_measures(ids, fallback, numbers) for ids, fallback in zip(ids_of(distinct), fallback_ids)]
         tokens, fallbacks, entropy = np.mean(each, axis=0)
         ratios = (pa.array(part / np.maximum(tokens, 1e-9), mask=tokens == 0) for part in (word_chars, fallbacks))
         return *counts, _main_scripts(distinct, n_chars, numbers), tokens, *ratios, entropy
@@ -155,8 +155,9 @@ def measure_quality(docs: DataFrame, tokenizers: Sequence[str] = (PIECE_BPE, BYT
     return add_columns(docs, measure, _MEASURES, "text")
 
 
-def _load(definitions: list[bytes]) -> list[tuple]:
-    return [(vocabulary, vocabulary.fallback_ids()) for vocabulary in map(load_vocabulary, definitions)]
+def _load(definitions: list[bytes]) -> tuple[WordTable, list[np.ndarray]]:
+    vocabularies = list(map(load_vocabulary, definitions))
+    return WordTable(vocabularies), [vocabulary.fallback_ids() for vocabulary in vocabularies]
 
 
 def _total(per_word: np.ndarray, numbers: Ragged) -> np.ndarray:

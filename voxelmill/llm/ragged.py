@@ -64,6 +64,9 @@ class Ragged:
     def take(self, numbers: np.ndarray) -> Ragged:
         return Ragged.from_arrow(self.to_binary().take(numbers), self.values.dtype)
 
+    def followed_by(self, other: Ragged) -> Ragged:
+        return Ragged(np.append(self.values, other.values), np.append(self.bounds, self.bounds[-1] + other.bounds[1:]))
+
     def distinct(self) -> tuple[Ragged, np.ndarray]:
         """The different sequences, and for each sequence its number among them."""
         coded = self.to_binary().dictionary_encode()

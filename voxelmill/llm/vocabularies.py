@@ -5,10 +5,12 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 from tokenizers import Tokenizer
@@ -137,7 +139,7 @@ class ByteLevelVocabulary:
 
     def encode_words(self, words: list[bytes]) -> Ragged:
         """The ids of each word as it stands in running text, after a space."""
-        return Ragged.from_bytes(self._memo([b" " + word for word in words]), np.int32)
+        return Ragged.from_bytes(self._encode_new([b" " + word for word in words]), np.int32)
 
     def decode(self, ids: Ragged) -> Ragged:
         return self.tokens.take(ids.values).joined(ids.bounds)
@@ -167,21 +169,58 @@ class PieceVocabulary:
 
     def __init__(self, definition: bytes):
         self._library = sentencepiece.SentencePieceProcessor(model_proto=definition)
-        self._memo = Memo(self._encode_new)
 
     def encode_words(self, words: list[bytes]) -> Ragged:
         """The ids of each word as it stands in running text, after a space."""
-        return Ragged.from_bytes(self._memo(words), np.int32)
+        encoded = self._library.encode(words, num_threads=1)
+        ids = np.array([number for word in encoded for number in word], np.int32)
+        return Ragged.from_lengths(ids, list(map(len, encoded)))
 
     def fallback_ids(self) -> np.ndarray:
         """Whether each id stands for a raw byte or an unknown character."""
         ids = list(range(len(self._library)))
         return np.array(self._library.is_byte(ids)) | np.array(self._library.is_unknown(ids))
 
-    def _encode_new(self, words: list[bytes]) -> list[bytes]:
-        encoded = self._library.encode(words, num_threads=1)
-        ids = np.array([number for word in encoded for number in word], np.int32)
-        return Ragged.from_lengths(ids, list(map(len, encoded))).to_bytes()
+
+class WordTable:
+    """Gives the ids of words in several vocabularies, and remembers those of up to `size` words as a `Memo` does.
+
+    They are kept in a few flat arrays, which take a fifth of the memory of Python objects.
+    """
+
+    _WORDS_PER_CALL = 20_000
+
+    def __init__(self, vocabularies: Sequence, size: int = 500_000, lifetime: int = 200):
+        self._vocabularies, self._size, self._lifetime = vocabularies, size, lifetime
+        self._calls = 0
+        self._forget()
+
+    def __len__(self) -> int:
+        return len(self._words)
+
+    def __call__(self, words: Ragged) -> list[Ragged]:
+        """The ids of distinct `words`, by vocabulary."""
+        self._calls += 1
+        if self._calls % self._lifetime == 0:
+            self._forget()
+        asked_as = pc.index_in(self._words.to_binary(), words.to_binary()).fill_null(-1).to_numpy()
+        rows = np.full(len(words), -1)
+        rows[asked_as[asked_as >= 0]] = np.flatnonzero(asked_as >= 0)
+        new = words.take(np.flatnonzero(rows < 0))
+        rows[rows < 0] = len(self) + np.arange(len(new))
+
+        ids = self._ids
+        for some in batched(new.to_bytes(), self._WORDS_PER_CALL):
+            ids = [known.followed_by(one.encode_words(list(some))) for known, one in zip(ids, self._vocabularies)]
+        all_words = self._words.followed_by(new)
+        kept = np.flatnonzero(all_words.lengths <= Memo.MAX_WORD_BYTES)[: self._size]
+        if len(kept) > len(self):
+            self._words, self._ids = all_words.take(kept), [own.take(kept) for own in ids]
+        return [own.take(rows) for own in ids]
+
+    def _forget(self) -> None:
+        self._words = Ragged.from_bytes([])
+        self._ids = [Ragged.from_bytes([], np.int32) for _ in self._vocabularies]
 
 
 def load_vocabulary(definition: bytes) -> ByteLevelVocabulary | PieceVocabulary:
