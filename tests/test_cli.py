@@ -14,8 +14,9 @@ def test_import_unpack_train_and_validate(spark, tmp_path, out):
 
     cli.main(["import_folders", "--data", data, "--root", root])
     cli.main(["unpack_cases", "--data", data, "--out", data])
+    overrides = "--epochs 2 --betas 0.9 0.99 --eps 1e-6".split()
     launch = ["train", "1", "3d", "all", "--data", data, "--out", out]
-    cli.main([*launch, "--settings-file", str(settings), *"--epochs 2 --betas 0.9 0.99 --eps 1e-6".split()])
+    cli.main([*launch, "--settings-file", str(settings), *overrides, "--launch-id", "first"])
     cli.main([*launch, "--validation-only", "--val-best", "--save-probabilities", "--result", f"{tmp_path}/metrics"])
 
     metrics = spark.read.parquet(f"{tmp_path}/metrics")

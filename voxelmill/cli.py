@@ -108,6 +108,7 @@ def _add_training_options(command: argparse.ArgumentParser) -> None:
     option("pretrained_tag", help="start from the weights of this checkpoint")
     option("pretrained_from", help="start from a checkpoint, by default final, in this output folder of another run")
     option("pretrained_run", type=int, help="the id of that run, if the folder holds several")
+    option("launch_id", help="a name for this launch; repeated with it, the command goes on where it stopped")
     option("val_best", action="store_true", help="validate with the best checkpoint")
     option("save_probabilities", action="store_true", help="export the scores as well")
     option("settings_file", help=_JOB_OPTIONS["settings_file"] + "; the options below override it")

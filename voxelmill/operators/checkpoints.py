@@ -57,6 +57,20 @@ def resumable(saves: DataFrame) -> DataFrame:
     return candidates.where("generation <=> current").drop("current")
 
 
+def begun_generations(saves: DataFrame, generations: DataFrame) -> DataFrame:
+    """Those pairs of run_id and generation that ever made a save to continue from, and whether each `is_newest`."""
+    is_own = F.col("saved_by").eqNullSafe(F.col("generation"))
+    return (
+        saves.where(F.col("tag").isin(*RESUME_ORDER))
+        .withColumnRenamed("generation", "saved_by")
+        .join(generations, "run_id")
+        .groupBy("run_id", "generation")
+        .agg(F.bool_or(is_own).alias("begun"), F.max_by(is_own, "saved_at").alias("is_newest"))
+        .where("begun")
+        .drop("begun")
+    )
+
+
 def distinct_params(params: DataFrame) -> DataFrame:
     """Each parameter row once, in double precision."""
     return params.distinct().withColumns({name: F.col(name).cast("double") for name in VALUES})
