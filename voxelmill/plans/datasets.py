@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from voxelmill.cluster import materialize, side_by_side
 from voxelmill.functions.geometry import BOX
 from voxelmill.operators import folds, tiles
-from voxelmill.sources import case_files, catalog
+from voxelmill.sources import case_files, case_folders, catalog
 from voxelmill.sources.tables import Tables
 from voxelmill.sources.workspace import Workspace
 
@@ -25,6 +25,28 @@ def import_folders(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     return Tables(spark, data_dir)["case_files"].groupBy("dataset_name").agg(F.count("*").alias("files"))
 
 
+def unpack_folders(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """Bring `dataset_files` and the store `case_tiles` up to date with the dataset folders under `root`.
+
+    Files of any size are streamed from where they lie, and only for the cases that have gained, lost or changed one
+    since the last time, as the ledger `unpacked_files` tells. So run it after every delivery, and after a stop.
+    A case without a sound file stays as it is. Bad files go to `quarantine/case_files`; one that changes while it is
+    read is among them until the next run. Returns a row per npz file: current, superseded or rejected.
+    """
+    workspace = Workspace(spark, data_dir)
+    ledger = workspace.table("unpacked_files", case_folders.LEDGER_SCHEMA, ["case_id"])
+    describe = partial(workspace.publish, "dataset_files", catalog.read_dataset_folders(spark, root))
+    listed, _ = side_by_side(spark, partial(case_folders.list_cases, spark, root), describe)
+    due = materialize(case_folders.due_files(listed, ledger.read()), "due_files") if ledger.exists() else listed
+    if not (ledger.exists() and due.isEmpty()):
+        verdicts = workspace.tiles.unpack(case_folders.decoded(root, due), case_folders.verdicts_among)
+        # The ledger comes last, so that a stop only has these files decoded again.
+        ledger.write(verdicts.join(due.select("file_id", "file_path", "size"), "file_id"))
+    present = materialize(ledger.read().join(listed, "file_id", "left_semi"), "present_files")
+    workspace.publish("quarantine/case_files", case_files.bad_files(present))
+    return case_folders.outcomes(present, due)
+
+
 def catalog_folders(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Read the description and plans of every dataset folder under `root` into one catalog.
 
@@ -47,7 +69,7 @@ def scan_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _unpack_into(workspace: Workspace, files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The store's tiles once it has the current ones of these files, and the verdicts on them all."""
-    verdicts = workspace.tiles.unpack(files)
+    verdicts = workspace.tiles.unpack(case_files.decoded(files), case_files.verdicts_among)
     quarantine = partial(workspace.publish, "quarantine/case_files", case_files.bad_files(verdicts))
     return side_by_side(workspace.spark, workspace.tiles.read, quarantine)[0], verdicts
 

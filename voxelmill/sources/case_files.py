@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from datetime import datetime
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +17,15 @@ from voxelmill.sources.folders import files_under
 from voxelmill.sources.npz import BadCaseFile, Slab, case_slabs
 
 FILE = ("case_id", "dataset_name", "file_id")
+IDS_FROM_PATH = (
+    "xxhash64(file_path) >>> 1 AS file_id",
+    "xxhash64(substring_index(file_path, '/', 1), substring_index(file_path, '/', -1)) >>> 1 AS case_id",
+    "substring_index(file_path, '/', 1) AS dataset_name",
+)
+DECODED_SCHEMA = f"""
+    {BOX_SCHEMA}, channels int, intensity array<float>, seg array<int>, modified_at timestamp_ntz, reason string"""
 
 _VOXEL_CHUNK = (16, 64, 64)
-_PIECE_SCHEMA = f"{BOX_SCHEMA}, channels int, intensity array<float>, seg array<int>"
 
 Cutter = Callable[[Slab], Iterator[tuple]]
 
@@ -28,14 +35,8 @@ def read_case_folders(spark: SparkSession, root: str) -> DataFrame:
 
     A case's id is a hash of its dataset and file name, so a file of the same name is another version of it.
     """
-    return files_under(spark, root, ".npz").selectExpr(
-        "xxhash64(file_path) >>> 1 AS file_id",
-        "xxhash64(substring_index(file_path, '/', 1), substring_index(file_path, '/', -1)) >>> 1 AS case_id",
-        "substring_index(file_path, '/', 1) AS dataset_name",
-        "modified_at",
-        "content AS file_bytes",
-        "file_path",
-    )
+    files = files_under(spark, root, ".npz")
+    return files.selectExpr(*IDS_FROM_PATH, "modified_at", "content AS file_bytes", "file_path")
 
 
 def _tiles(slab: Slab) -> Iterator[tuple]:
@@ -58,17 +59,21 @@ def decoded(files: DataFrame, cut: Cutter = _tiles) -> DataFrame:
     """
 
     def decode(file) -> Iterator[tuple]:
-        channels = reason = None
-        try:
-            for slab in case_slabs(file.file_bytes):
-                channels = len(slab.data)
-                yield from ((*piece, None, None) for piece in cut(slab))
-        except BadCaseFile as problem:
-            reason = str(problem)
-        yield *[None] * len(BOX), channels, None, None, file.modified_at, reason
-
-    delivered = files.select(*FILE, "modified_at", "file_bytes")
-    return map_rows(delivered, decode, f"{_PIECE_SCHEMA}, modified_at timestamp_ntz, reason string", FILE)
+        return pieces_of(case_slabs(file.file_bytes), file.modified_at, cut)
+
+    return map_rows(files.select(*FILE, "modified_at", "file_bytes"), decode, DECODED_SCHEMA, FILE)
+
+
+def pieces_of(slabs: Iterator[Slab], modified_at: datetime, cut: Cutter = _tiles) -> Iterator[tuple]:
+    """For use inside a task: the rows of `DECODED_SCHEMA` that the slabs of one file give."""
+    channels = reason = None
+    try:
+        for slab in slabs:
+            channels = len(slab.data)
+            yield from ((*piece, None, None) for piece in cut(slab))
+    except BadCaseFile as problem:
+        reason = str(problem)
+    yield *[None] * len(BOX), channels, None, None, modified_at, reason
 
 
 def verdicts_among(pieces: DataFrame) -> DataFrame:

@@ -6,28 +6,49 @@ colon. So tasks list the folders and read the files themselves.
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterator
-from datetime import UTC
+from datetime import UTC, datetime
+from functools import lru_cache, partial
 
-from pyarrow.fs import FileSelector, FileType
+from pyarrow import NativeFile
+from pyarrow.fs import FileInfo, FileSelector, FileType
 from pyspark.sql import DataFrame, SparkSession
 
 from voxelmill.cluster import full_uri, task_file_system, task_slots
 from voxelmill.functions.kernels import local_table, map_partitions
 
+# An object store answers a few large requests much faster than many small ones.
+PAGE_BYTES = 2 << 20
+PAGES_HELD = 16
 
-def files_under(spark: SparkSession, root: str, suffix: str) -> DataFrame:
-    """The file_path below `root`, the `content` and modified_at of all files whose name ends with the suffix."""
+
+class StorageError(RuntimeError):
+    """The storage failed, which says nothing about the file. The task should be tried again."""
+
+
+def list_files(spark: SparkSession, root: str, suffix: str) -> DataFrame:
+    """The file_path below `root`, modified_at and `size` of all files whose name ends with the suffix."""
     uri = full_uri(spark, root)
 
-    def list_files(entries: Iterator) -> Iterator[tuple]:
+    def walk(entries: Iterator) -> Iterator[tuple]:
         files, base = task_file_system(uri)
         for entry in entries:
             top = files.get_file_info(entry.path)
             is_folder = top.type == FileType.Directory
             for file in files.get_file_info(FileSelector(entry.path, recursive=True)) if is_folder else [top]:
                 if file.is_file and file.path.endswith(suffix):
-                    yield file.path.removeprefix(base).lstrip("/"), file.mtime.astimezone(UTC).replace(tzinfo=None)
+                    yield file.path.removeprefix(base).lstrip("/"), *stamp(file)
+
+    file_system, folder = task_file_system(uri)
+    tops = local_table(spark, [(top.path,) for top in file_system.get_file_info(FileSelector(folder))], "path string")
+    schema = "file_path string, modified_at timestamp_ntz, size bigint"
+    return map_partitions(tops.repartition(task_slots(spark), "path"), walk, schema)
+
+
+def files_under(spark: SparkSession, root: str, suffix: str) -> DataFrame:
+    """`list_files` with each one's whole `content`."""
+    uri = full_uri(spark, root)
 
     def read_files(listed: Iterator) -> Iterator[tuple]:
         files, base = task_file_system(uri)
@@ -35,8 +56,48 @@ def files_under(spark: SparkSession, root: str, suffix: str) -> DataFrame:
             with files.open_input_file(f"{base}/{file.file_path}") as source:
                 yield *file, source.read()
 
-    file_system, folder = task_file_system(uri)
-    tops = local_table(spark, [(top.path,) for top in file_system.get_file_info(FileSelector(folder))], "path string")
-    tasks = task_slots(spark)
-    paths = map_partitions(tops.repartition(tasks, "path"), list_files, "file_path string, modified_at timestamp_ntz")
-    return map_partitions(paths.repartition(tasks, "file_path"), read_files, "content binary", paths.columns)
+    paths = list_files(spark, root, suffix).repartition(task_slots(spark), "file_path")
+    return map_partitions(paths, read_files, "content binary", paths.columns)
+
+
+def stamp(file: FileInfo) -> tuple[datetime, int] | None:
+    """The modified_at and size by which a file is known to be unchanged, or None if it is gone."""
+    return (file.mtime.astimezone(UTC).replace(tzinfo=None), file.size) if file.is_file else None
+
+
+class PagedFile:
+    """An open file of any size for a parser to read, of which only a few pages are held.
+
+    Whatever position a broken file points at, only a fault of the storage raises `StorageError`.
+    """
+
+    def __init__(self, source: NativeFile):
+        self._page = lru_cache(PAGES_HELD)(partial(_read_page, source))
+        self._size, self._position = source.size(), 0
+
+    def seekable(self) -> bool:
+        return True
+
+    def tell(self) -> int:
+        return self._position
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        position = offset + (0, self._position, self._size)[whence]
+        if position < 0:
+            raise OSError("a position before the start of the file")
+        self._position = position
+        return position
+
+    def read(self, size: int = -1) -> bytes:
+        start, stop = self._position, self._size if size < 0 else min(self._position + size, self._size)
+        pages = range(start - start % PAGE_BYTES, stop, PAGE_BYTES)
+        content = b"".join(self._page(first)[max(start - first, 0) : stop - first] for first in pages)
+        self._position += len(content)
+        return content
+
+
+def _read_page(source: NativeFile, first: int) -> bytes:
+    try:
+        return source.read_at(PAGE_BYTES, first)
+    except OSError as error:
+        raise StorageError(str(error)) from error

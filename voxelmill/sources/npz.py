@@ -7,13 +7,14 @@ import math
 import zipfile
 from collections.abc import Iterator
 from contextlib import ExitStack
-from itertools import count, repeat
+from itertools import repeat
 from typing import IO, NamedTuple
 
 import numpy as np
 from numpy.lib import format as npy
 
 from voxelmill.functions.geometry import TILE
+from voxelmill.sources.folders import PagedFile, StorageError
 
 SLAB_BYTES = 16 << 20
 MAX_STREAMS = 256
@@ -33,24 +34,25 @@ class Slab(NamedTuple):
     seg: np.ndarray | None
 
 
-def case_slabs(content: bytes | None) -> Iterator[Slab]:
+def case_slabs(content: bytes | PagedFile | None, part: int = 0, parts: int = 1) -> Iterator[Slab]:
     """The slabs of a file: whole layers of tiles, as many as fit in `SLAB_BYTES` and at least one.
 
-    A file is sound only if all its slabs can be read, as `BadCaseFile` may come after the first few.
+    A file is sound only if all its slabs can be read, as `BadCaseFile` may come after the first few. Readers that
+    share a file each take one `part` of its slabs; the last reads to the end, and so verifies the checksums.
     """
     if not content:
         raise BadCaseFile("empty_file")
     try:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        with zipfile.ZipFile(content if isinstance(content, PagedFile) else io.BytesIO(content)) as archive:
             members = {name: _Member(archive, name) for name in ("data.npy", "seg.npy") if name in archive.namelist()}
-            yield from _checked(members.get("data.npy"), members.get("seg.npy"))
-    except (BadCaseFile, MemoryError):
+            yield from _checked(members.get("data.npy"), members.get("seg.npy"), part, parts)
+    except (BadCaseFile, MemoryError, StorageError):
         raise
     except Exception as error:
         raise BadCaseFile("undecodable") from error
 
 
-def _checked(data: _Member | None, seg: _Member | None) -> Iterator[Slab]:
+def _checked(data: _Member | None, seg: _Member | None, part: int, parts: int) -> Iterator[Slab]:
     if data is None:
         raise BadCaseFile("no_image")
     if data.dtype.name != "float32" or len(data.shape) != 4 or min(data.shape) < 1:
@@ -63,8 +65,10 @@ def _checked(data: _Member | None, seg: _Member | None) -> Iterator[Slab]:
     axis = next((axis for axis in slowest_first if data.shape[axis] > TILE[axis - 1]), slowest_first[0])
     layer_bytes = data.n_bytes // data.shape[axis] * TILE[axis - 1]
     thickness = max(SLAB_BYTES // layer_bytes, 1) * TILE[axis - 1]
-    masks = repeat([None]) if seg is None else seg.slabs(axis, thickness)
-    for image, mask, start in zip(data.slabs(axis, thickness), masks, count(0, thickness)):
+    starts = range(0, data.shape[axis], thickness)
+    own = starts[len(starts) * part // parts : len(starts) * (part + 1) // parts]
+    masks = repeat([None]) if seg is None else seg.slabs(axis, own)
+    for image, mask, start in zip(data.slabs(axis, own), masks, own):
         if not np.isfinite(image).all():
             raise BadCaseFile("non_finite_image")
         yield Slab(tuple(start * (axis == other) for other in (1, 2, 3)), image, mask[0])
@@ -83,19 +87,19 @@ class _Member:
         if self.dtype.hasobject or self._start + self.n_bytes != archive.getinfo(name).file_size:
             raise ValueError(f"{name} is not a plain array of the shape that it claims")
 
-    def slabs(self, axis: int, thickness: int) -> Iterator[np.ndarray]:
-        """Cut the array across an axis.
+    def slabs(self, axis: int, starts: range) -> Iterator[np.ndarray]:
+        """The slabs across an axis that begin at `starts`, each as thick as their step.
 
         A slab lies in one stretch of the file for each index of the slower axes, such as each channel. Each of them
         gets a stream that only moves forward. If they are too many, one stream passes through the file for every slab.
         """
         shape, axis = (self.shape[::-1], 3 - axis) if self.fortran_order else (self.shape, axis)
-        stretches, length = math.prod(shape[:axis]), shape[axis]
+        stretches, length, thickness = math.prod(shape[:axis]), shape[axis], starts.step
         plane_bytes = self.n_bytes // (stretches * length)
         n_streams = stretches if thickness < length and stretches <= MAX_STREAMS else 1
         with ExitStack() as opened:
             streams = [opened.enter_context(self._archive.open(self._name)) for _ in range(n_streams)]
-            for start in range(0, length, thickness):
+            for start in starts:
                 planes, content = min(thickness, length - start), bytearray()
                 for stretch in range(stretches):
                     position = self._start + (stretch * length + start) * plane_bytes

@@ -18,7 +18,7 @@ _DATASET_TABLES = ("dataset_files", "case_files", "case_tiles")
 class Tables:
     """A folder of input tables. Each is `<name>.parquet`: one file or a folder of them.
 
-    If cases have been unpacked or merged into the folder, that store takes the place of `case_tiles`. The output
+    What has been unpacked or merged into the folder takes the place of `case_tiles` and `dataset_files`. The output
     folder of a training serves as well: its runs, log, checkpoints, segmentations and scores stand in for the
     tables of that kind, and its datasets are those of the folder that it was trained from.
     """
@@ -32,6 +32,8 @@ class Tables:
         workspace, path = Workspace(self.spark, self.folder), f"{self.folder}/{name}.parquet"
         if name == "case_tiles" and workspace.tiles.exists():
             return workspace.tiles.read().drop("file_id")
+        if name == "dataset_files" and (unpacked := workspace.table(name, SCHEMAS[name])).exists():
+            return unpacked.read()
         files, table = hadoop_path(self.spark, path)
         if not files.exists(table) and (source := workspace.source_folder()):
             if name not in _DATASET_TABLES:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,14 +44,14 @@ class TileStore:
         cases = written.select(F.lit(folder).alias("folder"), "case_id").distinct()
         self._versions.write(cases.withColumns({"version": F.lit(0), "is_current": F.lit(True)}))
 
-    def unpack(self, files: DataFrame) -> DataFrame:
-        """Add each case's current file, and return the verdicts on all files.
+    def unpack(self, pieces: DataFrame, verdicts_among: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Add each case's current file from the decoded `pieces` of all files, and return the verdicts on them.
 
         Every file is checked and cut into tiles in the same pass, by the task that reads it, so neither its bytes nor
         its tiles are shuffled. Only then is it known which files are current; the others are listed as not.
         """
-        folder, written = self._write_folder(case_files.decoded(files))
-        verdicts = case_files.verdicts_among(written)
+        folder, written = self._write_folder(pieces)
+        verdicts = verdicts_among(written)
         current = case_files.current_versions(verdicts).select("file_id", F.lit(True).alias("is_current"))
         with_tiles = verdicts.where("channels IS NOT NULL").join(current, "file_id", "left").fillna(False, "is_current")
         self._versions.write(with_tiles.withColumns({"folder": F.lit(folder), "version": F.col("file_id")}))
