@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from voxelmill.llm.whitening import fit_whitening, identity_error, read_whitening, whiten, write_whitening
+from voxelmill.llm.whitening import PANEL, fit_whitening, identity_error, read_whitening, whiten, write_whitening
 
 
 def table(spark, vectors):
@@ -37,8 +37,9 @@ def test_components_are_the_eigenvectors_of_the_covariance_however_far_the_mean(
     assert fit_whitening(rows.repartition(3), n_components=5).components == pytest.approx(fitted.components)
 
 
-def test_a_condition_number_whose_square_is_beyond_double_precision(spark):
-    spreads = np.logspace(0, -11, 10)
+@pytest.mark.parametrize("dimensions", [10, 2 * PANEL + 7], ids=["one panel", "three panels"])
+def test_a_condition_number_whose_square_is_beyond_double_precision(spark, dimensions):
+    spreads = np.logspace(0, -11, dimensions)
     vectors = with_spreads(spreads)
     assert np.linalg.eigvalsh(np.cov(vectors.T, bias=True))[0] != pytest.approx(spreads[-1] ** 2, rel=0.5, abs=0)
     fitted = fit_whitening(table(spark, vectors))

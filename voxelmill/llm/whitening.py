@@ -31,6 +31,9 @@ MAX_PASSES = 4
 # Directions with less spread than this share of the largest are rounding noise.
 RANK_TOLERANCE = 1e-13
 
+# Triangular systems are solved this many columns at a time, which leaves nearly all the work to matrix products.
+PANEL = 32
+
 _STORED = "part string, number int, vector array<double>, variance double, n long"
 
 
@@ -157,11 +160,14 @@ def _shifted_cholesky(gram: np.ndarray, count: int) -> np.ndarray:
 
 
 def _solved_gram(origin: np.ndarray, offset: np.ndarray, factors: Sequence, block: np.ndarray) -> np.ndarray:
-    # In reverse order each system is upper triangular, which NumPy's solver does by substitution alone.
-    columns = (block - origin - offset).T[::-1]
+    columns = np.ascontiguousarray((block - origin - offset).T)
     for factor in factors:
-        columns = np.linalg.solve(factor.T[::-1, ::-1], columns)
-    return _gram(np.ascontiguousarray(columns[::-1].T))
+        for start in range(0, len(factor), PANEL):
+            panel = slice(start, start + PANEL)
+            rest = columns[panel] - factor[:start, panel].T @ columns[:start]
+            # In reverse order the system is upper triangular, which NumPy's solver does by substitution alone.
+            columns[panel] = np.linalg.solve(factor[panel, panel].T[::-1, ::-1], rest[::-1])[::-1]
+    return _gram(columns.T)
 
 
 def _gram(block: np.ndarray) -> np.ndarray:
