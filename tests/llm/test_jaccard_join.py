@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.llm import brute
 from tests.llm.corpus import documents, odd_rows, prose, same_rows
 from voxelmill.llm import jaccard_join
-from voxelmill.llm.jaccard_join import jaccard_components, jaccard_links
+from voxelmill.llm.jaccard_join import drop_similar, jaccard_components, jaccard_links
 from voxelmill.llm.token_groups import Threshold, TokenGroup
 
 
@@ -117,7 +117,17 @@ def test_odd_rows_and_a_similarity_of_exactly_the_threshold(spark):
     assert same_rows(jaccard_components(docs, 3, 90), expected)
 
 
+def test_dropping_keeps_the_first_row_of_each_component_and_every_text_without_words(spark):
+    rows, blank = drifting_texts(4), [(900, None), (901, " "), (901, " "), (None, "")]
+    firsts = {component_id for *_, component_id in brute.jaccard_components(rows, 5, 80)}
+    nameless = [(None, prose(77, 30))]
+    docs = documents(spark, rows + rows[:9] + [(None, rows[0][1])] + 2 * nameless + blank).select("doc_id", "text")
+    kept = drop_similar(docs.withColumns({name: F.lit(1) for name in ("leader", "root")}))
+    assert same_rows(kept, [(*row, 1, 1) for row in [row for row in rows if row[0] in firsts] + nameless + blank])
+
+
 def test_an_empty_table_and_bad_arguments(spark):
+    assert drop_similar(documents(spark, [])).count() == 0
     assert jaccard_components(documents(spark, [])).count() == jaccard_links(documents(spark, [])).count() == 0
     for arguments in ((0, 90), (3, 0), (3, 101)):
         with pytest.raises(ValueError):

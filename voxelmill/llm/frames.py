@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from voxelmill.cluster import BATCH_SIZES, set_defaults, sieve, split_join
+from voxelmill.cluster import BATCH_SIZES, materialize, set_defaults, sieve, split_join
 
 MAX_BROADCAST_BYTES = 8 << 20
 MAX_ROWS_PER_KEY = 2_000
@@ -214,3 +214,18 @@ def attach(
     concerned, others = sieve(keyed, table, [key])
     joined = concerned.join(table.hint("merge"), key, "left").drop(key)
     return joined.union(others.drop(key).withColumn(name, F.lit(None).cast(table.schema[name].dataType))), name
+
+
+def keep_leaders(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """One unchanged row of each group, and all rows outside groups.
+
+    `members` has the `row_key` of every row that is in a group, and as `leader` that of the row to keep.
+    """
+    leads = F.col("doc_id").eqNullSafe(F.col("leader.doc_id")) & (F.col("text_hash") == F.col("leader.text_hash"))
+    rows = members.groupBy("doc_id", "text_hash", leads.alias("leads")).count().where("NOT leads OR count > 1")
+    verdicts = materialize(rows.withColumn("finding", F.struct("doc_id", "text_hash", "leads")), "duplicates")
+    docs, verdict = attach(docs, verdicts, 24)
+    kept = docs.where(F.isnull(verdict))
+    if not verdicts.where("leads").isEmpty():
+        kept = kept.union(docs.where(F.col(verdict)["leads"]).dropDuplicates([verdict]))
+    return kept.drop(verdict)

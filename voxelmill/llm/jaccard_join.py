@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from voxelmill.cluster import BATCH_SIZES, materialize, salted_join, set_defaults, staged
 from voxelmill.functions.kernels import map_partitions
-from voxelmill.llm.frames import add_columns, attach, map_batches, per_worker, recurring, row_key
+from voxelmill.llm.frames import add_columns, attach, keep_leaders, map_batches, per_worker, recurring, row_key
 from voxelmill.llm.ragged import Ragged
 from voxelmill.llm.token_groups import Threshold, TokenGroup, shingle_sets
 from voxelmill.operators.graphs import component_roots
@@ -71,6 +71,16 @@ def jaccard_links(docs: DataFrame, shingle: int = 5, min_percent: int = 80) -> D
     return search.by_document(search.counted_components(), n_links.alias("n_links"))
 
 
+def drop_similar(docs: DataFrame, shingle: int = 5, min_percent: int = 80) -> DataFrame:
+    """One unchanged row of each component of `jaccard_components`: that with the smallest id, null ids last.
+
+    Rows that tie go by a hash of their text, and of rows that agree in both just one stays. Null and blank texts have
+    no links, so they all stay. Very long texts count whole. All columns pass through, whatever their names; an empty
+    table stays empty.
+    """
+    return keep_leaders(docs, _Search(docs, shingle, Threshold(min_percent)).linked_rows())
+
+
 class _Search:
     """The stored families of the documents' distinct sets, and the other families that each set qualifies for."""
 
@@ -124,13 +134,25 @@ class _Search:
 
     def by_document(self, roots: DataFrame, *more: Column) -> DataFrame:
         """The result for every row. `more` may use `copies` and the columns of `roots`, all null for a lone row."""
-        sets = self._sets.select("set_no", "digest", "first_id", "copies").join(roots.hint("merge"), "set_no", "left")
-        linked = sets.where("root IS NOT NULL OR copies > 1").withColumn("root", F.coalesce("root", "set_no"))
+        linked = self._linked_sets(roots)
         named = _join(linked, linked.groupBy("root").agg(F.min("first_id").alias("name")), ["root"])
         return _join(self._rows.drop("leading"), named, ["digest"], "left", "doc_id").select(
             "doc_id", F.col("size").alias("n_shingles"), F.coalesce("name", "doc_id").alias("component_id"), *more
         )
 
+    def linked_rows(self) -> DataFrame:
+        """The key of every row that has a link, and as `leader` that of the first row in its component."""
+        roots = self._linked_sets(self.components()).select("digest", "root")
+        rows = _join(self._rows.select("doc_id", "text_hash", "digest"), roots, ["digest"], spread_by="doc_id")
+        rows = materialize(rows.drop("digest"), "linked_rows")
+        first = F.min(F.struct(F.isnull("doc_id").alias("has_no_id"), "doc_id", "text_hash"))
+        return _join(rows, rows.groupBy("root").agg(first.alias("leader")), ["root"], spread_by="doc_id")
+
+    def _linked_sets(self, roots: DataFrame) -> DataFrame:
+        """The sets that have a partner or several rows, each with a `root`."""
+        sets = self._sets.select("set_no", "digest", "first_id", "copies").join(roots.hint("merge"), "set_no", "left")
+        return sets.where("root IS NOT NULL OR copies > 1").withColumn("root", F.coalesce("root", "set_no"))
+
     def _links(self, placed: DataFrame, visits: DataFrame) -> DataFrame:
         arrivals = self._arrivals(placed, visits, self._members).sortWithinPartitions(*_LANE, "visits")
         return map_partitions(arrivals, partial(_search_groups, self._threshold), "a long, b long")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from voxelmill.cluster import materialize
 from voxelmill.llm import golay
-from voxelmill.llm.frames import add_columns, attach, look_up, map_batches, row_key
+from voxelmill.llm.frames import add_columns, keep_leaders, look_up, map_batches, row_key
 from voxelmill.llm.ragged import Ragged, ranges, split_words
 from voxelmill.operators.graphs import component_roots, smallest_linked
 
@@ -44,15 +44,7 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int =
 
     Rows that tie go by a hash of their text, and of rows that agree in both just one stays.
     """
-    members = _grouped(docs, shingle, max_distance).where("leader IS NOT NULL")
-    leads = F.col("doc_id").eqNullSafe(F.col("leader.doc_id")) & (F.col("text_hash") == F.col("leader.text_hash"))
-    rows = members.groupBy("doc_id", "text_hash", leads.alias("leads")).count().where("NOT leads OR count > 1")
-    verdicts = materialize(rows.withColumn("finding", F.struct("doc_id", "text_hash", "leads")), "duplicates")
-    docs, verdict = attach(docs, verdicts, 24)
-    kept = docs.where(F.isnull(verdict))
-    if not verdicts.where("leads").isEmpty():
-        kept = kept.union(docs.where(F.col(verdict)["leads"]).dropDuplicates([verdict]))
-    return kept.drop(verdict)
+    return keep_leaders(docs, _grouped(docs, shingle, max_distance).where("leader IS NOT NULL"))
 
 
 def with_fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
