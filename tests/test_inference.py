@@ -8,7 +8,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from tests import awkward, brute
 from tests.comparing import assert_same_rows
-from voxelmill.models import NeighbourSoftmax, Softmax
+from voxelmill.models import NeighbourSoftmax, Softmax, TwoScaleNet
 from voxelmill.operators import inference as operators
 from voxelmill.operators.tiles import model_tiles
 from voxelmill.plans import inference
@@ -52,6 +52,42 @@ def test_a_model_that_sees_neighbours_is_blended_over_its_windows(spark, tmp_pat
     assert_same_rows(inference.predict(spark, folder, model), expected)
 
 
+def test_small_cases_share_the_batches_of_a_model_that_is_prepared_once(spark, tmp_path):
+    prepared, batches = (spark.sparkContext.accumulator(0) for _ in range(2))
+
+    class Counted(TwoScaleNet):
+        def predictor(self, *arguments):
+            prepared.add(1)
+            predict = TwoScaleNet.predictor(self, *arguments)
+            return lambda images: batches.add(1) or predict(images)
+
+    random, model, name = np.random.default_rng(0), Counted(2), "Dataset001_Plain"
+    shapes = [(18, 9, 37), *[(4, 8, 9), (1, 5, 7)] * 10]
+    images = [awkward.image_of(random, awkward.blobs(random, shape, 3), 1).astype(float) for shape in shapes]
+    weights = random.integers(-8, 9, model.param_count(1, 3)) / 32
+    folder = awkward.write_tables(
+        tmp_path,
+        dataset_files=awkward.dataset_files(),
+        case_tiles=[tile for case, image in enumerate(images) for tile in awkward.case_tiles(case, name, image, None)],
+        training_runs=[(1, "1", None, "3d", "0", 1, 1, 1, 1, "cpu", *[False] * 6, None, awkward.START)],
+        checkpoint_saves=[(7, 1, "final", 0, 1, model.architecture, len(weights), awkward.START)],
+        checkpoint_params=[(7, number, weight, 0, 0) for number, weight in enumerate(weights)],
+    )
+
+    expected = []
+    for case, image in enumerate(images):
+        scores = brute.blended_scores(image, (3, 7, 6), lambda window: model.forward(weights, window[:, None], 3)[0], 3)
+        expected += [
+            (case, *box[:3], awkward.flat(scores[cell].argmax(axis=0)), float(scores[cell].max(axis=0).mean()))
+            for box, cell in awkward.boxes(image.shape[1:])
+        ]
+    tables = Tables(spark, folder)
+    tiles, models = model_tiles(tables["case_tiles"], tables.datasets), inference.newest_final_models(tables, model)
+    segmented = operators.segment(tiles, models, ["checkpoint_id"], model, ["pred", "confidence"], tasks=2)
+    assert_same_rows(segmented.select("case_id", "z0", "y0", "x0", "pred", "confidence"), expected)
+    assert (prepared.value, batches.value) == (2, 4)
+
+
 def plain_network(layers: list[tuple], window: np.ndarray) -> np.ndarray:
     """The logits of a conv network, less each voxel's largest, straight from its definition."""
     for kernel, bias in layers[:2]:
