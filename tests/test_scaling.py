@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from voxelmill import cluster
 from voxelmill.functions import kernels
-from voxelmill.operators import checkpoints, history, optimizer, patches, tiles
+from voxelmill.operators import checkpoints, history, optimizer, patch_scores, patches, tiles
 from voxelmill.operators.evaluation import labelled_masks, with_masks
 from voxelmill.operators.groups import hash_bucket, with_offsets
-from voxelmill.plans import epochs, evaluation, history_sql, inference, optimizer_sql, scores
+from voxelmill.plans import epochs, evaluation, history_sql, inference, optimizer_sql, scores, scores_sql
 from voxelmill.sources.tables import Tables
 
 
@@ -154,6 +154,25 @@ def test_scores_take_one_pass_per_batch_and_no_sort(spark, sample_dir, job, monk
     assert plan.count("MapInArrow") == 1 and not re.search("SortAggregate|EvalPython", plan)
 
 
+@pytest.mark.parametrize("scores_per_part", [5, 300])
+def test_epochs_ranked_in_parts_and_bands(spark, awkward_dir, monkeypatch, scores_per_part):
+    monkeypatch.setattr(patch_scores, "SCORES_PER_PART", scores_per_part)
+    assert_matches_sql(scores.class_ranking_auc(spark, awkward_dir), scores_sql.CLASS_RANKING_AUC, awkward_dir)
+
+
+def test_ranking_shuffles_neither_a_row_per_score_nor_a_crowd_of_copies(spark):
+    # Ten patches, each delivered fifty times. Their 10,000 voxels alternate between the labels as the score rises.
+    delivered = spark.range(0, 500, 1, 1).selectExpr(
+        *("1L AS run_id", "0 AS epoch", "0 AS worker", "int(id % 10) AS batch_no", "0 AS slot", "2 AS heads"),
+        "transform(sequence(0, 999), i -> i % 2) AS seg",
+        "transform(sequence(0, 1999), i -> float((id % 10 * 1000 + i % 1000) / 10000)) AS scores",
+    )
+    ranked = patch_scores.class_ranking_auc(delivered)
+    # The deliveries fill two Arrow batches at most, and each batch keeps one copy of a patch.
+    assert max(rows for _, rows in shuffles_of(ranked, "struct")) <= 2 * 10
+    assert_same_rows(ranked, [(1, 0, 1, 5_000, 5_000, 5_001 / 10_000)])
+
+
 def test_batch_sizes_are_lowered_only_where_the_session_has_none(spark, awkward_dir):
     chosen, unset = cluster.BATCH_SIZES
     session = spark.newSession()
